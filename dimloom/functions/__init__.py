@@ -6,6 +6,7 @@ from dimloom.functions.dates import (
     calendar_day,
     date_key,
     date_parts,
+    day_start,
     fiscal_quarter,
     fiscal_year,
     is_placeholder_day,
@@ -20,6 +21,7 @@ __all__ = [
     "calendar_day",
     "date_key",
     "date_parts",
+    "day_start",
     "decode_codes",
     "fiscal_quarter",
     "fiscal_year",

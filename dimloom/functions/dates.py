@@ -25,6 +25,17 @@ def calendar_day(c: Column | str) -> Column:
     return _col(c).cast("date")
 
 
+def day_start(d: dt.date | str) -> Column:
+    """Midnight of a day as a TIMESTAMP_NTZ literal, with no time-zone shift.
+
+    Comparing a timestamp column with this literal, rather than casting the
+    column to a date, lets the predicate reach the Parquet scan.
+    """
+    if isinstance(d, str):
+        d = dt.date.fromisoformat(d)
+    return F.lit(d).cast("timestamp_ntz")
+
+
 def date_key(c: Column | str) -> Column:
     """The ``yyyyMMdd`` integer of a date or timestamp; NULL stays NULL.
 
@@ -60,10 +71,10 @@ def date_parts(c: Column | str) -> dict[str, Column]:
     """Year, month, day of month and calendar quarter, as integer columns."""
     c = _col(c)
     return {
-        "year": F.year(c).cast("int"),
-        "month": F.month(c).cast("int"),
-        "day": F.dayofmonth(c).cast("int"),
-        "calendar_quarter": F.quarter(c).cast("int"),
+        "year": F.year(c).cast("int").alias("year"),
+        "month": F.month(c).cast("int").alias("month"),
+        "day": F.dayofmonth(c).cast("int").alias("day"),
+        "calendar_quarter": F.quarter(c).cast("int").alias("calendar_quarter"),
     }
 
 

@@ -129,3 +129,48 @@ def dim_art_outcome(spark: SparkSession, load_date: dt.date | str | None = None)
     return codes.select("art_outcome",
                         decode_codes("art_outcome").alias("art_outcome_description"),
                         load_date_column(load_date).alias("load_date"))
+
+
+# Reference SQL of the builders over the source tables, with the run date as
+# the load date. NULL site codes match with IS NOT DISTINCT FROM.
+DIM_FACILITY_SQL = """
+WITH v AS (SELECT site_code, max(visit_date) AS d FROM patient_visits GROUP BY site_code),
+m AS (SELECT site_code, max(CAST(date_received AS DATE)) AS d FROM upload_manifests GROUP BY site_code)
+SELECT s.mfl_code, s.facility_name, s.sub_county, s.county, s.emr, s.project, s.longitude, s.latitude,
+       CAST(strftime(v.d, '%Y%m%d') AS INTEGER) AS last_visit_date_key,
+       CAST(strftime(m.d, '%Y%m%d') AS INTEGER) AS last_upload_date_key,
+       current_date AS load_date
+FROM emr_sites s
+LEFT JOIN v ON s.mfl_code IS NOT DISTINCT FROM v.site_code
+LEFT JOIN m ON s.mfl_code IS NOT DISTINCT FROM m.site_code
+"""
+
+DIM_PATIENT_SQL = """
+SELECT DISTINCT r.patient_id, r.patient_pk, r.site_code, r.gender, r.dob, r.marital_status, r.nupi,
+       r.patient_type, r.patient_source, b.e_who, b.e_who_date, b.b_who, b.b_who_date
+FROM patient_register r LEFT JOIN who_baselines b ON r.patient_pk = b.patient_pk
+WHERE r.site_code > 0
+"""
+
+DIM_PATIENT_SITE_KEY_SQL = """
+SELECT DISTINCT r.patient_id, r.patient_pk, r.site_code, r.gender, r.dob, r.marital_status, r.nupi,
+       r.patient_type, r.patient_source, b.e_who, b.e_who_date, b.b_who, b.b_who_date
+FROM patient_register r
+LEFT JOIN who_baselines b ON r.patient_pk = b.patient_pk AND r.site_code = b.site_code
+WHERE r.site_code > 0
+"""
+
+DIM_PARTNER_SQL = """
+SELECT DISTINCT upper(rtrim(sdp, ' ')) AS partner_name, current_date AS load_date FROM emr_sites
+"""
+
+DIM_AGENCY_SQL = """
+SELECT DISTINCT upper(rtrim(sdp_agency, ' ')) AS agency_name FROM emr_sites
+WHERE sdp_agency IS NOT NULL AND upper(rtrim(sdp_agency, ' ')) NOT IN ('', 'NULL')
+"""
+
+PREVIEW_ROWS_SQL = ("SELECT * FROM (" + DIM_FACILITY_SQL + ") ORDER BY ALL NULLS FIRST LIMIT 20")
+
+DISTINCT_PATIENT_ROWS_SQL = "SELECT DISTINCT * FROM patient_register"
+
+POSITIVE_SITE_PATIENTS_SQL = "SELECT * FROM patient_register WHERE site_code > 0"

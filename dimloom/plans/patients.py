@@ -27,13 +27,8 @@ def _known_patient():
 # date_imported. Shared by the oracle SQL of every current-visit query.
 CURRENT_VISITS_CTE = """
 cur AS (
-  SELECT visit_id, arg_max(patient_pk, date_imported) AS patient_pk,
-         arg_max(site_code, date_imported) AS site_code,
-         arg_max(visit_date, date_imported) AS visit_date,
-         arg_max(visit_type, date_imported) AS visit_type,
-         arg_max(next_appointment_date, date_imported) AS next_appointment_date,
-         max(date_imported) AS date_imported
-  FROM patient_visits GROUP BY visit_id)
+  SELECT * FROM patient_visits
+  QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY date_imported DESC) = 1)
 """
 
 
@@ -131,17 +126,27 @@ FROM m
 """
 
 
-def patients_seen_per_site(visits: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
-    """Patients and visits per site whose visit day d has as_of - days < d <= as_of."""
+def patients_seen_per_site(visits: DataFrame, as_of: dt.date | None = None,
+                           days: int = 90) -> DataFrame:
+    """Patients and visits per site whose visit day d has as_of - days < d <= as_of.
+
+    ``as_of`` defaults to the latest day a visit row was imported, evaluated
+    once as a scalar subquery.
+    """
     cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"])
     d = calendar_day("visit_date")
-    lo = as_of - dt.timedelta(days=days)
-    seen = cur.where(_known_patient() & (d > F.lit(lo)) & (d <= F.lit(as_of)))
+    hi = F.lit(as_of) if as_of is not None else latest_import_day(visits)
+    seen = cur.where(_known_patient() & (d > F.date_sub(hi, days)) & (d <= hi))
     return (seen.groupBy("site_code")
             .agg(F.count_distinct("patient_pk").alias("patients"),
                  F.count(F.lit(1)).alias("visits")))
 
 
+def latest_import_day(visits: DataFrame):
+    """The latest day a visit row was imported, as a scalar subquery column."""
+    return visits.select(F.max(calendar_day("date_imported"))).scalar()
+
+
 # With the default reporting date (latest import day) and 90 days.
 PATIENTS_SEEN_PER_SITE_SQL = "WITH " + CURRENT_VISITS_CTE + """,
 p AS (SELECT max(CAST(date_imported AS DATE)) AS as_of FROM patient_visits)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dimloom.functions.dates import PLACEHOLDER_DAY, calendar_day
 from dimloom.functions.text import fold_name
 from dimloom.plans.dimensions import dim_patient
+from dimloom.plans.patients import latest_import_day
 from dimloom.sources.schemas import BASELINE_COLUMNS, EMR_SITES, PATIENT_REGISTER
 
 
@@ -92,16 +93,20 @@ HAVING count(*) > 1
 """
 
 
-def visit_date_quality(visits: DataFrame, as_of: dt.date) -> DataFrame:
+def visit_date_quality(visits: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Per site code (NULL one group), counts of missing, placeholder, future
-    and inconsistent visit dates over all rows as stored."""
+    and inconsistent visit dates over all rows as stored.
+
+    ``as_of`` defaults to the latest day a visit row was imported.
+    """
     day = calendar_day("visit_date")
+    cutoff = F.lit(as_of) if as_of is not None else latest_import_day(visits)
     appt = F.col("next_appointment_date")
     return (visits.groupBy("site_code")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("visit_date").isNull()).alias("null_dates"),
                  F.count_if(day == F.lit(PLACEHOLDER_DAY)).alias("placeholder_dates"),
-                 F.count_if(day > F.lit(as_of)).alias("future_dates"),
+                 F.count_if(day > cutoff).alias("future_dates"),
                  F.count_if(appt < day).alias("appointment_before_visit")))
 
 
@@ -155,11 +160,11 @@ def partner_name_variants(sites: DataFrame) -> DataFrame:
 
 
 PARTNER_NAME_VARIANTS_SQL = """
-SELECT upper(rtrim(sdp)) AS partner_name,
+SELECT upper(rtrim(sdp, ' ')) AS partner_name,
        count(DISTINCT sdp) + max(CASE WHEN sdp IS NULL THEN 1 ELSE 0 END) AS variants,
        count(*) AS site_rows
 FROM emr_sites
-GROUP BY upper(rtrim(sdp))
+GROUP BY upper(rtrim(sdp, ' '))
 """
 
 
