@@ -332,3 +332,30 @@ def approx_visits_per_patient_quantiles(spark, source_dir):
 
 def approx_distinct_nupi(spark, source_dir):
     return E.approx_distinct_nupi(_read(spark, source_dir, "patient_register"))
+
+
+# -- connectors --------------------------------------------------------------
+
+def site_latest_upload(spark: SparkSession, sources: SourceSet) -> DataFrame:
+    """Site list from the operational source joined with manifests from the
+    central source: each site row with its latest upload day."""
+    return A.site_latest_upload(sources.read(spark, "emr_sites"),
+                                sources.read(spark, "upload_manifests"))
+
+
+def partitioned_visit_read(spark: SparkSession, source, slices: int = 8) -> DataFrame:
+    """The whole visit table read in ``slices`` parallel ranges of visit_id,
+    with the declared column names and types."""
+    if slices < 1:
+        raise ValueError("slices must be at least 1")
+    return source.read(spark, "patient_visits", partition_column="visit_id", num_partitions=slices)
+
+
+def check_target_columns(spark: SparkSession, source_dir: str, dimension: str,
+                         target_columns, load_date=None) -> DataFrame:
+    """Columns of ``dimension`` that a target with ``target_columns`` lacks."""
+    sources = SourceSet.parquet(source_dir)
+    tables = {t: sources.read(spark, t) for t in
+              ("emr_sites", "patient_visits", "upload_manifests", "patient_register", "who_baselines")}
+    plans = R.build_dimensions(spark, tables, _as_date(load_date) or dt.date.today())
+    return R.check_target_columns(spark, plans, dimension, target_columns)

@@ -380,3 +380,22 @@ SELECT s.mfl_code, d.calendar_date FROM s, d
 WHERE NOT EXISTS (SELECT 1 FROM patient_visits v WHERE v.site_code = s.mfl_code
                   AND CAST(v.visit_date AS DATE) = d.calendar_date)
 """
+
+
+def site_latest_upload(sites: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each site-list row with the day of its latest upload, NULL matching NULL.
+
+    The two inputs may come from different databases; Spark joins them after
+    reducing the manifests to one row per site code.
+    """
+    last = last_upload_day_per_site(manifests).withColumnRenamed("last_upload_day", "latest_upload_day")
+    out = sites.select("mfl_code", "facility_name")
+    return (out.join(last, out.mfl_code.eqNullSafe(last.site_code), "left")
+            .select("mfl_code", "facility_name", "latest_upload_day"))
+
+
+SITE_LATEST_UPLOAD_SQL = """
+WITH m AS (SELECT site_code, max(CAST(date_received AS DATE)) AS d FROM upload_manifests GROUP BY site_code)
+SELECT s.mfl_code, s.facility_name, m.d AS latest_upload_day
+FROM emr_sites s LEFT JOIN m ON s.mfl_code IS NOT DISTINCT FROM m.site_code
+"""

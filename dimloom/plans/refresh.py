@@ -47,6 +47,19 @@ def target_column_mismatches(plans: Mapping[str, DataFrame],
     return out
 
 
+def check_target_columns(spark: SparkSession, plans: Mapping[str, DataFrame], dimension: str,
+                         target_columns: Sequence[str]) -> DataFrame:
+    """``(dimension, column_name)`` for each output column the target lacks.
+
+    An empty result means the write may go ahead. Only the plan's schema is
+    analysed; no data is read.
+    """
+    if dimension not in plans:
+        raise ValueError(f"unknown dimension {dimension!r}; expected one of {sorted(plans)}")
+    rows = [(dimension, c) for c in missing_target_columns(plans[dimension].columns, target_columns)]
+    return spark.createDataFrame(rows, "dimension STRING, column_name STRING")
+
+
 def refresh_dimensions(spark: SparkSession, sources, target,
                        load_date: dt.date | str | None = None) -> DataFrame:
     """Rebuild all six dimensions and replace their target tables, in order.

@@ -72,7 +72,8 @@ class ParquetTarget:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _snapshots(self, spark: SparkSession, name: str) -> list[tuple[int, str, bool]]:
+    def _snapshots(self, spark: SparkSession, name: str) -> list[tuple[int, str, bool, int | None]]:
+        """``(sequence, path, committed, batch)`` of every snapshot folder, in order."""
         p, fs = self._fs(spark, self.table_path(name))
         if not fs.exists(p):
             return []
@@ -80,19 +81,23 @@ class ParquetTarget:
         for st in fs.listStatus(p):
             if not st.isDirectory():
                 continue
-            base = st.getPath().getName()
-            if not base.startswith("v") or "-" not in base:
-                continue
-            try:
-                seq = int(base[1:].split("-", 1)[0])
-            except ValueError:
+            parsed = _parse_snapshot_name(st.getPath().getName())
+            if parsed is None:
                 continue
+            seq, batch = parsed
             done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER))
-            out.append((seq, st.getPath().toString(), bool(done)))
+            out.append((seq, st.getPath().toString(), bool(done), batch))
         return sorted(out)
 
-    def latest_snapshot(self, spark: SparkSession, name: str) -> str | None:
-        committed = [path for _, path, done in self._snapshots(spark, name) if done]
+    def latest_snapshot(self, spark: SparkSession, name: str, before_batch: int | None = None) -> str | None:
+        """Path of the newest committed snapshot.
+
+        With ``before_batch``, only snapshots written for an earlier stream
+        batch (or outside any batch) count, which gives the table as it was
+        before that batch, however often the batch was started.
+        """
+        committed = [path for _, path, done, batch in self._snapshots(spark, name)
+                     if done and (before_batch is None or batch is None or batch < before_batch)]
         return committed[-1] if committed else None
 
     def exists(self, spark: SparkSession, name: str) -> bool:
@@ -107,17 +112,18 @@ class ParquetTarget:
         d = self.definition(spark, name)
         return None if d is None else d.fieldNames()
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        latest = self.latest_snapshot(spark, name)
+    def read(self, spark: SparkSession, name: str, before_batch: int | None = None) -> DataFrame:
+        latest = self.latest_snapshot(spark, name, before_batch)
         if latest is None:
             raise FileNotFoundError(f"target table {name} has no committed snapshot under {self.root}")
         return spark.read.parquet(latest)
 
-    def _write_snapshot(self, df: DataFrame, name: str) -> str:
+    def _write_snapshot(self, df: DataFrame, name: str, batch: int | None = None) -> str:
         spark = df.sparkSession
-        seqs = [seq for seq, _, _ in self._snapshots(spark, name)]
+        seqs = [seq for seq, _, _, _ in self._snapshots(spark, name)]
         nxt = (max(seqs) + 1) if seqs else 1
-        path = f"{self.table_path(name)}/v{nxt:012d}-{uuid.uuid4().hex[:8]}"
+        tag = "" if batch is None else f"-b{batch:012d}"
+        path = f"{self.table_path(name)}/v{nxt:012d}{tag}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -130,7 +136,7 @@ class ParquetTarget:
         cols = self.columns(df.sparkSession, name)
         return [] if cols is None else missing_target_columns(df.columns, cols)
 
-    def overwrite(self, df: DataFrame, name: str) -> str:
+    def overwrite(self, df: DataFrame, name: str, batch: int | None = None) -> str:
         """Replace every row, keeping the definition; create the table when absent.
 
         The column check runs before anything is written, and the new rows
@@ -139,8 +145,19 @@ class ParquetTarget:
         spark = df.sparkSession
         definition = self.definition(spark, name)
         if definition is None:
-            return self._write_snapshot(df, name)
+            return self._write_snapshot(df, name, batch)
         missing = missing_target_columns(df.columns, definition.fieldNames())
         if missing:
             raise ColumnMismatch(name, missing)
-        return self._write_snapshot(align_to_definition(df, definition), name)
+        return self._write_snapshot(align_to_definition(df, definition), name, batch)
+
+
+def _parse_snapshot_name(base: str) -> tuple[int, int | None] | None:
+    """``(sequence, batch)`` from ``v<seq>[-b<batch>]-<id>``, or None."""
+    parts = base.split("-")
+    if len(parts) < 2 or not parts[0].startswith("v") or not parts[0][1:].isdigit():
+        return None
+    batch = None
+    if len(parts) >= 3 and parts[1].startswith("b") and parts[1][1:].isdigit():
+        batch = int(parts[1][1:])
+    return int(parts[0][1:]), batch
