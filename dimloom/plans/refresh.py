@@ -65,14 +65,16 @@ def refresh_dimensions(spark: SparkSession, sources, target,
     """Rebuild all six dimensions and replace their target tables, in order.
 
     Every plan is built and analysed, and every target's columns checked,
-    before the first write: a dimension that cannot be built or checked fails
-    the run with an error and leaves all targets unchanged. Each dimension is
+    before the first write; all six are then written unpublished and only
+    published once every write has finished. A dimension that cannot be
+    built, checked or computed fails the run with an error and leaves all
+    targets unchanged. Each dimension is
     computed once, by its write; nothing is previewed or printed. Returns one
     row per dimension with the row count read back from the target.
 
-    ``target`` is a ``ParquetTarget`` (atomic snapshot replacement, so a rerun
-    after a stop in the middle of any write ends exactly as one uninterrupted
-    refresh) or a ``JdbcTarget``.
+    ``target`` is a ``ParquetTarget``: snapshots replace tables atomically, so
+    a rerun after a stop at any point ends exactly as one uninterrupted
+    refresh.
     """
     if load_date is None:
         load_date = dt.date.today()
@@ -86,8 +88,12 @@ def refresh_dimensions(spark: SparkSession, sources, target,
     mismatches = target_column_mismatches(plans, {n: target.columns(spark, n) for n in DIMENSIONS})
     if mismatches:
         raise ColumnMismatch(mismatches[0][0], [c for n, c in mismatches if n == mismatches[0][0]])
-    for name in DIMENSIONS:
-        target.overwrite(plans[name], name)
+    # Every dimension is computed and written in full before any of them is
+    # published, so a failure while computing one leaves all targets as they
+    # were. Publishing places six commit markers, in order.
+    staged = [target.overwrite(plans[name], name, publish=False) for name in DIMENSIONS]
+    for path in staged:
+        target.publish(spark, path)
     return row_counts(spark, target, DIMENSIONS)
 
 

@@ -30,8 +30,10 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         if src is None:
             raise ValueError(f"{table}: source has no column {f.name!r}; has {df.columns}")
         c = F.col(src)
+        # An empty metadata drops what the connector attached (JDBC scale,
+        # signedness), so the schema is exactly the declared one.
         cols.append((c if df.schema[src].dataType == f.dataType
-                     else c.try_cast(f.dataType)).alias(f.name))
+                     else c.try_cast(f.dataType)).alias(f.name, metadata={}))
     return df.select(*cols)
 
 

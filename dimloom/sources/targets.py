@@ -118,15 +118,27 @@ class ParquetTarget:
             raise FileNotFoundError(f"target table {name} has no committed snapshot under {self.root}")
         return spark.read.parquet(latest)
 
-    def _write_snapshot(self, df: DataFrame, name: str, batch: int | None = None) -> str:
+    def _write_snapshot(self, df: DataFrame, name: str, batch: int | None = None,
+                        publish: bool = True) -> str:
         spark = df.sparkSession
         seqs = [seq for seq, _, _, _ in self._snapshots(spark, name)]
         nxt = (max(seqs) + 1) if seqs else 1
         tag = "" if batch is None else f"-b{batch:012d}"
         path = f"{self.table_path(name)}/v{nxt:012d}{tag}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if not publish:
+            # The job still commits its files, but leaves no marker: the
+            # snapshot stays invisible until ``publish`` places it.
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(path)
         return path
 
+    def publish(self, spark: SparkSession, path: str) -> None:
+        """Make a staged snapshot visible by placing its commit marker."""
+        jvm = spark.sparkContext._jvm
+        p, fs = self._fs(spark, path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER), False).close()
+
     def create(self, df: DataFrame, name: str) -> str:
         """Create (or re-create) the table with ``df``'s schema and rows."""
         return self._write_snapshot(df, name)
@@ -136,20 +148,22 @@ class ParquetTarget:
         cols = self.columns(df.sparkSession, name)
         return [] if cols is None else missing_target_columns(df.columns, cols)
 
-    def overwrite(self, df: DataFrame, name: str, batch: int | None = None) -> str:
+    def overwrite(self, df: DataFrame, name: str, batch: int | None = None, publish: bool = True) -> str:
         """Replace every row, keeping the definition; create the table when absent.
 
         The column check runs before anything is written, and the new rows
-        only become visible once the whole write has committed.
+        only become visible once the whole write has committed. With
+        ``publish=False`` they stay invisible until ``publish`` is called with
+        the returned path.
         """
         spark = df.sparkSession
         definition = self.definition(spark, name)
         if definition is None:
-            return self._write_snapshot(df, name, batch)
+            return self._write_snapshot(df, name, batch, publish)
         missing = missing_target_columns(df.columns, definition.fieldNames())
         if missing:
             raise ColumnMismatch(name, missing)
-        return self._write_snapshot(align_to_definition(df, definition), name, batch)
+        return self._write_snapshot(align_to_definition(df, definition), name, batch, publish)
 
 
 def _parse_snapshot_name(base: str) -> tuple[int, int | None] | None:

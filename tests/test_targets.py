@@ -93,3 +93,38 @@ def test_jdbc_overwrite_checks_columns_first(spark):
     with pytest.raises(ValueError):
         jdbc_overwrite(new, conn, "dim_partner")
     assert jdbc_table_scan(spark, conn, "dim_partner").count() == 1
+
+
+def test_failure_while_computing_changes_no_target(spark, sf_small, target):
+    from dimloom.plans.refresh import DIMENSIONS, refresh_dimensions
+    from dimloom.sources.tables import SourceSet
+
+    day = dt.date(2024, 1, 31)
+    jobs.refresh_dimensions(spark, sf_small, day, target)
+    before = {n: target.latest_snapshot(spark, n) for n in DIMENSIONS}
+
+    class BrokenRegister:
+        """Reads the sample, but the register fails once rows are computed."""
+
+        def __init__(self):
+            self.inner = SourceSet.parquet(sf_small)
+
+        def read(self, spark, table):
+            df = self.inner.read(spark, table)
+            if table == "patient_register":
+                df = df.withColumn("gender", F.when(F.col("site_code").isNotNull(),
+                                                    F.raise_error(F.lit("register unreadable")))
+                                   .otherwise(F.col("gender")).cast("string"))
+            return df
+
+    with pytest.raises(Exception):
+        refresh_dimensions(spark, BrokenRegister(), target, day)
+    assert {n: target.latest_snapshot(spark, n) for n in DIMENSIONS} == before
+
+
+def test_staged_snapshot_invisible_until_published(spark, target):
+    target.overwrite(spark.createDataFrame([(1,)], "k INT"), "t")
+    path = target.overwrite(spark.createDataFrame([(2,)], "k INT"), "t", publish=False)
+    assert [r.k for r in target.read(spark, "t").collect()] == [1]
+    target.publish(spark, path)
+    assert [r.k for r in target.read(spark, "t").collect()] == [2]
