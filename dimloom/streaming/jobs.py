@@ -99,15 +99,24 @@ def merge_current_visits(existing: DataFrame | None, batch: DataFrame) -> DataFr
     return current_versions(rows, VISIT_COLUMNS)
 
 
+def apply_current_visits_batch(target: ParquetTarget, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch into the current-visits table as it stood before it.
+
+    Running the same batch again (after a stop mid-merge) rewrites the same
+    snapshot from the same starting point, so nothing is lost or doubled.
+    """
+    spark = batch.sparkSession
+    before = (target.read(spark, name, before_batch=batch_id)
+              if target.latest_snapshot(spark, name, before_batch=batch_id) else None)
+    target.overwrite(merge_current_visits(before, batch), name, batch=batch_id)
+
+
 def stream_current_visits(visits: DataFrame, target: ParquetTarget, checkpoint: str,
                           name: str = "current_visits", available_now: bool = True):
     """Upsert each arriving batch of visit rows into the current-visits table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = (target.read(spark, name, before_batch=batch_id)
-                  if target.latest_snapshot(spark, name, before_batch=batch_id) else None)
-        target.overwrite(merge_current_visits(before, batch), name, batch=batch_id)
+        apply_current_visits_batch(target, name, batch, batch_id)
 
     return _run(visits.writeStream.outputMode("append").foreachBatch(write), available_now, checkpoint)
 
@@ -118,44 +127,47 @@ def _day_counts(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits")))
 
 
-def stream_daily_visit_counts(visits: DataFrame, target: ParquetTarget, checkpoint: str,
-                              name: str = "site_visit_days", versions: str = "current_visits",
-                              available_now: bool = True):
-    """Keep visits per site and day current, counting each visit's current version once.
-
-    Each batch merges into the current-visits table and recounts only the
+def apply_daily_counts_batch(target: ParquetTarget, name: str, versions: str,
+                             batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch into the current-visits table and recount the
     (site, day) groups it touched: those of the batch's new versions and of
     the versions they replace. Untouched groups are carried over; groups
-    that fall to zero disappear.
+    that fall to zero disappear. Both tables are rebuilt from their state
+    before the batch, so a replayed batch gives the same tables.
     """
-    key = ["site_code", "visit_day"]
+    spark = batch.sparkSession
+    has_before = target.latest_snapshot(spark, versions, before_batch=batch_id) is not None
+    before = target.read(spark, versions, before_batch=batch_id) if has_before else None
+    target.overwrite(merge_current_visits(before, batch), versions, batch=batch_id)
+    current = target.read(spark, versions)
+    day = calendar_day("visit_date").alias("visit_day")
+    ids = batch.select("visit_id").distinct()
+    touched = current.join(ids, "visit_id", "left_semi").select("site_code", day)
+    if before is not None:
+        touched = touched.unionByName(before.join(ids, "visit_id", "left_semi").select("site_code", day))
+    touched = touched.where(F.col("visit_day").isNotNull()).distinct()
+    in_touched = [F.col("c.site_code").eqNullSafe(F.col("t.site_code")),
+                  calendar_day(F.col("c.visit_date")) == F.col("t.visit_day")]
+    recount = _day_counts(current.alias("c").join(touched.alias("t"), in_touched, "left_semi"))
+    if target.latest_snapshot(spark, name, before_batch=batch_id) is None:
+        counts = recount
+    else:
+        counts_before = target.read(spark, name, before_batch=batch_id)
+        untouched = [F.col("k.site_code").eqNullSafe(F.col("t.site_code")),
+                     F.col("k.visit_day") == F.col("t.visit_day")]
+        counts = (counts_before.alias("k").join(touched.alias("t"), untouched, "left_anti")
+                  .unionByName(recount))
+    target.overwrite(counts, name, batch=batch_id)
+
+
+def stream_daily_visit_counts(visits: DataFrame, target: ParquetTarget, checkpoint: str,
+                              name: str = "site_visit_days", versions: str = "current_visits",
+                              available_now: bool = True):
+    """Keep visits per site and day current, counting each visit's current
+    version once; see ``apply_daily_counts_batch``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        has_before = target.latest_snapshot(spark, versions, before_batch=batch_id) is not None
-        before = target.read(spark, versions, before_batch=batch_id) if has_before else None
-        target.overwrite(merge_current_visits(before, batch), versions, batch=batch_id)
-        current = target.read(spark, versions)
-        day = calendar_day("visit_date").alias("visit_day")
-        ids = batch.select("visit_id").distinct()
-        touched = current.join(ids, "visit_id", "left_semi").select("site_code", day)
-        if before is not None:
-            touched = touched.unionByName(before.join(ids, "visit_id", "left_semi")
-                                          .select("site_code", day))
-        touched = touched.where(F.col("visit_day").isNotNull()).distinct()
-        in_touched = [F.col("c.site_code").eqNullSafe(F.col("t.site_code")),
-                      calendar_day(F.col("c.visit_date")) == F.col("t.visit_day")]
-        recount = _day_counts(current.alias("c").join(touched.alias("t"), in_touched, "left_semi"))
-        has_counts = target.latest_snapshot(spark, name, before_batch=batch_id) is not None
-        if not has_counts:
-            counts = recount
-        else:
-            counts_before = target.read(spark, name, before_batch=batch_id)
-            untouched = [F.col("k.site_code").eqNullSafe(F.col("t.site_code")),
-                         F.col("k.visit_day") == F.col("t.visit_day")]
-            counts = (counts_before.alias("k").join(touched.alias("t"), untouched, "left_anti")
-                      .unionByName(recount))
-        target.overwrite(counts, name, batch=batch_id)
+        apply_daily_counts_batch(target, name, versions, batch, batch_id)
 
     return _run(visits.writeStream.outputMode("append").foreachBatch(write), available_now, checkpoint)
 

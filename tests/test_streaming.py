@@ -83,3 +83,19 @@ def test_dim_facility_stream_matches_batch(spark, tmp_path, odd):
                               S.read_stream(spark, str(tmp_path / "m"), UPLOAD_MANIFESTS),
                               target, ckpt, load_date=day).awaitTermination()
     assert _same(target.read(spark, "dim_facility"), dim_facility(sites, visits, manifests, day))
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path, odd):
+    """A batch run again after a stop mid-merge gives the same tables."""
+    visits = read_table(spark, odd, "patient_visits")
+    parts = _batches(visits, 3)
+    target = ParquetTarget(str(tmp_path / "wh"))
+    S.apply_daily_counts_batch(target, "days", "cur", parts[0], 0)
+    S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
+    # Stopped after the versions were written, before the counts: run it again.
+    S.apply_current_visits_batch(target, "cur", parts[2], 2)
+    S.apply_daily_counts_batch(target, "days", "cur", parts[2], 2)
+    S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
+    S.apply_daily_counts_batch(target, "days", "cur", parts[2], 2)
+    assert _same(target.read(spark, "cur"), current_versions(visits))
+    assert _same(target.read(spark, "days"), site_visit_days(visits))
