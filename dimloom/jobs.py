@@ -248,6 +248,11 @@ def art_outcome_history(spark, source_dir, as_of=None, periods: int = 8):
     return O.art_outcome_history(_read(spark, source_dir, "patient_register"), visits, as_of, periods)
 
 
+def art_outcome_summary(spark, source_dir, as_of=None, periods: int = 8):
+    """Records per site, fiscal quarter end and outcome code."""
+    return O.art_outcome_summary(art_outcome_history(spark, source_dir, as_of, periods))
+
+
 # -- activity ----------------------------------------------------------------
 
 def latest_visit_per_site(spark, source_dir):

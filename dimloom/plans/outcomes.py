@@ -118,3 +118,14 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
                     outcome.alias("art_outcome"),
                     last_day.alias("last_visit_day"), appt.alias("next_appointment_date"))
             .withColumn("art_outcome_description", decode_codes("art_outcome")))
+
+
+def art_outcome_summary(history: DataFrame) -> DataFrame:
+    """Records per site, period end and outcome, from the outcome history.
+
+    The ``V`` rows of a period are the site's patients currently on
+    treatment; the other codes show where the rest went.
+    """
+    return (history.groupBy("site_code", "period_end", "period_key", "art_outcome",
+                            "art_outcome_description")
+            .agg(F.count(F.lit(1)).alias("records")))

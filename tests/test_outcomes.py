@@ -37,3 +37,15 @@ def test_each_outcome(spark):
            for r in art_outcome_history(reg, visits, D(2024, 3, 31), periods=1).collect()}
     assert out == {(1, 10): "NV", (2, 10): "NP", (3, 10): "T", (3, 20): "V", (4, 10): "V",
                    (5, 10): "L", (6, 10): "uL"}
+
+
+def test_summary_adds_up(spark, odd):
+    from dimloom import jobs
+    hist = jobs.art_outcome_history(spark, odd, periods=4)
+    summ = jobs.art_outcome_summary(spark, odd, periods=4)
+    assert summ.groupBy().sum("records").first()[0] == hist.count()
+    codes = {r.art_outcome for r in hist.select("art_outcome").distinct().collect()}
+    assert codes <= {"NV", "NP", "T", "V", "uL", "L"}
+    # Every registered record has one row per period.
+    per_record = hist.groupBy("site_code", "patient_pk").count().select("count").distinct().collect()
+    assert [r[0] for r in per_record] == [4]
