@@ -1,7 +1,6 @@
 """Snapshot targets, JDBC round trips on embedded Derby, and the refresh."""
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
