@@ -20,10 +20,11 @@ outcome is coded with the ART outcome dimension:
 Dead and Stopped are not recorded in the source tables and are never given.
 The first matching rule wins. Placeholder dates count as they are.
 
-Every visit is copied to the period ends it precedes (at most ``periods``
-copies), then grouped per (record, period end), so the "latest visit by the
-period end" is a grouped ``max`` combined map-side rather than a window over
-a patient's whole history.
+Visits before the first period end are first reduced to each record's
+latest one; the rest are copied to the period ends they precede (at most
+``periods`` copies). Grouping per (record, period end) then gives the
+"latest visit by the period end" as a grouped ``max`` combined map-side,
+rather than a window over a patient's whole history.
 """
 
 from __future__ import annotations
@@ -78,11 +79,18 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
     day = F.col("visit_date").cast("date")
     first_visit = cur.groupBy(*RECORD).agg(F.min(day).alias("first_visit"))
 
-    # Each visit counts toward every period end on or after its day.
-    per_period = (cur.select(*RECORD, day.alias("day"), "next_appointment_date",
-                             F.explode(F.filter(period_ends, lambda e: e >= day)).alias("period_end"))
+    # Visits before the first period end only matter through their latest
+    # one, so they are reduced to one row per record (combined map-side);
+    # each remaining visit counts toward every period end on or after its day.
+    visit = F.struct(day.alias("day"), F.col("next_appointment_date"))
+    earlier = (cur.where(day <= F.lit(ends[0]))
+               .groupBy(*RECORD).agg(F.max(visit).alias("v")))
+    within = cur.where(day > F.lit(ends[0])).select(*RECORD, visit.alias("v"))
+    per_period = (earlier.unionByName(within)
+                  .select(*RECORD, "v",
+                          F.explode(F.filter(period_ends, lambda e: e >= F.col("v.day"))).alias("period_end"))
                   .groupBy(*RECORD, "period_end")
-                  .agg(F.max(F.struct("day", "next_appointment_date")).alias("last")))
+                  .agg(F.max("v").alias("last")))
 
     record_periods = records.select(*RECORD, "nupi", F.explode(period_ends).alias("period_end"))
     base = (record_periods
