@@ -74,7 +74,8 @@ class JdbcSource:
         from dimloom.sources.jdbc import jdbc_table_scan
 
         return conform(jdbc_table_scan(spark, self.connection, self.tables.get(table, table),
-                                       fetch_size=self.fetch_size, **partitioning), table)
+                                       fetch_size=self.fetch_size, schema=SOURCE_SCHEMAS[table],
+                                       **partitioning), table)
 
 
 @dataclass(frozen=True)
