@@ -131,7 +131,7 @@ def dim_art_outcome(spark: SparkSession, load_date: dt.date | str | None = None)
                         load_date_column(load_date).alias("load_date"))
 
 
-# Reference SQL of the builders over the source tables, with the run date as
+# Expected-result SQL of the builders over the source tables, with the run date as
 # the load date. NULL site codes match with IS NOT DISTINCT FROM.
 DIM_FACILITY_SQL = """
 WITH v AS (SELECT site_code, max(visit_date) AS d FROM patient_visits GROUP BY site_code),

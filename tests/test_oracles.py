@@ -1,4 +1,4 @@
-"""Every query against reference SQL over the sample and the odd tables."""
+"""Every query against DuckDB SQL over the sample and the odd tables."""
 
 import pytest
 
@@ -56,7 +56,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_small", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     source_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, source_dir), source_dir, sql)
 
