@@ -1,4 +1,7 @@
-"""Dimension builders on small hand-made rows, including odd ones."""
+"""Dimension builders on small hand-made rows, including odd ones.
+
+All sites, patients, visits and uploads here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Column functions and the calendar, on small rows built here."""
+"""Column functions and the calendar, on small made-up rows built here."""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Hand-worked golden cases and properties of the builders."""
+"""Hand-worked golden cases and properties of the builders.
+
+The sites, patients and visits in these cases are made up for the tests.
+"""
 
 import datetime as dt
 
