@@ -72,9 +72,10 @@ def refresh_dimensions(spark: SparkSession, sources, target,
     computed once, by its write; nothing is previewed or printed. Returns one
     row per dimension with the row count read back from the target.
 
-    ``target`` is a ``ParquetTarget``: snapshots replace tables atomically, so
-    a rerun after a stop at any point ends exactly as one uninterrupted
-    refresh.
+    ``target`` is a ``ParquetTarget`` (snapshots replace tables atomically)
+    or a ``JdbcTarget`` (each table's rows are replaced in one database
+    transaction from a staged copy). Either way a rerun after a stop at any
+    point ends exactly as one uninterrupted refresh.
     """
     if load_date is None:
         load_date = dt.date.today()
@@ -92,8 +93,8 @@ def refresh_dimensions(spark: SparkSession, sources, target,
     # published, so a failure while computing one leaves all targets as they
     # were. Publishing places six commit markers, in order.
     staged = [target.overwrite(plans[name], name, publish=False) for name in DIMENSIONS]
-    for path in staged:
-        target.publish(spark, path)
+    for handle in staged:
+        target.publish(spark, handle)
     return row_counts(spark, target, DIMENSIONS)
 
 

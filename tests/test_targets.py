@@ -127,3 +127,41 @@ def test_staged_snapshot_invisible_until_published(spark, target):
     assert [r.k for r in target.read(spark, "t").collect()] == [1]
     target.publish(spark, path)
     assert [r.k for r in target.read(spark, "t").collect()] == [2]
+
+
+def test_refresh_between_databases(spark, sf_small):
+    """Sources in two databases, dimensions replaced in a third, twice."""
+    from dimloom.plans.dimensions import dim_facility
+    from dimloom.plans.refresh import refresh_dimensions
+    from dimloom.sources.jdbc import JdbcTarget, _execute_in_database
+    from dimloom.sources.tables import SourceSet, read_table
+
+    ods, central, wh = _derby(), _derby(), _derby()
+    for table, conn in [("emr_sites", ods), ("patient_register", ods), ("who_baselines", ods),
+                        ("patient_visits", ods), ("upload_manifests", central)]:
+        read_table(spark, sf_small, table).write.format("jdbc").options(**conn.options()) \
+            .option("dbtable", table).save()
+    # The warehouse table already exists, with an identity column and a stale row.
+    _execute_in_database(spark, wh, [
+        'CREATE TABLE dim_partner ("dim_id" INTEGER GENERATED ALWAYS AS IDENTITY, '
+        '"partner_name" CLOB, "load_date" DATE)',
+        "INSERT INTO dim_partner (\"partner_name\", \"load_date\") VALUES ('STALE', DATE('2000-01-01'))",
+    ])
+    day = dt.date(2024, 1, 31)
+    sources = SourceSet(ods=JdbcSource(ods), central=JdbcSource(central))
+    target = JdbcTarget(wh)
+    first = {r.dimension: r.row_count for r in refresh_dimensions(spark, sources, target, day).collect()}
+    again = {r.dimension: r.row_count for r in refresh_dimensions(spark, sources, target, day).collect()}
+    local = {r.dimension: r.row_count for r in
+             jobs.refresh_dimensions(spark, sf_small, day, ParquetTarget(f"/tmp/{uuid.uuid4().hex}")).collect()}
+    assert first == again == local
+    partner = target.read(spark, "dim_partner")
+    assert [c.lower() for c in partner.columns] == ["dim_id", "partner_name", "load_date"]
+    assert "STALE" not in {r.partner_name for r in partner.collect()}
+    facility = target.read(spark, "dim_facility").select(*[F.col(c) for c in
+                                                            dim_facility(read_table(spark, sf_small, "emr_sites"),
+                                                                         read_table(spark, sf_small, "patient_visits"),
+                                                                         read_table(spark, sf_small, "upload_manifests")).columns])
+    expected = dim_facility(read_table(spark, sf_small, "emr_sites"), read_table(spark, sf_small, "patient_visits"),
+                            read_table(spark, sf_small, "upload_manifests"), day)
+    assert facility.exceptAll(expected).count() == 0 and expected.exceptAll(facility).count() == 0
