@@ -133,6 +133,56 @@ class ParquetTarget:
         writer.parquet(path)
         return path
 
+    # -- merge-on-read tables: a base snapshot plus one delta per stream batch
+
+    def append(self, df: DataFrame, name: str, batch: int) -> str:
+        """Write ``df`` as the delta of stream batch ``batch``.
+
+        A batch that runs again writes an equal delta; readers take one
+        committed delta per batch, so nothing is doubled.
+        """
+        path = f"{self.table_path(name)}/d{batch:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def log_paths(self, spark: SparkSession, name: str, before_batch: int | None = None) -> list[str]:
+        """The base snapshot and the deltas written after it, oldest first.
+
+        With ``before_batch``, only what existed before that batch counts.
+        """
+        base = [(batch, path) for _, path, done, batch in self._snapshots(spark, name)
+                if done and (before_batch is None or batch is None or batch < before_batch)]
+        base_batch, base_path = (base[-1][0], base[-1][1]) if base else (None, None)
+        p, fs = self._fs(spark, self.table_path(name))
+        deltas = {}
+        if fs.exists(p):
+            jvm = spark.sparkContext._jvm
+            for st in fs.listStatus(p):
+                b = _parse_delta_name(st.getPath().getName())
+                if b is None or b in deltas:
+                    continue
+                if base_batch is not None and b <= base_batch:
+                    continue
+                if before_batch is not None and b >= before_batch:
+                    continue
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+                    deltas[b] = st.getPath().toString()
+        return ([base_path] if base_path else []) + [deltas[b] for b in sorted(deltas)]
+
+    def read_log(self, spark: SparkSession, name: str, schema: T.StructType,
+                 before_batch: int | None = None) -> DataFrame:
+        """Every row of the base snapshot and its later deltas (empty if none)."""
+        paths = self.log_paths(spark, name, before_batch)
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def latest_delta_batch(self, spark: SparkSession, name: str) -> int | None:
+        paths = self.log_paths(spark, name)
+        batches = [_parse_delta_name(p.rstrip("/").rsplit("/", 1)[-1]) for p in paths]
+        batches = [b for b in batches if b is not None]
+        return max(batches) if batches else None
+
     def publish(self, spark: SparkSession, path: str) -> None:
         """Make a staged snapshot visible by placing its commit marker."""
         jvm = spark.sparkContext._jvm
@@ -166,6 +216,14 @@ class ParquetTarget:
         return self._write_snapshot(align_to_definition(df, definition), name, batch, publish)
 
 
+def _parse_delta_name(base: str) -> int | None:
+    """The batch id of a delta folder ``d<batch>-<id>``, or None."""
+    parts = base.split("-")
+    if len(parts) == 2 and parts[0].startswith("d") and parts[0][1:].isdigit():
+        return int(parts[0][1:])
+    return None
+
+
 def _parse_snapshot_name(base: str) -> tuple[int, int | None] | None:
     """``(sequence, batch)`` from ``v<seq>[-b<batch>]-<id>``, or None."""
     parts = base.split("-")

@@ -8,11 +8,15 @@ Two patterns cover all jobs:
   of order are always applied. Their state holds one row per site code. Each
   micro-batch emits the complete result, which is as small as the site list,
   and replaces the target snapshot.
-* Current visits and daily counts need the previous version of each visit.
-  Each micro-batch merges into the table as it stood *before that batch*
-  (snapshots are tagged with the batch id), so a batch that is run again
-  after a failure recomputes exactly the same snapshot; a stop in the middle
-  of a merge leaves only an uncommitted folder that no reader sees.
+* Current visits are kept merge-on-read: each micro-batch appends only its
+  own current versions as a delta tagged with the batch id, and readers take
+  the latest version per visit over the base snapshot and its deltas;
+  ``compact_current_visits`` folds deltas into a new base. Daily counts
+  move each visit's count from its replaced version to its new one, looking
+  up only the batch's visit ids. Every batch is computed from the state
+  before it, so a batch that is run again after a failure writes the same
+  result, and a stop in the middle of a write leaves only an uncommitted
+  folder that no reader sees.
 """
 
 from __future__ import annotations
@@ -88,7 +92,7 @@ def stream_dim_facility(sites: DataFrame, visits: DataFrame, manifests: DataFram
 
 
 def merge_current_visits(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current versions over the stored table and a batch of arriving rows.
+    """Current versions over stored rows and a batch of arriving rows.
 
     An arriving row older than the stored version leaves it unchanged;
     re-sent copies collapse.
@@ -99,16 +103,49 @@ def merge_current_visits(existing: DataFrame | None, batch: DataFrame) -> DataFr
     return current_versions(rows, VISIT_COLUMNS)
 
 
+def read_current_visits(spark: SparkSession, target: ParquetTarget, name: str = "current_visits",
+                        before_batch: int | None = None) -> DataFrame:
+    """The current-visits table: the latest version per visit over the base
+    snapshot and every batch delta written after it."""
+    return current_versions(target.read_log(spark, name, PATIENT_VISITS, before_batch), VISIT_COLUMNS)
+
+
+def compact_current_visits(spark: SparkSession, target: ParquetTarget,
+                           name: str = "current_visits") -> None:
+    """Fold the deltas into a new base snapshot, so reads stop reconciling them.
+
+    The base is tagged with the last batch it covers; deltas up to that batch
+    are then ignored by readers, and later ones still apply.
+    """
+    last = target.latest_delta_batch(spark, name)
+    if last is None:
+        return
+    target.overwrite(read_current_visits(spark, target, name, before_batch=last + 1), name, batch=last)
+
+
+def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch: DataFrame,
+                    batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """For the visits in ``batch``: their stored current versions before the
+    batch, and their current versions after it.
+
+    Only the stored rows of the batch's visit ids are reconciled, so the cost
+    is a scan of the table's rows plus work in proportion to the batch.
+    """
+    ids = batch.select("visit_id").distinct()
+    stored = target.read_log(spark, name, PATIENT_VISITS, before_batch=batch_id)
+    old = current_versions(stored.join(ids, "visit_id", "left_semi"), VISIT_COLUMNS)
+    return old, merge_current_visits(old, batch)
+
+
 def apply_current_visits_batch(target: ParquetTarget, name: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch into the current-visits table as it stood before it.
+    """Append one batch's current versions as the batch's delta.
 
-    Running the same batch again (after a stop mid-merge) rewrites the same
-    snapshot from the same starting point, so nothing is lost or doubled.
+    The write is in proportion to the batch, not the table. Readers take the
+    latest version per visit over base and deltas, so an arriving row older
+    than the stored version changes nothing, and a batch that runs again
+    writes an equal delta that readers do not double.
     """
-    spark = batch.sparkSession
-    before = (target.read(spark, name, before_batch=batch_id)
-              if target.latest_snapshot(spark, name, before_batch=batch_id) else None)
-    target.overwrite(merge_current_visits(before, batch), name, batch=batch_id)
+    target.append(current_versions(batch.select(*VISIT_COLUMNS), VISIT_COLUMNS), name, batch_id)
 
 
 def stream_current_visits(visits: DataFrame, target: ParquetTarget, checkpoint: str,
@@ -129,35 +166,26 @@ def _day_counts(current: DataFrame) -> DataFrame:
 
 def apply_daily_counts_batch(target: ParquetTarget, name: str, versions: str,
                              batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch into the current-visits table and recount the
-    (site, day) groups it touched: those of the batch's new versions and of
-    the versions they replace. Untouched groups are carried over; groups
-    that fall to zero disappear. Both tables are rebuilt from their state
-    before the batch, so a replayed batch gives the same tables.
+    """Update visits per site and day with one batch.
+
+    Each visit in the batch moves its count from the (site, day) of its
+    stored current version to that of its new current version: the batch
+    adds one for every new version and takes one away for every version it
+    replaces (an older re-send adds and removes the same one). Groups that
+    fall to zero disappear. The counts table is rebuilt from its state
+    before the batch and the versions delta is appended, so a batch that
+    runs again gives the same tables.
     """
     spark = batch.sparkSession
-    has_before = target.latest_snapshot(spark, versions, before_batch=batch_id) is not None
-    before = target.read(spark, versions, before_batch=batch_id) if has_before else None
-    target.overwrite(merge_current_visits(before, batch), versions, batch=batch_id)
-    current = target.read(spark, versions)
-    day = calendar_day("visit_date").alias("visit_day")
-    ids = batch.select("visit_id").distinct()
-    touched = current.join(ids, "visit_id", "left_semi").select("site_code", day)
-    if before is not None:
-        touched = touched.unionByName(before.join(ids, "visit_id", "left_semi").select("site_code", day))
-    touched = touched.where(F.col("visit_day").isNotNull()).distinct()
-    in_touched = [F.col("c.site_code").eqNullSafe(F.col("t.site_code")),
-                  calendar_day(F.col("c.visit_date")) == F.col("t.visit_day")]
-    recount = _day_counts(current.alias("c").join(touched.alias("t"), in_touched, "left_semi"))
-    if target.latest_snapshot(spark, name, before_batch=batch_id) is None:
-        counts = recount
-    else:
-        counts_before = target.read(spark, name, before_batch=batch_id)
-        untouched = [F.col("k.site_code").eqNullSafe(F.col("t.site_code")),
-                     F.col("k.visit_day") == F.col("t.visit_day")]
-        counts = (counts_before.alias("k").join(touched.alias("t"), untouched, "left_anti")
-                  .unionByName(recount))
+    old, new = _batch_versions(spark, target, versions, batch, batch_id)
+    change = (_day_counts(new).unionByName(
+        _day_counts(old).select("site_code", "visit_day", (-F.col("visits")).alias("visits"))))
+    if target.latest_snapshot(spark, name, before_batch=batch_id) is not None:
+        change = change.unionByName(target.read(spark, name, before_batch=batch_id))
+    counts = (change.groupBy("site_code", "visit_day").agg(F.sum("visits").alias("visits"))
+              .where(F.col("visits") > 0))
     target.overwrite(counts, name, batch=batch_id)
+    target.append(new, versions, batch_id)
 
 
 def stream_daily_visit_counts(visits: DataFrame, target: ParquetTarget, checkpoint: str,

@@ -59,8 +59,11 @@ def test_current_visits_and_day_counts_with_late_corrections(spark, tmp_path):
     batches = [spark.createDataFrame(rows[:3], PATIENT_VISITS), spark.createDataFrame(rows[3:5], PATIENT_VISITS),
                spark.createDataFrame(rows[5:], PATIENT_VISITS)]
     target = _run_batches(spark, tmp_path, batches, S.stream_daily_visit_counts, PATIENT_VISITS)
-    assert _same(target.read(spark, "current_visits"), current_versions(visits))
+    assert _same(S.read_current_visits(spark, target), current_versions(visits))
     assert _same(target.read(spark, "site_visit_days"), site_visit_days(visits))
+    S.compact_current_visits(spark, target)
+    assert len(target.log_paths(spark, "current_visits")) == 1
+    assert _same(S.read_current_visits(spark, target), current_versions(visits))
 
 
 def test_latest_visit_stream_matches_batch(spark, tmp_path, odd):
@@ -97,5 +100,5 @@ def test_replayed_batches_change_nothing(spark, tmp_path, odd):
     S.apply_daily_counts_batch(target, "days", "cur", parts[2], 2)
     S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
     S.apply_daily_counts_batch(target, "days", "cur", parts[2], 2)
-    assert _same(target.read(spark, "cur"), current_versions(visits))
+    assert _same(S.read_current_visits(spark, target, "cur"), current_versions(visits))
     assert _same(target.read(spark, "days"), site_visit_days(visits))
