@@ -36,3 +36,14 @@ def test_facility_scans_only_needed_columns(spark, sf_small):
 def test_window_filter_reaches_scan(spark, sf_small):
     plan = _plan(jobs.site_days_without_visits(spark, sf_small))
     assert "GreaterThanOrEqual(visit_date,2025-01-01T00:00)" in plan
+
+
+def test_incremental_reads_only_new_rows(spark, sf_small):
+    import datetime as dt
+    from dimloom.plans.incremental import arrived_after
+    from dimloom.sources.tables import read_table
+    visits, manifests = arrived_after(read_table(spark, sf_small, "patient_visits"),
+                                      read_table(spark, sf_small, "upload_manifests"),
+                                      dt.datetime(2024, 1, 1))
+    assert "GreaterThan(date_imported,2024-01-01T00:00)" in _plan(visits)
+    assert "GreaterThan(date_received,2024-01-01T00:00)" in _plan(manifests)
