@@ -78,6 +78,35 @@ def date_parts(c: Column | str) -> dict[str, Column]:
     }
 
 
+_LOW_BITS = 2 ** 32
+_LOW_OFFSET = 2 ** 31
+
+
+def day_pair_key(day: Column | str, other: Column | str) -> Column:
+    """A BIGINT that orders like the pair (day, other), other NULL lowest.
+
+    The day's number (days since 1970-01-01) fills the high 32 bits and the
+    other date's number, offset to stay positive, the low 32; NULL other is
+    0. Every DATE fits exactly, so ``max`` of keys is the key of the pair
+    maximum. Unlike ``max(struct(...))``, whose buffer is not fixed-width,
+    it lets Spark aggregate with a hash table combined map-side.
+    """
+    d, o = _col(day), _col(other)
+    low = F.coalesce(F.unix_date(o).cast("bigint") + F.lit(_LOW_OFFSET), F.lit(0).cast("bigint"))
+    return F.when(d.isNotNull(), F.unix_date(d).cast("bigint") * F.lit(_LOW_BITS) + low)
+
+
+def day_of_pair_key(key: Column | str) -> Column:
+    """The first date of a ``day_pair_key``."""
+    return F.date_from_unix_date(F.shiftright(_col(key), 32).cast("int"))
+
+
+def other_of_pair_key(key: Column | str) -> Column:
+    """The second date of a ``day_pair_key``; NULL when it was NULL."""
+    low = F.pmod(_col(key), F.lit(_LOW_BITS))
+    return F.when(low != 0, F.date_from_unix_date((low - F.lit(_LOW_OFFSET)).cast("int")))
+
+
 def is_placeholder_day(c: Column | str) -> Column:
     """True where the date or timestamp falls on the 1900-01-01 placeholder."""
     return calendar_day(c) == F.lit(PLACEHOLDER_DAY)

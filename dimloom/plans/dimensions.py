@@ -16,13 +16,14 @@ from dimloom.operators.aggregates import latest_day_per_key, latest_per_key
 from dimloom.operators.calendar import date_series
 from dimloom.operators.joins import null_safe_lookup
 from dimloom.sources.literal import literal_table
-from dimloom.sources.schemas import BASELINE_COLUMNS, PATIENT_REGISTER
+from dimloom.sources.schemas import BASELINE_COLUMNS, PATIENT_REGISTER, WHO_BASELINES
 from pyspark.sql import types as T
 
 SITE_COLUMNS = ["mfl_code", "facility_name", "sub_county", "county", "emr", "project",
                 "longitude", "latitude"]
 REGISTER_COLUMNS = PATIENT_REGISTER.fieldNames()
 PATIENT_COLUMNS = REGISTER_COLUMNS + BASELINE_COLUMNS
+BASELINE_FIELDS = [WHO_BASELINES[c] for c in BASELINE_COLUMNS]
 
 CALENDAR_START = dt.date(1900, 1, 1)
 CALENDAR_END = dt.date(2100, 12, 31)
@@ -96,7 +97,8 @@ def dim_patient(patients: DataFrame, baselines: DataFrame,
     four stage columns, and an unmatched patient appears once with NULLs. The
     join's output, which is large when keys are reused, is never shuffled
     again; a heavily reused key is split across tasks by adaptive skew-join
-    handling on the register side.
+    handling on the register side. (site_code is positive, so only
+    patient_pk can be NULL.)
     """
     keys = list(on)
     for k in keys:
@@ -105,7 +107,13 @@ def dim_patient(patients: DataFrame, baselines: DataFrame,
     register = patients.where(F.col("site_code") > 0).select(*REGISTER_COLUMNS).distinct()
     stages = (baselines.where(F.col("patient_pk").isNotNull())
               .select(*keys, *BASELINE_COLUMNS).distinct())
-    return register.join(stages, keys, "left").select(*PATIENT_COLUMNS)
+    # Rows without a key can match nothing. They bypass the join, so they do
+    # not all land in the one partition that NULL keys hash to.
+    keyed = F.col("patient_pk").isNotNull()
+    matched = register.where(keyed).join(stages, keys, "left").select(*PATIENT_COLUMNS)
+    unkeyed = register.where(~keyed).select(
+        *REGISTER_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in BASELINE_FIELDS])
+    return matched.unionByName(unkeyed)
 
 
 def dim_partner(sites: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:

@@ -20,11 +20,11 @@ outcome is coded with the ART outcome dimension:
 Dead and Stopped are not recorded in the source tables and are never given.
 The first matching rule wins. Placeholder dates count as they are.
 
-Visits before the first period end are first reduced to each record's
-latest one; the rest are copied to the period ends they precede (at most
-``periods`` copies). Grouping per (record, period end) then gives the
-"latest visit by the period end" as a grouped ``max`` combined map-side,
-rather than a window over a patient's whole history.
+Each record's visits are reduced in one grouped pass with one conditional
+``max`` per period end (``periods`` is a small parameter), over a fixed-width
+key that packs the visit day and its booked return date; Spark aggregates it
+with a hash table combined map-side. No visit is copied per period and no
+window runs over a patient's history.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.codes import decode_codes
-from dimloom.functions.dates import date_key
+from dimloom.functions.dates import date_key, day_of_pair_key, day_pair_key, other_of_pair_key
 from dimloom.operators.versions import current_versions
 
 RECORD = ["site_code", "patient_pk"]
@@ -59,15 +59,10 @@ def quarter_ends(as_of: dt.date, periods: int, start_month: int = 10) -> list[dt
     return sorted(ends)
 
 
-def _period_array(ends: list[dt.date]) -> Column:
-    return F.array(*[F.lit(d) for d in ends])
-
-
 def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
                         periods: int = 8, grace_days: int = 30) -> DataFrame:
     """One row per registered record and period end, with its outcome code."""
     ends = quarter_ends(as_of, periods)
-    period_ends = _period_array(ends)
 
     rows = register.where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull())
     nupi = F.when(F.col("nupi").isNotNull() & (F.trim("nupi") != ""), F.col("nupi"))
@@ -77,54 +72,54 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
            .where(F.col("site_code").isNotNull() & F.col("patient_pk").isNotNull()
                   & F.col("visit_date").isNotNull()))
     day = F.col("visit_date").cast("date")
-    first_visit = cur.groupBy(*RECORD).agg(F.min(day).alias("first_visit"))
-
-    # Visits before the first period end only matter through their latest
-    # one, so they are reduced to one row per record (combined map-side);
-    # each remaining visit counts toward every period end on or after its day.
-    visit = F.struct(day.alias("day"), F.col("next_appointment_date"))
-    earlier = (cur.where(day <= F.lit(ends[0]))
-               .groupBy(*RECORD).agg(F.max(visit).alias("v")))
-    within = cur.where(day > F.lit(ends[0])).select(*RECORD, visit.alias("v"))
-    per_period = (earlier.unionByName(within)
-                  .select(*RECORD, "v",
-                          F.explode(F.filter(period_ends, lambda e: e >= F.col("v.day"))).alias("period_end"))
-                  .groupBy(*RECORD, "period_end")
-                  .agg(F.max("v").alias("last")))
-
-    record_periods = records.select(*RECORD, "nupi", F.explode(period_ends).alias("period_end"))
-    base = (record_periods
-            .join(per_period, [*RECORD, "period_end"], "left")
-            .join(first_visit, RECORD, "left"))
-
-    # Most recent start of care per person and period end, among records
-    # that had started by then; joined back as one row per (nupi, period).
-    starts = (records.where(F.col("nupi").isNotNull())
-              .join(first_visit, RECORD, "inner")
-              .select("nupi", "site_code", "first_visit",
-                      F.explode(F.filter(period_ends, lambda e: e >= F.col("first_visit")))
-                      .alias("period_end"))
-              .groupBy("nupi", "period_end")
-              .agg(F.max_by("site_code", F.struct("first_visit", "site_code")).alias("latest_site"),
-                   F.max("first_visit").alias("latest_start")))
-    base = base.join(starts, ["nupi", "period_end"], "left")
-
-    last_day = F.col("last.day")
-    appt = F.col("last.next_appointment_date")
+    key = day_pair_key(day, "next_appointment_date")
+    # One pass per record: its first visit, and for each period end the key of
+    # the latest visit (and the return date booked at it) on or before it.
+    per_record = cur.groupBy(*RECORD).agg(
+        F.min(day).alias("first_visit"),
+        *[F.max(F.when(day <= F.lit(e), key)).alias(f"last_{i}") for i, e in enumerate(ends)])
+    rec = records.join(per_record, RECORD, "left")
+
+    # Per person (national identifier) and period end: the latest start of
+    # care among the person's records, and its site. When two sites tie, the
+    # record at either started on that day, so its last visit is not earlier
+    # and the tie cannot make it a transfer.
+    starts = (rec.where(F.col("nupi").isNotNull() & F.col("first_visit").isNotNull())
+              .groupBy("nupi").agg(*[
+                  x for i, e in enumerate(ends) for x in (
+                      F.max(F.when(F.col("first_visit") <= F.lit(e), F.col("first_visit"))).alias(f"start_{i}"),
+                      F.max_by(F.when(F.col("first_visit") <= F.lit(e), F.col("site_code")),
+                               F.when(F.col("first_visit") <= F.lit(e), F.col("first_visit"))).alias(f"site_{i}"))]))
+    no_start = [F.lit(None).cast(t).alias(f"{c}_{i}") for i in range(len(ends))
+                for c, t in (("start", "date"), ("site", "bigint"))]
+    # Records without an identifier skip the join, so they never crowd the
+    # partition that NULL keys hash to.
+    rec = (rec.where(F.col("nupi").isNotNull()).join(starts, "nupi", "left")
+           .unionByName(rec.where(F.col("nupi").isNull()).select("*", *no_start)))
+
+    def per_period(prefix: str) -> Column:
+        return F.array(*[F.col(f"{prefix}_{i}") for i in range(len(ends))])
+
+    picked = rec.select(*RECORD, "first_visit",
+                        F.posexplode(F.array(*[F.lit(e) for e in ends])).alias("i", "period_end"),
+                        per_period("last").alias("lasts"), per_period("start").alias("starts"),
+                        per_period("site").alias("sites"))
+    last = F.col("lasts")[F.col("i")]
+    latest_start, latest_site = F.col("starts")[F.col("i")], F.col("sites")[F.col("i")]
+    last_day, appt = day_of_pair_key(last), other_of_pair_key(last)
     period_start = F.add_months(F.date_add("period_end", 1), -3)
-    outcome = (F.when(F.col("last").isNull(), "NV")
+    outcome = (F.when(last.isNull(), "NV")
                .when((F.col("first_visit") >= period_start)
                      & (F.col("first_visit") <= F.col("period_end")), "NP")
-               .when(F.col("latest_site").isNotNull()
-                     & (F.col("latest_site") != F.col("site_code"))
-                     & (F.col("latest_start") > last_day), "T")
+               .when(latest_site.isNotNull() & (latest_site != F.col("site_code"))
+                     & (latest_start > last_day), "T")
                .when(appt.isNotNull() & (F.date_add(appt, grace_days) >= F.col("period_end")), "V")
                .when(appt.isNull() & (F.date_add(last_day, grace_days) >= F.col("period_end")), "V")
                .when(appt.isNull(), "uL")
                .otherwise("L"))
-    return (base.select(*RECORD, "period_end", date_key("period_end").alias("period_key"),
-                    outcome.alias("art_outcome"),
-                    last_day.alias("last_visit_day"), appt.alias("next_appointment_date"))
+    return (picked.select(*RECORD, "period_end", date_key("period_end").alias("period_key"),
+                          outcome.alias("art_outcome"),
+                          last_day.alias("last_visit_day"), appt.alias("next_appointment_date"))
             .withColumn("art_outcome_description", decode_codes("art_outcome")))
 
 
