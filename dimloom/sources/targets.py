@@ -119,13 +119,15 @@ class ParquetTarget:
         return spark.read.parquet(latest)
 
     def _write_snapshot(self, df: DataFrame, name: str, batch: int | None = None,
-                        publish: bool = True) -> str:
+                        publish: bool = True, partition_by: str | None = None) -> str:
         spark = df.sparkSession
         seqs = [seq for seq, _, _, _ in self._snapshots(spark, name)]
         nxt = (max(seqs) + 1) if seqs else 1
         tag = "" if batch is None else f"-b{batch:012d}"
         path = f"{self.table_path(name)}/v{nxt:012d}{tag}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
         if not publish:
             # The job still commits its files, but leaves no marker: the
             # snapshot stays invisible until ``publish`` places it.
@@ -135,53 +137,67 @@ class ParquetTarget:
 
     # -- merge-on-read tables: a base snapshot plus one delta per stream batch
 
-    def append(self, df: DataFrame, name: str, batch: int) -> str:
+    def log_root(self, name: str) -> str:
+        return f"{self.table_path(name)}/log"
+
+    def append(self, df: DataFrame, name: str, batch: int, partition_by: str | None = None) -> str:
         """Write ``df`` as the delta of stream batch ``batch``.
 
-        A batch that runs again writes an equal delta; readers take one
-        committed delta per batch, so nothing is doubled.
+        A batch that runs again replaces its own delta folder; a folder
+        without its commit marker is never read.
         """
-        path = f"{self.table_path(name)}/d{batch:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.log_root(name)}/batch={batch}"
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path
 
-    def log_paths(self, spark: SparkSession, name: str, before_batch: int | None = None) -> list[str]:
-        """The base snapshot and the deltas written after it, oldest first.
-
-        With ``before_batch``, only what existed before that batch counts.
-        """
+    def _log_parts(self, spark: SparkSession, name: str,
+                   before_batch: int | None = None) -> tuple[str | None, list[tuple[int, str]]]:
         base = [(batch, path) for _, path, done, batch in self._snapshots(spark, name)
                 if done and (before_batch is None or batch is None or batch < before_batch)]
         base_batch, base_path = (base[-1][0], base[-1][1]) if base else (None, None)
-        p, fs = self._fs(spark, self.table_path(name))
-        deltas = {}
+        p, fs = self._fs(spark, self.log_root(name))
+        deltas = []
         if fs.exists(p):
             jvm = spark.sparkContext._jvm
             for st in fs.listStatus(p):
                 b = _parse_delta_name(st.getPath().getName())
-                if b is None or b in deltas:
-                    continue
-                if base_batch is not None and b <= base_batch:
+                if b is None or (base_batch is not None and b <= base_batch):
                     continue
                 if before_batch is not None and b >= before_batch:
                     continue
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
-                    deltas[b] = st.getPath().toString()
-        return ([base_path] if base_path else []) + [deltas[b] for b in sorted(deltas)]
+                    deltas.append((b, st.getPath().toString()))
+        return base_path, sorted(deltas)
+
+    def log_paths(self, spark: SparkSession, name: str, before_batch: int | None = None) -> list[str]:
+        """The base snapshot and the deltas written after it, oldest first.
+
+        With ``before_batch``, only what existed before that batch counts.
+        """
+        base, deltas = self._log_parts(spark, name, before_batch)
+        return ([base] if base else []) + [path for _, path in deltas]
 
     def read_log(self, spark: SparkSession, name: str, schema: T.StructType,
                  before_batch: int | None = None) -> DataFrame:
-        """Every row of the base snapshot and its later deltas (empty if none)."""
-        paths = self.log_paths(spark, name, before_batch)
-        if not paths:
+        """Every row of the base snapshot and its later deltas (empty if none),
+        with the partition columns they were written with."""
+        base, deltas = self._log_parts(spark, name, before_batch)
+        parts = []
+        if base:
+            parts.append(spark.read.schema(schema).option("basePath", base).parquet(base))
+        if deltas:
+            parts.append(spark.read.schema(schema).option("basePath", self.log_root(name))
+                         .parquet(*[path for _, path in deltas]).drop("batch"))
+        if not parts:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
     def latest_delta_batch(self, spark: SparkSession, name: str) -> int | None:
-        paths = self.log_paths(spark, name)
-        batches = [_parse_delta_name(p.rstrip("/").rsplit("/", 1)[-1]) for p in paths]
-        batches = [b for b in batches if b is not None]
-        return max(batches) if batches else None
+        _, deltas = self._log_parts(spark, name)
+        return deltas[-1][0] if deltas else None
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Make a staged snapshot visible by placing its commit marker."""
@@ -198,7 +214,8 @@ class ParquetTarget:
         cols = self.columns(df.sparkSession, name)
         return [] if cols is None else missing_target_columns(df.columns, cols)
 
-    def overwrite(self, df: DataFrame, name: str, batch: int | None = None, publish: bool = True) -> str:
+    def overwrite(self, df: DataFrame, name: str, batch: int | None = None, publish: bool = True,
+                  partition_by: str | None = None) -> str:
         """Replace every row, keeping the definition; create the table when absent.
 
         The column check runs before anything is written, and the new rows
@@ -209,18 +226,17 @@ class ParquetTarget:
         spark = df.sparkSession
         definition = self.definition(spark, name)
         if definition is None:
-            return self._write_snapshot(df, name, batch, publish)
+            return self._write_snapshot(df, name, batch, publish, partition_by)
         missing = missing_target_columns(df.columns, definition.fieldNames())
         if missing:
             raise ColumnMismatch(name, missing)
-        return self._write_snapshot(align_to_definition(df, definition), name, batch, publish)
+        return self._write_snapshot(align_to_definition(df, definition), name, batch, publish, partition_by)
 
 
 def _parse_delta_name(base: str) -> int | None:
-    """The batch id of a delta folder ``d<batch>-<id>``, or None."""
-    parts = base.split("-")
-    if len(parts) == 2 and parts[0].startswith("d") and parts[0][1:].isdigit():
-        return int(parts[0][1:])
+    """The batch id of a delta folder ``batch=<id>``, or None."""
+    if base.startswith("batch=") and base[6:].isdigit():
+        return int(base[6:])
     return None
 
 

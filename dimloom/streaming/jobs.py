@@ -34,6 +34,15 @@ from dimloom.sources.targets import ParquetTarget
 
 VISIT_COLUMNS = PATIENT_VISITS.fieldNames()
 
+# The current-visits log is partitioned by ranges of 2**20 visit ids. Ids
+# are handed out roughly in arrival order, so a batch's visits fall in few
+# ranges and reading their stored versions skips the rest of the table.
+ID_RANGE_BITS = 20
+
+
+def _with_id_range(df: DataFrame) -> DataFrame:
+    return df.withColumn("id_range", F.shiftright("visit_id", ID_RANGE_BITS))
+
 
 def _run(writer, available_now: bool, checkpoint: str):
     writer = writer.option("checkpointLocation", checkpoint)
@@ -120,7 +129,8 @@ def compact_current_visits(spark: SparkSession, target: ParquetTarget,
     last = target.latest_delta_batch(spark, name)
     if last is None:
         return
-    target.overwrite(read_current_visits(spark, target, name, before_batch=last + 1), name, batch=last)
+    target.overwrite(_with_id_range(read_current_visits(spark, target, name, before_batch=last + 1)),
+                     name, batch=last, partition_by="id_range")
 
 
 def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch: DataFrame,
@@ -128,12 +138,18 @@ def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch
     """For the visits in ``batch``: their stored current versions before the
     batch, and their current versions after it.
 
-    Only the stored rows of the batch's visit ids are reconciled, so the cost
-    is a scan of the table's rows plus work in proportion to the batch.
+    Only the id ranges the batch touches are read, and only the stored rows
+    of the batch's visit ids are reconciled.
     """
-    ids = batch.select("visit_id").distinct()
+    ids = _with_id_range(batch.select("visit_id").distinct())
     stored = target.read_log(spark, name, PATIENT_VISITS, before_batch=batch_id)
-    old = current_versions(stored.join(ids, "visit_id", "left_semi"), VISIT_COLUMNS)
+    if "id_range" in stored.columns:
+        # The id ranges a batch touches are at most one per 2**20 ids of the
+        # table, a short list of integers; filtering on them prunes the read
+        # to those partitions.
+        ranges = [r[0] for r in ids.select("id_range").distinct().collect()]
+        stored = stored.where(F.col("id_range").isin(ranges))
+    old = current_versions(stored.join(ids.select("visit_id"), "visit_id", "left_semi"), VISIT_COLUMNS)
     return old, merge_current_visits(old, batch)
 
 
@@ -145,7 +161,8 @@ def apply_current_visits_batch(target: ParquetTarget, name: str, batch: DataFram
     than the stored version changes nothing, and a batch that runs again
     writes an equal delta that readers do not double.
     """
-    target.append(current_versions(batch.select(*VISIT_COLUMNS), VISIT_COLUMNS), name, batch_id)
+    target.append(_with_id_range(current_versions(batch.select(*VISIT_COLUMNS), VISIT_COLUMNS)),
+                  name, batch_id, partition_by="id_range")
 
 
 def stream_current_visits(visits: DataFrame, target: ParquetTarget, checkpoint: str,
@@ -185,7 +202,7 @@ def apply_daily_counts_batch(target: ParquetTarget, name: str, versions: str,
     counts = (change.groupBy("site_code", "visit_day").agg(F.sum("visits").alias("visits"))
               .where(F.col("visits") > 0))
     target.overwrite(counts, name, batch=batch_id)
-    target.append(new, versions, batch_id)
+    target.append(_with_id_range(new), versions, batch_id, partition_by="id_range")
 
 
 def stream_daily_visit_counts(visits: DataFrame, target: ParquetTarget, checkpoint: str,

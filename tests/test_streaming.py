@@ -102,3 +102,22 @@ def test_replayed_batches_change_nothing(spark, tmp_path, odd):
     S.apply_daily_counts_batch(target, "days", "cur", parts[2], 2)
     assert _same(S.read_current_visits(spark, target, "cur"), current_versions(visits))
     assert _same(target.read(spark, "days"), site_visit_days(visits))
+
+
+def test_batch_lookup_reads_only_touched_id_ranges(spark, tmp_path):
+    import contextlib
+    import io
+    far = 7 << S.ID_RANGE_BITS
+    old = spark.createDataFrame([(1, 1, 1, T(2024, 1, 1), "S", None, T(2024, 1, 2)),
+                                 (far, 1, 1, T(2024, 1, 1), "S", None, T(2024, 1, 2))], PATIENT_VISITS)
+    target = ParquetTarget(str(tmp_path / "wh"))
+    S.apply_current_visits_batch(target, "cur", old, 0)
+    batch = spark.createDataFrame([(far, 1, 2, T(2024, 1, 3), "S", None, T(2024, 1, 4))], PATIENT_VISITS)
+    stored_old, new = S._batch_versions(spark, target, "cur", batch, 1)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stored_old.explain("formatted")
+    filters = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
+    assert filters and all("id_range" in f and ("= 7)" in f or "IN (7)" in f) for f in filters), filters
+    assert [r.visit_id for r in stored_old.collect()] == [far]
+    assert [r.site_code for r in new.collect()] == [2]
