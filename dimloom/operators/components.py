@@ -2,22 +2,38 @@
 
 The input is a distributed edge list of ``(record, key)`` pairs: records that
 share a key are linked, and links chain transitively. Each record is labelled
-with the smallest record of its component.
-
-The algorithm is iterative minimum-label propagation over the bipartite
-record-key graph, with pointer jumping:
-
-1. every key takes the smallest label among its records;
-2. every record takes the smallest label among its keys (and its own);
-3. every record then takes its label's label, which halves long chains.
-
-Each step is a grouped ``min`` (combined map-side, so a key carried by a
-third of all records still reaches its reducer as one row per task) or an
-equi-join of one row per record. Labels only decrease and always name a
-record of the same component, so when a round changes nothing every
-component carries its own smallest record. Each round's labels are
-checkpointed to the shared checkpoint folder, which cuts the lineage and
-survives the loss of executors.
+with the smallest record of its component and the component's size.
+
+1. Keys carried by a single record link nothing and are dropped, so records
+   without a shared key (usually most of them) never enter the iteration;
+   they form groups of one.
+2. Each linked record gets a ``BIGINT`` id, written once so that it stays
+   fixed. Labels are ids, so every ``min`` below is a fixed-width hash
+   aggregate and every join is on a ``BIGINT``.
+3. Iterative minimum-label propagation over the bipartite record-key graph,
+   with pointer jumping. Per round: every key takes the smallest label among
+   its records; every record takes the smallest label among its keys (and its
+   own); every record then takes its label's label, which halves long chains.
+   Labels start as the smallest id among the records of each record's keys,
+   so components whose records all share one key are final from the start
+   and need one round to confirm it.
+4. One grouped pass per component gives its smallest record (ordered by the
+   record columns) and its size, joined back to the members.
+
+Each ``min`` and ``count`` combines map-side, so a key or component holding a
+third of all records still reaches its reducer as one row per task; the joins
+on such a key or label are split by adaptive execution's skew handling. Labels
+only decrease and always name a record of the same component, so when a round
+changes nothing every component carries a single label.
+
+The ids, the linked pairs and each round's labels (with a flag telling
+whether they changed) are written as Parquet tables in the shared work folder
+(``spark.checkpoint.dir``) and read back. That cuts the lineage, survives the
+loss of executors, and lets the convergence test read one table alone. Read
+back, a table carries the true size of its files; a checkpoint would carry the
+estimate of the plan that made it, and join estimates multiply, so after a
+few rounds the estimates would grow without bound. A round's table is removed
+once the next one is written.
 """
 
 from __future__ import annotations
@@ -27,7 +43,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.sources.workspace import checkpoint
+from dimloom.sources.workspace import remove_scratch_table, scratch_table
+
+
+def _propagate(links: DataFrame, key_col: str, labels: DataFrame) -> DataFrame:
+    """One round: ``(rid, label, changed)`` after key minima and a pointer jump."""
+    key_min = (links.join(labels, "rid", "inner")
+               .groupBy(key_col).agg(F.min("label").alias("key_label")))
+    via_keys = (links.join(key_min, key_col, "inner")
+                .groupBy("rid").agg(F.min("key_label").alias("key_label")))
+    stepped = (labels.join(via_keys, "rid", "inner")
+               .select("rid", F.col("label").alias("old"),
+                       F.least("label", "key_label").alias("label")))
+    # Pointer jumping: take the label of the record named by the label.
+    target = stepped.select(F.col("rid").alias("t_rid"), F.col("label").alias("jump"))
+    jumped = (stepped.join(target, F.col("label") == F.col("t_rid"), "left")
+              .select("rid", "old", F.least("label", "jump").alias("label")))
+    return jumped.select("rid", "label", (F.col("label") != F.col("old")).alias("changed"))
 
 
 def connected_components(edges: DataFrame, record_cols: Sequence[str], key_col: str,
@@ -36,33 +68,46 @@ def connected_components(edges: DataFrame, record_cols: Sequence[str], key_col:
 
     ``edges`` holds one row per (record, key) link; ``records`` lists every
     record, including those without links (defaults to the records of
-    ``edges``). Records order as tuples of ``record_cols``. Returns the
-    record columns plus ``group_<c>`` for each record column.
+    ``edges``), and must include every record of ``edges``. Records order as
+    tuples of ``record_cols``. Returns the record columns, ``group_<c>`` for
+    each record column, and ``group_size``.
     """
     rec = list(record_cols)
     lab = [f"group_{c}" for c in rec]
-    label = F.struct(*[F.col(c) for c in rec])
     edges = edges.select(*rec, key_col).distinct()
     base = (records if records is not None else edges).select(*rec).distinct()
-    labels = checkpoint(base.select(*rec, label.alias("label")))
 
+    shared = (edges.groupBy(key_col).agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1).select(key_col))
+    linked = edges.join(shared, key_col, "left_semi")
+    spark = edges.sparkSession
+    ids, _ = scratch_table(linked.select(*rec).distinct()
+                           .withColumn("rid", F.monotonically_increasing_id()), "components-ids")
+    links, links_path = scratch_table(linked.join(ids, rec, "inner").select("rid", key_col),
+                                      "components-links")
+
+    first_of_key = links.groupBy(key_col).agg(F.min("rid").alias("key_label"))
+    labels = (links.join(first_of_key, key_col, "inner")
+              .groupBy("rid").agg(F.min("key_label").alias("label")))
+    labels_path = None
     for _ in range(max_rounds):
-        with_keys = edges.join(labels, rec, "inner")
-        key_min = with_keys.groupBy(key_col).agg(F.min("label").alias("key_label"))
-        via_keys = (edges.join(key_min, key_col, "inner")
-                    .groupBy(*rec).agg(F.min("key_label").alias("key_label")))
-        stepped = (labels.join(via_keys, rec, "left")
-                   .select(*rec, F.least("label", "key_label").alias("label")))
-        # Pointer jumping: take the label of the record named by the label.
-        target = stepped.select(*[F.col(c).alias(f"t_{c}") for c in rec],
-                                F.col("label").alias("jump"))
-        cond = [F.col("label")[c] == F.col(f"t_{c}") for c in rec]
-        jumped = (stepped.join(target, cond, "left")
-                  .select(*rec, F.least("label", "jump").alias("label")))
-        jumped = checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), rec, "inner")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select(*rec, *[F.col("label")[c].alias(g) for c, g in zip(rec, lab)])
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        step, step_path = scratch_table(_propagate(links, key_col, labels), "components-labels")
+        if labels_path is not None:
+            remove_scratch_table(spark, labels_path)
+        labels, labels_path = step.select("rid", "label"), step_path
+        if step.where(F.col("changed")).limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    remove_scratch_table(spark, links_path)
+
+    members = ids.join(labels, "rid", "inner")
+    per_group = (members.groupBy("label")
+                 .agg(F.min(F.struct(*rec)).alias("first"), F.count(F.lit(1)).alias("group_size")))
+    grouped = (members.join(per_group, "label", "inner")
+               .select(*rec, *[F.col("first")[c].alias(g) for c, g in zip(rec, lab)],
+                       "group_size"))
+    alone = (base.join(ids.select(*rec), rec, "left_anti")
+             .select(*rec, *[F.col(c).alias(g) for c, g in zip(rec, lab)],
+                     F.lit(1).cast("bigint").alias("group_size")))
+    return grouped.unionByName(alone)

@@ -41,8 +41,4 @@ def patient_record_links(register: DataFrame) -> DataFrame:
     """Every record with its group's smallest record and the group's size."""
     records = (register.where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull())
                .select(*RECORD).distinct())
-    labelled = connected_components(link_keys(register), RECORD, "link_key", records=records)
-    sizes = (labelled.groupBy("group_site_code", "group_patient_pk")
-             .agg(F.count(F.lit(1)).alias("group_size")))
-    return (labelled.join(sizes, ["group_site_code", "group_patient_pk"], "inner")
-            .select(*RECORD, "group_site_code", "group_patient_pk", "group_size"))
+    return connected_components(link_keys(register), RECORD, "link_key", records=records)

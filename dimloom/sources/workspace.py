@@ -42,6 +42,36 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_table(df, label: str):
+    """Write ``df`` as Parquet to a new folder under the shared work folder and
+    read it back; returns ``(table, path)``.
+
+    Like a reliable checkpoint this cuts the lineage and survives the loss of
+    executors. Unlike one, the table read back carries the real size of its
+    files, so the planner's size estimates stay true from one step of an
+    iteration to the next instead of compounding. Rows (and any ids they
+    carry) are fixed once written.
+    """
+    spark = df.sparkSession
+    path = new_work_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_table`` wrote in this run.
+
+    Only paths under the shared work folder are accepted; a folder anywhere
+    else is never touched.
+    """
+    root = shared_work_dir(spark) + "/"
+    if not path.startswith(root):
+        raise ValueError(f"{path} is not a scratch table under {root}")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def checkpoint(df, eager: bool = True):
     """Reliable checkpoint into the shared work folder, cutting the lineage.
 

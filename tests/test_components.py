@@ -59,3 +59,43 @@ def test_links_match_union_find(spark):
     got = {(r.site_code, r.patient_pk): ((r.group_site_code, r.group_patient_pk), r.group_size)
            for r in patient_record_links(df).collect()}
     assert got == _brute(rows)
+
+
+def test_components_of_random_graphs_match_union_find(spark):
+    from dimloom.operators.components import connected_components
+
+    rnd = random.Random(11)
+    recs = [(rnd.randint(1, 9), i) for i in range(400)]
+    edges = []
+    # A chain of 60 records, each sharing one key with the next, needs
+    # several propagation rounds; the rest share keys at random.
+    for j in range(60):
+        edges += [(*recs[j], f"c{j}"), (*recs[j + 1], f"c{j}")]
+    for r in recs[100:]:
+        for _ in range(rnd.randint(0, 2)):
+            edges.append((*r, f"k{rnd.randint(0, 250)}"))
+    edges += edges[:20]
+    parent = {r: r for r in recs}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    first = {}
+    for s, p, k in edges:
+        if k in first:
+            a, b = find((s, p)), find(first[k])
+            parent[max(a, b)] = min(a, b)
+        else:
+            first[k] = (s, p)
+    roots = {r: find(r) for r in recs}
+    sizes = {}
+    for g in roots.values():
+        sizes[g] = sizes.get(g, 0) + 1
+
+    e_df = spark.createDataFrame(edges, "s BIGINT, p BIGINT, k STRING").repartition(8)
+    r_df = spark.createDataFrame(recs, "s BIGINT, p BIGINT")
+    got = {(r.s, r.p): ((r.group_s, r.group_p), r.group_size)
+           for r in connected_components(e_df, ["s", "p"], "k", records=r_df).collect()}
+    assert got == {r: (g, sizes[g]) for r, g in roots.items()}
