@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,29 @@ def refresh_dimensions(spark: SparkSession, sources, target,
     # Every dimension is computed and written in full before any of them is
     # published, so a failure while computing one leaves all targets as they
     # were. Publishing places six commit markers, in order.
-    staged = [target.overwrite(plans[name], name, publish=False) for name in DIMENSIONS]
-    for handle in staged:
-        target.publish(spark, handle)
+    staged = stage_concurrently(target, plans, DIMENSIONS)
+    for name in DIMENSIONS:
+        target.publish(spark, staged[name])
     return row_counts(spark, target, DIMENSIONS)
 
 
+def stage_concurrently(target, plans: Mapping[str, DataFrame], names: Sequence[str]) -> dict:
+    """Write every plan unpublished, submitting the Spark jobs side by side.
+
+    The writes are independent, and most dimensions are small: run one after
+    another, each would leave most of the cluster's task slots idle while it
+    finishes. Submitted from separate threads, the scheduler interleaves their
+    tasks. Every write is waited for; if any failed, the first error is raised
+    and nothing has been published.
+    """
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {n: pool.submit(target.overwrite, plans[n], n, publish=False) for n in names}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {n: f.result() for n, f in futures.items()}
+
+
 def row_counts(spark: SparkSession, target, names: Sequence[str]) -> DataFrame:
     """``(dimension, row_count)`` counted by reading each target table back."""
     parts = [target.read(spark, n).agg(F.count(F.lit(1)).alias("row_count"))
