@@ -42,3 +42,34 @@ def patient_record_links(register: DataFrame) -> DataFrame:
     records = (register.where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull())
                .select(*RECORD).distinct())
     return connected_components(link_keys(register), RECORD, "link_key", records=records)
+
+
+# The same groups by brute force: every record reaches every record it shares a
+# link key with, reachability is closed recursively, and each record's group is
+# the smallest record it reaches.
+PATIENT_RECORD_LINKS_SQL = """
+WITH RECURSIVE
+reg AS (SELECT * FROM patient_register WHERE site_code > 0 AND patient_pk IS NOT NULL),
+recs AS (SELECT DISTINCT site_code, patient_pk FROM reg),
+keyed AS (
+  SELECT site_code, patient_pk, 'n:' || nupi AS k FROM reg WHERE nupi IS NOT NULL AND nupi <> ''
+  UNION
+  SELECT site_code, patient_pk,
+         'i:' || replace(replace(patient_id, ' ', ''), '-', '') || '|' || CAST(dob AS VARCHAR)
+  FROM reg
+  WHERE replace(replace(patient_id, ' ', ''), '-', '') <> '' AND dob IS NOT NULL
+    AND dob <> DATE '1900-01-01'),
+linked AS (
+  SELECT DISTINCT a.site_code AS s1, a.patient_pk AS p1, b.site_code AS s2, b.patient_pk AS p2
+  FROM keyed a JOIN keyed b ON a.k = b.k),
+reach(s1, p1, s2, p2) AS (
+  SELECT site_code, patient_pk, site_code, patient_pk FROM recs
+  UNION
+  SELECT r.s1, r.p1, l.s2, l.p2 FROM reach r JOIN linked l ON r.s2 = l.s1 AND r.p2 = l.p1),
+grp AS (
+  SELECT s1, p1, first(s2 ORDER BY s2, p2) AS gs, first(p2 ORDER BY s2, p2) AS gp
+  FROM reach GROUP BY s1, p1)
+SELECT s1 AS site_code, p1 AS patient_pk, gs AS group_site_code, gp AS group_patient_pk,
+       count(*) OVER (PARTITION BY gs, gp) AS group_size
+FROM grp
+"""

@@ -121,3 +121,17 @@ def row_counts(spark: SparkSession, target, names: Sequence[str]) -> DataFrame:
     parts = [target.read(spark, n).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("dimension"), "row_count") for n in names]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Row count of each target after a refresh: one calendar row per day from
+# 1900-01-01 to 2100-12-31, the eight outcome codes, and the rows of the four
+# dimensions built from the source tables.
+REFRESH_ROW_COUNTS_SQL = (
+    "SELECT 'dim_date' AS dimension, count(*) AS row_count"
+    " FROM generate_series(DATE '1900-01-01', DATE '2100-12-31', INTERVAL 1 DAY)"
+    " UNION ALL SELECT 'dim_facility', count(*) FROM (" + D.DIM_FACILITY_SQL + ")"
+    " UNION ALL SELECT 'dim_patient', count(*) FROM (" + D.DIM_PATIENT_SQL + ")"
+    " UNION ALL SELECT 'dim_partner', count(*) FROM (" + D.DIM_PARTNER_SQL + ")"
+    " UNION ALL SELECT 'dim_agency', count(*) FROM (" + D.DIM_AGENCY_SQL + ")"
+    " UNION ALL SELECT 'dim_art_outcome', CAST(8 AS BIGINT)"
+)

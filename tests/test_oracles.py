@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows
 from dimloom import jobs
-from dimloom.plans import activity, dimensions, estimates, patients, quality
+from dimloom.plans import activity, dimensions, estimates, linkage, patients, quality, refresh
 
 CASES = [
     (jobs.sites_without_visits, quality.SITES_WITHOUT_VISITS_SQL),
@@ -35,6 +35,8 @@ CASES = [
     (jobs.patients_seen_per_site, patients.PATIENTS_SEEN_PER_SITE_SQL),
     (jobs.visits_without_register, patients.VISITS_WITHOUT_REGISTER_SQL),
     (jobs.nupi_coverage_per_site, patients.NUPI_COVERAGE_PER_SITE_SQL),
+    (jobs.patient_record_links, linkage.PATIENT_RECORD_LINKS_SQL),
+    (jobs.refresh_dimensions, refresh.REFRESH_ROW_COUNTS_SQL),
     (jobs.latest_visit_per_site, activity.LATEST_VISIT_PER_SITE_SQL),
     (jobs.latest_upload_day_per_site, activity.LATEST_UPLOAD_DAY_PER_SITE_SQL),
     (jobs.ingest_visits_dedup, activity.INGEST_VISITS_DEDUP_SQL),
