@@ -39,6 +39,12 @@ VISIT_COLUMNS = PATIENT_VISITS.fieldNames()
 # ranges and reading their stored versions skips the rest of the table.
 ID_RANGE_BITS = 20
 
+# At most this many touched id ranges are listed in a batch's read as a
+# static filter. A batch touching more (late corrections spread over the
+# whole history, say) reads every range instead; the semi-join on visit_id
+# keeps the result the same either way.
+MAX_PRUNED_RANGES = 10_000
+
 
 def _with_id_range(df: DataFrame) -> DataFrame:
     return df.withColumn("id_range", F.shiftright("visit_id", ID_RANGE_BITS))
@@ -144,11 +150,13 @@ def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch
     ids = _with_id_range(batch.select("visit_id").distinct())
     stored = target.read_log(spark, name, PATIENT_VISITS, before_batch=batch_id)
     if "id_range" in stored.columns:
-        # The id ranges a batch touches are at most one per 2**20 ids of the
-        # table, a short list of integers; filtering on them prunes the read
-        # to those partitions.
-        ranges = [r[0] for r in ids.select("id_range").distinct().collect()]
-        stored = stored.where(F.col("id_range").isin(ranges))
+        # The id ranges a batch touches are usually a short list of integers;
+        # filtering on them prunes the read to those partitions. No more than
+        # MAX_PRUNED_RANGES + 1 of them ever reach the driver.
+        ranges = [r[0] for r in ids.select("id_range").distinct()
+                  .limit(MAX_PRUNED_RANGES + 1).collect()]
+        if len(ranges) <= MAX_PRUNED_RANGES:
+            stored = stored.where(F.col("id_range").isin(ranges))
     old = current_versions(stored.join(ids.select("visit_id"), "visit_id", "left_semi"), VISIT_COLUMNS)
     return old, merge_current_visits(old, batch)
 

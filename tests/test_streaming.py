@@ -121,3 +121,15 @@ def test_batch_lookup_reads_only_touched_id_ranges(spark, tmp_path):
     assert filters and all("id_range" in f and ("= 7)" in f or "IN (7)" in f) for f in filters), filters
     assert [r.visit_id for r in stored_old.collect()] == [far]
     assert [r.site_code for r in new.collect()] == [2]
+
+
+def test_batches_touching_many_id_ranges_read_all_and_stay_exact(spark, tmp_path, odd, monkeypatch):
+    """Beyond the listed-range limit the read is not pruned, with equal results."""
+    visits = read_table(spark, odd, "patient_visits")
+    parts = _batches(visits, 2)
+    monkeypatch.setattr(S, "MAX_PRUNED_RANGES", 0)
+    target = ParquetTarget(str(tmp_path / "wh"))
+    S.apply_daily_counts_batch(target, "days", "cur", parts[0], 0)
+    S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
+    assert _same(S.read_current_visits(spark, target, "cur"), current_versions(visits))
+    assert _same(target.read(spark, "days"), site_visit_days(visits))
