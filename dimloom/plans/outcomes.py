@@ -24,7 +24,10 @@ Each record's visits are reduced in one grouped pass with one conditional
 ``max`` per period end (``periods`` is a small parameter), over a fixed-width
 key that packs the visit day and its booked return date; Spark aggregates it
 with a hash table combined map-side. No visit is copied per period and no
-window runs over a patient's history.
+window runs over a patient's history. The resulting one row per record is
+written once to the shared work folder, so the visits are read and
+de-duplicated once, although the per-person starts and the final rows both
+use it. Building the history therefore runs that pass as a job.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ from pyspark.sql import functions as F
 from dimloom.functions.codes import decode_codes
 from dimloom.functions.dates import date_key, day_of_pair_key, day_pair_key, other_of_pair_key
 from dimloom.operators.versions import current_versions
+from dimloom.sources.workspace import scratch_table
 
 RECORD = ["site_code", "patient_pk"]
 
@@ -78,7 +82,10 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
     per_record = cur.groupBy(*RECORD).agg(
         F.min(day).alias("first_visit"),
         *[F.max(F.when(day <= F.lit(e), key)).alias(f"last_{i}") for i, e in enumerate(ends)])
-    rec = records.join(per_record, RECORD, "left")
+    # One row per record. It feeds both the per-person starts and the rows
+    # they are joined back to, so it is written once to the shared work
+    # folder: otherwise each use would scan and de-duplicate the visits anew.
+    rec, _ = scratch_table(records.join(per_record, RECORD, "left"), "outcome-records")
 
     # Per person (national identifier) and period end: the latest start of
     # care among the person's records, and its site. When two sites tie, the
