@@ -107,13 +107,17 @@ def dim_patient(patients: DataFrame, baselines: DataFrame,
     register = patients.where(F.col("site_code") > 0).select(*REGISTER_COLUMNS).distinct()
     stages = (baselines.where(F.col("patient_pk").isNotNull())
               .select(*keys, *BASELINE_COLUMNS).distinct())
-    # Rows without a key can match nothing. They bypass the join, so they do
-    # not all land in the one partition that NULL keys hash to.
+    # Rows without a key can match nothing. Rather than all landing in the one
+    # partition that NULL keys hash to, they join on a hash of the whole row,
+    # flagged so that no baseline row can equal it; the register is read and
+    # de-duplicated once.
     keyed = F.col("patient_pk").isNotNull()
-    matched = register.where(keyed).join(stages, keys, "left").select(*PATIENT_COLUMNS)
-    unkeyed = register.where(~keyed).select(
-        *REGISTER_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in BASELINE_FIELDS])
-    return matched.unionByName(unkeyed)
+    left = register.select("*", keyed.alias("_keyed"),
+                           F.coalesce(F.col("patient_pk"), F.xxhash64(*REGISTER_COLUMNS)).alias("_pk"))
+    right = stages.select(F.lit(True).alias("_keyed"), F.col("patient_pk").alias("_pk"),
+                          *[k for k in keys if k != "patient_pk"], *BASELINE_COLUMNS)
+    on = ["_keyed", "_pk", *[k for k in keys if k != "patient_pk"]]
+    return left.join(right, on, "left").select(*PATIENT_COLUMNS)
 
 
 def dim_partner(sites: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
