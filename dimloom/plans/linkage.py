@@ -26,15 +26,15 @@ def link_keys(register: DataFrame) -> DataFrame:
     """
     rows = register.where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull())
     nupi = F.col("nupi")
-    by_nupi = (rows.where(nupi.isNotNull() & (nupi != ""))
-               .select(*RECORD, F.concat(F.lit("n:"), nupi).alias("link_key")))
+    by_nupi = F.when(nupi.isNotNull() & (nupi != ""), F.concat(F.lit("n:"), nupi))
     clean_id = F.translate(F.col("patient_id"), " -", "")
     dob = F.col("dob")
-    by_id = (rows.where(clean_id.isNotNull() & (clean_id != "") & dob.isNotNull()
-                        & (dob != F.lit(PLACEHOLDER_DAY)))
-             .select(*RECORD, F.concat(F.lit("i:"), clean_id, F.lit("|"),
-                                       dob.cast("string")).alias("link_key")))
-    return by_nupi.unionByName(by_id)
+    by_id = F.when(clean_id.isNotNull() & (clean_id != "") & dob.isNotNull()
+                   & (dob != F.lit(PLACEHOLDER_DAY)),
+                   F.concat(F.lit("i:"), clean_id, F.lit("|"), dob.cast("string")))
+    # One read of the register: each row yields its (at most two) keys.
+    return (rows.select(*RECORD, F.explode(F.array(by_nupi, by_id)).alias("link_key"))
+            .where(F.col("link_key").isNotNull()))
 
 
 def patient_record_links(register: DataFrame) -> DataFrame:
