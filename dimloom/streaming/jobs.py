@@ -11,9 +11,10 @@ Two patterns cover all jobs:
 * Current visits are kept merge-on-read: each micro-batch appends only its
   own current versions as a delta tagged with the batch id, and readers take
   the latest version per visit over the base snapshot and its deltas;
-  ``compact_current_visits`` folds deltas into a new base. Daily counts
-  move each visit's count from its replaced version to its new one, looking
-  up only the batch's visit ids. Every batch is computed from the state
+  ``compact_current_visits`` folds deltas into a new base. Daily counts are
+  kept the same way: each batch appends the signed change it makes to each
+  (site, day), moving each visit's count from its replaced version to its
+  new one and looking up only the batch's visit ids. Every batch is computed from the state
   before it, so a batch that is run again after a failure writes the same
   result, and a stop in the middle of a write leaves only an uncommitted
   folder that no reader sees.
@@ -25,6 +26,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimloom.functions.dates import calendar_day, date_key, load_date_column
 from dimloom.operators.versions import current_versions
@@ -189,6 +191,11 @@ def _day_counts(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits")))
 
 
+DAY_COUNTS = T.StructType([T.StructField("site_code", T.LongType()),
+                           T.StructField("visit_day", T.DateType()),
+                           T.StructField("visits", T.LongType())])
+
+
 def apply_daily_counts_batch(target: ParquetTarget, name: str, versions: str,
                              batch: DataFrame, batch_id: int) -> None:
     """Update visits per site and day with one batch.
@@ -196,23 +203,43 @@ def apply_daily_counts_batch(target: ParquetTarget, name: str, versions: str,
     Each visit in the batch moves its count from the (site, day) of its
     stored current version to that of its new current version: the batch
     adds one for every new version and takes one away for every version it
-    replaces (an older re-send adds and removes the same one). Groups that
-    fall to zero disappear. The counts table is rebuilt from its state
-    before the batch and the versions delta is appended, so a batch that
-    runs again gives the same tables.
+    replaces (an older re-send adds and removes the same one). Only these
+    signed changes, summed per (site, day), are appended as the batch's
+    delta, so a batch costs in proportion to its own rows, not to the
+    counts table. ``read_daily_visit_counts`` adds them up. Both deltas are
+    computed from the state before the batch, so a batch that runs again
+    writes the same ones.
     """
     spark = batch.sparkSession
     old, new = _batch_versions(spark, target, versions, batch, batch_id)
     change = (_day_counts(new).unionByName(
-        _day_counts(old).select("site_code", "visit_day", (-F.col("visits")).alias("visits"))))
-    if target.latest_snapshot(spark, name, before_batch=batch_id) is not None:
-        change = change.unionByName(target.read(spark, name, before_batch=batch_id))
-    counts = (change.groupBy("site_code", "visit_day").agg(F.sum("visits").alias("visits"))
-              .where(F.col("visits") > 0))
-    target.overwrite(counts, name, batch=batch_id)
+        _day_counts(old).select("site_code", "visit_day", (-F.col("visits")).alias("visits")))
+        .groupBy("site_code", "visit_day").agg(F.sum("visits").alias("visits"))
+        .where(F.col("visits") != 0))
+    target.append(change, name, batch_id)
     target.append(_with_id_range(new), versions, batch_id, partition_by="id_range")
 
 
+def read_daily_visit_counts(spark: SparkSession, target: ParquetTarget,
+                            name: str = "site_visit_days", before_batch: int | None = None) -> DataFrame:
+    """Visits per site and day: the base counts plus every batch's changes,
+    summed per (site, day); days that fall to zero have no row."""
+    rows = target.read_log(spark, name, DAY_COUNTS, before_batch)
+    return (rows.groupBy("site_code", "visit_day").agg(F.sum("visits").alias("visits"))
+            .where(F.col("visits") > 0))
+
+
+def compact_daily_visit_counts(spark: SparkSession, target: ParquetTarget,
+                               name: str = "site_visit_days") -> None:
+    """Fold the count changes into a new base, as ``compact_current_visits``
+    does for the versions."""
+    last = target.latest_delta_batch(spark, name)
+    if last is None:
+        return
+    target.overwrite(read_daily_visit_counts(spark, target, name, before_batch=last + 1),
+                     name, batch=last)
+
+
 def stream_daily_visit_counts(visits: DataFrame, target: ParquetTarget, checkpoint: str,
                               name: str = "site_visit_days", versions: str = "current_visits",
                               available_now: bool = True):

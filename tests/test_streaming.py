@@ -60,10 +60,13 @@ def test_current_visits_and_day_counts_with_late_corrections(spark, tmp_path):
                spark.createDataFrame(rows[5:], PATIENT_VISITS)]
     target = _run_batches(spark, tmp_path, batches, S.stream_daily_visit_counts, PATIENT_VISITS)
     assert _same(S.read_current_visits(spark, target), current_versions(visits))
-    assert _same(target.read(spark, "site_visit_days"), site_visit_days(visits))
+    assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
     S.compact_current_visits(spark, target)
+    S.compact_daily_visit_counts(spark, target)
     assert len(target.log_paths(spark, "current_visits")) == 1
+    assert len(target.log_paths(spark, "site_visit_days")) == 1
     assert _same(S.read_current_visits(spark, target), current_versions(visits))
+    assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
 
 
 def test_latest_visit_stream_matches_batch(spark, tmp_path, odd):
@@ -101,7 +104,7 @@ def test_replayed_batches_change_nothing(spark, tmp_path, odd):
     S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
     S.apply_daily_counts_batch(target, "days", "cur", parts[2], 2)
     assert _same(S.read_current_visits(spark, target, "cur"), current_versions(visits))
-    assert _same(target.read(spark, "days"), site_visit_days(visits))
+    assert _same(S.read_daily_visit_counts(spark, target, "days"), site_visit_days(visits))
 
 
 def test_batch_lookup_reads_only_touched_id_ranges(spark, tmp_path):
@@ -132,4 +135,4 @@ def test_batches_touching_many_id_ranges_read_all_and_stay_exact(spark, tmp_path
     S.apply_daily_counts_batch(target, "days", "cur", parts[0], 0)
     S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
     assert _same(S.read_current_visits(spark, target, "cur"), current_versions(visits))
-    assert _same(target.read(spark, "days"), site_visit_days(visits))
+    assert _same(S.read_daily_visit_counts(spark, target, "days"), site_visit_days(visits))
