@@ -32,10 +32,11 @@ def explode_date_range(df: DataFrame, start: Column | str, end: Column | str,
                        name: str = "calendar_date") -> DataFrame:
     """Append one row per day from ``start`` to ``end`` to each input row.
 
-    Uses ``sequence`` with an explicit one-day step, so reversed bounds fail
-    instead of silently counting down. Each input row expands on its own, so
-    no pairs are formed between rows.
+    Bounds may be DATE columns or ISO ``yyyy-MM-dd`` text, which ``to_date``
+    parses (on a DATE it changes nothing). Uses ``sequence`` with an explicit
+    one-day step, so reversed bounds fail instead of silently counting down.
+    Each input row expands on its own, so no pairs are formed between rows.
     """
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
+    s = F.to_date(F.col(start) if isinstance(start, str) else start)
+    e = F.to_date(F.col(end) if isinstance(end, str) else end)
     return df.withColumn(name, F.explode(F.sequence(s, e, F.expr("INTERVAL 1 DAY"))))

@@ -65,3 +65,22 @@ def test_dim_art_outcome(spark):
             for r in dim_art_outcome(spark, dt.date(2024, 1, 1)).collect()}
     assert rows == {"S": "Stopped", "D": "Dead", "L": "Loss To Follow Up", "NV": "No Visit",
                     "T": "Transferred Out", "V": "Active", "NP": "New Patient", "uL": "Undocumented Loss"}
+
+
+def test_day_series_both_ends_and_reversed_bounds(spark):
+    import pytest
+    from dimloom.operators.calendar import date_series, explode_date_range
+
+    days = [r.calendar_date for r in date_series(spark, "2024-02-27", dt.date(2024, 3, 1)).collect()]
+    assert days == [dt.date(2024, 2, 27), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+    with pytest.raises(ValueError):
+        date_series(spark, "2024-03-02", "2024-03-01")
+
+    rows = spark.createDataFrame([("a", "2023-12-30", dt.date(2024, 1, 1)),
+                                  ("b", "2024-05-05", dt.date(2024, 5, 5))], "k STRING, s STRING, e DATE")
+    got = sorted((r.k, r.calendar_date) for r in explode_date_range(rows, "s", "e").collect())
+    assert got == [("a", dt.date(2023, 12, 30)), ("a", dt.date(2023, 12, 31)), ("a", dt.date(2024, 1, 1)),
+                   ("b", dt.date(2024, 5, 5))]
+    reversed_rows = spark.createDataFrame([("2024-01-02", "2024-01-01")], "s STRING, e STRING")
+    with pytest.raises(Exception):
+        explode_date_range(reversed_rows, "s", "e").collect()
