@@ -253,6 +253,11 @@ def art_outcome_summary(spark, source_dir, as_of=None, periods: int = 8):
     return O.art_outcome_summary(art_outcome_history(spark, source_dir, as_of, periods))
 
 
+def art_retention_by_cohort(spark, source_dir, as_of=None, periods: int = 8):
+    """Records, active records and retention per site, start cohort and period end."""
+    return O.art_retention_by_cohort(art_outcome_history(spark, source_dir, as_of, periods))
+
+
 # -- activity ----------------------------------------------------------------
 
 def latest_visit_per_site(spark, source_dir):

@@ -38,7 +38,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.codes import decode_codes
-from dimloom.functions.dates import date_key, day_of_pair_key, day_pair_key, other_of_pair_key
+from dimloom.functions.dates import (
+    date_key,
+    day_of_pair_key,
+    day_pair_key,
+    fiscal_quarter,
+    fiscal_year,
+    other_of_pair_key,
+)
 from dimloom.operators.versions import current_versions
 from dimloom.sources.workspace import scratch_table
 
@@ -126,7 +133,8 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
                .otherwise("L"))
     return (picked.select(*RECORD, "period_end", date_key("period_end").alias("period_key"),
                           outcome.alias("art_outcome"),
-                          last_day.alias("last_visit_day"), appt.alias("next_appointment_date"))
+                          last_day.alias("last_visit_day"), appt.alias("next_appointment_date"),
+                          F.col("first_visit").alias("first_visit_day"))
             .withColumn("art_outcome_description", decode_codes("art_outcome")))
 
 
@@ -139,3 +147,29 @@ def art_outcome_summary(history: DataFrame) -> DataFrame:
     return (history.groupBy("site_code", "period_end", "period_key", "art_outcome",
                             "art_outcome_description")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def art_retention_by_cohort(history: DataFrame, start_month: int = 10) -> DataFrame:
+    """Retention on treatment per site and start-of-care cohort, from the history.
+
+    A record's cohort is the fiscal year and quarter of its first visit. At
+    each period end on or after that first visit, the cohort's ``records``
+    are counted with how many are ``active`` (outcome V) and how many
+    ``transferred_out`` (T). ``retention`` is active over records not
+    transferred out, as transfers continue care elsewhere; it is NULL when
+    every record transferred. Records without any visit belong to no cohort.
+    Counts combine map-side per (site, cohort, period), so a large site or
+    cohort adds no skew.
+    """
+    first = F.col("first_visit_day")
+    started = history.where(first.isNotNull() & (first <= F.col("period_end")))
+    code = F.col("art_outcome")
+    counts = (started.groupBy("site_code",
+                              fiscal_year(first, start_month).alias("cohort_fiscal_year"),
+                              fiscal_quarter(first, start_month).alias("cohort_fiscal_quarter"),
+                              "period_end", "period_key")
+              .agg(F.count(F.lit(1)).alias("records"),
+                   F.count_if(code == "V").alias("active"),
+                   F.count_if(code == "T").alias("transferred_out")))
+    staying = F.col("records") - F.col("transferred_out")
+    return counts.withColumn("retention", F.when(staying > 0, F.col("active") / staying))

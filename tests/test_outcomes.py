@@ -49,3 +49,30 @@ def test_summary_adds_up(spark, odd):
     # Every registered record has one row per period.
     per_record = hist.groupBy("site_code", "patient_pk").count().select("count").distinct().collect()
     assert [r[0] for r in per_record] == [4]
+
+
+def test_retention_by_cohort_matches_a_count_by_hand(spark, odd):
+    import collections
+
+    from dimloom import jobs
+    from dimloom.plans.outcomes import art_retention_by_cohort
+
+    hist = jobs.art_outcome_history(spark, odd, periods=4)
+    want = collections.defaultdict(lambda: [0, 0, 0])
+    for r in hist.collect():
+        first = r.first_visit_day
+        if first is None or first > r.period_end:
+            continue
+        fy = first.year + (1 if first.month >= 10 else 0)
+        fq = (first.month - 10) % 12 // 3 + 1
+        c = want[(r.site_code, fy, fq, r.period_end)]
+        c[0] += 1
+        c[1] += r.art_outcome == "V"
+        c[2] += r.art_outcome == "T"
+    got = {(r.site_code, r.cohort_fiscal_year, r.cohort_fiscal_quarter, r.period_end):
+           (r.records, r.active, r.transferred_out, r.retention)
+           for r in art_retention_by_cohort(hist).collect()}
+    assert set(got) == set(want) and want
+    for k, (n, v, t) in want.items():
+        assert got[k][:3] == (n, v, t)
+        assert got[k][3] == (v / (n - t) if n > t else None)
