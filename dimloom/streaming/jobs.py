@@ -175,12 +175,30 @@ def apply_current_visits_batch(target: ParquetTarget, name: str, batch: DataFram
                   name, batch_id, partition_by="id_range")
 
 
+def _due(batch_id: int, compact_every: int | None) -> bool:
+    """Whether the batch that just finished should fold the deltas into a base."""
+    if compact_every is not None and compact_every < 1:
+        raise ValueError("compact_every must be at least 1")
+    return compact_every is not None and (batch_id + 1) % compact_every == 0
+
+
 def stream_current_visits(visits: DataFrame, target: ParquetTarget, checkpoint: str,
-                          name: str = "current_visits", available_now: bool = True):
-    """Upsert each arriving batch of visit rows into the current-visits table."""
+                          name: str = "current_visits", available_now: bool = True,
+                          compact_every: int | None = None):
+    """Upsert each arriving batch of visit rows into the current-visits table.
+
+    With ``compact_every``, every that many batches the batch's job also
+    folds the deltas into a new base, so reads never reconcile more than
+    that many deltas. A batch only ever reads the state before it, which a
+    base written by that same batch is not part of, so a replayed batch is
+    unaffected.
+    """
+    _due(0, compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_current_visits_batch(target, name, batch, batch_id)
+        if _due(batch_id, compact_every):
+            compact_current_visits(batch.sparkSession, target, name)
 
     return _run(visits.writeStream.outputMode("append").foreachBatch(write), available_now, checkpoint)
 
@@ -242,12 +260,17 @@ def compact_daily_visit_counts(spark: SparkSession, target: ParquetTarget,
 
 def stream_daily_visit_counts(visits: DataFrame, target: ParquetTarget, checkpoint: str,
                               name: str = "site_visit_days", versions: str = "current_visits",
-                              available_now: bool = True):
+                              available_now: bool = True, compact_every: int | None = None):
     """Keep visits per site and day current, counting each visit's current
-    version once; see ``apply_daily_counts_batch``."""
+    version once; see ``apply_daily_counts_batch``. ``compact_every`` folds
+    both logs as in ``stream_current_visits``."""
+    _due(0, compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_daily_counts_batch(target, name, versions, batch, batch_id)
+        if _due(batch_id, compact_every):
+            compact_daily_visit_counts(batch.sparkSession, target, name)
+            compact_current_visits(batch.sparkSession, target, versions)
 
     return _run(visits.writeStream.outputMode("append").foreachBatch(write), available_now, checkpoint)
 

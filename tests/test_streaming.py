@@ -136,3 +136,14 @@ def test_batches_touching_many_id_ranges_read_all_and_stay_exact(spark, tmp_path
     S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
     assert _same(S.read_current_visits(spark, target, "cur"), current_versions(visits))
     assert _same(S.read_daily_visit_counts(spark, target, "days"), site_visit_days(visits))
+
+
+def test_streams_that_compact_as_they_go_match_batch(spark, tmp_path, odd):
+    """Folding the logs every two batches, across restarts, changes no result."""
+    visits = read_table(spark, odd, "patient_visits")
+    target = _run_batches(spark, tmp_path, _batches(visits, 5),
+                          lambda s, t, c: S.stream_daily_visit_counts(s, t, c, compact_every=2),
+                          PATIENT_VISITS)
+    assert len(target.log_paths(spark, "site_visit_days")) == 2
+    assert _same(S.read_current_visits(spark, target), current_versions(visits))
+    assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
