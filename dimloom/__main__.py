@@ -2,10 +2,15 @@
 
     python -m dimloom refresh --source /data/ods --target /warehouse [--load-date 2024-06-30]
     python -m dimloom run visits_per_month --source /data/ods --output /reports/visits_per_month
+    python -m dimloom run ingest_visits_dedup --source /data/ods --output /warehouse/current
+    python -m dimloom run visits_per_month --source /data/ods --current-from /warehouse/current \
+        --output /reports/visits_per_month
 
 ``refresh`` replaces the six dimension tables of a Parquet warehouse and
 prints their row counts. ``run`` computes one report and writes it as
-Parquet. Run it with ``spark-submit`` to use a cluster; the session's
+Parquet; ``ingest_visits_dedup`` run with ``--output`` as a warehouse writes
+the current-visits table there, and visit reports given ``--current-from``
+read it instead of de-duplicating the visits again. Run it with ``spark-submit`` to use a cluster; the session's
 ``spark.checkpoint.dir`` should name shared storage.
 """
 
@@ -44,7 +49,10 @@ def main(argv=None) -> int:
     run = sub.add_parser("run", help="compute one report and write it as Parquet")
     run.add_argument("job", choices=sorted(report_jobs()))
     run.add_argument("--source", required=True)
-    run.add_argument("--output", required=True, help="new folder for the result")
+    run.add_argument("--output", required=True,
+                     help="new folder for the result (for ingest_visits_dedup: the warehouse)")
+    run.add_argument("--current-from",
+                     help="warehouse holding the current-visits table, for visit reports")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dimloom-{args.command}").getOrCreate()
@@ -52,8 +60,16 @@ def main(argv=None) -> int:
         counts = jobs.refresh_dimensions(spark, args.source, args.load_date, ParquetTarget(args.target))
         for row in counts.collect():
             print(f"{row.dimension}\t{row.row_count}")
+    elif args.job == "ingest_visits_dedup":
+        jobs.ingest_visits_dedup(spark, args.source, ParquetTarget(args.output))
     else:
-        report_jobs()[args.job](spark, args.source).write.mode("errorifexists").parquet(args.output)
+        job = report_jobs()[args.job]
+        kwargs = {}
+        if args.current_from:
+            if "current_from" not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} does not read current visits")
+            kwargs["current_from"] = ParquetTarget(args.current_from)
+        job(spark, args.source, **kwargs).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -40,6 +40,19 @@ def work_target(spark: SparkSession, label: str = "warehouse") -> ParquetTarget:
     return ParquetTarget(new_work_folder(spark, label))
 
 
+def _visits(spark: SparkSession, source_dir: str,
+            current_from: ParquetTarget | None) -> tuple[DataFrame, bool]:
+    """The visits a report starts from, and whether they are already current.
+
+    With ``current_from``, a warehouse where ``ingest_visits_dedup`` wrote the
+    current-visits table, reports read that table and skip their own
+    de-duplication (a shuffle of the whole visit table each).
+    """
+    if current_from is not None:
+        return current_from.read(spark, "current_visits"), True
+    return _read(spark, source_dir, "patient_visits"), False
+
+
 def _as_date(d: dt.date | str | None) -> dt.date | None:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
@@ -221,41 +234,51 @@ def nupi_coverage_per_site(spark, source_dir):
     return P.nupi_coverage_per_site(_read(spark, source_dir, "patient_register"))
 
 
-def latest_visit_per_patient(spark, source_dir):
-    return P.latest_visit_per_patient(_read(spark, source_dir, "patient_visits"))
+def latest_visit_per_patient(spark, source_dir, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return P.latest_visit_per_patient(visits, deduplicated=dedup)
 
 
-def patients_seen_per_site(spark, source_dir, as_of=None, days: int = 90):
-    return P.patients_seen_per_site(_read(spark, source_dir, "patient_visits"), _as_date(as_of), days)
+def patients_seen_per_site(spark, source_dir, as_of=None, days: int = 90,
+                           current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return P.patients_seen_per_site(visits, _as_date(as_of), days, deduplicated=dedup)
 
 
-def visits_without_register(spark, source_dir):
-    return P.visits_without_register(_read(spark, source_dir, "patient_visits"),
-                                     _read(spark, source_dir, "patient_register"))
+def visits_without_register(spark, source_dir, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return P.visits_without_register(visits, _read(spark, source_dir, "patient_register"),
+                                     deduplicated=dedup)
 
 
 def patient_record_links(spark, source_dir):
     return L.patient_record_links(_read(spark, source_dir, "patient_register"))
 
 
-def art_outcome_history(spark, source_dir, as_of=None, periods: int = 8):
+def art_outcome_history(spark, source_dir, as_of=None, periods: int = 8,
+                        current_from: ParquetTarget | None = None):
     """Outcome per registered record and fiscal quarter end.
 
-    ``as_of`` defaults to the latest day a visit row was imported.
+    ``as_of`` defaults to the latest day a visit row was imported (the same
+    over the current-visits table, which keeps each visit's latest import).
     """
-    visits = _read(spark, source_dir, "patient_visits")
+    visits, dedup = _visits(spark, source_dir, current_from)
     as_of = _as_date(as_of) or visits.agg(F.max(F.col("date_imported").cast("date"))).first()[0]
-    return O.art_outcome_history(_read(spark, source_dir, "patient_register"), visits, as_of, periods)
+    return O.art_outcome_history(_read(spark, source_dir, "patient_register"), visits, as_of, periods,
+                                 deduplicated=dedup)
 
 
-def art_outcome_summary(spark, source_dir, as_of=None, periods: int = 8):
+def art_outcome_summary(spark, source_dir, as_of=None, periods: int = 8,
+                        current_from: ParquetTarget | None = None):
     """Records per site, fiscal quarter end and outcome code."""
-    return O.art_outcome_summary(art_outcome_history(spark, source_dir, as_of, periods))
+    return O.art_outcome_summary(art_outcome_history(spark, source_dir, as_of, periods, current_from))
 
 
-def art_retention_by_cohort(spark, source_dir, as_of=None, periods: int = 8):
+def art_retention_by_cohort(spark, source_dir, as_of=None, periods: int = 8,
+                            current_from: ParquetTarget | None = None):
     """Records, active records and retention per site, start cohort and period end."""
-    return O.art_retention_by_cohort(art_outcome_history(spark, source_dir, as_of, periods))
+    return O.art_retention_by_cohort(art_outcome_history(spark, source_dir, as_of, periods,
+                                                         current_from))
 
 
 # -- activity ----------------------------------------------------------------
@@ -268,24 +291,29 @@ def latest_upload_day_per_site(spark, source_dir):
     return A.latest_upload_day_per_site(_read(spark, source_dir, "upload_manifests"))
 
 
-def site_visit_days(spark, source_dir):
-    return A.site_visit_days(_read(spark, source_dir, "patient_visits"))
+def site_visit_days(spark, source_dir, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return A.site_visit_days(visits, deduplicated=dedup)
 
 
-def visits_per_site_fiscal_quarter(spark, source_dir):
-    return A.visits_per_site_fiscal_quarter(_read(spark, source_dir, "patient_visits"))
+def visits_per_site_fiscal_quarter(spark, source_dir, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return A.visits_per_site_fiscal_quarter(visits, deduplicated=dedup)
 
 
-def visits_per_month(spark, source_dir):
-    return A.visits_per_month(_read(spark, source_dir, "patient_visits"))
+def visits_per_month(spark, source_dir, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return A.visits_per_month(visits, deduplicated=dedup)
 
 
-def top_sites_by_visits(spark, source_dir, k: int = 10):
-    return A.top_sites_by_visits(_read(spark, source_dir, "patient_visits"), k)
+def top_sites_by_visits(spark, source_dir, k: int = 10, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return A.top_sites_by_visits(visits, k, deduplicated=dedup)
 
 
-def visit_date_attributes(spark, source_dir):
-    return A.visit_date_attributes(_read(spark, source_dir, "patient_visits"))
+def visit_date_attributes(spark, source_dir, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return A.visit_date_attributes(visits, deduplicated=dedup)
 
 
 def county_facility_summary(spark, source_dir):
@@ -336,8 +364,9 @@ def approx_patients_per_county(spark, source_dir):
                                         _read(spark, source_dir, "emr_sites"))
 
 
-def approx_visits_per_patient_quantiles(spark, source_dir):
-    return E.approx_visits_per_patient_quantiles(_read(spark, source_dir, "patient_visits"))
+def approx_visits_per_patient_quantiles(spark, source_dir, current_from: ParquetTarget | None = None):
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return E.approx_visits_per_patient_quantiles(visits, deduplicated=dedup)
 
 
 def approx_distinct_nupi(spark, source_dir):

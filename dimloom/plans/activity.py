@@ -59,9 +59,10 @@ FROM cur
 """
 
 
-def site_visit_days(visits: DataFrame) -> DataFrame:
+def site_visit_days(visits: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Current visits per site code (NULL one group) and calendar day."""
-    cur = current_versions(visits, ["visit_id", "site_code", "visit_date"])
+    cur = current_versions(visits, ["visit_id", "site_code", "visit_date"],
+                           deduplicated=deduplicated)
     return (cur.where(F.col("visit_date").isNotNull())
             .groupBy("site_code", calendar_day("visit_date").alias("visit_day"))
             .agg(F.count(F.lit(1)).alias("visits")))
@@ -74,9 +75,11 @@ GROUP BY site_code, CAST(visit_date AS DATE)
 """
 
 
-def visits_per_site_fiscal_quarter(visits: DataFrame, start_month: int = 10) -> DataFrame:
+def visits_per_site_fiscal_quarter(visits: DataFrame, start_month: int = 10,
+                                   *, deduplicated: bool = False) -> DataFrame:
     """Current visits and distinct patients per site and fiscal quarter."""
-    cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"])
+    cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"],
+                           deduplicated=deduplicated)
     d = F.col("visit_date")
     return (cur.where(d.isNotNull())
             .groupBy("site_code", fiscal_year(d, start_month).alias("fiscal_year"),
@@ -96,13 +99,14 @@ GROUP BY ALL
 """
 
 
-def visits_per_month(visits: DataFrame) -> DataFrame:
+def visits_per_month(visits: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Programme-wide current visits, sites and patients per calendar month.
 
     A patient is a (site, key) pair; its distinct count groups by the month
     and the pair first, which Spark combines map-side.
     """
-    cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"])
+    cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"],
+                           deduplicated=deduplicated)
     d = F.col("visit_date")
     pair = F.when(F.col("site_code").isNotNull() & F.col("patient_pk").isNotNull(),
                   F.struct("site_code", "patient_pk"))
@@ -123,7 +127,7 @@ GROUP BY ALL
 """
 
 
-def top_sites_by_visits(visits: DataFrame, k: int = 10) -> DataFrame:
+def top_sites_by_visits(visits: DataFrame, k: int = 10, *, deduplicated: bool = False) -> DataFrame:
     """The ``k`` sites with the most current visits, ranked 1..k.
 
     Spark plans ``orderBy().limit(k)`` as a per-task top-k followed by one
@@ -132,7 +136,7 @@ def top_sites_by_visits(visits: DataFrame, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    cur = current_versions(visits, ["visit_id", "site_code"])
+    cur = current_versions(visits, ["visit_id", "site_code"], deduplicated=deduplicated)
     per_site = (cur.where(F.col("site_code").isNotNull())
                 .groupBy("site_code").agg(F.count(F.lit(1)).alias("visits")))
     order = [F.col("visits").desc(), F.col("site_code").asc()]
@@ -148,10 +152,11 @@ FROM s ORDER BY visits DESC, site_code LIMIT 10
 """
 
 
-def visit_date_attributes(visits: DataFrame, start_month: int = 10) -> DataFrame:
+def visit_date_attributes(visits: DataFrame, start_month: int = 10,
+                          *, deduplicated: bool = False) -> DataFrame:
     """Calendar keys and quarters of each current visit, to join the calendar."""
     cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date",
-                                     "next_appointment_date"])
+                                     "next_appointment_date"], deduplicated=deduplicated)
     d = F.col("visit_date")
     parts = date_parts(d)
     return cur.select("visit_id", "site_code", "patient_pk",

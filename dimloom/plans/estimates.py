@@ -66,14 +66,16 @@ GROUP BY s.county
 """
 
 
-def approx_visits_per_patient_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_visits_per_patient_quantiles(visits: DataFrame, accuracy: int = 10000,
+                                        *, deduplicated: bool = False) -> DataFrame:
     """Median and 90th percentile of current visits per patient, per site.
 
     ``percentile_approx`` keeps a mergeable quantile summary per site, whose
     rank error is at most ``1 / accuracy`` of the site's patients; the
     default is far inside a 1% bound.
     """
-    cur = (current_versions(visits, ["visit_id", "site_code", "patient_pk"])
+    cur = (current_versions(visits, ["visit_id", "site_code", "patient_pk"],
+                            deduplicated=deduplicated)
            .where(F.col("site_code").isNotNull() & F.col("patient_pk").isNotNull()))
     per_patient = cur.groupBy("site_code", "patient_pk").agg(F.count(F.lit(1)).alias("visits"))
     q = F.percentile_approx("visits", [0.5, 0.9], accuracy)

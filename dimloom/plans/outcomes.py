@@ -71,7 +71,8 @@ def quarter_ends(as_of: dt.date, periods: int, start_month: int = 10) -> list[dt
 
 
 def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
-                        periods: int = 8, grace_days: int = 30) -> DataFrame:
+                        periods: int = 8, grace_days: int = 30,
+                        *, deduplicated: bool = False) -> DataFrame:
     """One row per registered record and period end, with its outcome code."""
     ends = quarter_ends(as_of, periods)
 
@@ -79,7 +80,8 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
     nupi = F.when(F.col("nupi").isNotNull() & (F.trim("nupi") != ""), F.col("nupi"))
     records = rows.groupBy(*RECORD).agg(F.max(nupi).alias("nupi"))
 
-    cur = (current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"])
+    cur = (current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"],
+                            deduplicated=deduplicated)
            .where(F.col("site_code").isNotNull() & F.col("patient_pk").isNotNull()
                   & F.col("visit_date").isNotNull()))
     day = F.col("visit_date").cast("date")

@@ -98,11 +98,11 @@ FROM p GROUP BY site_code
 """
 
 
-def latest_visit_per_patient(visits: DataFrame) -> DataFrame:
+def latest_visit_per_patient(visits: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per patient and site: visits, latest visit and the return date booked
     at it (the greatest non-NULL one among visits at that latest time)."""
     cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date",
-                                     "next_appointment_date"])
+                                     "next_appointment_date"], deduplicated=deduplicated)
     cur = cur.where(_known_patient() & F.col("visit_date").isNotNull())
     # Struct order is visit_date first, then the appointment with NULL lowest,
     # so the max picks the greatest non-NULL appointment of the latest visit.
@@ -127,13 +127,14 @@ FROM m
 
 
 def patients_seen_per_site(visits: DataFrame, as_of: dt.date | None = None,
-                           days: int = 90) -> DataFrame:
+                           days: int = 90, *, deduplicated: bool = False) -> DataFrame:
     """Patients and visits per site whose visit day d has as_of - days < d <= as_of.
 
     ``as_of`` defaults to the latest day a visit row was imported, evaluated
     once as a scalar subquery.
     """
-    cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"])
+    cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"],
+                           deduplicated=deduplicated)
     d = calendar_day("visit_date")
     hi = F.lit(as_of) if as_of is not None else latest_import_day(visits)
     seen = cur.where(_known_patient() & (d > F.date_sub(hi, days)) & (d <= hi))
@@ -158,9 +159,11 @@ GROUP BY site_code
 """
 
 
-def visits_without_register(visits: DataFrame, register: DataFrame) -> DataFrame:
+def visits_without_register(visits: DataFrame, register: DataFrame,
+                            *, deduplicated: bool = False) -> DataFrame:
     """Current visits whose (site, patient) is not in the register, per site."""
-    cur = (current_versions(visits, ["visit_id", "site_code", "patient_pk"])
+    cur = (current_versions(visits, ["visit_id", "site_code", "patient_pk"],
+                            deduplicated=deduplicated)
            .where(_known_patient()))
     known = register.where(_known_patient()).select("site_code", "patient_pk").distinct()
     orphans = cur.join(known, ["site_code", "patient_pk"], "left_anti")
