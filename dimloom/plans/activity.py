@@ -390,13 +390,18 @@ WHERE NOT EXISTS (SELECT 1 FROM patient_visits v WHERE v.site_code = s.mfl_code
 def site_latest_upload(sites: DataFrame, manifests: DataFrame) -> DataFrame:
     """Each site-list row with the day of its latest upload, NULL matching NULL.
 
-    The two inputs may come from different databases; Spark joins them after
-    reducing the manifests to one row per site code.
+    The two inputs may come from different databases. They are named and
+    joined in SQL (``spark.sql`` with DataFrame parameters, which registers
+    and drops the views itself); the manifests are first reduced to one row
+    per site code, so the join never sees the raw uploads.
     """
-    last = last_upload_day_per_site(manifests).withColumnRenamed("last_upload_day", "latest_upload_day")
-    out = sites.select("mfl_code", "facility_name")
-    return (out.join(last, out.mfl_code.eqNullSafe(last.site_code), "left")
-            .select("mfl_code", "facility_name", "latest_upload_day"))
+    return sites.sparkSession.sql(
+        """
+        SELECT s.mfl_code, s.facility_name, m.last_upload_day AS latest_upload_day
+        FROM {sites} AS s
+        LEFT JOIN {latest} AS m ON s.mfl_code <=> m.site_code
+        """,
+        sites=sites, latest=last_upload_day_per_site(manifests))
 
 
 SITE_LATEST_UPLOAD_SQL = """

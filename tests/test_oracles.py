@@ -105,3 +105,13 @@ def test_quantiles_within_rank_error(spark, odd):
             target = q * n
             ranks = [i for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(i - target) for i in range(ranks[0], ranks[-1] + 2)) <= slack + 1
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_site_latest_upload_sql_over_named_tables(spark, request, folder):
+    from dimloom.sources.tables import SourceSet
+    source_dir = request.getfixturevalue(folder)
+    df = jobs.site_latest_upload(spark, SourceSet.parquet(source_dir))
+    assert_same_rows(df, source_dir, activity.SITE_LATEST_UPLOAD_SQL)
+    # The SQL's views are dropped again once the plan is built.
+    assert not [t for t in spark.catalog.listTables() if t.isTemporary]
