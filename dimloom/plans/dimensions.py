@@ -14,7 +14,7 @@ from dimloom.functions.dates import date_key, date_parts, fiscal_quarter, load_d
 from dimloom.functions.text import fold_name, is_missing_name
 from dimloom.operators.aggregates import latest_day_per_key, latest_per_key
 from dimloom.operators.calendar import date_series
-from dimloom.operators.joins import null_safe_lookup
+from dimloom.operators.joins import left_join, null_safe_lookup
 from dimloom.sources.literal import literal_table
 from dimloom.sources.schemas import BASELINE_COLUMNS, PATIENT_REGISTER, WHO_BASELINES
 from pyspark.sql import types as T
@@ -117,7 +117,7 @@ def dim_patient(patients: DataFrame, baselines: DataFrame,
     right = stages.select(F.lit(True).alias("_keyed"), F.col("patient_pk").alias("_pk"),
                           *[k for k in keys if k != "patient_pk"], *BASELINE_COLUMNS)
     on = ["_keyed", "_pk", *[k for k in keys if k != "patient_pk"]]
-    return left.join(right, on, "left").select(*PATIENT_COLUMNS)
+    return left_join(left, right, on).select(*PATIENT_COLUMNS)
 
 
 def dim_partner(sites: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
