@@ -22,6 +22,7 @@ from dimloom.functions.dates import (
     fiscal_year,
 )
 from dimloom.functions.text import fold_name, is_missing_name
+from dimloom.operators.calendar import explode_date_range
 from dimloom.operators.versions import current_versions
 from dimloom.plans.dimensions import last_upload_day_per_site, last_visit_per_site
 from dimloom.plans.patients import CURRENT_VISITS_CTE
@@ -370,9 +371,9 @@ def site_days_without_visits(sites: DataFrame, visits: DataFrame,
                          & (F.col("visit_date") >= day_start(window_start))
                          & (F.col("visit_date") < day_start(window_end + dt.timedelta(days=1))))
             .select("site_code", day.alias("calendar_date")).distinct())
-    all_days = (sites.where(F.col("mfl_code").isNotNull()).select("mfl_code").distinct()
-                .select("mfl_code", F.explode(F.sequence(F.lit(window_start), F.lit(window_end),
-                                                         F.expr("INTERVAL 1 DAY"))).alias("calendar_date")))
+    listed = sites.where(F.col("mfl_code").isNotNull()).select("mfl_code").distinct()
+    all_days = explode_date_range(listed, F.lit(window_start), F.lit(window_end)).select(
+        "mfl_code", "calendar_date")
     return all_days.join(seen, (all_days.mfl_code == seen.site_code)
                          & (all_days.calendar_date == seen.calendar_date), "left_anti")
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.codes import ART_OUTCOMES, decode_codes
 from dimloom.functions.dates import date_key, date_parts, fiscal_quarter, load_date_column
-from dimloom.functions.text import fold_name, is_missing_name
-from dimloom.operators.aggregates import latest_day_per_key, latest_per_key
+from dimloom.operators.aggregates import distinct_members, latest_day_per_key, latest_per_key
 from dimloom.operators.calendar import date_series
+from dimloom.operators.filters import filter_missing_text
 from dimloom.operators.joins import left_join, null_safe_lookup
 from dimloom.sources.literal import literal_table
 from dimloom.sources.schemas import BASELINE_COLUMNS, PATIENT_REGISTER, WHO_BASELINES
@@ -123,15 +123,14 @@ def dim_patient(patients: DataFrame, baselines: DataFrame,
 def dim_partner(sites: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
     """Distinct service delivery partners, upper-cased with trailing spaces
     removed. Placeholders are kept as names: NULL, '' and 'NULL'."""
-    return (sites.select(fold_name("sdp").alias("partner_name")).distinct()
+    return (distinct_members(sites, "sdp", "partner_name")
             .select("partner_name", load_date_column(load_date).alias("load_date")))
 
 
 def dim_agency(sites: DataFrame) -> DataFrame:
     """Distinct funding agencies, upper-cased with trailing spaces removed,
     without NULL, empty or 'NULL' placeholders."""
-    return (sites.where(~is_missing_name("sdp_agency"))
-            .select(fold_name("sdp_agency").alias("agency_name")).distinct())
+    return distinct_members(filter_missing_text(sites, "sdp_agency"), "sdp_agency", "agency_name")
 
 
 def dim_art_outcome(spark: SparkSession, load_date: dt.date | str | None = None) -> DataFrame:
