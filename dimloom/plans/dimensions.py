@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.codes import ART_OUTCOMES, decode_codes
-from dimloom.functions.dates import date_key, date_parts, fiscal_quarter, load_date_column
+from dimloom.functions.dates import (
+    date_key,
+    date_parts,
+    fiscal_quarter,
+    load_date_column,
+    stamp_load_date,
+)
 from dimloom.operators.aggregates import distinct_members, latest_day_per_key, latest_per_key
 from dimloom.operators.calendar import date_series
 from dimloom.operators.filters import filter_missing_text
@@ -123,8 +129,7 @@ def dim_patient(patients: DataFrame, baselines: DataFrame,
 def dim_partner(sites: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
     """Distinct service delivery partners, upper-cased with trailing spaces
     removed. Placeholders are kept as names: NULL, '' and 'NULL'."""
-    return (distinct_members(sites, "sdp", "partner_name")
-            .select("partner_name", load_date_column(load_date).alias("load_date")))
+    return stamp_load_date(distinct_members(sites, "sdp", "partner_name"), load_date)
 
 
 def dim_agency(sites: DataFrame) -> DataFrame:
@@ -137,9 +142,8 @@ def dim_art_outcome(spark: SparkSession, load_date: dt.date | str | None = None)
     """The eight ART outcome codes with their labels."""
     codes = literal_table(spark, [(code,) for code, _ in ART_OUTCOMES],
                           T.StructType([T.StructField("art_outcome", T.StringType())]))
-    return codes.select("art_outcome",
-                        decode_codes("art_outcome").alias("art_outcome_description"),
-                        load_date_column(load_date).alias("load_date"))
+    labelled = codes.withColumns({"art_outcome_description": decode_codes("art_outcome")})
+    return stamp_load_date(labelled, load_date)
 
 
 # Expected-result SQL of the builders over the source tables, with the run date as
