@@ -76,3 +76,72 @@ def test_retention_by_cohort_matches_a_count_by_hand(spark, odd):
     for k, (n, v, t) in want.items():
         assert got[k][:3] == (n, v, t)
         assert got[k][3] == (v / (n - t) if n > t else None)
+
+
+def test_history_matches_a_plain_python_pass_over_the_odd_tables(spark, odd):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from dimloom import jobs
+
+    grace = dt.timedelta(days=30)
+    reg = pq.read_table(os.path.join(odd, "patient_register.parquet")).to_pylist()
+    vis = pq.read_table(os.path.join(odd, "patient_visits.parquet")).to_pylist()
+    as_of = max(v["date_imported"] for v in vis).date()
+    ends = quarter_ends(as_of, 4)
+
+    nupi = {}
+    for r in reg:
+        if r["site_code"] is None or r["site_code"] <= 0 or r["patient_pk"] is None:
+            continue
+        rec = (r["site_code"], r["patient_pk"])
+        n = r["nupi"] if r["nupi"] is not None and r["nupi"].strip() != "" else None
+        if n is not None and (nupi.get(rec) is None or n > nupi[rec]):
+            nupi[rec] = n
+        nupi.setdefault(rec, None)
+    current = {}
+    for v in vis:
+        if v["visit_id"] not in current or v["date_imported"] > current[v["visit_id"]]["date_imported"]:
+            current[v["visit_id"]] = v
+    visits_of = {}
+    for v in current.values():
+        if v["site_code"] is not None and v["patient_pk"] is not None and v["visit_date"] is not None:
+            visits_of.setdefault((v["site_code"], v["patient_pk"]), []).append(
+                (v["visit_date"].date(), v["next_appointment_date"]))
+    low = dt.date.min
+
+    def last_by(rec, e):
+        seen = [(d, a) for d, a in visits_of.get(rec, []) if d <= e]
+        return max(seen, key=lambda p: (p[0], p[1] or low)) if seen else None
+
+    first = {rec: min(d for d, _ in visits_of[rec]) if rec in visits_of else None for rec in nupi}
+    want = {}
+    for rec in nupi:
+        for e in ends:
+            start = dt.date(e.year, e.month, 1) - dt.timedelta(days=1)
+            start = dt.date(start.year, start.month, 1) - dt.timedelta(days=1)
+            start = dt.date(start.year, start.month, 1)
+            last = last_by(rec, e)
+            others = [(first[o], o[0]) for o in nupi if nupi[rec] is not None and nupi[o] == nupi[rec]
+                      and first[o] is not None and first[o] <= e]
+            latest = max(others) if others else None
+            if last is None:
+                code = "NV"
+            elif start <= first[rec] <= e:
+                code = "NP"
+            elif latest is not None and latest[1] != rec[0] and latest[0] > last[0]:
+                code = "T"
+            elif last[1] is not None and last[1] + grace >= e:
+                code = "V"
+            elif last[1] is None and last[0] + grace >= e:
+                code = "V"
+            elif last[1] is None:
+                code = "uL"
+            else:
+                code = "L"
+            want[(*rec, e)] = (code, last[0] if last else None, last[1] if last else None, first[rec])
+    got = {(r.site_code, r.patient_pk, r.period_end):
+           (r.art_outcome, r.last_visit_day, r.next_appointment_date, r.first_visit_day)
+           for r in jobs.art_outcome_history(spark, odd, periods=4).collect()}
+    assert got == want
