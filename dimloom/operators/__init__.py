@@ -7,12 +7,14 @@ from dimloom.operators.aggregates import (
     latest_per_key,
 )
 from dimloom.operators.calendar import date_series, explode_date_range
+from dimloom.operators.components import connected_components
 from dimloom.operators.filters import filter_missing_text, filter_positive_key
 from dimloom.operators.joins import left_join, null_safe_lookup
 from dimloom.operators.preview import preview_rows
 from dimloom.operators.versions import current_versions
 
 __all__ = [
+    "connected_components",
     "current_versions",
     "date_series",
     "distinct_members",
