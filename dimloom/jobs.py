@@ -5,6 +5,11 @@ write a warehouse table take a ``target`` (a ``ParquetTarget``); without
 one they write into a new folder under the session's shared work folder
 (``spark.checkpoint.dir``) and return the table read back, so the returned
 rows are what the warehouse holds.
+
+Visit reports de-duplicate re-sent and corrected visits themselves. Given
+``current_from``, a warehouse where ``ingest_visits_dedup`` wrote the
+current-visits table, they read that table instead, so a batch of reports
+shares one de-duplication.
 """
 
 from __future__ import annotations
