@@ -83,13 +83,26 @@ def test_history_matches_a_plain_python_pass_over_the_odd_tables(spark, odd):
 
     import pyarrow.parquet as pq
 
-    from dimloom import jobs
+    from dimloom.sources.tables import read_table
 
     grace = dt.timedelta(days=30)
     reg = pq.read_table(os.path.join(odd, "patient_register.parquet")).to_pylist()
     vis = pq.read_table(os.path.join(odd, "patient_visits.parquet")).to_pylist()
     as_of = max(v["date_imported"] for v in vis).date()
     ends = quarter_ends(as_of, 4)
+    # A made-up transferred patient: one national id at two new sites; care
+    # starts at the second site after the last visit at the first.
+    at = dt.datetime.combine(ends[-1], dt.time())
+    extra_reg = [{"patient_id": f"T-{s}", "patient_pk": 1, "site_code": s, "gender": "F", "dob": None,
+                  "marital_status": None, "nupi": "MADE-UP-TRANSFER", "patient_type": None,
+                  "patient_source": None} for s in (990001, 990002)]
+    extra_vis = [{"visit_id": -1, "patient_pk": 1, "site_code": 990001, "visit_date": at - dt.timedelta(days=200),
+                  "visit_type": "S", "next_appointment_date": ends[-1] - dt.timedelta(days=170),
+                  "date_imported": at - dt.timedelta(days=199)},
+                 {"visit_id": -2, "patient_pk": 1, "site_code": 990002, "visit_date": at - dt.timedelta(days=60),
+                  "visit_type": "S", "next_appointment_date": ends[-1] + dt.timedelta(days=30),
+                  "date_imported": at - dt.timedelta(days=59)}]
+    reg, vis = reg + extra_reg, vis + extra_vis
 
     nupi = {}
     for r in reg:
@@ -141,7 +154,12 @@ def test_history_matches_a_plain_python_pass_over_the_odd_tables(spark, odd):
             else:
                 code = "L"
             want[(*rec, e)] = (code, last[0] if last else None, last[1] if last else None, first[rec])
+    register_df = read_table(spark, odd, "patient_register").unionByName(
+        spark.createDataFrame(extra_reg, PATIENT_REGISTER))
+    visits_df = read_table(spark, odd, "patient_visits").unionByName(
+        spark.createDataFrame(extra_vis, PATIENT_VISITS))
     got = {(r.site_code, r.patient_pk, r.period_end):
            (r.art_outcome, r.last_visit_day, r.next_appointment_date, r.first_visit_day)
-           for r in jobs.art_outcome_history(spark, odd, periods=4).collect()}
+           for r in art_outcome_history(register_df, visits_df, as_of, periods=4).collect()}
     assert got == want
+    assert want[(990001, 1, ends[-1])][0] == "T"
