@@ -115,3 +115,18 @@ def test_site_latest_upload_sql_over_named_tables(spark, request, folder):
     assert_same_rows(df, source_dir, activity.SITE_LATEST_UPLOAD_SQL)
     # The SQL's views are dropped again once the plan is built.
     assert not [t for t in spark.catalog.listTables() if t.isTemporary]
+
+
+def test_estimates_of_sites_without_patient_keys_are_zero(spark):
+    import datetime as dt
+
+    from dimloom.sources.schemas import PATIENT_VISITS
+    T = dt.datetime
+    # Made-up visits: site 1 has only rows without a patient key.
+    rows = [(1, None, 1, T(2024, 1, 1), "S", None, T(2024, 1, 2)),
+            (2, None, 1, T(2024, 1, 1), "S", None, T(2024, 1, 2)),
+            (3, 7, 2, T(2024, 1, 1), "S", None, T(2024, 1, 2)),
+            (4, 7, None, T(2024, 1, 1), "S", None, T(2024, 1, 2))]
+    visits = spark.createDataFrame(rows, PATIENT_VISITS)
+    got = {r.site_code: r.patients_estimate for r in estimates.approx_distinct_patients_per_site(visits).collect()}
+    assert got == {1: 0.0, 2: 1.0}
