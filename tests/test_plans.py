@@ -47,3 +47,34 @@ def test_incremental_reads_only_new_rows(spark, sf_small):
                                       dt.datetime(2024, 1, 1))
     assert "GreaterThan(date_imported,2024-01-01T00:00)" in _plan(visits)
     assert "GreaterThan(date_received,2024-01-01T00:00)" in _plan(manifests)
+
+
+def _scans_of(plan, table):
+    return sum(1 for line in plan.splitlines() if line.lstrip().startswith("Location:")
+               and f"/{table}.parquet" in line)
+
+
+def test_each_large_table_read_once(spark, sf_small):
+    from dimloom.plans.dimensions import dim_patient
+    from dimloom.plans.linkage import link_keys
+    from dimloom.sources.tables import read_table
+    register = read_table(spark, sf_small, "patient_register")
+    baselines = read_table(spark, sf_small, "who_baselines")
+    assert _scans_of(_plan(dim_patient(register, baselines)), "patient_register") == 1
+    assert _scans_of(_plan(dim_patient(register, baselines, on=("patient_pk", "site_code"))),
+                     "patient_register") == 1
+    assert _scans_of(_plan(link_keys(register)), "patient_register") == 1
+    # The outcome history's per-record table is written once; the rows it
+    # returns read that table, not the visits again.
+    history = _plan(jobs.art_outcome_history(spark, sf_small, periods=2))
+    assert _scans_of(history, "patient_visits") == 0
+    assert "outcome-records" in history
+
+
+def test_reports_over_the_current_table_do_not_shuffle_visit_ids(spark, sf_small, tmp_path):
+    from dimloom.sources.targets import ParquetTarget
+    wh = ParquetTarget(str(tmp_path / "wh"))
+    jobs.ingest_visits_dedup(spark, sf_small, target=wh)
+    for job in (jobs.visits_per_month, jobs.latest_visit_per_patient, jobs.site_visit_days):
+        assert "hashpartitioning(visit_id" in _plan(job(spark, sf_small))
+        assert "hashpartitioning(visit_id" not in _plan(job(spark, sf_small, current_from=wh))
