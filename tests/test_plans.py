@@ -78,3 +78,11 @@ def test_reports_over_the_current_table_do_not_shuffle_visit_ids(spark, sf_small
     for job in (jobs.visits_per_month, jobs.latest_visit_per_patient, jobs.site_visit_days):
         assert "hashpartitioning(visit_id" in _plan(job(spark, sf_small))
         assert "hashpartitioning(visit_id" not in _plan(job(spark, sf_small, current_from=wh))
+
+
+def test_propagation_rounds_use_hash_aggregates(spark):
+    from dimloom.operators.components import _propagate
+    links = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "rid BIGINT, k STRING")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "rid BIGINT, label BIGINT")
+    plan = _plan(_propagate(links, "k", labels))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
