@@ -6,11 +6,15 @@
     python -m dimloom run visits_per_month --source /data/ods --current-from /warehouse/current \
         --output /reports/visits_per_month
 
+    python -m dimloom compact --target /warehouse/stream
+
 ``refresh`` replaces the six dimension tables of a Parquet warehouse and
 prints their row counts. ``run`` computes one report and writes it as
 Parquet; ``ingest_visits_dedup`` run with ``--output`` as a warehouse writes
 the current-visits table there, and visit reports given ``--current-from``
-read it instead of de-duplicating the visits again. Run it with ``spark-submit`` to use a cluster; the session's
+read it instead of de-duplicating the visits again. ``compact`` folds the
+batch deltas of the streamed current-visits and daily-count tables into new
+bases; run it on a schedule when the stream jobs do not compact themselves. Run it with ``spark-submit`` to use a cluster; the session's
 ``spark.checkpoint.dir`` should name shared storage.
 """
 
@@ -23,6 +27,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from dimloom import jobs
+from dimloom.streaming import jobs as streaming
 from dimloom.sources.targets import ParquetTarget
 
 
@@ -53,6 +58,8 @@ def main(argv=None) -> int:
                      help="new folder for the result (for ingest_visits_dedup: the warehouse)")
     run.add_argument("--current-from",
                      help="warehouse holding the current-visits table, for visit reports")
+    com = sub.add_parser("compact", help="fold streamed batch deltas into new bases")
+    com.add_argument("--target", required=True, help="warehouse the stream jobs write")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dimloom-{args.command}").getOrCreate()
@@ -60,6 +67,10 @@ def main(argv=None) -> int:
         counts = jobs.refresh_dimensions(spark, args.source, args.load_date, ParquetTarget(args.target))
         for row in counts.collect():
             print(f"{row.dimension}\t{row.row_count}")
+    elif args.command == "compact":
+        target = ParquetTarget(args.target)
+        streaming.compact_daily_visit_counts(spark, target)
+        streaming.compact_current_visits(spark, target)
     elif args.job == "ingest_visits_dedup":
         jobs.ingest_visits_dedup(spark, args.source, ParquetTarget(args.output))
     else:

@@ -34,6 +34,7 @@ from dimloom.operators.preview import preview_rows as _preview
 from dimloom.sources.tables import ParquetSource, SourceSet
 from dimloom.sources.targets import ParquetTarget
 from dimloom.sources.workspace import new_work_folder
+from dimloom.streaming.jobs import read_current_visits
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -49,12 +50,18 @@ def _visits(spark: SparkSession, source_dir: str,
             current_from: ParquetTarget | None) -> tuple[DataFrame, bool]:
     """The visits a report starts from, and whether they are already current.
 
-    With ``current_from``, a warehouse where ``ingest_visits_dedup`` wrote the
-    current-visits table, reports read that table and skip their own
-    de-duplication (a shuffle of the whole visit table each).
+    With ``current_from``, a warehouse holding the current-visits table
+    (written by ``ingest_visits_dedup`` or kept by ``stream_current_visits``),
+    reports read that table and skip their own de-duplication (a shuffle of
+    the whole visit table each).
     """
     if current_from is not None:
-        return current_from.read(spark, "current_visits"), True
+        # A table the stream jobs keep has batch deltas after its base; those
+        # are reconciled (one shuffle). A table written whole is read as is.
+        if current_from.exists(spark, "current_visits") and \
+                len(current_from.log_paths(spark, "current_visits")) == 1:
+            return current_from.read(spark, "current_visits"), True
+        return read_current_visits(spark, current_from), True
     return _read(spark, source_dir, "patient_visits"), False
 
 

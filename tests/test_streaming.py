@@ -147,3 +147,17 @@ def test_streams_that_compact_as_they_go_match_batch(spark, tmp_path, odd):
     assert len(target.log_paths(spark, "site_visit_days")) == 2
     assert _same(S.read_current_visits(spark, target), current_versions(visits))
     assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
+
+
+def test_compact_command_folds_both_logs(spark, tmp_path, odd):
+    from dimloom.__main__ import main
+
+    visits = read_table(spark, odd, "patient_visits")
+    target = ParquetTarget(str(tmp_path / "wh"))
+    for i, part in enumerate(_batches(visits, 3)):
+        S.apply_daily_counts_batch(target, "site_visit_days", "current_visits", part, i)
+    assert main(["compact", "--target", str(tmp_path / "wh")]) == 0
+    assert len(target.log_paths(spark, "site_visit_days")) == 1
+    assert len(target.log_paths(spark, "current_visits")) == 1
+    assert _same(S.read_current_visits(spark, target), current_versions(visits))
+    assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
