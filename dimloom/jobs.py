@@ -168,102 +168,124 @@ def ingest_visits_dedup(spark: SparkSession, source_dir: str,
 # -- data quality ------------------------------------------------------------
 
 def sites_without_visits(spark, source_dir):
+    """Listed site codes with no visit row at all, so their facility visit key is NULL."""
     return Q.sites_without_visits(_read(spark, source_dir, "emr_sites"),
                                   _read(spark, source_dir, "patient_visits"))
 
 
 def orphan_visit_sites(spark, source_dir):
+    """Visit site codes missing from the site list, with activity the dimension cannot show."""
     return Q.orphan_visit_sites(_read(spark, source_dir, "emr_sites"),
                                 _read(spark, source_dir, "patient_visits"))
 
 
 def duplicate_site_codes(spark, source_dir):
+    """Site codes listed more than once, each giving several facility dimension rows."""
     return Q.duplicate_site_codes(_read(spark, source_dir, "emr_sites"))
 
 
 def visit_date_quality(spark, source_dir, as_of=None):
+    """Per site, missing, placeholder, future and inconsistent visit dates."""
     return Q.visit_date_quality(_read(spark, source_dir, "patient_visits"), _as_date(as_of))
 
 
 def register_quality_per_site(spark, source_dir):
+    """Per register site code, repeated rows, missing keys and missing or placeholder births."""
     return Q.register_quality_per_site(_read(spark, source_dir, "patient_register"))
 
 
 def partner_name_variants(spark, source_dir):
+    """How many raw spellings the partner dimension folds into each partner name."""
     return Q.partner_name_variants(_read(spark, source_dir, "emr_sites"))
 
 
 def patient_pk_site_collisions(spark, source_dir):
+    """Patient keys used at several sites, which make the key-only baseline match ambiguous."""
     return Q.patient_pk_site_collisions(_read(spark, source_dir, "patient_register"))
 
 
 def nupi_shared_records(spark, source_dir):
+    """National identifiers carried by more than one site-level patient record."""
     return Q.nupi_shared_records(_read(spark, source_dir, "patient_register"))
 
 
 def baseline_conflicts(spark, source_dir):
+    """Patients whose baseline rows disagree, giving them several patient dimension rows."""
     return Q.baseline_conflicts(_read(spark, source_dir, "who_baselines"))
 
 
 def unknown_baseline_keys(spark, source_dir):
+    """Baseline rows whose patient key matches no registered patient; the dimension drops them."""
     return Q.unknown_baseline_keys(_read(spark, source_dir, "who_baselines"),
                                    _read(spark, source_dir, "patient_register"))
 
 
 def baseline_fanout(spark, source_dir):
+    """Patients with more than one patient dimension row, and how many each has."""
     return Q.baseline_fanout(_read(spark, source_dir, "patient_register"),
                              _read(spark, source_dir, "who_baselines"))
 
 
 def patient_baseline_pairs(spark, source_dir):
+    """Rows the patient-to-baseline join yields per patient key, before de-duplication."""
     return Q.patient_baseline_pairs(_read(spark, source_dir, "patient_register"),
                                     _read(spark, source_dir, "who_baselines"))
 
 
 def distinct_patient_rows(spark, source_dir):
+    """Register rows with exact repeats removed; rows differing anywhere are all kept."""
     return distinct_rows(_read(spark, source_dir, "patient_register"))
 
 
 def positive_site_patients(spark, source_dir):
+    """Register rows at positive site codes, the patient dimension's population."""
     return filter_positive_key(_read(spark, source_dir, "patient_register"), "site_code")
 
 
 # -- patients ----------------------------------------------------------------
 
 def patients_per_site_gender(spark, source_dir):
+    """Registered patients per site and recorded gender text."""
     return P.patients_per_site_gender(_read(spark, source_dir, "patient_register"))
 
 
 def who_stage_distribution(spark, source_dir):
+    """Patients per site by WHO clinical stage at baseline."""
     return P.who_stage_distribution(_read(spark, source_dir, "who_baselines"))
 
 
 def who_stage_transitions(spark, source_dir):
+    """Patients per pair of WHO stage at enrolment and at baseline."""
     return P.who_stage_transitions(_read(spark, source_dir, "who_baselines"))
 
 
 def nupi_coverage_per_site(spark, source_dir):
+    """Share of each site's registered patients carrying a national identifier."""
     return P.nupi_coverage_per_site(_read(spark, source_dir, "patient_register"))
 
 
 def latest_visit_per_patient(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Per patient and site: visits, latest visit and the return date booked at it."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return P.latest_visit_per_patient(visits, deduplicated=dedup)
 
 
 def patients_seen_per_site(spark, source_dir, as_of=None, days: int = 90,
                            current_from: ParquetTarget | None = None):
+    """Patients and visits per site in the ``days`` up to the reporting date."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return P.patients_seen_per_site(visits, _as_date(as_of), days, deduplicated=dedup)
 
 
 def visits_without_register(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Per site, current visits whose patient is not registered at that site."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return P.visits_without_register(visits, _read(spark, source_dir, "patient_register"),
                                      deduplicated=dedup)
 
 
 def patient_record_links(spark, source_dir):
+    """Site-level patient records grouped into people through shared identifiers."""
     return L.patient_record_links(_read(spark, source_dir, "patient_register"))
 
 
@@ -296,70 +318,85 @@ def art_retention_by_cohort(spark, source_dir, as_of=None, periods: int = 8,
 # -- activity ----------------------------------------------------------------
 
 def latest_visit_per_site(spark, source_dir):
+    """Latest visit time per site code, the visit half of the facility dimension."""
     return A.latest_visit_per_site(_read(spark, source_dir, "patient_visits"))
 
 
 def latest_upload_day_per_site(spark, source_dir):
+    """Latest upload day per site code, the upload half of the facility dimension."""
     return A.latest_upload_day_per_site(_read(spark, source_dir, "upload_manifests"))
 
 
 def site_visit_days(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Current visits per site and calendar day, each visit counted once."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return A.site_visit_days(visits, deduplicated=dedup)
 
 
 def visits_per_site_fiscal_quarter(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Visits and patients per site and quarter of the October-based fiscal year."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return A.visits_per_site_fiscal_quarter(visits, deduplicated=dedup)
 
 
 def visits_per_month(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Programme-wide visits, sites and patients per calendar month."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return A.visits_per_month(visits, deduplicated=dedup)
 
 
 def top_sites_by_visits(spark, source_dir, k: int = 10, current_from: ParquetTarget | None = None):
+    """The ``k`` sites with the most current visits, ranked."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return A.top_sites_by_visits(visits, k, deduplicated=dedup)
 
 
 def visit_date_attributes(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Current visits with calendar keys and quarters, ready to join the calendar."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return A.visit_date_attributes(visits, deduplicated=dedup)
 
 
 def county_facility_summary(spark, source_dir):
+    """Per county: listed sites, how many uploaded, and their latest upload day."""
     return A.county_facility_summary(_read(spark, source_dir, "emr_sites"),
                                      _read(spark, source_dir, "upload_manifests"))
 
 
 def partner_site_counts(spark, source_dir):
+    """Sites supported by each service delivery partner, names folded as in the dimension."""
     return A.partner_site_counts(_read(spark, source_dir, "emr_sites"))
 
 
 def agency_partner_pairs(spark, source_dir):
+    """Sites per pair of funding agency and partner."""
     return A.agency_partner_pairs(_read(spark, source_dir, "emr_sites"))
 
 
 def emr_latest_upload(spark, source_dir):
+    """Per record system, the sites running it and their latest upload."""
     return A.emr_latest_upload(_read(spark, source_dir, "emr_sites"),
                                _read(spark, source_dir, "upload_manifests"))
 
 
 def manifests_per_site_month(spark, source_dir):
+    """Uploads and reported patients per site and month, for reporting completeness."""
     return A.manifests_per_site_month(_read(spark, source_dir, "upload_manifests"))
 
 
 def upload_gaps_per_site(spark, source_dir):
+    """Per site, the longest stretch between consecutive upload days."""
     return A.upload_gaps_per_site(_read(spark, source_dir, "upload_manifests"))
 
 
 def silent_sites(spark, source_dir, as_of=None, days: int = 30):
+    """Listed sites with no upload in the ``days`` before the reporting date, or none ever."""
     return A.silent_sites(_read(spark, source_dir, "emr_sites"),
                           _read(spark, source_dir, "upload_manifests"), _as_date(as_of), days)
 
 
 def site_days_without_visits(spark, source_dir, window_start="2025-01-01", window_end="2025-12-31"):
+    """For each listed site, the days of the window with no visit at all."""
     return A.site_days_without_visits(_read(spark, source_dir, "emr_sites"),
                                       _read(spark, source_dir, "patient_visits"),
                                       _as_date(window_start), _as_date(window_end))
@@ -368,20 +405,24 @@ def site_days_without_visits(spark, source_dir, window_start="2025-01-01", windo
 # -- estimates ---------------------------------------------------------------
 
 def approx_distinct_patients_per_site(spark, source_dir):
+    """Estimated distinct patients per site from the whole visit table (5% bound)."""
     return E.approx_distinct_patients_per_site(_read(spark, source_dir, "patient_visits"))
 
 
 def approx_patients_per_county(spark, source_dir):
+    """Estimated distinct patients per county through the site list (5% bound)."""
     return E.approx_patients_per_county(_read(spark, source_dir, "patient_visits"),
                                         _read(spark, source_dir, "emr_sites"))
 
 
 def approx_visits_per_patient_quantiles(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Median and 90th percentile of visits per patient per site (1% rank error)."""
     visits, dedup = _visits(spark, source_dir, current_from)
     return E.approx_visits_per_patient_quantiles(visits, deduplicated=dedup)
 
 
 def approx_distinct_nupi(spark, source_dir):
+    """Estimated distinct national identifiers in the whole register (2% bound)."""
     return E.approx_distinct_nupi(_read(spark, source_dir, "patient_register"))
 
 
