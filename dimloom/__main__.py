@@ -45,6 +45,7 @@ def report_jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run ``refresh``, ``run`` or ``compact``."""
     parser = argparse.ArgumentParser(prog="dimloom")
     sub = parser.add_subparsers(dest="command", required=True)
     ref = sub.add_parser("refresh", help="rebuild and replace the six dimensions")
