@@ -72,3 +72,27 @@ def test_fiscal_quarter_matches_python(spark, days, start):
     df = spark.createDataFrame([(d,) for d in days], "d DATE")
     got = [r.q for r in df.select(fiscal_quarter("d", start).alias("q")).collect()]
     assert got == [(d.month - start) % 12 // 3 + 1 for d in days]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.dictionaries(
+    st.tuples(st.integers(min_value=1, max_value=6), st.integers(min_value=0, max_value=4)),
+    st.tuples(st.none() | st.integers(min_value=1, max_value=3),
+              st.none() | st.sampled_from(["Scheduled", "unscheduled ", ""]),
+              st.none() | st.dates(min_value=D(2020, 1, 1), max_value=D(2020, 12, 31))),
+    min_size=1, max_size=15),
+    st.lists(st.integers(min_value=0, max_value=14), max_size=10))
+def test_current_versions_match_python(spark, versions, repeats):
+    from dimloom.operators.versions import current_versions
+    # Made-up versions keyed by (visit_id, import day); repeats re-send copies.
+    keys = sorted(versions)
+    rows = [(vid, 1, site, T(2020, 1, 1), vtype, appt, T(2021, 1, 1 + day))
+            for (vid, day), (site, vtype, appt) in versions.items()]
+    rows += [rows[i % len(rows)] for i in repeats]
+    df = spark.createDataFrame(rows, PATIENT_VISITS).repartition(3)
+    got = {r.visit_id: tuple(r) for r in current_versions(df).collect()}
+    want = {}
+    for vid, day in keys:
+        site, vtype, appt = versions[(vid, day)]
+        want[vid] = (vid, 1, site, T(2020, 1, 1), vtype, appt, T(2021, 1, 1 + day))
+    assert got == want
