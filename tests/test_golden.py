@@ -96,3 +96,13 @@ def test_current_versions_match_python(spark, versions, repeats):
         site, vtype, appt = versions[(vid, day)]
         want[vid] = (vid, 1, site, T(2020, 1, 1), vtype, appt, T(2021, 1, 1 + day))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.dates(min_value=D(1900, 1, 1), max_value=D(2100, 12, 31)) | st.none(),
+                min_size=1, max_size=20))
+def test_date_key_matches_python(spark, days):
+    from dimloom.functions import date_key
+    df = spark.createDataFrame([(d,) for d in days], "d DATE")
+    got = [r.k for r in df.select(date_key("d").alias("k")).collect()]
+    assert got == [None if d is None else int(d.strftime("%Y%m%d")) for d in days]
