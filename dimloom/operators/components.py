@@ -13,7 +13,10 @@ with the smallest record of its component and the component's size.
 3. Iterative minimum-label propagation over the bipartite record-key graph,
    with pointer jumping. Per round: every key takes the smallest label among
    its records; every record takes the smallest label among its keys (and its
-   own); every record then takes its label's label, which halves long chains.
+   own), and passes that on to the record its old label names, which hooks
+   whole groups together; every record then takes its label's label, which
+   halves long chains. The number of rounds grows with the logarithm of a
+   chain's length.
    Labels start as the smallest id among the records of each record's keys,
    so components whose records all share one key are final from the start
    and need one round to confirm it.
@@ -55,6 +58,11 @@ def _propagate(links: DataFrame, key_col: str, labels: DataFrame) -> DataFrame:
     stepped = (labels.join(via_keys, "rid", "inner")
                .select("rid", F.col("label").alias("old"),
                        F.least("label", "key_label").alias("label")))
+    # Hooking: the record named by an old label hears of every smaller one.
+    heard = (stepped.where(F.col("label") < F.col("old"))
+             .groupBy(F.col("old").alias("rid")).agg(F.min("label").alias("heard")))
+    stepped = (stepped.join(heard, "rid", "left")
+               .select("rid", "old", F.least("label", "heard").alias("label")))
     # Pointer jumping: take the label of the record named by the label.
     target = stepped.select(F.col("rid").alias("t_rid"), F.col("label").alias("jump"))
     jumped = (stepped.join(target, F.col("label") == F.col("t_rid"), "left")
@@ -63,7 +71,7 @@ def _propagate(links: DataFrame, key_col: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, record_cols: Sequence[str], key_col: str,
-                         records: DataFrame | None = None, max_rounds: int = 1000) -> DataFrame:
+                         records: DataFrame | None = None) -> DataFrame:
     """Label every record with the smallest record of its component.
 
     ``edges`` holds one row per (record, key) link; ``records`` lists every
@@ -90,15 +98,13 @@ def connected_components(edges: DataFrame, record_cols: Sequence[str], key_col:
     labels = (links.join(first_of_key, key_col, "inner")
               .groupBy("rid").agg(F.min("key_label").alias("label")))
     labels_path = None
-    for _ in range(max_rounds):
+    while True:
         step, step_path = scratch_table(_propagate(links, key_col, labels), "components-labels")
         if labels_path is not None:
             remove_scratch_table(spark, labels_path)
         labels, labels_path = step.select("rid", "label"), step_path
         if step.where(F.col("changed")).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     remove_scratch_table(spark, links_path)
 
     members = ids.join(labels, "rid", "inner")

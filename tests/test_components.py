@@ -99,3 +99,21 @@ def test_components_of_random_graphs_match_union_find(spark):
     got = {(r.s, r.p): ((r.group_s, r.group_p), r.group_size)
            for r in connected_components(e_df, ["s", "p"], "k", records=r_df).collect()}
     assert got == {r: (g, sizes[g]) for r, g in roots.items()}
+
+
+def test_long_shuffled_chain_takes_few_rounds(spark, monkeypatch):
+    """5,000 records, each sharing a key with the next, in random order."""
+    import random
+
+    from dimloom.operators import components
+
+    order = list(range(5000))
+    random.Random(7).shuffle(order)
+    rows = [(r, f"k{k}") for i, r in enumerate(order) for k in (i, i + 1)]
+    rounds = []
+    step = components._propagate
+    monkeypatch.setattr(components, "_propagate", lambda *a: rounds.append(1) or step(*a))
+    edges = spark.createDataFrame(rows, "record bigint, key string")
+    groups = components.connected_components(edges, ["record"], "key").groupBy("group_record", "group_size").count()
+    assert [tuple(r) for r in groups.collect()] == [(0, 5000, 5000)]
+    assert len(rounds) < 30
