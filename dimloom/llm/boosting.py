@@ -35,13 +35,14 @@ def text_features(texts: pa.Array, hasher: RunHasher) -> np.ndarray:
         return out
     for i, table in enumerate(_TABLES):
         out[some, i + 1] = np.add.reduceat(table[raw], offsets[some], dtype=np.int64) / size[some]
-    text, length, h = words_of(raw, offsets, hasher)
+    text, start, stop, low = words_of(raw, offsets)
+    h = hasher(low, start, stop)
     words = np.maximum(np.bincount(text, minlength=n), 1)
     tagged = np.sort(text.astype(np.uint64) << np.uint64(40) | h >> np.uint64(24))
     new = np.r_[True, tagged[1:] != tagged[:-1]][:len(tagged)]
     twice = (h[1:] == h[:-1]) & (text[1:] == text[:-1])
     out[:, -4] = np.log1p(words)
-    out[:, -3] = np.bincount(text, length, n) / words
+    out[:, -3] = np.bincount(text, stop - start, n) / words
     out[:, -2] = np.bincount((tagged >> np.uint64(40)).astype(np.int64)[new], minlength=n) / words
     out[:, -1] = np.bincount(text[1:][twice], minlength=n) / words
     return out

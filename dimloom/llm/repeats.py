@@ -30,7 +30,7 @@ from dimloom.llm.texts import RunHasher, slices, utf8_parts
 from dimloom.sources.workspace import scratch_table
 
 GRAM = 32
-ARRAY_BYTES = 1 << 20
+ARRAY_BYTES = 1 << 18  # small enough for a processor cache
 _PIECE = 1 << 21
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -88,7 +88,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     def run(batches):
         find = AnchorFinder(length)
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, 1 << 18):
                 keys = part.column(0).to_numpy()
                 raw, offsets = utf8_parts(part.column(1))
                 # Very long texts go in pieces that overlap by a window less a byte.

@@ -66,9 +66,10 @@ class RunHasher:
         return (h ^ h >> np.uint64(31)) * self._mix
 
 
-def words_of(raw: np.ndarray, offsets: np.ndarray, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, size, hash)`` of every word in texts laid end to end. Words are
-    runs of letters (any byte beyond ASCII counts as one), A-Z lower-cased."""
+def words_of(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, start, stop, letters)``: every word in texts laid end to end, and
+    the bytes it is to be read from. Words are runs of letters (any byte beyond
+    ASCII counts as one), A-Z lower-cased."""
     low = _LOWER[raw]
     letter = np.zeros(len(raw) + 2, bool)
     letter[1:-1] = low > 0
@@ -79,7 +80,7 @@ def words_of(raw: np.ndarray, offsets: np.ndarray, hasher: RunHasher) -> tuple[n
     edge_of_text[inner[letter[inner] & letter[inner + 1]]] = True
     start = np.flatnonzero((edges == 1) | edge_of_text)
     stop = np.flatnonzero((edges == -1) | edge_of_text)
-    return np.searchsorted(offsets, start, "right") - 1, stop - start, hasher(low, start, stop)
+    return np.searchsorted(offsets, start, "right") - 1, start, stop, low
 
 
 # Letters in lower case; 0 for everything else.

@@ -5,9 +5,9 @@ learns from positives and unlabelled text with a non-negative risk estimator: th
 risk on clean text is that on unlabelled text less the toxic share's part, with the
 share of toxic text (the class prior) given, and never counts below zero.
 
-The classifier weighs which of a few hundred words a text contains. Spark counts in
-how many sampled texts each word occurs and picks the words most in excess among
-toxic ones.
+The classifier weighs which of a few hundred words and word beginnings a text
+contains. Spark counts in how many sampled texts each occurs and picks those most in
+excess among toxic ones.
 """
 
 from __future__ import annotations
@@ -23,8 +23,16 @@ from dimloom.llm.texts import RunHasher, map_texts, utf8_parts, words_of
 from dimloom.sources.workspace import scratch_table
 
 
+def word_hashes(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, hash)`` of every word, and of its first four, five and six letters,
+    which stand for its inflections and compounds."""
+    text, start, stop, low = words_of(*utf8_parts(texts))
+    stops = [np.minimum(stop, start + n) for n in (4, 5, 6)]
+    return np.tile(text, 4), hasher(low, np.tile(start, 4), np.concatenate([stop, *stops]))
+
+
 class WordModel:
-    """Linear classifier over the presence of chosen words (by hash)."""
+    """Linear classifier over the presence of chosen words and stems (by hash)."""
 
     def __init__(self, words: np.ndarray):
         self.words = np.sort(words)
@@ -54,7 +62,7 @@ class WordModel:
 
     def present(self, texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
         """``(text, word)`` index pairs, each once, of the chosen words in the texts."""
-        text, _, h = words_of(*utf8_parts(texts), hasher)
+        text, h = word_hashes(texts, hasher)
         at = np.minimum(np.searchsorted(self.words, h), len(self.words) - 1)
         hit = self.words[at] == h
         return np.divmod(np.unique(text[hit] * len(self.words) + at[hit]), len(self.words))
@@ -72,7 +80,7 @@ def _distinct_words():
     hasher = RunHasher()
 
     def run(texts):
-        text, _, h = words_of(*utf8_parts(texts), hasher)
+        text, h = word_hashes(texts, hasher)
         pairs = np.unique(np.stack([text.astype(np.uint64), h], axis=1), axis=0)
         ends = np.cumsum(np.bincount(pairs[:, 0].astype(np.int64), minlength=len(texts)))
         return [pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(pairs[:, 1].view(np.int64)))]
