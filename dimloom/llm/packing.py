@@ -10,7 +10,6 @@ needed the fullest closes first.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 
 import numpy as np
@@ -45,35 +44,6 @@ def byte_ranks(vocabulary: str) -> dict[bytes, int]:
             and not (token.startswith("<|") and token.endswith("|>"))}
 
 
-class Encoder:
-    """Token ids of whole texts as little-endian 32-bit numbers.
-
-    Words recur, so the ids of each word with its leading space are remembered.
-    Only where white space of several characters meets is the text encoded as
-    a whole, as the splitting pattern looks across spaces there.
-    """
-
-    _joined_space = re.compile(r" (?<=\s )(?:\s|\Z)")
-
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 400_000):
-        bpe = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        encode = self._encode = lambda text: np.array(bpe.encode_ordinary(text), "<u4").tobytes()
-
-        class Words(dict):
-            def __missing__(self, word):
-                if len(self) >= remembered:
-                    self.clear()
-                self[word] = ids = encode(" " + word)
-                return ids
-        self._words = Words()
-
-    def __call__(self, text: str) -> bytes:
-        if self._joined_space.search(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        return b"".join([self._encode(first), *map(self._words.__getitem__, rest)])
-
-
 def token_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 2048, separator: int = 0) -> DataFrame:
     """Every document's token pieces: ``piece``, ``start``, ``length`` and the
@@ -86,12 +56,12 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     end = np.array([separator], "<u4").tobytes()
 
     def run(batches):
-        encode = Encoder(ranks.value)
+        bpe = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks.value, special_tokens={})
         for batch in batches:
             for part in slices(batch, 1):
                 doc, rows = [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
-                    ids = encode(text or "") + end
+                    ids = np.array(bpe.encode_ordinary(text or ""), "<u4").tobytes() + end
                     size = len(ids) // 4
                     stops = range(size % capacity or capacity, size + 1, capacity) if size > capacity else [size]
                     start = 0

@@ -83,11 +83,23 @@ class AnchorFinder:
         return text[first], a - offsets[text[first]], b - a, h[gram[first]], around
 
 
+def _known_copies(key, start, anchor, around) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors of a batch repeat an earlier one of it, surroundings and all, and
+    the anchors to group by. A known copy needs no comparison, so it gets a hash
+    of its place instead: however common a passage is, a batch sends it once."""
+    order = np.lexsort((start, key, around, anchor))
+    copy = np.zeros(len(order), bool)
+    copy[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (around[order[1:]] == around[order[:-1]])
+    place = (key.view(np.uint64) * _M1 + start.view(np.uint64)) * _M2
+    return copy, np.where(copy, place, anchor)
+
+
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """One row per anchor of ``docs(key, text)``."""
+    """One row per anchor of ``docs(key, text)``; ``copy`` marks the known copies."""
     def run(batches):
         find = AnchorFinder(length)
         for batch in batches:
+            found = []
             for part in slices(batch, 1, 1 << 18):
                 keys = part.column(0).to_numpy()
                 raw, offsets = utf8_parts(part.column(1))
@@ -96,11 +108,16 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                 for at in range(0, max(1, len(raw) - length + 1), step):
                     piece = raw[at:at + step + length - 1]
                     text, start, size, h, c = find(piece, offsets if len(keys) > 1 else np.array([0, len(piece)]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in (keys[text], (start + at).astype(np.int64), size.astype(np.int32),
-                                               h.view(np.int64), c.view(np.int64))],
-                        names=["key", "start", "size", "anchor", "around"])
-    return docs.mapInArrow(run, "key bigint, start bigint, size int, anchor bigint, around bigint")
+                    found.append((keys[text], start + at, size, h, c))
+            if not found:
+                continue
+            key, start, size, anchor, around = map(np.concatenate, zip(*found))
+            copy, anchor = _known_copies(key, start, anchor, around)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (key, start.astype(np.int64), size.astype(np.int32), anchor.view(np.int64),
+                                       around.view(np.int64), copy)],
+                names=["key", "start", "size", "anchor", "around", "copy"])
+    return docs.mapInArrow(run, "key bigint, start bigint, size int, anchor bigint, around bigint, copy boolean")
 
 
 def suffix_array(raw: np.ndarray) -> np.ndarray:
@@ -272,8 +289,8 @@ def repeated_spans(texts: DataFrame, length: int = 100, array_bytes: int = ARRAY
     marks = (_anchors(texts, length).repartition("anchor")
              .withColumn("nth", F.row_number().over(same))
              .withColumn("mixed", F.min("around").over(all_of) != F.max("around").over(all_of))
-             .where("nth > 1 or mixed")
-             .select("key", "start", "size", "anchor", (F.col("nth") > 1).alias("copy")))
+             .where("copy or nth > 1 or mixed")
+             .select("key", "start", "size", "anchor", F.expr("copy or nth > 1").alias("copy")))
     marks, _ = scratch_table(marks, "repeats-anchors")
     wanted = (marks.where("not copy").groupBy("key")
               .agg(F.collect_list(F.struct("anchor", "start", "size")).alias("marks")))
