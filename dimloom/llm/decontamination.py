@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from dimloom.llm.texts import map_texts, slices
+from dimloom.llm.texts import map_texts, slices, unused
 
 
 def normal(text: str | None) -> str:
@@ -131,10 +131,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                       item_text_col: str = "text", edit_rate: float = 0.05, least_piece: int = 12,
                       block: int = 5000) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item, as ``find_items`` finds them."""
-    columns = docs.columns
+    columns, leak = docs.columns, unused(docs.columns, "_leak")
     for make in _finders(benchmark, item_col, item_text_col, edit_rate, least_piece, block):
         def flag(make=make):
             find = make()
             return lambda texts: [[any(True for _ in find(normal(t))) for t in texts.to_pylist()]]
-        docs = map_texts(docs, text_col, [T.StructField("_leak", T.BooleanType())], flag).where("not _leak")
+        docs = map_texts(docs, text_col, [T.StructField(leak, T.BooleanType())], flag).where(~F.col(leak))
     return docs.select(*columns)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimloom.llm.texts import map_texts, slices
+from dimloom.llm.texts import map_texts, slices, unused
 from dimloom.sources.workspace import scratch_table
 
 ORDER = 4
@@ -173,14 +173,16 @@ def identify(docs: DataFrame, training, text_col: str = "text", lang_col: str =
         found = models.value
         return lambda texts: found(texts.to_pylist()) if found else (
             [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts)))
+    known, surprise = unused(docs.columns, "_known"), unused(docs.columns, "_surprise")
     new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-           T.StructField("_surprise", T.DoubleType())]
+           T.StructField(surprise, T.DoubleType())]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score", "rejected")]
-    marked = docs.withColumn("_known", F.when(training, F.col(lang_col)))
-    scored, _ = scratch_table(map_texts(marked, text_col, new, make, [*kept, "_known"]), "languages")
-    usual = (scored.where(F.col("_known") == F.col("lang_pred")).groupBy("lang_pred")
-             .agg(F.percentile_approx("_surprise", quantile, 10000).alias("_usual")))
-    return (scored.join(F.broadcast(usual), "lang_pred", "left")  # one row per language
+    marked = docs.withColumn(known, F.when(training, F.col(lang_col)))
+    scored, _ = scratch_table(map_texts(marked, text_col, new, make, [*kept, known]), "languages")
+    usual = (scored.where(F.col(known) == F.col("lang_pred")).groupBy("lang_pred")
+             .agg(F.percentile_approx(surprise, quantile, 10000).alias("_usual")))
+    limit = unused(docs.columns, "_usual")
+    return (scored.join(F.broadcast(usual.withColumnRenamed("_usual", limit)), "lang_pred", "left")  # a row a language
             .select(*kept, "lang_pred", "score",
-                    F.coalesce(F.col("_surprise") > F.col("_usual") + slack, F.col("lang_pred") == UNKNOWN)
+                    F.coalesce(F.col(surprise) > F.col(limit) + slack, F.col("lang_pred") == UNKNOWN)
                     .alias("rejected")))

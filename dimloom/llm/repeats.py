@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimloom.llm.texts import RunHasher, slices, utf8_parts
+from dimloom.llm.texts import RunHasher, slices, unused, utf8_parts
 from dimloom.sources.workspace import scratch_table
 
 GRAM = 32
@@ -303,18 +303,18 @@ def repeated_spans(texts: DataFrame, length: int = 100, array_bytes: int = ARRAY
         F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with a unique BIGINT ``_key`` that rises with the id.
+def in_order(docs: DataFrame, id_col: str, text_col: str, key: str) -> DataFrame:
+    """``docs`` with a unique BIGINT ``key`` that rises with the id.
 
     Usually the id itself. Where ids are missing or repeat, rows are numbered by
     id, then by a hash of the text; rows without an id come last.
     """
     ids = docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
     if ids.where(F.col(id_col).isNull() | (F.col("n") > 1)).isEmpty():
-        return docs.withColumn("_key", F.col(id_col).cast("bigint"))
+        return docs.withColumn(key, F.col(id_col).cast("bigint"))
     order = [F.col(id_col).asc_nulls_last(), F.xxhash64(text_col).asc()]
     numbered, _ = scratch_table(docs.repartitionByRange(*order).sortWithinPartitions(*order)
-                                .withColumn("_key", F.monotonically_increasing_id()), "repeats-ordered")
+                                .withColumn(key, F.monotonically_increasing_id()), "repeats-ordered")
     return numbered
 
 
@@ -344,22 +344,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as empty. Of rows that repeat a text, that of the smallest id keeps it. With
     ``whole_characters`` no character is split, so ``kept`` is valid UTF-8.
     """
-    rows = in_order(docs, id_col, text_col)
-    texts = (rows.select(F.col("_key").alias("key"), F.col(text_col).cast("string").alias("text"))
+    key, found, done = (unused(docs.columns, n) for n in ("_key", "_spans", "_cut"))
+    rows = in_order(docs, id_col, text_col, key)
+    texts = (rows.select(F.col(key).alias("key"), F.col(text_col).cast("string").alias("text"))
              .where(F.octet_length("text") >= length))
-    spans = repeated_spans(texts, length).withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    spans = repeated_spans(texts, length).withColumnsRenamed({"key": key, "spans": found})
 
     @F.arrow_udf("struct<kept:binary,runs:int>")
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-        done = [_cut(t.as_py().encode(), s.as_py(), whole_characters) if s.is_valid else (b"", 0)
+        left = [_cut(t.as_py().encode(), s.as_py(), whole_characters) if s.is_valid else (b"", 0)
                 for t, s in zip(text, spans)]
-        return pa.StructArray.from_arrays([pa.array([k for k, _ in done], pa.binary()),
-                                           pa.array([n for _, n in done], pa.int32())], ["kept", "runs"])
+        return pa.StructArray.from_arrays([pa.array([k for k, _ in left], pa.binary()),
+                                           pa.array([n for _, n in left], pa.int32())], ["kept", "runs"])
 
-    touched = F.col("_spans").isNotNull()
+    touched = F.col(found).isNotNull()
     whole = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
-    return (rows.join(spans, "_key", "left")
-            .withColumn("_cut", cut(F.when(touched, F.col(text_col).cast("string")), "_spans"))
+    return (rows.join(spans, key, "left")
+            .withColumn(done, cut(F.when(touched, F.col(text_col).cast("string")), found))
             .select(*[c for c in docs.columns if c not in ("kept", "n_spans")],
-                    F.when(touched, F.col("_cut.kept")).otherwise(whole).alias("kept"),
-                    F.col("_cut.runs").alias("n_spans")))
+                    F.when(touched, F.col(done)["kept"]).otherwise(whole).alias("kept"),
+                    F.col(done)["runs"].alias("n_spans")))

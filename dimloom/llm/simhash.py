@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from dimloom.llm.texts import map_texts
+from dimloom.llm.texts import map_texts, unused
 from dimloom.operators.components import connected_components
 from dimloom.sources.workspace import scratch_table
 
@@ -171,8 +171,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that of the
     smallest id (of rows that repeat it with an equal fingerprint, any one)."""
-    marked, _ = scratch_table(fingerprints(docs, text_col, shingle, name="_print"), "simhash-marked")
-    groups = group_fingerprints(marked.select(id_col, F.col("_print").alias("fingerprint")), id_col, radius)
-    first = groups.where("is_first").select(F.col("fingerprint").alias("_print"), F.col("component_id").alias("_first"))
-    return (marked.join(first, "_print").where(F.col(id_col).eqNullSafe(F.col("_first")))
-            .dropDuplicates(["_print"]).select(*docs.columns))
+    mark, first_id = unused(docs.columns, "_print"), unused(docs.columns, "_first")
+    marked, _ = scratch_table(fingerprints(docs, text_col, shingle, name=mark), "simhash-marked")
+    groups = group_fingerprints(marked.select(id_col, F.col(mark).alias("fingerprint")), id_col, radius)
+    first = groups.where("is_first").select(F.col("fingerprint").alias(mark), F.col("component_id").alias(first_id))
+    return (marked.join(first, mark).where(F.col(id_col).eqNullSafe(F.col(first_id)))
+            .dropDuplicates([mark]).select(*docs.columns))

@@ -87,6 +87,13 @@ def words_of(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 0 for b in range(256)], np.uint8)
 
 
+def unused(columns: Sequence[str], name: str) -> str:
+    """``name``, with underscores in front until no column is called so."""
+    while name in columns:
+        name = "_" + name
+    return name
+
+
 def map_texts(docs: DataFrame, text_col: str, fields: Sequence[T.StructField],
               make: Callable[[], Callable[[pa.Array], Sequence]],
               keep: Sequence[str] | None = None) -> DataFrame:
