@@ -37,6 +37,10 @@ from dimloom.sources.workspace import new_work_folder
 from dimloom.streaming.jobs import read_current_visits
 
 
+# The day that outcome reports describe unless told otherwise.
+REPORTING_DAY = "2026-06-30"
+
+
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return ParquetSource(source_dir).read(spark, table)
 
@@ -289,30 +293,50 @@ def patient_record_links(spark, source_dir):
     return L.patient_record_links(_read(spark, source_dir, "patient_register"))
 
 
-def art_outcome_history(spark, source_dir, as_of=None, periods: int = 8,
-                        current_from: ParquetTarget | None = None):
-    """Outcome per registered record and fiscal quarter end.
-
-    ``as_of`` defaults to the latest day a visit row was imported (the same
-    over the current-visits table, which keeps each visit's latest import).
-    """
+def _history(spark, source_dir, as_of, current_from=None, imported_by: dt.date | None = None):
     visits, dedup = _visits(spark, source_dir, current_from)
-    as_of = _as_date(as_of) or visits.agg(F.max(F.col("date_imported").cast("date"))).first()[0]
-    return O.art_outcome_history(_read(spark, source_dir, "patient_register"), visits, as_of, periods,
+    exits = _read(spark, source_dir, "patient_exits")
+    if imported_by:
+        arrived = F.col("date_imported").cast("date") <= F.lit(imported_by)
+        visits, exits = visits.where(arrived), exits.where(arrived)
+    return O.art_outcome_history(_read(spark, source_dir, "patient_register"), visits, exits, _as_date(as_of),
                                  deduplicated=dedup)
 
 
-def art_outcome_summary(spark, source_dir, as_of=None, periods: int = 8,
-                        current_from: ParquetTarget | None = None):
+def art_outcome_history(spark, source_dir, as_of=REPORTING_DAY, current_from: ParquetTarget | None = None,
+                        target: ParquetTarget | None = None):
+    """Build each record's outcome per fiscal quarter, replace the fact table and return it read back."""
+    return _load(_history(spark, source_dir, as_of, current_from), "fact_art_history", target)
+
+
+def art_outcome_summary(spark, source_dir, as_of=REPORTING_DAY, current_from: ParquetTarget | None = None):
     """Records per site, fiscal quarter end and outcome code."""
-    return O.art_outcome_summary(art_outcome_history(spark, source_dir, as_of, periods, current_from))
+    return O.art_outcome_summary(_history(spark, source_dir, as_of, current_from))
+
+
+def art_retention_by_cohort(spark, source_dir, as_of=REPORTING_DAY, current_from: ParquetTarget | None = None):
+    """Records, active records and retention per site, start cohort and quarter end."""
+    return O.art_retention_by_cohort(_history(spark, source_dir, as_of, current_from))
+
+
+def art_history_restatement(spark, source_dir, cut_off="2025-12-31"):
+    """How outcomes reported at ``cut_off`` have changed through rows that arrived later."""
+    return O.art_history_restatement(_history(spark, source_dir, cut_off, imported_by=_as_date(cut_off)),
+                                     _history(spark, source_dir, cut_off))
+
+
+def on_treatment_by_age_sex(spark, source_dir, as_of=REPORTING_DAY):
+    """Patients on treatment per fiscal quarter end, county, sex and age band."""
+    return O.on_treatment_by_age_sex(_history(spark, source_dir, as_of), _read(spark, source_dir, "patient_register"),
+                                     _read(spark, source_dir, "emr_sites"))
 
 
-def art_retention_by_cohort(spark, source_dir, as_of=None, periods: int = 8,
-                            current_from: ParquetTarget | None = None):
-    """Records, active records and retention per site, start cohort and period end."""
-    return O.art_retention_by_cohort(art_outcome_history(spark, source_dir, as_of, periods,
-                                                         current_from))
+def current_visits_table(spark, source_dir, stored: ParquetTarget | None = None):
+    """The stored current-visits table, unchanged. Without ``stored`` it is written first."""
+    if stored is None:
+        stored = work_target(spark)
+        ingest_visits_dedup(spark, source_dir, target=stored)
+    return stored.read(spark, "current_visits")
 
 
 # -- activity ----------------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,13 @@ def current_versions(df: DataFrame, columns: Sequence[str] | None = None,
     aggs = [F.max_by(c, version_col).alias(c) for c in cols]
     out = df.groupBy(id_col).agg(*aggs, F.max(version_col).alias(version_col))
     return out.select(*order)
+
+
+def current_rows(df: DataFrame, id_col: str = "visit_id", version_col: str = "date_imported") -> DataFrame:
+    """The whole rows of ``current_versions``, for tables with text columns.
+
+    Aggregating text would sort the table before and after the shuffle. Here it
+    is shuffled as it is and sorted once: a row is current if no later one follows.
+    """
+    order = Window.partitionBy(id_col).orderBy(version_col)
+    return df.withColumn("_later", F.lead(F.lit(True)).over(order)).where("_later is null").drop("_later")

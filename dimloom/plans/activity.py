@@ -23,7 +23,7 @@ from dimloom.functions.dates import (
 )
 from dimloom.functions.text import fold_name, is_missing_name
 from dimloom.operators.calendar import explode_date_range
-from dimloom.operators.versions import current_versions
+from dimloom.operators.versions import current_rows, current_versions
 from dimloom.plans.dimensions import last_upload_day_per_site, last_visit_per_site
 from dimloom.plans.patients import CURRENT_VISITS_CTE
 
@@ -51,7 +51,7 @@ FROM upload_manifests GROUP BY site_code
 
 def ingest_visits_dedup(visits: DataFrame) -> DataFrame:
     """One current row per visit, all columns as stored."""
-    return current_versions(visits, visits.columns)
+    return current_rows(visits)
 
 
 INGEST_VISITS_DEDUP_SQL = "WITH " + CURRENT_VISITS_CTE + """
@@ -103,19 +103,19 @@ GROUP BY ALL
 def visits_per_month(visits: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Programme-wide current visits, sites and patients per calendar month.
 
-    A patient is a (site, key) pair; its distinct count groups by the month
-    and the pair first, which Spark combines map-side.
+    A patient is a (site, key) pair. Grouping by month, site and patient first
+    makes both distinct counts plain sums, and later shuffles carry few rows.
     """
     cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"],
                            deduplicated=deduplicated)
-    d = F.col("visit_date")
-    pair = F.when(F.col("site_code").isNotNull() & F.col("patient_pk").isNotNull(),
-                  F.struct("site_code", "patient_pk"))
+    d, month = F.col("visit_date"), ["year", "month"]
     return (cur.where(d.isNotNull())
-            .groupBy(F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"))
-            .agg(F.count(F.lit(1)).alias("visits"),
-                 F.count_distinct("site_code").alias("sites"),
-                 F.count_distinct(pair).alias("patients")))
+            .groupBy(F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"), "site_code", "patient_pk")
+            .agg(F.count(F.lit(1)).alias("visits"))
+            .groupBy(*month, "site_code").agg(F.sum("visits").alias("visits"), F.count("patient_pk").alias("patients"))
+            .groupBy(*month).agg(F.sum("visits").alias("visits"), F.count("site_code").alias("sites"),
+                                 F.coalesce(F.sum(F.when(F.col("site_code").isNotNull(), F.col("patients"))), F.lit(0))
+                                 .alias("patients")))
 
 
 VISITS_PER_MONTH_SQL = "WITH " + CURRENT_VISITS_CTE + """

@@ -1,44 +1,36 @@
-"""ART outcome history: each patient's treatment outcome per reporting period.
-
-Periods are the ends of fiscal quarters (October-based fiscal year), the last
-``periods`` of them on or before the reporting date. For every registered
-record (site_code, patient_pk at a positive site) and period end, the
-outcome is coded with the ART outcome dimension:
-
-* ``NV`` (No Visit): no visit on or before the period end.
-* ``NP`` (New Patient): the first visit falls within the period.
-* ``T`` (Transferred Out): the person's most recent start of care by the
-  period end, linked by national identifier, is at another site and later
-  than this record's last visit.
-* ``V`` (Active): the return date booked at the last visit, plus a grace
-  period, has not passed at the period end.
-* ``uL`` (Undocumented Loss): no return date was booked at the last visit
-  and the visit is older than the grace period.
-* ``L`` (Loss To Follow Up): the booked return date plus the grace period
-  has passed.
-
-Dead and Stopped are not recorded in the source tables and are never given.
-The first matching rule wins. Placeholder dates count as they are.
-
-Each record's visits are reduced in one grouped pass with one conditional
-``max`` per period end (``periods`` is a small parameter), over a fixed-width
-key that packs the visit day and its booked return date; Spark aggregates it
-with a hash table combined map-side. No visit is copied per period and no
-window runs over a patient's history. The resulting one row per record is
-written once to the shared work folder, so the visits are read and
-de-duplicated once, although the per-person starts and the final rows both
-use it. Building the history therefore runs that pass as a job.
+"""Treatment outcomes: what became of each patient by the end of each quarter.
+
+Every registered record (site and patient key, at a positive site code) has one row
+per fiscal quarter end, from the quarter of its first visit to the last one by the
+reporting date. Only visits and exits dated by the quarter end count. The outcome is
+the first that applies:
+
+* ``D``, ``S``, ``T``, ``L``: the latest exit with one of these reasons (Dead, Stopped,
+  Transferred Out, Loss To Follow Up), unless the patient was seen after it.
+* ``NP`` (New Patient): the first visit falls in this quarter.
+* ``V`` (Active): the quarter ends at most ``grace_days`` after the return date booked
+  at the last visit, or after that visit if none was.
+* ``uL`` (Undocumented Loss): otherwise.
+
+A record without any visit by the last quarter end has a single row there, coded ``NV``.
+A visit without a date, or dated 1900-01-01, isn't counted; a return date on or before
+the visit counts as not booked.
+
+Visits, exits and register rows are reduced to one row per record and quarter with an
+event. Running maxima carry them forward and each such row is then repeated for the
+quarters up to the next, so rows multiply only in the last step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.codes import decode_codes
 from dimloom.functions.dates import (
+    PLACEHOLDER_DAY,
     date_key,
     day_of_pair_key,
     day_pair_key,
@@ -47,131 +39,129 @@ from dimloom.functions.dates import (
     other_of_pair_key,
 )
 from dimloom.operators.versions import current_versions
-from dimloom.sources.workspace import scratch_table
 
 RECORD = ["site_code", "patient_pk"]
+EXIT_CODES = {"dead": "D", "stopped": "S", "transferred out": "T", "loss to follow up": "L"}
+ON_TREATMENT = ["V", "NP"]
 
 
-def quarter_ends(as_of: dt.date, periods: int, start_month: int = 10) -> list[dt.date]:
-    """The last ``periods`` fiscal quarter ends on or before ``as_of``, ascending."""
-    if periods < 1:
-        raise ValueError("periods must be at least 1")
-    ends = []
-    # Quarter ends fall on the last day of the months before each quarter start.
-    y, m = as_of.year, as_of.month
-    while len(ends) < periods:
-        if (m - start_month) % 3 == 2:
-            last = (dt.date(y + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1))
-            if last <= as_of:
-                ends.append(last)
-        m -= 1
-        if m == 0:
-            y, m = y - 1, 12
-    return sorted(ends)
-
-
-def art_outcome_history(register: DataFrame, visits: DataFrame, as_of: dt.date,
-                        periods: int = 8, grace_days: int = 30,
-                        *, deduplicated: bool = False) -> DataFrame:
-    """One row per registered record and period end, with its outcome code."""
-    ends = quarter_ends(as_of, periods)
-
-    rows = register.where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull())
-    nupi = F.when(F.col("nupi").isNotNull() & (F.trim("nupi") != ""), F.col("nupi"))
-    records = rows.groupBy(*RECORD).agg(F.max(nupi).alias("nupi"))
-
-    cur = (current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"],
-                            deduplicated=deduplicated)
-           .where(F.col("site_code").isNotNull() & F.col("patient_pk").isNotNull()
-                  & F.col("visit_date").isNotNull()))
+def _quarter(day: Column | str) -> Column:
+    """Quarters since year 0. Fiscal quarters begin with calendar quarters."""
+    return F.year(day) * 4 + F.quarter(day) - 1
+
+
+def _quarter_end(quarter: Column) -> Column:
+    return F.last_day(F.make_date(F.floor(quarter / 4).cast("int"), (quarter % 4 * 3 + 3).cast("int"), F.lit(1)))
+
+
+def last_quarter(as_of: dt.date) -> int:
+    """The last quarter that has ended by ``as_of``, counted as in the history."""
+    tomorrow = as_of + dt.timedelta(days=1)
+    return tomorrow.year * 4 + (tomorrow.month - 1) // 3 - 1
+
+
+def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame, as_of: dt.date,
+                        grace_days: int = 30, *, deduplicated: bool = False) -> DataFrame:
+    """One row per registered record and fiscal quarter end, with its outcome code."""
+    last = last_quarter(as_of)
     day = F.col("visit_date").cast("date")
-    key = day_pair_key(day, "next_appointment_date")
-    # One pass per record: its first visit, and for each period end the key of
-    # the latest visit (and the return date booked at it) on or before it.
-    per_record = cur.groupBy(*RECORD).agg(
-        F.min(day).alias("first_visit"),
-        *[F.max(F.when(day <= F.lit(e), key)).alias(f"last_{i}") for i, e in enumerate(ends)])
-    # One row per record. It feeds both the per-person starts and the rows
-    # they are joined back to, so it is written once to the shared work
-    # folder: otherwise each use would scan and de-duplicate the visits anew.
-    rec, _ = scratch_table(records.join(per_record, RECORD, "left"), "outcome-records")
-
-    # Per person (national identifier) and period end: the latest start of
-    # care among the person's records, and its site. When two sites tie, the
-    # record at either started on that day, so its last visit is not earlier
-    # and the tie cannot make it a transfer.
-    starts = (rec.where(F.col("nupi").isNotNull() & F.col("first_visit").isNotNull())
-              .groupBy("nupi").agg(*[
-                  x for i, e in enumerate(ends) for x in (
-                      F.max(F.when(F.col("first_visit") <= F.lit(e), F.col("first_visit"))).alias(f"start_{i}"),
-                      F.max_by(F.when(F.col("first_visit") <= F.lit(e), F.col("site_code")),
-                               F.when(F.col("first_visit") <= F.lit(e), F.col("first_visit"))).alias(f"site_{i}"))]))
-    no_start = [F.lit(None).cast(t).alias(f"{c}_{i}") for i in range(len(ends))
-                for c, t in (("start", "date"), ("site", "bigint"))]
-    # Records without an identifier skip the join, so they never crowd the
-    # partition that NULL keys hash to.
-    rec = (rec.where(F.col("nupi").isNotNull()).join(starts, "nupi", "left")
-           .unionByName(rec.where(F.col("nupi").isNull()).select("*", *no_start)))
-
-    def per_period(prefix: str) -> Column:
-        return F.array(*[F.col(f"{prefix}_{i}") for i in range(len(ends))])
-
-    picked = rec.select(*RECORD, "first_visit",
-                        F.posexplode(F.array(*[F.lit(e) for e in ends])).alias("i", "period_end"),
-                        per_period("last").alias("lasts"), per_period("start").alias("starts"),
-                        per_period("site").alias("sites"))
-    last = F.col("lasts")[F.col("i")]
-    latest_start, latest_site = F.col("starts")[F.col("i")], F.col("sites")[F.col("i")]
-    last_day, appt = day_of_pair_key(last), other_of_pair_key(last)
-    period_start = F.add_months(F.date_add("period_end", 1), -3)
-    outcome = (F.when(last.isNull(), "NV")
-               .when((F.col("first_visit") >= period_start)
-                     & (F.col("first_visit") <= F.col("period_end")), "NP")
-               .when(latest_site.isNotNull() & (latest_site != F.col("site_code"))
-                     & (latest_start > last_day), "T")
-               .when(appt.isNotNull() & (F.date_add(appt, grace_days) >= F.col("period_end")), "V")
-               .when(appt.isNull() & (F.date_add(last_day, grace_days) >= F.col("period_end")), "V")
-               .when(appt.isNull(), "uL")
-               .otherwise("L"))
-    return (picked.select(*RECORD, "period_end", date_key("period_end").alias("period_key"),
-                          outcome.alias("art_outcome"),
-                          last_day.alias("last_visit_day"), appt.alias("next_appointment_date"),
-                          F.col("first_visit").alias("first_visit_day"))
-            .withColumn("art_outcome_description", decode_codes("art_outcome")))
+    booked = F.when(F.col("next_appointment_date") > day, F.col("next_appointment_date"))
+    seen = (current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"],
+                             deduplicated=deduplicated)
+            .where(day.isNotNull() & (day != F.lit(PLACEHOLDER_DAY)))
+            .select(*RECORD, _quarter(day).alias("quarter"), day_pair_key(day, booked).alias("visit"),
+                    day.alias("first_visit_day")))
+    reason = F.create_map(*[F.lit(x) for pair in EXIT_CODES.items() for x in pair])[F.lower(F.trim("exit_reason"))]
+    left = (exits.where(F.col("exit_date").isNotNull()).withColumn("code", reason).where("code is not null")
+            .select(*RECORD, _quarter("exit_date").alias("quarter"), F.struct("exit_date", "exit_id", "code").alias("exit")))
+    registered = register.select(*RECORD, F.lit(last).alias("quarter"), F.lit(True).alias("registered"))
+    events = (seen.unionByName(left, allowMissingColumns=True).unionByName(registered, allowMissingColumns=True)
+              .where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull() & (F.col("quarter") <= last))
+              .groupBy(*RECORD, "quarter")
+              .agg(F.max("visit").alias("visit"), F.min("first_visit_day").alias("first_visit_day"),
+                   F.max("exit").alias("exit"), F.bool_or("registered").alias("registered")))
+
+    whole = Window.partitionBy(*RECORD)
+    in_order = whole.orderBy("quarter")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = events.select(
+        *RECORD, "quarter", F.max("visit").over(so_far).alias("visit"), F.max("exit").over(so_far).alias("exit"),
+        F.min("first_visit_day").over(so_far).alias("first_visit_day"),
+        F.lead("quarter").over(in_order).alias("next"), F.bool_or("registered").over(whole).alias("registered"))
+    # The register's own event stands at the last quarter, so every record has a row there.
+    rows = (known.where(F.col("registered") & (F.col("visit").isNotNull() | (F.col("quarter") == last)))
+            .withColumn("quarter", F.explode(F.sequence("quarter", F.coalesce(F.col("next") - 1, F.lit(last)))))
+            .withColumns({"period_end": _quarter_end(F.col("quarter")), "last_visit_day": day_of_pair_key("visit"),
+                          "return_date": other_of_pair_key("visit")}))
+    due = F.date_add(F.coalesce("return_date", "last_visit_day"), grace_days)
+    outcome = (F.when(F.col("visit").isNull(), "NV")
+               .when(F.col("exit.exit_date") >= F.col("last_visit_day"), F.col("exit.code"))
+               .when(_quarter("first_visit_day") == F.col("quarter"), "NP")
+               .when(F.col("period_end") <= due, "V").otherwise("uL"))
+    return rows.select(*RECORD, "period_end", outcome.alias("art_outcome"), "first_visit_day", "last_visit_day",
+                       "return_date")
 
 
 def art_outcome_summary(history: DataFrame) -> DataFrame:
-    """Records per site, period end and outcome, from the outcome history.
+    """Records per site, quarter end and outcome, from the outcome history.
 
-    The ``V`` rows of a period are the site's patients currently on
-    treatment; the other codes show where the rest went.
+    Patients on treatment are the ``V`` and ``NP`` rows together.
     """
-    return (history.groupBy("site_code", "period_end", "period_key", "art_outcome",
-                            "art_outcome_description")
-            .agg(F.count(F.lit(1)).alias("records")))
+    return (history.groupBy("site_code", "period_end", "art_outcome").agg(F.count(F.lit(1)).alias("records"))
+            .withColumns({"period_key": date_key("period_end"), "art_outcome_description": decode_codes("art_outcome"),
+                          "on_treatment": F.col("art_outcome").isin(ON_TREATMENT)}))
 
 
 def art_retention_by_cohort(history: DataFrame, start_month: int = 10) -> DataFrame:
     """Retention on treatment per site and start-of-care cohort, from the history.
 
-    A record's cohort is the fiscal year and quarter of its first visit. At
-    each period end on or after that first visit, the cohort's ``records``
-    are counted with how many are ``active`` (outcome V) and how many
-    ``transferred_out`` (T). ``retention`` is active over records not
-    transferred out, as transfers continue care elsewhere; it is NULL when
-    every record transferred. Records without any visit belong to no cohort.
-    Counts combine map-side per (site, cohort, period), so a large site or
-    cohort adds no skew.
+    A record's cohort is the fiscal year and quarter of its first visit. At each
+    quarter end from then on, the cohort's ``records`` are counted with how many are
+    ``active`` (on treatment, new patients included) and how many ``transferred_out``.
+    ``retention`` is active over records not transferred out, as transfers continue
+    care elsewhere; it is NULL when every record transferred.
     """
-    first = F.col("first_visit_day")
-    started = history.where(first.isNotNull() & (first <= F.col("period_end")))
-    code = F.col("art_outcome")
-    counts = (started.groupBy("site_code",
-                              fiscal_year(first, start_month).alias("cohort_fiscal_year"),
-                              fiscal_quarter(first, start_month).alias("cohort_fiscal_quarter"),
-                              "period_end", "period_key")
-              .agg(F.count(F.lit(1)).alias("records"),
-                   F.count_if(code == "V").alias("active"),
+    first, code = F.col("first_visit_day"), F.col("art_outcome")
+    counts = (history.where(first.isNotNull())
+              .groupBy("site_code", fiscal_year(first, start_month).alias("cohort_fiscal_year"),
+                       fiscal_quarter(first, start_month).alias("cohort_fiscal_quarter"), "period_end")
+              .agg(F.count(F.lit(1)).alias("records"), F.count_if(code.isin(ON_TREATMENT)).alias("active"),
                    F.count_if(code == "T").alias("transferred_out")))
     staying = F.col("records") - F.col("transferred_out")
     return counts.withColumn("retention", F.when(staying > 0, F.col("active") / staying))
+
+
+def art_history_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Records per quarter end and pair of outcomes in two histories.
+
+    An outcome is NULL where that history has no row for the record and quarter.
+    """
+    both = before.select(*RECORD, "period_end", F.col("art_outcome").alias("old_outcome")).unionByName(
+        after.select(*RECORD, "period_end", F.col("art_outcome").alias("new_outcome")), allowMissingColumns=True)
+    return (both.groupBy(*RECORD, "period_end")
+            .agg(F.max("old_outcome").alias("old_outcome"), F.max("new_outcome").alias("new_outcome"))
+            .groupBy("period_end", "old_outcome", "new_outcome").agg(F.count(F.lit(1)).alias("records")))
+
+
+def on_treatment_by_age_sex(history: DataFrame, register: DataFrame, sites: DataFrame) -> DataFrame:
+    """Records on treatment per quarter end, county, sex and five-year age band.
+
+    Sex and birth date come from all register rows of a record and are NULL where
+    those contradict each other or say nothing. A site listed in several counties
+    counts in each; an unlisted one under NULL.
+    """
+    gender = F.lower(F.trim("gender"))
+    born = F.when(F.col("dob") != F.lit(PLACEHOLDER_DAY), F.col("dob"))
+    people = register.groupBy(*RECORD).agg(
+        F.bool_or(gender.isin("f", "female")).alias("f"), F.bool_or(gender.isin("m", "male")).alias("m"),
+        F.min(born).alias("born"), F.max(born).alias("other"))
+    sex = F.when(F.col("f") & ~F.coalesce("m", F.lit(False)), "F").when(F.col("m") & ~F.coalesce("f", F.lit(False)), "M")
+    people = people.select(*RECORD, sex.alias("sex"), F.when(F.col("born") == F.col("other"), F.col("born")).alias("born"))
+    had_birthday = date_key("period_end") % 10000 >= date_key("born") % 10000
+    age = F.year("period_end") - F.year("born") - F.when(had_birthday, 0).otherwise(1)
+    counted = (history.where(F.col("art_outcome").isin(ON_TREATMENT)).join(people, RECORD)
+               .withColumn("age_from", F.when(F.col("born") <= F.col("period_end"), (F.floor(age / 5) * 5).cast("int")))
+               .groupBy("site_code", "period_end", "sex", "age_from").agg(F.count(F.lit(1)).alias("patients")))
+    counties = sites.select(F.col("mfl_code").alias("site_code"), "county").distinct()
+    return (counted.join(counties, "site_code", "left").groupBy("period_end", "county", "sex", "age_from")
+            .agg(F.sum("patients").alias("patients")))

@@ -104,14 +104,13 @@ def latest_visit_per_patient(visits: DataFrame, *, deduplicated: bool = False) -
     cur = current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date",
                                      "next_appointment_date"], deduplicated=deduplicated)
     cur = cur.where(_known_patient() & F.col("visit_date").isNotNull())
-    # Struct order is visit_date first, then the appointment with NULL lowest,
-    # so the max picks the greatest non-NULL appointment of the latest visit.
-    latest = F.max(F.struct("visit_date", "next_appointment_date"))
-    return (cur.groupBy("site_code", "patient_pk")
-            .agg(F.count(F.lit(1)).alias("visits"), latest.alias("m"))
-            .select("site_code", "patient_pk", "visits",
-                    F.col("m.visit_date").alias("last_visit_date"),
-                    F.col("m.next_appointment_date").alias("next_appointment_date")))
+    # One row per visit time first, then per patient: both in hash tables, after one shuffle.
+    patient = ["site_code", "patient_pk"]
+    return (cur.repartition(*patient).groupBy(*patient, "visit_date")
+            .agg(F.count(F.lit(1)).alias("visits"), F.max("next_appointment_date").alias("next"))
+            .groupBy(*patient)
+            .agg(F.sum("visits").alias("visits"), F.max("visit_date").alias("last_visit_date"),
+                 F.max_by("next", "visit_date").alias("next_appointment_date")))
 
 
 LATEST_VISIT_PER_PATIENT_SQL = "WITH " + CURRENT_VISITS_CTE + """,

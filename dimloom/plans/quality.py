@@ -255,16 +255,19 @@ def reduce_or(conds):
 def baseline_fanout(register: DataFrame, baselines: DataFrame) -> DataFrame:
     """Patients with more than one patient-dimension row, and how many.
 
-    Works on the dimension's own rows (the key-only match). The per-patient
-    groups are small pieces of the dimension: the count of a patient's rows
-    is bounded by the baselines of its key.
+    Every distinct register row of a patient pairs with each distinct baseline of
+    its key, or stands alone if there is none. So the rows are counted from one
+    row per patient and one per key, without building the pairs.
     """
-    dim = dim_patient(register, baselines).where(F.col("patient_pk").isNotNull())
+    known = F.col("patient_pk").isNotNull()
+    rows = (register.where((F.col("site_code") > 0) & known).distinct()
+            .groupBy("site_code", "patient_pk").agg(F.count(F.lit(1)).alias("rows")))
     any_stage = reduce_or([F.col(c).isNotNull() for c in BASELINE_COLUMNS])
-    stage = F.when(any_stage, F.struct(*BASELINE_COLUMNS))
-    return (dim.groupBy("site_code", "patient_pk")
-            .agg(F.count(F.lit(1)).alias("dim_rows"),
-                 F.count_distinct(stage).alias("baselines"))
+    per_key = (baselines.where(known).select("patient_pk", *BASELINE_COLUMNS).distinct()
+               .groupBy("patient_pk").agg(F.count(F.lit(1)).alias("n"), F.count_if(any_stage).alias("baselines")))
+    return (rows.join(per_key, "patient_pk", "left")
+            .select("site_code", "patient_pk", (F.col("rows") * F.coalesce("n", F.lit(1))).alias("dim_rows"),
+                    F.coalesce("baselines", F.lit(0)).alias("baselines"))
             .where(F.col("dim_rows") > 1))
 
 

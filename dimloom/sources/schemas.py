@@ -60,12 +60,22 @@ UPLOAD_MANIFESTS = T.StructType([
     T.StructField("patient_count", T.IntegerType()),
 ])
 
+PATIENT_EXITS = T.StructType([
+    T.StructField("exit_id", T.LongType()),
+    T.StructField("patient_pk", T.LongType()),
+    T.StructField("site_code", T.LongType()),
+    T.StructField("exit_date", T.DateType()),
+    T.StructField("exit_reason", T.StringType()),
+    T.StructField("date_imported", T.TimestampNTZType()),
+])
+
 SOURCE_SCHEMAS = {
     "emr_sites": EMR_SITES,
     "patient_register": PATIENT_REGISTER,
     "who_baselines": WHO_BASELINES,
     "patient_visits": PATIENT_VISITS,
     "upload_manifests": UPLOAD_MANIFESTS,
+    "patient_exits": PATIENT_EXITS,
 }
 
 # The source each table lives in: site list, register, baselines and visits come
@@ -76,6 +86,7 @@ SOURCE_OF_TABLE = {
     "who_baselines": "ods",
     "patient_visits": "ods",
     "upload_manifests": "central",
+    "patient_exits": "ods",
 }
 
 DIM_DATE = T.StructType([

@@ -8,6 +8,7 @@ from dimloom.plans import activity as A
 from dimloom.plans import estimates as E
 from dimloom.plans import outcomes as O
 from dimloom.plans import patients as P
+from dimloom.sources.schemas import PATIENT_EXITS
 from dimloom.sources.tables import read_table
 
 REPORTS = [
@@ -21,7 +22,7 @@ REPORTS = [
     ("visits_without_register", lambda v, r, **k: P.visits_without_register(v, r, **k)),
     ("approx_visits_per_patient_quantiles", lambda v, r, **k: E.approx_visits_per_patient_quantiles(v, **k)),
     ("art_outcome_history",
-     lambda v, r, **k: O.art_outcome_history(r, v, dt.date(2025, 6, 30), periods=3, **k)),
+     lambda v, r, **k: O.art_outcome_history(r, v, v.sparkSession.createDataFrame([], PATIENT_EXITS), dt.date(2025, 6, 30), **k)),
 ]
 
 

@@ -1,165 +1,113 @@
-"""ART outcome codes on made-up patients, one per rule."""
+"""Treatment outcomes on made-up patients, and against a plain pass over the odd tables."""
 
+import collections
 import datetime as dt
+import os
 
-from dimloom.plans.outcomes import art_outcome_history, quarter_ends
-from dimloom.sources.schemas import PATIENT_REGISTER, PATIENT_VISITS
+import pyarrow.parquet as pq
+
+from dimloom import jobs
+from dimloom.plans import outcomes as O
+from dimloom.sources.schemas import EMR_SITES, PATIENT_EXITS, PATIENT_REGISTER, PATIENT_VISITS
 
 D, T = dt.date, dt.datetime
+IMPORTED = T(2024, 4, 1)
+
 
+def person(pk, site=10, gender="F", dob=None):
+    return (f"p{pk}", pk, site, gender, dob, None, None, None, None)
 
-def test_quarter_ends():
-    assert quarter_ends(D(2024, 5, 15), 3) == [D(2023, 9, 30), D(2023, 12, 31), D(2024, 3, 31)]
-    assert quarter_ends(D(2024, 3, 31), 1) == [D(2024, 3, 31)]
+
+def tables(spark, register, visits, exits=()):
+    return (spark.createDataFrame(register, PATIENT_REGISTER),
+            spark.createDataFrame([(i, pk, 10, at, "S", back, IMPORTED) for i, (pk, at, back) in enumerate(visits)], PATIENT_VISITS),
+            spark.createDataFrame([(i, pk, 10, day, why, IMPORTED) for i, (pk, day, why) in enumerate(exits)], PATIENT_EXITS))
 
 
 def test_each_outcome(spark):
-    reg = spark.createDataFrame([
-        ("p1", 1, 10, "F", None, None, None, None, None),   # no visits
-        ("p2", 2, 10, "F", None, None, None, None, None),   # starts in the quarter
-        ("p3", 3, 10, "F", None, None, "N3", None, None),   # moves to site 20
-        ("p3", 3, 20, "F", None, None, "N3", None, None),
-        ("p4", 4, 10, "F", None, None, None, None, None),   # booked ahead
-        ("p5", 5, 10, "F", None, None, None, None, None),   # missed by months
-        ("p6", 6, 10, "F", None, None, None, None, None),   # nothing booked
-    ], PATIENT_REGISTER)
-    imp = T(2024, 4, 1)
-    visits = spark.createDataFrame([
-        (1, 2, 10, T(2024, 2, 1), "S", D(2024, 5, 1), imp),
-        (2, 3, 10, T(2023, 6, 1), "S", D(2023, 7, 1), imp),
-        (3, 3, 20, T(2023, 11, 1), "S", D(2024, 6, 1), imp),
-        (4, 4, 10, T(2023, 6, 1), "S", None, imp),
-        (5, 4, 10, T(2024, 3, 1), "S", D(2024, 4, 15), imp),
-        (6, 5, 10, T(2023, 6, 1), "S", D(2023, 7, 1), imp),
-        (7, 6, 10, T(2023, 6, 1), "S", None, imp),
-    ], PATIENT_VISITS)
-    out = {(r.patient_pk, r.site_code): r.art_outcome
-           for r in art_outcome_history(reg, visits, D(2024, 3, 31), periods=1).collect()}
-    assert out == {(1, 10): "NV", (2, 10): "NP", (3, 10): "T", (3, 20): "V", (4, 10): "V",
-                   (5, 10): "L", (6, 10): "uL"}
-
-
-def test_summary_adds_up(spark, odd):
-    from dimloom import jobs
-    hist = jobs.art_outcome_history(spark, odd, periods=4)
-    summ = jobs.art_outcome_summary(spark, odd, periods=4)
-    assert summ.groupBy().sum("records").first()[0] == hist.count()
-    codes = {r.art_outcome for r in hist.select("art_outcome").distinct().collect()}
-    assert codes <= {"NV", "NP", "T", "V", "uL", "L"}
-    # Every registered record has one row per period.
-    per_record = hist.groupBy("site_code", "patient_pk").count().select("count").distinct().collect()
-    assert [r[0] for r in per_record] == [4]
-
-
-def test_retention_by_cohort_matches_a_count_by_hand(spark, odd):
-    import collections
-
-    from dimloom import jobs
-    from dimloom.plans.outcomes import art_retention_by_cohort
-
-    hist = jobs.art_outcome_history(spark, odd, periods=4)
-    want = collections.defaultdict(lambda: [0, 0, 0])
-    for r in hist.collect():
-        first = r.first_visit_day
-        if first is None or first > r.period_end:
-            continue
-        fy = first.year + (1 if first.month >= 10 else 0)
-        fq = (first.month - 10) % 12 // 3 + 1
-        c = want[(r.site_code, fy, fq, r.period_end)]
-        c[0] += 1
-        c[1] += r.art_outcome == "V"
-        c[2] += r.art_outcome == "T"
-    got = {(r.site_code, r.cohort_fiscal_year, r.cohort_fiscal_quarter, r.period_end):
-           (r.records, r.active, r.transferred_out, r.retention)
-           for r in art_retention_by_cohort(hist).collect()}
-    assert set(got) == set(want) and want
-    for k, (n, v, t) in want.items():
-        assert got[k][:3] == (n, v, t)
-        assert got[k][3] == (v / (n - t) if n > t else None)
-
-
-def test_history_matches_a_plain_python_pass_over_the_odd_tables(spark, odd):
-    import os
-
-    import pyarrow.parquet as pq
-
-    from dimloom.sources.tables import read_table
-
-    grace = dt.timedelta(days=30)
-    reg = pq.read_table(os.path.join(odd, "patient_register.parquet")).to_pylist()
-    vis = pq.read_table(os.path.join(odd, "patient_visits.parquet")).to_pylist()
-    as_of = max(v["date_imported"] for v in vis).date()
-    ends = quarter_ends(as_of, 4)
-    # A made-up transferred patient: one national id at two new sites; care
-    # starts at the second site after the last visit at the first.
-    at = dt.datetime.combine(ends[-1], dt.time())
-    extra_reg = [{"patient_id": f"T-{s}", "patient_pk": 1, "site_code": s, "gender": "F", "dob": None,
-                  "marital_status": None, "nupi": "MADE-UP-TRANSFER", "patient_type": None,
-                  "patient_source": None} for s in (990001, 990002)]
-    extra_vis = [{"visit_id": -1, "patient_pk": 1, "site_code": 990001, "visit_date": at - dt.timedelta(days=200),
-                  "visit_type": "S", "next_appointment_date": ends[-1] - dt.timedelta(days=170),
-                  "date_imported": at - dt.timedelta(days=199)},
-                 {"visit_id": -2, "patient_pk": 1, "site_code": 990002, "visit_date": at - dt.timedelta(days=60),
-                  "visit_type": "S", "next_appointment_date": ends[-1] + dt.timedelta(days=30),
-                  "date_imported": at - dt.timedelta(days=59)}]
-    reg, vis = reg + extra_reg, vis + extra_vis
-
-    nupi = {}
-    for r in reg:
-        if r["site_code"] is None or r["site_code"] <= 0 or r["patient_pk"] is None:
-            continue
-        rec = (r["site_code"], r["patient_pk"])
-        n = r["nupi"] if r["nupi"] is not None and r["nupi"].strip() != "" else None
-        if n is not None and (nupi.get(rec) is None or n > nupi[rec]):
-            nupi[rec] = n
-        nupi.setdefault(rec, None)
-    current = {}
-    for v in vis:
+    made = tables(spark, [person(pk) for pk in (*range(1, 11), 1)] + [person(1, 0), person(None)], [
+        (2, T(2024, 2, 1), D(2024, 5, 1)),      # starts in the quarter
+        (3, T(2023, 6, 1), D(2024, 4, 15)),     # booked ahead
+        (4, T(2024, 3, 2), D(2024, 2, 1)), (4, T(2023, 6, 1), None),  # return date before the visit: none
+        (5, T(2023, 6, 1), D(2023, 7, 1)),      # missed by months
+        (6, T(2023, 6, 1), None), (7, T(2023, 6, 1), None), (8, T(2024, 3, 5), None), (8, T(2023, 1, 1), None),
+        (9, T(1900, 1, 1), None),               # unknown date
+        (10, T(2050, 1, 1), None),              # mistyped
+    ], [(6, D(2023, 8, 1), " DEAD "), (6, D(2023, 9, 1), "Other"), (7, D(2023, 8, 1), "Stopped"), (7, D(2023, 8, 1), "transferred out"),
+        (8, D(2024, 3, 1), "Dead"), (5, D(2024, 5, 1), "Dead")])
+    found = {r.patient_pk: r for r in O.art_outcome_history(*made, D(2024, 5, 30)).where("period_end = '2024-03-31'").collect()}
+    assert {pk: r.art_outcome for pk, r in found.items()} == {
+        1: "NV", 2: "NP", 3: "V", 4: "V", 5: "uL", 6: "D", 7: "T", 8: "V", 9: "NV", 10: "NV"}
+    assert found[4].return_date is None and found[9].first_visit_day is None
+
+
+def test_history_spans_all_quarters(spark):
+    made = tables(spark, [person(1)], [(1, T(2019, 11, 5), None), (1, T(2022, 1, 1), D(2022, 3, 5))])
+    rows = O.art_outcome_history(*made, D(2024, 3, 31)).orderBy("period_end").collect()
+    assert [r.period_end for r in rows][:2] == [D(2019, 12, 31), D(2020, 3, 31)] and len(rows) == 18
+    assert "".join(r.art_outcome[0] for r in rows) == "Nuuuuuuuu" + "V" + "u" * 8
+
+
+def test_retention_counts_new_patients(spark):
+    made = tables(spark, [person(1), person(2)], [(1, T(2023, 11, 5), D(2024, 3, 20)), (2, T(2023, 12, 1), None)])
+    rows = O.art_retention_by_cohort(O.art_outcome_history(*made, D(2024, 3, 31))).orderBy("period_end").collect()
+    assert [(r.cohort_fiscal_year, r.cohort_fiscal_quarter, r.records, r.active, r.retention) for r in rows] == [
+        (2024, 1, 2, 2, 1.0), (2024, 1, 2, 1, 0.5)]
+
+
+def test_restatement_pairs_outcomes(spark):
+    register, visits, exits = tables(spark, [person(1), person(2)], [(1, T(2024, 1, 5), None), (2, T(2023, 12, 5), None)])
+    old = O.art_outcome_history(register, visits.where("patient_pk = 1"), exits, D(2024, 3, 31))
+    new = O.art_outcome_history(register, visits, exits, D(2024, 3, 31))
+    assert {tuple(r) for r in O.art_history_restatement(old, new).collect()} == {
+        (D(2023, 12, 31), None, "NP", 1), (D(2024, 3, 31), "NP", "NP", 1), (D(2024, 3, 31), "NV", "uL", 1)}
+
+
+def test_on_treatment_by_age_and_sex(spark):
+    register, visits, exits = tables(
+        spark, [person(1, dob=D(1984, 3, 31)), person(1, gender=" female"), person(2, dob=D(1984, 4, 1)), person(2, gender="M"),
+                person(3, gender="Male", dob=D(2030, 1, 1))], [(pk, T(2024, 3, 5), None) for pk in (1, 2, 3)])
+    sites = spark.createDataFrame([(10, *[None] * 2, c, *[None] * 6) for c in ("A", "A", "B")], EMR_SITES)
+    found = O.on_treatment_by_age_sex(O.art_outcome_history(register, visits, exits, D(2024, 3, 31)), register, sites)
+    assert {tuple(r)[1:] for r in found.collect()} == {(c, *r) for c in "AB" for r in (("F", 40, 1), (None, 35, 1), ("M", None, 1))}
+
+
+def test_history_matches_a_plain_pass(spark, odd):
+    read = lambda t: pq.read_table(os.path.join(odd, f"{t}.parquet")).to_pylist()
+    end, unknown, low = D(2026, 6, 30), D(1900, 1, 1), D.min
+    key = lambda r: (r["site_code"], r["patient_pk"])
+    records = {key(r) for r in read("patient_register") if (r["site_code"] or 0) > 0 and r["patient_pk"] is not None}
+    current, visits, exits = {}, collections.defaultdict(list), collections.defaultdict(list)
+    for v in read("patient_visits"):
         if v["visit_id"] not in current or v["date_imported"] > current[v["visit_id"]]["date_imported"]:
             current[v["visit_id"]] = v
-    visits_of = {}
     for v in current.values():
-        if v["site_code"] is not None and v["patient_pk"] is not None and v["visit_date"] is not None:
-            visits_of.setdefault((v["site_code"], v["patient_pk"]), []).append(
-                (v["visit_date"].date(), v["next_appointment_date"]))
-    low = dt.date.min
-
-    def last_by(rec, e):
-        seen = [(d, a) for d, a in visits_of.get(rec, []) if d <= e]
-        return max(seen, key=lambda p: (p[0], p[1] or low)) if seen else None
-
-    first = {rec: min(d for d, _ in visits_of[rec]) if rec in visits_of else None for rec in nupi}
+        if v["visit_date"] and v["visit_date"].date() != unknown:
+            visits[key(v)].append((v["visit_date"].date(), v["next_appointment_date"] or low))
+    codes = {"dead": "D", "stopped": "S", "transferred out": "T", "loss to follow up": "L"}
+    for x in read("patient_exits"):
+        if x["exit_date"] and (code := codes.get((x["exit_reason"] or "").strip(" ").lower())):
+            exits[key(x)].append((x["exit_date"], x["exit_id"], code))
     want = {}
-    for rec in nupi:
-        for e in ends:
-            start = dt.date(e.year, e.month, 1) - dt.timedelta(days=1)
-            start = dt.date(start.year, start.month, 1) - dt.timedelta(days=1)
-            start = dt.date(start.year, start.month, 1)
-            last = last_by(rec, e)
-            others = [(first[o], o[0]) for o in nupi if nupi[rec] is not None and nupi[o] == nupi[rec]
-                      and first[o] is not None and first[o] <= e]
-            latest = max(others) if others else None
-            if last is None:
-                code = "NV"
-            elif start <= first[rec] <= e:
-                code = "NP"
-            elif latest is not None and latest[1] != rec[0] and latest[0] > last[0]:
-                code = "T"
-            elif last[1] is not None and last[1] + grace >= e:
-                code = "V"
-            elif last[1] is None and last[0] + grace >= e:
-                code = "V"
-            elif last[1] is None:
-                code = "uL"
-            else:
-                code = "L"
-            want[(*rec, e)] = (code, last[0] if last else None, last[1] if last else None, first[rec])
-    register_df = read_table(spark, odd, "patient_register").unionByName(
-        spark.createDataFrame(extra_reg, PATIENT_REGISTER))
-    visits_df = read_table(spark, odd, "patient_visits").unionByName(
-        spark.createDataFrame(extra_vis, PATIENT_VISITS))
-    got = {(r.site_code, r.patient_pk, r.period_end):
-           (r.art_outcome, r.last_visit_day, r.next_appointment_date, r.first_visit_day)
-           for r in art_outcome_history(register_df, visits_df, as_of, periods=4).collect()}
+    for record in records:
+        first = min((d for d, _ in visits[record]), default=None)
+        if first is None or first > end:
+            want[(*record, end)] = ("NV", None, None, None)
+            continue
+        year, quarter = first.year, (first.month - 1) // 3
+        while True:
+            close = (D(year + quarter // 3, quarter % 4 * 3 + 4, 1) if quarter < 3 else D(year + 1, 1, 1)) - dt.timedelta(days=1)
+            if close > end:
+                break
+            last = max(d for d, _ in visits[record] if d <= close)
+            back = max(a for d, a in visits[record] if d == last)
+            back = back if back > last else None
+            gone = max((x for x in exits[record] if x[0] <= close), default=(low,))
+            code = (gone[2] if gone[0] >= last else "NP" if (first.year, (first.month - 1) // 3) == (year, quarter)
+                    else "V" if close <= (back or last) + dt.timedelta(days=30) else "uL")
+            want[(*record, close)] = (code, first, last, back)
+            year, quarter = (year, quarter + 1) if quarter < 3 else (year + 1, 0)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.art_outcome_history(spark, odd).collect()}
     assert got == want
-    assert want[(990001, 1, ends[-1])][0] == "T"
+    summary = jobs.art_outcome_summary(spark, odd)
+    assert summary.groupBy().sum("records").first()[0] == len(want)

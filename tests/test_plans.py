@@ -64,11 +64,17 @@ def test_each_large_table_read_once(spark, sf_small):
     assert _scans_of(_plan(dim_patient(register, baselines, on=("patient_pk", "site_code"))),
                      "patient_register") == 1
     assert _scans_of(_plan(link_keys(register)), "patient_register") == 1
-    # The outcome history's per-record table is written once; the rows it
-    # returns read that table, not the visits again.
-    history = _plan(jobs.art_outcome_history(spark, sf_small, periods=2))
-    assert _scans_of(history, "patient_visits") == 0
-    assert "outcome-records" in history
+    assert _scans_of(_plan(jobs.art_outcome_summary(spark, sf_small)), "patient_visits") == 1
+
+
+def test_visits_are_sorted_once_or_not_at_all(spark, sf_small):
+    from dimloom.plans.activity import ingest_visits_dedup
+    from dimloom.sources.tables import read_table
+    current = _plan(ingest_visits_dedup(read_table(spark, sf_small, "patient_visits")))
+    assert current.count("+- Sort ") == 1 and current.index("Sort ") < current.index("Exchange hash")
+    for job in (jobs.visits_per_month, jobs.latest_visit_per_patient):
+        plan = _plan(job(spark, sf_small))
+        assert "Expand" not in plan and "SortAggregate" not in plan
 
 
 def test_reports_over_the_current_table_do_not_shuffle_visit_ids(spark, sf_small, tmp_path):
