@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimloom.llm.texts import map_texts, slices, unused
-from dimloom.sources.workspace import scratch_table
+from dimloom.llm.texts import map_texts, slices
 
 ORDER = 4
 UNKNOWN = "und"
@@ -169,20 +168,25 @@ def identify(docs: DataFrame, training, text_col: str = "text", lang_col: str =
     """
     models = docs.sparkSession.sparkContext.broadcast(train(docs.where(training), text_col, lang_col))
 
-    def make():
+    def make(limits=None):
         found = models.value
-        return lambda texts: found(texts.to_pylist()) if found else (
-            [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts)))
-    known, surprise = unused(docs.columns, "_known"), unused(docs.columns, "_surprise")
-    new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-           T.StructField(surprise, T.DoubleType())]
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score", "rejected")]
-    marked = docs.withColumn(known, F.when(training, F.col(lang_col)))
-    scored, _ = scratch_table(map_texts(marked, text_col, new, make, [*kept, known]), "languages")
-    usual = (scored.where(F.col(known) == F.col("lang_pred")).groupBy("lang_pred")
-             .agg(F.percentile_approx(surprise, quantile, 10000).alias("_usual")))
-    limit = unused(docs.columns, "_usual")
-    return (scored.join(F.broadcast(usual.withColumnRenamed("_usual", limit)), "lang_pred", "left")  # a row a language
-            .select(*kept, "lang_pred", "score",
-                    F.coalesce(F.col(surprise) > F.col(limit) + slack, F.col("lang_pred") == UNKNOWN)
-                    .alias("rejected")))
+
+        def run(texts):
+            if not found:
+                return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+            best, sure, surprise = found(texts.to_pylist())
+            if limits is None:
+                return best, sure, surprise
+            return best, sure, [b == UNKNOWN or x > limits.get(b, np.inf) for b, x in zip(best, surprise.tolist())]
+        return run
+
+    def fields(last: str, kind: T.DataType) -> list[T.StructField]:
+        return [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField(last, kind)]
+
+    limits = {}
+    if models.value:
+        known = docs.where(training).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+        usual = (map_texts(known, "text", fields("surprise", T.DoubleType()), make, ["lang"]).where("lang = lang_pred")
+                 .groupBy("lang").agg(F.percentile_approx("surprise", quantile, 10000)))
+        limits = {lang: most + slack for lang, most in usual.collect()}  # a row per language
+    return map_texts(docs, text_col, fields("rejected", T.BooleanType()), lambda: make(limits), keep)

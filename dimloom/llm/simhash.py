@@ -172,8 +172,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one row of each group of near duplicates: that of the
     smallest id (of rows that repeat it with an equal fingerprint, any one)."""
     mark, first_id = unused(docs.columns, "_print"), unused(docs.columns, "_first")
-    marked, _ = scratch_table(fingerprints(docs, text_col, shingle, name=mark), "simhash-marked")
-    groups = group_fingerprints(marked.select(id_col, F.col(mark).alias("fingerprint")), id_col, radius)
+    # Only ids and fingerprints are stored; making these again costs less than storing all texts.
+    prints, _ = scratch_table(fingerprints(docs, text_col, shingle, [id_col]), "simhash-prints")
+    groups = group_fingerprints(prints, id_col, radius)
     first = groups.where("is_first").select(F.col("fingerprint").alias(mark), F.col("component_id").alias(first_id))
-    return (marked.join(first, mark).where(F.col(id_col).eqNullSafe(F.col(first_id)))
+    return (fingerprints(docs, text_col, shingle, name=mark).join(first, mark).where(F.col(id_col).eqNullSafe(F.col(first_id)))
             .dropDuplicates([mark]).select(*docs.columns))

@@ -81,9 +81,11 @@ def _distinct_words():
 
     def run(texts):
         text, h = word_hashes(texts, hasher)
-        pairs = np.unique(np.stack([text.astype(np.uint64), h], axis=1), axis=0)
-        ends = np.cumsum(np.bincount(pairs[:, 0].astype(np.int64), minlength=len(texts)))
-        return [pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(pairs[:, 1].view(np.int64)))]
+        order = np.lexsort((h, text))
+        text, h = text[order], h[order]
+        new = np.r_[True, (text[1:] != text[:-1]) | (h[1:] != h[:-1])][:len(h)]
+        ends = np.cumsum(np.bincount(text[new], minlength=len(texts)))
+        return [pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(h[new].view(np.int64)))]
     return run
 
 
