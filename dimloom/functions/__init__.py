@@ -9,7 +9,6 @@ from dimloom.functions.dates import (
     day_start,
     fiscal_quarter,
     fiscal_year,
-    is_placeholder_day,
     load_date_column,
     stamp_load_date,
 )
@@ -27,7 +26,6 @@ __all__ = [
     "fiscal_year",
     "fold_name",
     "is_missing_name",
-    "is_placeholder_day",
     "load_date_column",
     "stamp_load_date",
     "strip_spaces",

@@ -107,11 +107,6 @@ def other_of_pair_key(key: Column | str) -> Column:
     return F.when(low != 0, F.date_from_unix_date((low - F.lit(_LOW_OFFSET)).cast("int")))
 
 
-def is_placeholder_day(c: Column | str) -> Column:
-    """True where the date or timestamp falls on the 1900-01-01 placeholder."""
-    return calendar_day(c) == F.lit(PLACEHOLDER_DAY)
-
-
 def load_date_column(load_date: dt.date | str | None = None) -> Column:
     """The run date: a literal when given, else ``current_date()``.
 

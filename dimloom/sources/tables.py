@@ -50,13 +50,6 @@ class ParquetSource:
         """Batch read with the declared schema; nothing is inferred."""
         return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path(table))
 
-    def read_stream(self, spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Streaming read of the table's files, oldest first."""
-        reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("latestFirst", "false")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.path(table))
-
 
 @dataclass(frozen=True)
 class JdbcSource:

@@ -70,13 +70,3 @@ def remove_scratch_table(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def checkpoint(df, eager: bool = True):
-    """Reliable checkpoint into the shared work folder, cutting the lineage.
-
-    Unlike a local checkpoint, the data survives the loss of the executor
-    that computed it.
-    """
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
