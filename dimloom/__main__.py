@@ -7,9 +7,11 @@
         --output /reports/visits_per_month
 
     python -m dimloom compact --target /warehouse/stream
+    python -m dimloom load
 
 ``refresh`` replaces the six dimension tables of a Parquet warehouse and
-prints their row counts. ``run`` computes one report and writes it as
+prints their row counts. ``load`` also replaces the outcome history and takes its
+databases or folders from the session's settings (see ``dimloom.plans.warehouse``). ``run`` computes one report and writes it as
 Parquet; ``ingest_visits_dedup`` run with ``--output`` as a warehouse writes
 the current-visits table there, and visit reports given ``--current-from``
 read it instead of de-duplicating the visits again. ``compact`` folds the
@@ -61,6 +63,7 @@ def main(argv=None) -> int:
                      help="warehouse holding the current-visits table, for visit reports")
     com = sub.add_parser("compact", help="fold streamed batch deltas into new bases")
     com.add_argument("--target", required=True, help="warehouse the stream jobs write")
+    sub.add_parser("load", help="load the warehouse that the session's settings describe")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dimloom-{args.command}").getOrCreate()
@@ -68,6 +71,9 @@ def main(argv=None) -> int:
         counts = jobs.refresh_dimensions(spark, args.source, args.load_date, ParquetTarget(args.target))
         for row in counts.collect():
             print(f"{row.dimension}\t{row.row_count}")
+    elif args.command == "load":
+        for row in jobs.load_warehouse(spark).collect():
+            print(f"{row.target}\t{row.table_name}\t{row.row_count}")
     elif args.command == "compact":
         target = ParquetTarget(args.target)
         streaming.compact_daily_visit_counts(spark, target)

@@ -28,6 +28,7 @@ from dimloom.plans import outcomes as O
 from dimloom.plans import patients as P
 from dimloom.plans import quality as Q
 from dimloom.plans import refresh as R
+from dimloom.plans import warehouse as W
 from dimloom.operators.aggregates import distinct_rows
 from dimloom.operators.filters import filter_positive_key
 from dimloom.operators.preview import preview_rows as _preview
@@ -128,6 +129,12 @@ def refresh_dimensions(spark: SparkSession, source_dir: str, load_date=None,
                                 target or work_target(spark), _as_date(load_date))
 
 
+def load_warehouse(spark: SparkSession, as_of=REPORTING_DAY) -> DataFrame:
+    """Load all dimensions and the outcome history between the places that the
+    session's settings name; see ``dimloom.plans.warehouse``."""
+    return W.load_warehouse(spark, _as_date(as_of))
+
+
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 20, load_date=None) -> DataFrame:
     """The first ``n`` facility-dimension rows in full column order."""
     sources = SourceSet.parquet(source_dir)
@@ -288,6 +295,13 @@ def visits_without_register(spark, source_dir, current_from: ParquetTarget | Non
                                      deduplicated=dedup)
 
 
+def treatment_returns(spark, source_dir, as_of=REPORTING_DAY, days: int = 30,
+                      current_from: ParquetTarget | None = None):
+    """Returns to care more than ``days`` days after the patient was due."""
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return P.treatment_returns(visits, _as_date(as_of), days, deduplicated=dedup)
+
+
 def patient_record_links(spark, source_dir):
     """Site-level patient records grouped into people through shared identifiers."""
     return L.patient_record_links(_read(spark, source_dir, "patient_register"))

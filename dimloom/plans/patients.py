@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.functions.dates import calendar_day
+from dimloom.functions.dates import PLACEHOLDER_DAY, calendar_day
 from dimloom.functions.text import strip_spaces
 from dimloom.operators.versions import current_versions
 
@@ -125,6 +125,45 @@ FROM m
 """
 
 
+def treatment_returns(visits: DataFrame, as_of: dt.date, days: int = 30, *, deduplicated: bool = False) -> DataFrame:
+    """Every return of a patient more than ``days`` days after being due.
+
+    A patient's visits of one calendar day make one visit day. It is due on the
+    latest return date booked that day, or on the day itself if none lies after
+    it, and is compared with the patient's next visit day. Visits without a date,
+    dated 1900-01-01 or after ``as_of`` aren't counted.
+    """
+    day, booked = calendar_day("visit_date"), F.col("next_appointment_date")
+    visit_days = (current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date", "next_appointment_date"],
+                                   deduplicated=deduplicated)
+                  .where(_known_patient() & (day != F.lit(PLACEHOLDER_DAY)) & (day <= F.lit(as_of)))
+                  .groupBy("site_code", "patient_pk", day.alias("last_visit_day"))
+                  .agg(F.max(F.when(booked > day, booked)).alias("booked")))
+    following = Window.partitionBy("site_code", "patient_pk").orderBy("last_visit_day")
+    return (visit_days.select("site_code", "patient_pk", "last_visit_day",
+                              F.coalesce("booked", "last_visit_day").alias("due_day"),
+                              F.lead("last_visit_day").over(following).alias("return_day"))
+            .withColumn("days_late", F.date_diff("return_day", "due_day"))
+            .where(F.col("days_late") > days))
+
+
+# With 30 days, as of 2026-06-30.
+TREATMENT_RETURNS_SQL = "WITH " + CURRENT_VISITS_CTE + """,
+visit_days AS (
+  SELECT site_code, patient_pk, CAST(visit_date AS DATE) AS last_visit_day,
+         max(next_appointment_date) FILTER (next_appointment_date > CAST(visit_date AS DATE)) AS booked
+  FROM cur
+  WHERE site_code IS NOT NULL AND patient_pk IS NOT NULL
+    AND CAST(visit_date AS DATE) <> DATE '1900-01-01' AND CAST(visit_date AS DATE) <= DATE '2026-06-30'
+  GROUP BY ALL),
+pairs AS (
+  SELECT site_code, patient_pk, last_visit_day, coalesce(booked, last_visit_day) AS due_day,
+         lead(last_visit_day) OVER (PARTITION BY site_code, patient_pk ORDER BY last_visit_day) AS return_day
+  FROM visit_days)
+SELECT *, CAST(return_day - due_day AS INTEGER) AS days_late FROM pairs WHERE return_day - due_day > 30
+"""
+
+
 def patients_seen_per_site(visits: DataFrame, as_of: dt.date | None = None,
                            days: int = 90, *, deduplicated: bool = False) -> DataFrame:
     """Patients and visits per site whose visit day d has as_of - days < d <= as_of.

@@ -84,19 +84,25 @@ def refresh_dimensions(spark: SparkSession, sources, target,
         load_date = dt.date.fromisoformat(load_date)
     tables = {t: sources.read(spark, t) for t in
               ("emr_sites", "patient_visits", "upload_manifests", "patient_register", "who_baselines")}
-    plans = build_dimensions(spark, tables, load_date)
+    replace_tables(spark, target, build_dimensions(spark, tables, load_date))
+    return row_counts(spark, target, DIMENSIONS)
+
+
+def replace_tables(spark: SparkSession, target, plans: Mapping[str, DataFrame]) -> None:
+    """Replace each target table that ``plans`` names with its plan's rows.
+
+    All columns are checked before the first write. Every table is then computed
+    and written in full before any is published, so a failure on the way leaves
+    all targets as they were.
+    """
     for df in plans.values():
         df.schema  # analysis errors surface here, before any write
-    mismatches = target_column_mismatches(plans, {n: target.columns(spark, n) for n in DIMENSIONS})
+    mismatches = target_column_mismatches(plans, {n: target.columns(spark, n) for n in plans})
     if mismatches:
         raise ColumnMismatch(mismatches[0][0], [c for n, c in mismatches if n == mismatches[0][0]])
-    # Every dimension is computed and written in full before any of them is
-    # published, so a failure while computing one leaves all targets as they
-    # were. Publishing places six commit markers, in order.
-    staged = stage_concurrently(target, plans, DIMENSIONS)
-    for name in DIMENSIONS:
+    staged = stage_concurrently(target, plans, list(plans))
+    for name in plans:
         target.publish(spark, staged[name])
-    return row_counts(spark, target, DIMENSIONS)
 
 
 def stage_concurrently(target, plans: Mapping[str, DataFrame], names: Sequence[str]) -> dict:
@@ -117,9 +123,8 @@ def stage_concurrently(target, plans: Mapping[str, DataFrame], names: Sequence[s
 
 
 def row_counts(spark: SparkSession, target, names: Sequence[str]) -> DataFrame:
-    """``(dimension, row_count)`` counted by reading each target table back."""
-    parts = [target.read(spark, n).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("dimension"), "row_count") for n in names]
+    """``(dimension, row_count)``, counted in each target table."""
+    parts = [target.row_count(spark, n).select(F.lit(n).alias("dimension"), "row_count") for n in names]
     return reduce(DataFrame.unionByName, parts)
 
 

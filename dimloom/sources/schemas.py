@@ -89,6 +89,16 @@ SOURCE_OF_TABLE = {
     "patient_exits": "ods",
 }
 
+# The numeric column by whose ranges a database returns each table in slices.
+SLICE_COLUMNS = {
+    "emr_sites": "mfl_code",
+    "patient_register": "patient_pk",
+    "who_baselines": "patient_pk",
+    "patient_visits": "visit_id",
+    "upload_manifests": "manifest_id",
+    "patient_exits": "exit_id",
+}
+
 DIM_DATE = T.StructType([
     T.StructField("date_key", T.IntegerType()),
     T.StructField("calendar_date", T.DateType()),

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.sources.schemas import SOURCE_OF_TABLE, SOURCE_SCHEMAS
+from dimloom.sources.schemas import SLICE_COLUMNS, SOURCE_OF_TABLE, SOURCE_SCHEMAS
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -56,16 +56,19 @@ class JdbcSource:
     """Source tables in a database reached over JDBC.
 
     ``tables`` maps each logical table name to the database table or to a
-    parenthesised query; unmapped tables use their logical name.
+    parenthesised query; unmapped tables use their logical name. Each table is
+    read in ``slices`` parallel ranges of its id column, one connection each.
     """
 
     connection: object
     tables: Mapping[str, str] = field(default_factory=dict)
     fetch_size: int = 10000
+    slices: int = 8
 
     def read(self, spark: SparkSession, table: str, **partitioning) -> DataFrame:
         from dimloom.sources.jdbc import jdbc_table_scan
 
+        partitioning = {"partition_column": SLICE_COLUMNS[table], "num_partitions": self.slices} | partitioning
         return conform(jdbc_table_scan(spark, self.connection, self.tables.get(table, table),
                                        fetch_size=self.fetch_size, schema=SOURCE_SCHEMAS[table],
                                        **partitioning), table)

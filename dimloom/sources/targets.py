@@ -118,6 +118,10 @@ class ParquetTarget:
             raise FileNotFoundError(f"target table {name} has no committed snapshot under {self.root}")
         return spark.read.parquet(latest)
 
+    def row_count(self, spark: SparkSession, name: str) -> DataFrame:
+        """One row ``row_count``, counted by reading the table back."""
+        return self.read(spark, name).agg(F.count(F.lit(1)).alias("row_count"))
+
     def _write_snapshot(self, df: DataFrame, name: str, batch: int | None = None,
                         publish: bool = True, partition_by: str | None = None) -> str:
         spark = df.sparkSession

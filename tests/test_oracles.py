@@ -33,6 +33,7 @@ CASES = [
     (jobs.who_stage_transitions, patients.WHO_STAGE_TRANSITIONS_SQL),
     (jobs.latest_visit_per_patient, patients.LATEST_VISIT_PER_PATIENT_SQL),
     (jobs.patients_seen_per_site, patients.PATIENTS_SEEN_PER_SITE_SQL),
+    (jobs.treatment_returns, patients.TREATMENT_RETURNS_SQL),
     (jobs.visits_without_register, patients.VISITS_WITHOUT_REGISTER_SQL),
     (jobs.nupi_coverage_per_site, patients.NUPI_COVERAGE_PER_SITE_SQL),
     (jobs.patient_record_links, linkage.PATIENT_RECORD_LINKS_SQL),

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from dimloom import jobs
 from dimloom.plans import outcomes as O
+from dimloom.plans import patients as P
 from dimloom.sources.schemas import EMR_SITES, PATIENT_EXITS, PATIENT_REGISTER, PATIENT_VISITS
 
 D, T = dt.date, dt.datetime
@@ -111,3 +112,15 @@ def test_history_matches_a_plain_pass(spark, odd):
     assert got == want
     summary = jobs.art_outcome_summary(spark, odd)
     assert summary.groupBy().sum("records").first()[0] == len(want)
+
+
+def test_returns_after_an_absence(spark):
+    _, visits, _ = tables(spark, [], [
+        (1, T(2024, 1, 1, 8), D(2024, 1, 20)), (1, T(2024, 1, 1, 17), D(2024, 2, 1)),  # due on the later booking
+        (1, T(2024, 3, 3), None), (1, T(2024, 4, 4), None),                            # 31 and 32 days late
+        (2, T(2024, 1, 1), D(2023, 1, 1)), (2, T(2024, 1, 31), None),                  # 30 days after: in time
+        (3, T(1900, 1, 1), None), (3, None, None), (3, T(2024, 1, 1), None), (3, T(2024, 6, 1), None),
+        (None, T(2023, 1, 1), None), (None, T(2024, 1, 1), None)])
+    rows = P.treatment_returns(visits, D(2024, 5, 31)).orderBy("return_day").collect()
+    assert [tuple(r)[1:] for r in rows] == [(1, D(2024, 1, 1), D(2024, 2, 1), D(2024, 3, 3), 31),
+                                            (1, D(2024, 3, 3), D(2024, 3, 3), D(2024, 4, 4), 32)]

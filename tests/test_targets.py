@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimloom import jobs
-from dimloom.sources.jdbc import JdbcConnection, jdbc_overwrite, jdbc_table_scan
-from dimloom.sources.tables import JdbcSource
+from dimloom.plans.warehouse import TARGETS, configured_sources, configured_target
+from dimloom.sources.jdbc import JdbcConnection, jdbc_overwrite, jdbc_table_columns, jdbc_table_scan
+from dimloom.sources.schemas import SOURCE_SCHEMAS
+from dimloom.sources.tables import JdbcSource, read_table
 from dimloom.sources.targets import ColumnMismatch, ParquetTarget
 
 
@@ -165,3 +167,59 @@ def test_refresh_between_databases(spark, sf_small):
     expected = dim_facility(read_table(spark, sf_small, "emr_sites"), read_table(spark, sf_small, "patient_visits"),
                             read_table(spark, sf_small, "upload_manifests"), day)
     assert facility.exceptAll(expected).count() == 0 and expected.exceptAll(facility).count() == 0
+
+
+def test_missing_tables_are_told_by_the_catalog(spark):
+    conn = _derby()
+    spark.range(1).write.format("jdbc").options(**conn.options()).option("dbtable", "stored").save()
+    assert jdbc_table_columns(spark, conn, "stored") == jdbc_table_columns(spark, conn, "app.stored") == ["id"]
+    assert jdbc_table_columns(spark, conn, "store_") is None and jdbc_table_columns(spark, conn, "sys.stored") is None
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets session settings for one test."""
+    names = []
+
+    def apply(values):
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            names.append(name)
+
+    yield apply
+    for name in names:
+        spark.conf.unset(name)
+
+
+def test_warehouse_load_between_configured_databases(spark, sf_small, settings, tmp_path):
+    """Databases and folders give equal warehouses; no source table comes in one slice."""
+    ods, central, wh = _derby(), _derby(), _derby()
+    for table in SOURCE_SCHEMAS:
+        conn = central if table == "upload_manifests" else ods
+        read_table(spark, sf_small, table).write.format("jdbc").options(**conn.options()).option("dbtable", table).save()
+    settings({f"spark.edw.table.{t}": f"wh_{t}" for t in TARGETS} | {"spark.edw.load_date": "2024-01-31"})
+    settings({f"spark.{name}.{k}": v for name, conn in (("ods", ods), ("central", central), ("edw", wh))
+              for k, v in conn.options().items()})
+    sources = configured_sources(spark)
+    assert all(sources.read(spark, t).rdd.getNumPartitions() > 1 for t in SOURCE_SCHEMAS)
+    loaded = {tuple(r) for r in jobs.load_warehouse(spark).collect()}
+    history = configured_target(spark).read(spark, "wh_fact_art_history")
+
+    settings({"spark.ods.url": sf_small, "spark.central.url": sf_small, "spark.edw.url": str(tmp_path)})
+    assert {tuple(r) for r in jobs.load_warehouse(spark).collect()} == loaded and len(loaded) == 7
+    same = ParquetTarget(str(tmp_path)).read(spark, "wh_fact_art_history")
+    assert same.exceptAll(history).count() == 0 and same.count() == history.count() > 0
+
+
+def test_warehouse_load_checks_settings_and_columns_first(spark, sf_small, settings, target):
+    settings({"spark.ods.url": sf_small, "spark.edw.url": target.root} | {f"spark.edw.table.{t}": t for t in TARGETS})
+    with pytest.raises(ValueError, match="spark.central.url"):
+        jobs.load_warehouse(spark)
+    settings({"spark.central.url": sf_small})
+    target.overwrite(spark.range(1), "fact_art_history")
+    with pytest.raises(ColumnMismatch):
+        jobs.load_warehouse(spark)
+    settings({"spark.edw.table.dim_date": "dim_agency"})
+    with pytest.raises(ValueError, match="share"):
+        jobs.load_warehouse(spark)
+    assert not target.exists(spark, "dim_date") and not target.exists(spark, "dim_agency")
