@@ -72,8 +72,8 @@ class ParquetTarget:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _snapshots(self, spark: SparkSession, name: str) -> list[tuple[int, str, bool, int | None]]:
-        """``(sequence, path, committed, batch)`` of every snapshot folder, in order."""
+    def _snapshots(self, spark: SparkSession, name: str) -> list[tuple[int, str, int | None]]:
+        """``(sequence, path, batch)`` of every snapshot folder, committed or not, in order."""
         p, fs = self._fs(spark, self.table_path(name))
         if not fs.exists(p):
             return []
@@ -85,9 +85,19 @@ class ParquetTarget:
             if parsed is None:
                 continue
             seq, batch = parsed
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER))
-            out.append((seq, st.getPath().toString(), bool(done), batch))
-        return sorted(out)
+            out.append((seq, st.getPath().toString(), batch))
+        return sorted(out, key=lambda s: s[:2])
+
+    def _newest_committed(self, spark: SparkSession, name: str,
+                          before_batch: int | None = None) -> tuple[str | None, int | None]:
+        """``(path, batch)`` of the newest committed snapshot, looking from the
+        newest folder back, so older ones are never opened."""
+        for _, path, batch in reversed(self._snapshots(spark, name)):
+            if before_batch is None or batch is None or batch < before_batch:
+                p, fs = self._fs(spark, f"{path}/{COMMIT_MARKER}")
+                if fs.exists(p):
+                    return path, batch
+        return None, None
 
     def latest_snapshot(self, spark: SparkSession, name: str, before_batch: int | None = None) -> str | None:
         """Path of the newest committed snapshot.
@@ -96,9 +106,7 @@ class ParquetTarget:
         batch (or outside any batch) count, which gives the table as it was
         before that batch, however often the batch was started.
         """
-        committed = [path for _, path, done, batch in self._snapshots(spark, name)
-                     if done and (before_batch is None or batch is None or batch < before_batch)]
-        return committed[-1] if committed else None
+        return self._newest_committed(spark, name, before_batch)[0]
 
     def exists(self, spark: SparkSession, name: str) -> bool:
         return self.latest_snapshot(spark, name) is not None
@@ -125,13 +133,11 @@ class ParquetTarget:
     def _write_snapshot(self, df: DataFrame, name: str, batch: int | None = None,
                         publish: bool = True, partition_by: str | None = None) -> str:
         spark = df.sparkSession
-        seqs = [seq for seq, _, _, _ in self._snapshots(spark, name)]
-        nxt = (max(seqs) + 1) if seqs else 1
+        snapshots = self._snapshots(spark, name)
+        nxt = snapshots[-1][0] + 1 if snapshots else 1
         tag = "" if batch is None else f"-b{batch:012d}"
         path = f"{self.table_path(name)}/v{nxt:012d}{tag}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
+        writer = _writer(df, partition_by).mode("errorifexists")
         if not publish:
             # The job still commits its files, but leaves no marker: the
             # snapshot stays invisible until ``publish`` places it.
@@ -151,17 +157,12 @@ class ParquetTarget:
         without its commit marker is never read.
         """
         path = f"{self.log_root(name)}/batch={batch}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        _writer(df, partition_by).mode("overwrite").parquet(path)
         return path
 
     def _log_parts(self, spark: SparkSession, name: str,
                    before_batch: int | None = None) -> tuple[str | None, list[tuple[int, str]]]:
-        base = [(batch, path) for _, path, done, batch in self._snapshots(spark, name)
-                if done and (before_batch is None or batch is None or batch < before_batch)]
-        base_batch, base_path = (base[-1][0], base[-1][1]) if base else (None, None)
+        base_path, base_batch = self._newest_committed(spark, name, before_batch)
         p, fs = self._fs(spark, self.log_root(name))
         deltas = []
         if fs.exists(p):
@@ -237,6 +238,12 @@ class ParquetTarget:
         return self._write_snapshot(align_to_definition(df, definition), name, batch, publish, partition_by)
 
 
+def _writer(df: DataFrame, partition_by: str | None):
+    """Rows of a partition are brought together first, so each gets one file and
+    not one from every task."""
+    return df.repartition(partition_by).write.partitionBy(partition_by) if partition_by else df.write
+
+
 def _parse_delta_name(base: str) -> int | None:
     """The batch id of a delta folder ``batch=<id>``, or None."""
     if base.startswith("batch=") and base[6:].isdigit():

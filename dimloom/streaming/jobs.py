@@ -41,11 +41,9 @@ VISIT_COLUMNS = PATIENT_VISITS.fieldNames()
 # ranges and reading their stored versions skips the rest of the table.
 ID_RANGE_BITS = 20
 
-# At most this many touched id ranges are listed in a batch's read as a
-# static filter. A batch touching more (late corrections spread over the
-# whole history, say) reads every range instead; the semi-join on visit_id
-# keeps the result the same either way.
-MAX_PRUNED_RANGES = 10_000
+# Snapshots of a per-site table that a running stream leaves for readers that
+# have just opened one.
+KEPT_SNAPSHOTS = 3
 
 
 def _with_id_range(df: DataFrame) -> DataFrame:
@@ -59,8 +57,15 @@ def _run(writer, available_now: bool, checkpoint: str):
 
 
 def _replace_each_batch(target: ParquetTarget, name: str, shape=None):
+    """Replaces the table with each batch's complete result. Of the snapshots that
+    this run of the stream wrote, only the last ``KEPT_SNAPSHOTS`` stay."""
+    written = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.overwrite(shape(batch) if shape else batch, name, batch=batch_id)
+        written.append(target.overwrite(shape(batch) if shape else batch, name, batch=batch_id))
+        if len(written) > KEPT_SNAPSHOTS:
+            path = batch.sparkSession._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(batch.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     return write
 
 
@@ -146,19 +151,14 @@ def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch
     """For the visits in ``batch``: their stored current versions before the
     batch, and their current versions after it.
 
-    Only the id ranges the batch touches are read, and only the stored rows
-    of the batch's visit ids are reconciled.
+    Only id ranges between the batch's least and greatest are read, and only
+    the stored rows of the batch's visit ids are reconciled.
     """
     ids = _with_id_range(batch.select("visit_id").distinct())
     stored = target.read_log(spark, name, PATIENT_VISITS, before_batch=batch_id)
     if "id_range" in stored.columns:
-        # The id ranges a batch touches are usually a short list of integers;
-        # filtering on them prunes the read to those partitions. No more than
-        # MAX_PRUNED_RANGES + 1 of them ever reach the driver.
-        ranges = [r[0] for r in ids.select("id_range").distinct()
-                  .limit(MAX_PRUNED_RANGES + 1).collect()]
-        if len(ranges) <= MAX_PRUNED_RANGES:
-            stored = stored.where(F.col("id_range").isin(ranges))
+        least, greatest = ids.agg(F.min("id_range"), F.max("id_range")).first()
+        stored = stored.where(F.col("id_range").between(F.lit(least), F.lit(greatest)))
     old = current_versions(stored.join(ids.select("visit_id"), "visit_id", "left_semi"), VISIT_COLUMNS)
     return old, merge_current_visits(old, batch)
 

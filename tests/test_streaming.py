@@ -121,21 +121,29 @@ def test_batch_lookup_reads_only_touched_id_ranges(spark, tmp_path):
     with contextlib.redirect_stdout(buf):
         stored_old.explain("formatted")
     filters = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
-    assert filters and all("id_range" in f and ("= 7)" in f or "IN (7)" in f) for f in filters), filters
+    assert filters and all(">= 7)" in f and "<= 7)" in f for f in filters), filters
     assert [r.visit_id for r in stored_old.collect()] == [far]
     assert [r.site_code for r in new.collect()] == [2]
 
 
-def test_batches_touching_many_id_ranges_read_all_and_stay_exact(spark, tmp_path, odd, monkeypatch):
-    """Beyond the listed-range limit the read is not pruned, with equal results."""
-    visits = read_table(spark, odd, "patient_visits")
-    parts = _batches(visits, 2)
-    monkeypatch.setattr(S, "MAX_PRUNED_RANGES", 0)
+def test_each_id_range_gets_one_file(spark, tmp_path):
+    visits = spark.range(0, 20 << S.ID_RANGE_BITS, 1 << 17, 8).select(
+        F.shuffle(F.array("id"))[0].alias("visit_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in PATIENT_VISITS[1:6]],
+        F.lit(T(2024, 1, 1)).cast("timestamp_ntz").alias("date_imported"))
+    S.apply_current_visits_batch(ParquetTarget(str(tmp_path)), "cur", visits, 0)
+    assert len(list(tmp_path.glob("cur/log/batch=0/id_range=*/*.parquet"))) == 20
+
+
+def test_a_running_stream_keeps_few_snapshots(spark, tmp_path):
+    """Seven arrivals taken one by one; the table still holds the latest of all."""
+    for day in range(1, 8):
+        (spark.createDataFrame([(day, 1, 5, T(2024, 1, day), "S", None, T(2024, 2, 1))], PATIENT_VISITS).coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "in")))
     target = ParquetTarget(str(tmp_path / "wh"))
-    S.apply_daily_counts_batch(target, "days", "cur", parts[0], 0)
-    S.apply_daily_counts_batch(target, "days", "cur", parts[1], 1)
-    assert _same(S.read_current_visits(spark, target, "cur"), current_versions(visits))
-    assert _same(S.read_daily_visit_counts(spark, target, "days"), site_visit_days(visits))
+    arriving = S.read_stream(spark, str(tmp_path / "in"), PATIENT_VISITS, max_files_per_trigger=1)
+    S.stream_latest_visit_per_site(arriving, target, str(tmp_path / "ckpt")).awaitTermination()
+    assert len(target._snapshots(spark, "latest_visit_per_site")) == S.KEPT_SNAPSHOTS
+    assert [tuple(r) for r in target.read(spark, "latest_visit_per_site").collect()] == [(5, T(2024, 1, 7))]
 
 
 def test_streams_that_compact_as_they_go_match_batch(spark, tmp_path, odd):
