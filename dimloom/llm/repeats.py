@@ -16,6 +16,8 @@ earlier: in a document of smaller id, or earlier in the same one.
    by Kasai's rule, and so find equal windows. An anchor with more text than one
    array holds spans several; each new array's windows are then looked up in the
    sorted windows of the earlier ones by binary search.
+4. A phrase can stand in any number of different texts. Beyond ``crowd`` of them
+   its windows are compared by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from dimloom.sources.workspace import scratch_table
 GRAM = 32
 ARRAY_BYTES = 1 << 18  # small enough for a processor cache
 _PIECE = 1 << 21
+_SALTS = 32
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -267,39 +270,75 @@ def _compare(length: int, array_bytes: int):
 def _surroundings(batches):
     """Cuts the bytes around the listed anchors out of each text."""
     for batch in batches:
-        out = ([], [], [], [])
+        out = ([], [], [], [], [])
         for key, text, marks in zip(*(batch.column(i) for i in range(3))):
             raw = text.as_py().encode()
             for m in marks.as_py():
-                for column, value in zip(out, (m["anchor"], key.as_py(), m["start"], raw[m["start"]:m["start"] + m["size"]])):
+                for column, value in zip(out, (m["anchor"], key.as_py(), m["start"],
+                                               raw[m["start"]:m["start"] + m["size"]], m["crowded"])):
                     column.append(value)
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.int64()) for c in out[:3]), pa.array(out[3], pa.binary())],
-            names=["anchor", "key", "start", "around"])
+            [*(pa.array(c, pa.int64()) for c in out[:3]), pa.array(out[3], pa.binary()), pa.array(out[4], pa.bool_())],
+            names=["anchor", "key", "start", "around", "crowded"])
 
 
-def repeated_spans(texts: DataFrame, length: int = 100, array_bytes: int = ARRAY_BYTES) -> DataFrame:
+def _crowded_spans(around: DataFrame, length: int) -> DataFrame:
+    """Spans of windows that stand earlier, for anchors of any number of texts.
+
+    Equal windows have equal hashes; the first of them is found by an aggregate that
+    combines before its shuffle, and looked up under salted keys.
+    """
+    def run(batches):
+        hashes = RunHasher()
+        for batch in batches:
+            anchor, key, start = (batch.column(i).to_numpy() for i in range(3))
+            texts = batch.column(3).to_pylist()
+            size = np.array([len(t) for t in texts], np.int64)
+            counts = size - length + 1
+            row = np.repeat(np.arange(len(texts)), counts)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = (np.cumsum(size) - size)[row] + nth
+            window = hashes(np.frombuffer(b"".join(texts), np.uint8), at, at + length)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (anchor[row], window.view(np.int64), key[row], start[row] + nth)],
+                names=["anchor", "window", "key", "start"])
+
+    windows = around.mapInArrow(run, "anchor bigint, window bigint, key bigint, start bigint")
+    first = (windows.groupBy("anchor", "window")
+             .agg(F.min(F.struct("key", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))))
+    return (windows.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(_SALTS)).cast("int"))
+            .join(first, ["anchor", "window", "salt"])
+            .where(F.struct("key", "start") != F.col("first"))
+            .select("key", "start", (F.col("start") + length).alias("stop")))
+
+
+def repeated_spans(texts: DataFrame, length: int = 100, array_bytes: int = ARRAY_BYTES, crowd: int = 50_000) -> DataFrame:
     """``(key, spans)``: byte runs (start, stop) to remove from each text of
     ``texts(key, text)`` that has any. They may overlap.
 
-    ``key`` is a unique BIGINT; the smaller key is the earlier text.
+    ``key`` is a unique BIGINT; the smaller key is the earlier text. Anchors found
+    more than ``crowd`` times are compared by hash, with the same result: a task
+    holds some 4 kB of sorted windows for each place of the anchor that it compares.
     """
     same = Window.partitionBy("anchor", "around").orderBy("key", "start")
     all_of = Window.partitionBy("anchor")
     marks = (_anchors(texts, length).repartition("anchor")
              .withColumn("nth", F.row_number().over(same))
              .withColumn("mixed", F.min("around").over(all_of) != F.max("around").over(all_of))
+             .withColumn("crowded", F.count(F.lit(1)).over(all_of) > crowd)
              .where("copy or nth > 1 or mixed")
-             .select("key", "start", "size", "anchor", F.expr("copy or nth > 1").alias("copy")))
+             .select("key", "start", "size", "anchor", "crowded", F.expr("copy or nth > 1").alias("copy")))
     marks, _ = scratch_table(marks, "repeats-anchors")
     wanted = (marks.where("not copy").groupBy("key")
-              .agg(F.collect_list(F.struct("anchor", "start", "size")).alias("marks")))
+              .agg(F.collect_list(F.struct("anchor", "start", "size", "crowded")).alias("marks")))
     around = (texts.join(wanted, "key").select("key", "text", "marks")
-              .mapInArrow(_surroundings, "anchor bigint, key bigint, start bigint, around binary"))
-    compared = (around.repartition("anchor").sortWithinPartitions("anchor", "key", "start")
+              .mapInArrow(_surroundings, "anchor bigint, key bigint, start bigint, around binary, crowded boolean"))
+    around, _ = scratch_table(around, "repeats-surroundings")
+    compared = (around.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "key", "start")
                 .mapInArrow(_compare(length, array_bytes), "key bigint, start bigint, stop bigint"))
     copies = marks.where("copy").select("key", "start", (F.col("start") + F.col("size")).alias("stop"))
-    return copies.unionByName(compared).groupBy("key").agg(
+    return copies.unionByName(compared).unionByName(_crowded_spans(around.where("crowded"), length)).groupBy("key").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

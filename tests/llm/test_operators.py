@@ -49,10 +49,11 @@ def expected_removal(docs, length=100):
     return out
 
 
-@pytest.mark.parametrize("array_bytes", [1 << 18, 3000])  # one array, and passages spanning many
-def test_repeats_match_brute_force(spark, monkeypatch, array_bytes):
+# One array, passages spanning many, and phrases of many texts compared by hash.
+@pytest.mark.parametrize("array_bytes, crowd", [(1 << 18, 1000), (3000, 1000), (1 << 18, 3), (1 << 18, 0)])
+def test_repeats_match_brute_force(spark, monkeypatch, array_bytes, crowd):
     docs, spans = texts_with_repeats(3), repeats.repeated_spans
-    monkeypatch.setattr(repeats, "repeated_spans", lambda t, n: spans(t, n, array_bytes))
+    monkeypatch.setattr(repeats, "repeated_spans", lambda t, n: spans(t, n, array_bytes, crowd))
     found = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id bigint, text string").repartition(7))
     assert {r.doc_id: (bytes(r.kept), r.n_spans or 0) for r in found.collect()} == expected_removal(docs)
 
