@@ -161,6 +161,9 @@ CASES = {
         lambda v, **_: E.approx_distinct_patients_per_site(v), [(1, 2), (2, 1), (9, 1)]),
     "estimated patients per county": (
         lambda s, v, **_: E.approx_patients_per_county(v, s), [("North", 3), ("South", 2)]),
+    "estimated visits per patient": (
+        lambda v, **_: E.approx_visits_per_patient_quantiles(v), [(1, 2, 1, 2), (2, 1, 1, 1), (9, 1, 1, 1)]),
+    "estimated national identifiers": (lambda r, **_: E.approx_distinct_nupi(r), [(4,)]),  # a space counts
 }
 
 
