@@ -19,10 +19,17 @@ from dimloom.llm.texts import map_texts
 
 # Verdict and host with path start.
 HOST_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
-# Addresses of adult, gambling and piracy pages, and crawler traps. "*" stands for any text.
-BLOCK_PATTERNS = ["/porn/*", "/xxx/*", "-porn-", "/casino/*", "-casino-", "/poker/*/bonus", "/torrent/*.torrent",
-                  "/warez/", "/wp-login.php", "/cgi-bin/*.cgi", "/calendar/*/day/", "?phpsessid=", "&sessionid=",
-                  "/viagra/", "-viagra-"]
+# Words of gambling, adult, piracy and pharmacy pages, wherever they stand in an address.
+BLOCK_WORDS = ["casino", "poker", "roulette", "blackjack", "jackpot", "gambling", "betting", "sportsbook", "bookmaker",
+               "porn", "porno", "xxx", "hentai", "milf", "camgirls", "warez", "viagra", "cialis", "levitra"]
+# Words that also stand in titles of harmless pages; they count in a host or as a whole path segment.
+BLOCK_SITES = ["bet", "bets", "slots", "wager", "adult", "adults", "sex", "sexy", "nude", "nudes", "escort", "escorts", "erotic",
+               "pills", "meds", "steroids", "ad", "ads", "adserver", "adserv", "advert", "adverts", "banners", "popunder",
+               "spam", "spammer", "linkfarm", "clickbait"]
+# "*" stands for any text, "^" for the edge of a word; a pattern after "||" must fit the host.
+BLOCK_PATTERNS = [*(f"^{w}^" for w in BLOCK_WORDS), *(f"||^{w}^" for w in BLOCK_SITES), *(f"/{w}/" for w in BLOCK_SITES),
+                  "/torrent/*.torrent", "/wp-login.php", "/cgi-bin/*.cgi", "/calendar/*/day/", "?phpsessid=", "&sessionid="]
+_PARTS = {"*": ".*", "^": "(?:(?<![a-z0-9])|(?![a-z0-9]))"}
 
 
 def literal_words(pattern: str) -> list[str]:
@@ -38,13 +45,14 @@ class UrlRules:
         for verdict, rule in host_rules:
             host, slash, path = rule.partition("/")
             self.hosts.setdefault(host, []).append((slash + path, rule, verdict))
-        self.filed: dict[str, list[re.Pattern]] = {}
+        self.filed: dict[str, list[tuple[re.Pattern, bool]]] = {}
         for p in patterns:
             if not (words := literal_words(p)):
                 raise ValueError(f"pattern {p!r} has no whole word to file it under")
             rarest = min(words, key=lambda w: (frequency.get(w, 0), w))
-            regex = re.compile(".*".join(map(re.escape, p.lower().split("*"))), re.S)
-            self.filed.setdefault(rarest, []).append(regex)
+            text = p.lower().removeprefix("||")
+            regex = re.compile("".join(_PARTS.get(c) or re.escape(c) for c in text), re.S)
+            self.filed.setdefault(rarest, []).append((regex, p.startswith("||")))
 
     def __call__(self, url: str | None) -> tuple[str, str, str | None, str]:
         """``(host, path, rule, verdict)`` of one address."""
@@ -60,7 +68,8 @@ class UrlRules:
         if fits:
             return host, path, *max(fits)[1:]
         lower = (url or "").lower()
-        blocked = any(p.search(lower) for w in set(re.findall(r"[a-z0-9]+", lower)) for p in self.filed.get(w, ()))
+        blocked = any(p.search(host if in_host else lower) for w in set(re.findall(r"[a-z0-9]+", lower))
+                      for p, in_host in self.filed.get(w, ()))
         return host, path, None, "block" if blocked else "allow"
 
 

@@ -256,3 +256,12 @@ def test_url_rules(spark):
     }
     df = spark.createDataFrame([(u, "extra") for u in urls], "url string, rule string")
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(df).collect()} == urls
+
+
+@pytest.mark.parametrize("url, verdict", [  # addresses made up for the test
+    ("http://casino-night.com/a", "block"), ("https://www.grand-casino.com", "block"), ("http://b.com/best-poker", "block"),
+    ("http://m.cheap-pills.com/en/1.html", "block"), ("http://ads.b.com/1", "block"), ("http://b.com/adult/1", "block"),
+    ("http://b.com/adult-education", "allow"), ("http://b.com/stop-spam.html", "allow"), ("http://casinova.com/", "allow"),
+    ("http://b.com/downloads/pads", "allow"), ("http://b.com/?phpsessid=1", "block")])
+def test_blocked_words_stand_at_any_word_edge(url, verdict):
+    assert url_rules.UrlRules([], url_rules.BLOCK_PATTERNS, {})(url)[3] == verdict
