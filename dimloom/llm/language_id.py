@@ -1,29 +1,35 @@
 """Language identification by character language models.
 
 Every language has an interpolated Kneser-Ney model of four characters. Spark
-counts the four-character strings of all labelled texts; the models built from
-them lie in two sorted arrays of hashes (strings and contexts) with a column per
-language, looked up by binary search. A text gets the language with the least
-cross-entropy per character. It is rejected if it has no letter, or fits that
-language worse than nearly all labelled texts do.
+counts the strings of all labelled texts and writes every count, sorted by string,
+to blocks of files in the shared work folder. Tasks read the blocks that their texts
+need and keep the last ones, so models may be larger than memory. A text gets the
+language with the least cross-entropy per character. It is rejected if it has no
+letter, or fits that language worse than nearly all labelled texts do.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.llm.texts import map_texts, slices
+from dimloom.llm.warc import _store
+from dimloom.sources.workspace import new_work_folder, scratch_table
 
 ORDER = 4
 UNKNOWN = "und"
-_HASH = np.uint64(0x9E3779B97F4A7C15)
+# A string's count in one language and, for the strings one longer that begin with it,
+# their counts' sum and how many differ.
+_ENTRY = np.dtype([("key", "<i8"), ("lang", "<i4"), ("n", "<f4"), ("total", "<f4"), ("types", "<f4")])
 
 
 @functools.cache
@@ -64,49 +70,59 @@ def _lowest(code: np.ndarray, n: int) -> np.ndarray:
 
 
 def _key(code: np.ndarray, n: int) -> np.ndarray:
-    return (code ^ np.uint64(n) << np.uint64(61)) * _HASH
+    """Distinct for all strings of up to four symbols, and sorted by first symbol.
+    Only a string of text starts alone is all zeros; no symbol is 2 to 5."""
+    key = code << np.uint64(16 * (ORDER - n)) if n else np.zeros_like(code)
+    return np.where(key == 0, np.uint64(n + 2), key).view(np.int64)
+
+
+def _key_column(code: Column, n: int) -> Column:
+    """``_key`` in Spark."""
+    key = F.shiftleft(code, 16 * (ORDER - n)) if n else F.lit(0).cast("bigint")
+    return F.when(key == 0, F.lit(n + 2).cast("bigint")).otherwise(key)
+
+
+@functools.lru_cache(maxsize=500)  # of 10,000 entries each by default: 120 MB
+def _block(folder: str, file: str, offset: int, size: int) -> np.ndarray:
+    fs, root = _store(folder)
+    with fs.open_input_file(f"{root}/{file}") as f:
+        return np.frombuffer(f.read_at(size, offset), _ENTRY)
 
 
 class Models:
-    """Kneser-Ney models of several languages over shared sorted hash arrays."""
-
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        """``counts``: per language the distinct packed strings and their numbers."""
-        self.languages = sorted(counts)
-        self.size = len(np.unique(np.concatenate([_lowest(c, 1) for c, _ in counts.values()]))) + 1
-        strings, contexts = [], []
-        for column, language in enumerate(self.languages):
-            code, n = counts[language]
-            for order in range(ORDER, 0, -1):
-                context, at, types = np.unique(code >> np.uint64(16), return_inverse=True, return_counts=True)
-                total = np.bincount(at, n)
-                ones, twos = (n == 1).sum(), (n == 2).sum()
-                discount = ones / (ones + 2 * twos) if ones and twos else 0.5
-                strings.append((_key(code, order), column, (n - discount) / total[at]))
-                contexts.append((_key(context, order), column, discount * types / total))
-                # Lower orders count the different characters seen before a string.
-                code, n = np.unique(_lowest(code, order - 1), return_counts=True) if order > 1 else (code, n)
-        self.strings, self.contexts = self._sorted(strings, 0.0), self._sorted(contexts, 1.0)
-
-    def _sorted(self, parts, absent: float) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.unique(np.concatenate([k for k, _, _ in parts]))
-        values = np.full((len(keys) + 1, len(self.languages)), absent, np.float32)
-        for k, column, v in parts:
-            values[np.searchsorted(keys, k), column] = v
-        return keys, values
-
-    @staticmethod
-    def _find(table: tuple[np.ndarray, np.ndarray], key: np.ndarray) -> np.ndarray:
-        keys, values = table
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        return values[np.where(keys[at] == key, at, len(keys))]
+    """Kneser-Ney models of several languages over sorted blocks of counts."""
+
+    def __init__(self, languages: list[str], discounts: np.ndarray, symbols: int, folder: str,
+                 blocks: Sequence[tuple[int, str, int, int]]):
+        """``discounts``: a row per string length, a column per language. ``blocks``:
+        first key, file, offset and bytes of each."""
+        self.languages, self.discounts, self.size = languages, discounts, symbols + 1
+        self.folder, self.blocks = folder, sorted(blocks)
+        self.firsts = np.array([b[0] for b in self.blocks], np.int64)
+
+    def _find(self, keys: np.ndarray, *fields: str) -> list[np.ndarray]:
+        """Per field a row for each key, a column per language; 0 if absent."""
+        wanted, at = np.unique(keys, return_inverse=True)
+        found = [np.zeros((len(wanted), len(self.languages)), np.float32) for _ in fields]
+        # A key's languages may go on in the next block.
+        low = np.searchsorted(wanted, self.firsts)
+        high = np.r_[np.searchsorted(wanted, self.firsts[1:], "right"), len(wanted)]
+        for i in np.flatnonzero(high > low):
+            entries, part = _block(self.folder, *self.blocks[i][1:]), wanted[low[i]:high[i]]
+            row = np.minimum(np.searchsorted(part, entries["key"]), len(part) - 1)
+            hit = part[row] == entries["key"]
+            for values, field in zip(found, fields):
+                values[low[i] + row[hit], entries["lang"][hit]] = entries[field][hit]
+        return [values[at] for values in found]
 
     def surprise(self, code: np.ndarray) -> np.ndarray:
         """Negative log probability of each string's last character, per language."""
         p = np.float32(1 / self.size)
         for n in range(1, ORDER + 1):
-            low = _lowest(code, n)
-            p = self._find(self.strings, _key(low, n)) + self._find(self.contexts, _key(low >> np.uint64(16), n)) * p
+            low, discount = _lowest(code, n), self.discounts[n - 1]
+            count, = self._find(_key(low, n), "n")
+            total, types = self._find(_key(low >> np.uint64(16), n - 1), "total", "types")
+            p = np.where(total > 0, (np.maximum(count - discount, 0) + discount * types * p) / np.maximum(total, 1), p)
         return -np.log(p)
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -145,16 +161,63 @@ def count_strings(labelled: DataFrame, text_col: str, lang_col: str) -> DataFram
             .groupBy("lang", "code").agg(F.sum("n").alias("n")))
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_strings: int = 4_000_000) -> Models | None:
-    """Models from every row with a text and a language; None if there is none.
-
-    ``max_strings`` bounds the models' size: if more differ, the rarest are left out.
-    """
+def _all_lengths(counts: DataFrame) -> DataFrame:
+    """``(key, size, lang, n, total, types)`` of all strings of up to four symbols."""
+    parts, none, code = [], F.lit(0).cast("bigint"), F.col("code")
+    for size in range(ORDER, 0, -1):
+        parts.append(counts.select(_key_column(code, size).alias("key"), F.lit(size).alias("size"), "lang", "n",
+                                   none.alias("total"), none.alias("types")))
+        contexts = (counts.groupBy("lang", F.shiftrightunsigned(code, 16).alias("code"))
+                    .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("types")))
+        parts.append(contexts.select(_key_column(code, size - 1).alias("key"), F.lit(size - 1).alias("size"), "lang",
+                                     none.alias("n"), "total", "types"))
+        # Shorter strings count the different characters seen before them.
+        counts = (counts.groupBy("lang", code.bitwiseAND(F.lit((1 << 16 * (size - 1)) - 1)).alias("code"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    return (functools.reduce(DataFrame.unionByName, parts).groupBy("key", "size", "lang")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "total", "types")]))
+
+
+def _write_blocks(entries: DataFrame, folder: str) -> list[tuple[int, str, int, int]]:
+    """Write entries sorted by key, a block per Arrow batch; returns where each lies."""
+    def run(batches):
+        fs, root = _store(folder)
+        name, offset, found = f"strings-{uuid.uuid4().hex}", 0, []
+        fs.create_dir(root)
+        with fs.open_output_stream(f"{root}/{name}", compression=None) as out:
+            for batch in batches:
+                if len(batch):
+                    block = np.empty(len(batch), _ENTRY)
+                    for field in _ENTRY.names:
+                        block[field] = batch.column(field).to_numpy(zero_copy_only=False)
+                    out.write(block.tobytes())
+                    found.append((int(block["key"][0]), name, offset, block.nbytes))
+                    offset += block.nbytes
+        yield pa.RecordBatch.from_pylist([dict(zip(("first", "file", "offset", "size"), f)) for f in found], pa.schema(
+            [("first", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("size", pa.int64())]))
+    written = (entries.repartitionByRange("key").sortWithinPartitions("key")
+               .mapInArrow(run, "first bigint, file string, offset bigint, size bigint"))
+    return [tuple(r) for r in written.collect()]  # one row per block
+
+
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Models | None:
+    """Models from every row with a text and a language; None if there is none."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    table = count_strings(known, text_col, lang_col).orderBy(F.desc("n"), "code", "lang").limit(max_strings).toArrow()
-    rows = table.to_pandas()
-    return Models({lang: (g["code"].to_numpy().view(np.uint64), g["n"].to_numpy())
-                   for lang, g in rows.groupby("lang")}) if len(rows) else None
+    counts, _ = scratch_table(count_strings(known, text_col, lang_col), "language-counts")
+    entries, _ = scratch_table(_all_lengths(counts), "language-strings")
+    rare = (entries.where("n > 0").groupBy("lang", "size")
+            .agg(F.count_if(F.col("n") == 1).alias("ones"), F.count_if(F.col("n") == 2).alias("twos")).collect())
+    if not rare:
+        return None
+    languages = sorted({r["lang"] for r in rare})
+    discounts = np.full((ORDER, len(languages)), 0.5, np.float32)
+    for r in rare:
+        if r["ones"] and r["twos"]:
+            discounts[r["size"] - 1, languages.index(r["lang"])] = r["ones"] / (r["ones"] + 2 * r["twos"])
+    symbols = entries.where("size = 1 and n > 0").select("key").distinct().count()
+    column = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
+    folder = new_work_folder(labelled.sparkSession, "language-models")
+    return Models(languages, discounts, symbols, folder, _write_blocks(entries.withColumn("lang", column), folder))
 
 
 def identify(docs: DataFrame, training, text_col: str = "text", lang_col: str = "lang", quantile: float = 0.999,

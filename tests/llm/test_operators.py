@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimloom.llm import decontamination, packing, quality_rules, repeats, simhash, url_rules, warc
+from dimloom.llm import decontamination, language_id, packing, quality_rules, repeats, simhash, url_rules, warc
 from dimloom.sources.workspace import new_work_folder
 
 
@@ -265,3 +265,13 @@ def test_url_rules(spark):
     ("http://b.com/downloads/pads", "allow"), ("http://b.com/?phpsessid=1", "block")])
 def test_blocked_words_stand_at_any_word_edge(url, verdict):
     assert url_rules.UrlRules([], url_rules.BLOCK_PATTERNS, {})(url)[3] == verdict
+
+
+def test_rare_language_beside_millions_of_strings(spark):
+    """Texts made up of random characters: nearly every string of the large one differs."""
+    rnd = np.random.default_rng(1)
+    large = ["".join(map(chr, rnd.integers(0x3400, 0x4DB0, 525_000))) for _ in range(8)]
+    rare = "".join(map(chr, rnd.integers(0x5000, 0x5020, 60)))
+    docs = spark.createDataFrame([(t, "aa") for t in large] + [(rare, "bb")], "text string, lang string").repartition(4)
+    models = language_id.train(docs)
+    assert models.languages == ["aa", "bb"] and models([rare, large[0][:200]])[0] == ["bb", "aa"]
