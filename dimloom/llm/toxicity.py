@@ -5,21 +5,22 @@ learns from positives and unlabelled text with a non-negative risk estimator: th
 risk on clean text is that on unlabelled text less the toxic share's part, with the
 share of toxic text (the class prior) given, and never counts below zero.
 
-The classifier weighs which of a few hundred words and word beginnings a text
-contains. Spark counts in how many sampled texts each occurs and picks those most in
-excess among toxic ones.
+The classifier weighs which telling words and word beginnings a text contains: all
+that are clearly more frequent in toxic texts than in the whole corpus, in which
+Spark counts them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.llm.boosting import sample_labels
-from dimloom.llm.texts import RunHasher, map_texts, utf8_parts, words_of
+from dimloom.llm.texts import RunHasher, map_texts, slices, utf8_parts, words_of
 from dimloom.sources.workspace import scratch_table
 
 
@@ -31,6 +32,23 @@ def word_hashes(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndar
     return np.tile(text, 4), hasher(low, np.tile(start, 4), np.concatenate([stop, *stops]))
 
 
+class Presence:
+    """Which texts contain which words, as index pairs."""
+
+    def __init__(self, found: pa.ChunkedArray, words: int):
+        lists = found.combine_chunks()
+        self.texts, self.words = len(lists), words
+        self.text, self.word = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+
+    def per_text(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's sum over its words."""
+        return np.bincount(self.text, weights[self.word], self.texts)
+
+    def per_word(self, weights: np.ndarray) -> np.ndarray:
+        """Each word's sum over its texts."""
+        return np.bincount(self.word, weights[self.text], self.words)
+
+
 class WordModel:
     """Linear classifier over the presence of chosen words and stems (by hash)."""
 
@@ -38,23 +56,26 @@ class WordModel:
         self.words = np.sort(words)
         self.weights, self.bias = np.zeros(len(words)), -4.0
 
-    def fit(self, toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500,
+    def fit(self, toxic: "Presence", unlabelled: "Presence", share: np.ndarray, prior: float, steps: int = 500,
             rate: float = 0.1, ridge: float = 1e-4) -> "WordModel":
         """Minimise the non-negative risk with sigmoid loss by Adam.
 
-        ``toxic`` and ``unlabelled`` hold a row per text, a column per word.
+        ``share`` is the part of all texts that contains each word. The penalty on
+        a weight falls with the word's share once under a hundredth of toxic texts have
+        it, as does what they can add to the slope; else rare words would count nothing.
         """
         moment, spread = np.zeros(len(self.words) + 1), np.zeros(len(self.words) + 1)
-        theta = np.r_[np.clip(np.log((toxic.mean(0) + 1e-3) / (unlabelled.mean(0) + 1e-3)), 0, 4), -2.0].astype(float)
+        common = toxic.per_word(np.full(toxic.texts, 1 / toxic.texts))
+        theta = np.r_[np.clip(np.log((common + 1e-9) / (share + 1e-9)), 0, 4), -2.0]
         for step in range(1, steps + 1):
             # Sigmoid loss: s(-z) for a toxic text, s(z) for a clean one.
-            p, u = (1 / (1 + np.exp(-np.clip(x @ theta[:-1] + theta[-1], -30, 30))) for x in (toxic, unlabelled))
+            p, u = (1 / (1 + np.exp(-np.clip(x.per_text(theta[:-1]) + theta[-1], -30, 30))) for x in (toxic, unlabelled))
             on_toxic, on_all = p * (1 - p) / len(p), u * (1 - u) / len(u)
-            pull = np.r_[toxic.T @ on_toxic, on_toxic.sum()]
-            clean = np.r_[unlabelled.T @ on_all, on_all.sum()] - prior * pull
+            pull = np.r_[toxic.per_word(on_toxic), on_toxic.sum()]
+            clean = np.r_[unlabelled.per_word(on_all), on_all.sum()] - prior * pull
             # Below zero the clean part overfits, so the step goes back up.
             slope = clean - prior * pull if u.mean() >= prior * p.mean() else -clean
-            slope += ridge * np.r_[theta[:-1], 0]
+            slope += ridge * np.r_[theta[:-1] * np.minimum(1, 100 * common), 0]
             moment, spread = 0.9 * moment + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
             theta -= rate * moment / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
         self.weights, self.bias = theta[:-1], theta[-1]
@@ -89,10 +110,28 @@ def _distinct_words():
     return run
 
 
+def count_texts(docs: DataFrame, text_col: str, words: np.ndarray) -> np.ndarray:
+    """In how many of all texts each of the sorted words occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast(WordModel(words))
+
+    def run(batches):
+        listed, hasher, n = shared.value, RunHasher(), np.zeros(len(words), np.int64)
+        for batch in batches:
+            for part in slices(batch, 0):
+                n += np.bincount(listed.present(part.column(0), hasher)[1], minlength=len(n))
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], names=["word", "n"])
+    found = (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "word bigint, n bigint")
+             .groupBy("word").agg(F.sum("n").alias("n")).toArrow())
+    n = np.zeros(len(words))
+    n[found["word"].to_numpy()] = found["n"].to_numpy()
+    return n
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_rows: int = 10_000, max_words: int = 400) -> WordModel:
+          label_col: str = "toxic", max_rows: int = 10_000) -> WordModel:
     """A model from at most ``max_rows`` confirmed toxic documents and as many
-    unlabelled ones, both chosen by a hash of the id.
+    unlabelled ones, both chosen by a hash of the id. Its words are all those in
+    excess among the toxic ones over all documents.
 
     The class prior is the toxic share among labelled documents. Labels serve for
     nothing else: unlabelled documents are drawn from all.
@@ -102,28 +141,37 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     toxic = sample_labels(known.where(F.col(label_col) == 1), id_col, label_col, max_rows).select(id_col, F.lit(1).alias("_toxic"))
     others = (docs.where(F.col(id_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col)
               .limit(max_rows).select(id_col, F.lit(0).alias("_toxic")))
-    sample = docs.select(id_col, text_col).join(F.broadcast(toxic.unionByName(others)), id_col)  # bounded by max_rows
-    words, _ = scratch_table(map_texts(sample, text_col, [T.StructField("words", T.ArrayType(T.LongType()))],
-                                       _distinct_words, [id_col, "_toxic"]), "toxicity-words")
-    sizes = {r["_toxic"]: r["count"] for r in words.groupBy("_toxic").count().collect()}
+    sample, _ = scratch_table(docs.select(id_col, text_col).join(F.broadcast(toxic.unionByName(others)), id_col)
+                              .select(F.col(text_col).alias("text"), "_toxic"), "toxicity-sample")  # bounded by max_rows
+    sizes = {r["_toxic"]: r["count"] for r in sample.groupBy("_toxic").count().collect()}
     if len(sizes) < 2:
         return WordModel(np.zeros(0, np.uint64))
+    words = map_texts(sample.where("_toxic = 1"), "text", [T.StructField("words", T.ArrayType(T.LongType()))], _distinct_words, [])
+    often = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("t")).where("t >= 3").toArrow()
+    word, t = often["word"].to_numpy().view(np.uint64), often["t"].to_numpy() / sizes[1]
+    order = np.argsort(word)
+    word, t = word[order], t[order]
+    if not len(word):
+        return WordModel(word)
     # Words in excess among toxic texts, by standard errors.
-    t, u = F.col("t") / sizes[1], (F.col("u") + 1) / (sizes[0] + 1)
-    excess = (t - u) / F.sqrt(u * (1 - u) / sizes[1] + 1e-9)
-    chosen = (words.select("_toxic", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.sum("_toxic").alias("t"), F.sum(1 - F.col("_toxic")).alias("u"))
-              .where((F.col("t") >= 3) & (excess > 4)).orderBy(F.desc(excess), "word").limit(max_words))
-    model = WordModel(np.array([r["word"] for r in chosen.collect()], np.int64).view(np.uint64))
+    total = docs.count()
+    u = (count_texts(docs, text_col, word) + 1) / (total + 1)
+    telling = (t - u) / np.sqrt(u * (1 - u) / sizes[1] + 1e-9) > 4
+    model = WordModel(word[telling])
     if not len(model.words):
         return model
-    listed = F.array(*[F.lit(int(w)) for w in model.words.view(np.int64)])
-    rows = words.select("_toxic", F.array_intersect("words", listed).alias("words")).toArrow().to_pandas()
-    present = np.zeros((len(rows), len(model.words)), np.float32)
-    for i, found in enumerate(rows["words"]):
-        present[i, np.searchsorted(model.words, np.asarray(found, np.int64).view(np.uint64))] = 1
-    is_toxic = rows["_toxic"].to_numpy() == 1
-    return model.fit(present[is_toxic], present[~is_toxic], float(np.clip(prior, 1e-3, 0.9)))
+
+    def make():
+        hasher = RunHasher()
+
+        def run(texts):
+            text, at = model.present(texts, hasher)
+            ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+            return [pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(at))]
+        return run
+    rows = map_texts(sample, "text", [T.StructField("words", T.ArrayType(T.LongType()))], make, ["_toxic"]).toArrow()
+    with_words = [Presence(rows.filter(pc.equal(rows["_toxic"], x))["words"], len(model.words)) for x in (1, 0)]
+    return model.fit(*with_words, u[telling], float(np.clip(prior, 1e-3, 0.9)))
 
 
 def score_toxicity(docs: DataFrame, model: WordModel, text_col: str = "text", keep=None) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimloom.llm import decontamination, language_id, packing, quality_rules, repeats, simhash, url_rules, warc
+from dimloom.llm import decontamination, language_id, packing, quality_rules, repeats, simhash, toxicity, url_rules, warc
 from dimloom.sources.workspace import new_work_folder
 
 
@@ -275,3 +275,21 @@ def test_rare_language_beside_millions_of_strings(spark):
     docs = spark.createDataFrame([(t, "aa") for t in large] + [(rare, "bb")], "text string, lang string").repartition(4)
     models = language_id.train(docs)
     assert models.languages == ["aa", "bb"] and models([rare, large[0][:200]])[0] == ["bb", "aa"]
+
+
+def test_toxic_words_of_a_rare_language_count(spark):
+    """Nonsense words made up for the test; 150 stand for insults in a common language, 6 in a rare one."""
+    rnd = random.Random(12)
+    pool = ["".join(rnd.choices("abcdefghijklmnop", k=9)) for _ in range(1000)]
+    insults, rare, plain, rare_plain = pool[:150], pool[300:306], pool[306:800], pool[800:]
+
+    def text(common, telling):
+        return " ".join(rnd.choices(common, k=30) + rnd.sample(telling, min(len(telling) - len(telling) // 6, 20)))
+    toxic = [text(plain, insults) for _ in range(600)] + [text(rare_plain, rare) for _ in range(12)]
+    clean = [text(plain, []) for _ in range(3000)] + [text(rare_plain, []) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id int, text string")
+    labels = docs.where("doc_id < 1800").selectExpr("doc_id", "int(doc_id < 612) as toxic")
+    model = toxicity.train(docs, labels)
+    unseen = [text(rare_plain, rare), text(plain, insults), text(rare_plain, []), text(plain, [])]
+    found = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in unseen], "text string").coalesce(1), model).collect()
+    assert [r.score >= 0.5 for r in found] == [True, True, False, False]
