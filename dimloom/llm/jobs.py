@@ -1,7 +1,7 @@
 """Runnable jobs over a corpus: one function per query, ``(spark, source_dir)``.
 
-``source_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as
-``<table>.parquet``. Each job runs its operator over the whole table and derives
+``source_dir`` holds ``documents``, ``pages``, ``benchmark``, ``labels`` and
+``embeddings`` as ``<table>.parquet``. Each job runs its operator over the whole table and derives
 plain result columns from what the operator returns.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import (boosting, decontamination, language_id, packing, quality_rules, repeats, simhash, toxicity,
-                         url_rules, warc)
+from dimloom.llm import (boosting, decontamination, language_id, lines, negatives, packing, phrases, quality_rules,
+                         repeats, simhash, toxicity, url_rules, warc)
 from dimloom.llm.texts import held_out
 from dimloom.sources.workspace import new_work_folder
 
@@ -100,3 +100,23 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host, path and verdict of every page's address."""
     return url_rules.judge_urls(_read(spark, source_dir, "pages"), keep=["page_id"])
+
+
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, searched for among all. Every seventh
+    vector moves to the next label first, so that close neighbours differ in label."""
+    vectors, moved = _read(spark, source_dir, "embeddings"), (F.col("label") + 1) % 10
+    vectors = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, moved).otherwise(F.col("label")))
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def common_lines_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines of every document stand in ten or more, and a digest of the others."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return lines.drop_common_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def mined_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(_read(spark, source_dir, "documents"))

@@ -12,6 +12,7 @@ JOBS = {
     "near_duplicate_groups": "documents", "repeated_passages": "documents", "quality_scores": "documents",
     "toxicity_scores": "documents", "packed_sequences": "documents", "document_languages": "documents",
     "quality_verdicts": "documents", "benchmark_leaks": None, "archived_pages": "pages", "url_verdicts": "pages",
+    "mined_negatives": None, "common_lines_dropped": "documents", "mined_phrases": None,
 }
 
 
@@ -32,7 +33,7 @@ def test_odd_rows(spark, odd, name):
 def empty_dir(spark, sf_small):
     """Tables without rows, with columns named like results and internal ones."""
     folder = new_work_folder(spark, "empty")
-    for table in ("documents", "pages", "benchmark", "labels"):
+    for table in ("documents", "pages", "benchmark", "labels", "embeddings"):
         (spark.read.parquet(f"{sf_small}/{table}.parquet").limit(0).withColumns({
             c: F.lit("x") for c in ("score", "fingerprint", "kept", "n_words", "verdict", "key", "piece", "t")})
          .write.parquet(f"{folder}/{table}.parquet"))
