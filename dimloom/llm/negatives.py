@@ -169,7 +169,7 @@ def _search(rows: DataFrame, anchors: DataFrame, k: int, same_label: bool, block
             shared = spark.sparkContext.broadcast(block)
             found.append(rows.mapInArrow(lambda batches, shared=shared: run(batches, shared), _FOUND))
     if not found:
-        return spark.createDataFrame([], _FOUND)
+        return spark.createDataFrame([], f"{_FOUND}, rank int")
     order = Window.partitionBy("anchor", "nth").orderBy(F.desc("score"), "id")
     return (functools.reduce(DataFrame.unionByName, found)
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
