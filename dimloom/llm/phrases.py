@@ -52,7 +52,7 @@ def pack(numbers: np.ndarray) -> bytes:
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 class PhraseIndex:
@@ -65,30 +65,30 @@ class PhraseIndex:
     def __init__(self, before: np.ndarray):
         self.before = before
         # Rows that begin with a word stand in the order of the rows it precedes.
-        self.after = np.argsort(before, kind="stable")
+        self.after = np.argsort(before, kind="stable").astype(np.int32)
         self.first = before[self.after]
 
     @classmethod
     def of(cls, words: np.ndarray) -> "PhraseIndex":
         """Sorts by one word, then two, then four; the sequence counts as a ring."""
-        rank, width = words, 1
+        rank, width = words.astype(np.int64), 1
         while width < LONGEST:
             key = rank * (rank.max(initial=0) + 1) + np.roll(rank, -width)
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             rank = np.empty_like(order)
             rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
             width *= 2
-        return cls(words[np.argsort(rank, kind="stable") - 1])
+        return cls(words[order - 1])
 
     def singles(self) -> np.ndarray:
         """The interval that each row belongs to; -1 for none."""
-        return np.where(self.first > 0, self.first, -1)
+        return np.where(self.first > 0, self.first, np.int32(-1))
 
     def _intervals(self, *marks: np.ndarray) -> np.ndarray:
         new = np.zeros(len(self.first), bool)
         for m in marks:
             new[1:] |= m[1:] != m[:-1]
-        return np.where(np.logical_and.reduce([m >= 0 for m in marks]), np.cumsum(new), -1)
+        return np.where(np.logical_and.reduce([m >= 0 for m in marks]), np.cumsum(new, dtype=np.int32), np.int32(-1))
 
     def extend_left(self, intervals: np.ndarray) -> np.ndarray:
         """Intervals of all phrases that put one word before those given."""
@@ -127,7 +127,7 @@ def _shards(docs: DataFrame, text_col: str, lang_col: str, shard_words: int) ->
                 n = np.bincount(number, minlength=len(coded.dictionary) + 1)[1:]
                 shard, made = (TaskContext.get().partitionId() << 32) + made, made + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard]), pa.array([lang]), pa.array([coded.dictionary.cast(pa.large_string()).to_pylist()], pa.list_(pa.string())),
+                    [pa.array([shard]), pa.array([lang]), pa.ListArray.from_arrays([0, len(n)], coded.dictionary.cast(pa.binary()).cast(pa.string())),
                      pa.array([n], pa.list_(pa.int64())), pa.array([pack(sequence)], pa.binary())],
                     names=["shard", "lang", "words", "counts", "sequence"])
 
@@ -156,7 +156,7 @@ def _build(batches):
         for i in range(len(batch)):
             numbers, ids = (np.array(batch[c][i].values.field(f)) for c, f in (("known", 0), ("known", 1)))
             sequence = unpack(batch["sequence"][i].as_py())
-            new = np.zeros(sequence.max() + 1, np.int64)
+            new = np.zeros(sequence.max() + 1, np.int32)
             new[numbers] = np.arange(1, len(numbers) + 1)
             words = new[sequence]
             words = words[np.r_[True, (words[1:] > 0) | (words[:-1] > 0)]]  # one separator is enough
@@ -185,11 +185,13 @@ def _longer(batches):
             order = np.argsort(ids)
             first, second = (order[np.searchsorted(ids, batch["pairs"][i].values.field(f).to_numpy(), sorter=order)] + 1 for f in (0, 1))
             two = index.extend_right(index.singles(), 1)
-            frequent = np.isin(index.first * (len(ids) + 1) + index.first[index.after], first * (len(ids) + 1) + second)
-            two = np.where(frequent, two, -1)
+            size = len(ids) + 1
+            frequent = np.isin(index.first.astype(np.int64) * size + index.first[index.after], first * size + second)
+            two[~frequent] = -1
             three = index.extend_right(two, 2)
-            three = np.where(two[index.after] >= 0, three, -1)
-            four = np.where(two >= 0, index.extend_left(three), -1)
+            three[two[index.after] < 0] = -1
+            four = index.extend_left(three)
+            four[two < 0] = -1
             for size, found in ((3, three), (4, four)):
                 words, n = index.phrases(found, size)
                 at = pa.array(np.arange(0, words.size + 1, size, dtype=np.int32))
