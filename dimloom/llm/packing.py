@@ -18,6 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dimloom.llm.texts import slices
 from dimloom.sources.workspace import scratch_table
@@ -44,24 +45,46 @@ def byte_ranks(vocabulary: str) -> dict[bytes, int]:
             and not (token.startswith("<|") and token.endswith("|>"))}
 
 
+def special_ids(vocabulary: str) -> dict[str, int]:
+    """Texts that stand for one token wherever they occur, such as an end-of-text mark."""
+    return {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens") or ()}
+
+
+class ByteTokenizer:
+    """Texts to token ids. The fast tokenizer refuses texts with very long runs of white
+    space; those go to the slower one, which gives the same ids."""
+
+    def __init__(self, vocabulary: str, ranks: dict[bytes, int], special: dict[str, int]):
+        self.vocabulary, self.slow = vocabulary, None
+        self.fast = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+    def __call__(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            self.slow = self.slow or Tokenizer.from_str(self.vocabulary)
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 2048, separator: int = 0) -> DataFrame:
     """Every document's token pieces: ``piece``, ``start``, ``length`` and the
-    CRC-32 of its ids. Each document ends in ``separator``; a missing text is that
-    alone. Only documents longer than ``capacity`` are cut, the first piece
+    CRC-32 of its ids. Each document ends in ``separator``; a missing or empty text is that
+    alone, and repeated rows are packed each time. Only documents longer than ``capacity`` are cut, the first piece
     taking what is left over.
     """
     with open(vocabulary_path, encoding="utf-8") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(f.read()))
+        vocabulary = f.read()
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, byte_ranks(vocabulary), special_ids(vocabulary)))
     end = np.array([separator], "<u4").tobytes()
 
     def run(batches):
-        bpe = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks.value, special_tokens={})
+        encode = ByteTokenizer(*shared.value)
         for batch in batches:
             for part in slices(batch, 1):
                 doc, rows = [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
-                    ids = np.array(bpe.encode_ordinary(text or ""), "<u4").tobytes() + end
+                    ids = np.array(encode(text or ""), "<u4").tobytes() + end
                     size = len(ids) // 4
                     stops = range(size % capacity or capacity, size + 1, capacity) if size > capacity else [size]
                     start = 0
