@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.sources.workspace import scratch_table
 from dimloom.llm.texts import slices
+from dimloom.sources.workspace import remove_scratch_table, scratch_table
 
 LONGEST = 4  # words of a phrase
 SHARD_WORDS = 2_000_000
@@ -206,16 +206,18 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     Returns ``(words, phrases, totals)``: ``words(id, lang, word, n)``, ``phrases(words, n)``
     with arrays of one to four word ids, and ``totals(lang, total)``, the number of all words.
     """
-    shards, _ = scratch_table(_shards(docs, text_col, lang_col, shard_words), "phrase-shards")
+    shards, shards_path = scratch_table(_shards(docs, text_col, lang_col, shard_words), "phrase-shards")
     each = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w"))
     each = each.select("shard", "lang", (F.col("number") + 1).alias("number"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    totals = each.groupBy("lang").agg(F.sum("n").alias("total"))
+    totals, _ = scratch_table(each.groupBy("lang").agg(F.sum("n").alias("total")), "phrase-totals")
+    # Common words first: their small ids make what is shuffled later compress well.
     words, _ = scratch_table(each.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                             .withColumn("id", F.monotonically_increasing_id()), "phrase-words")
+                             .orderBy(F.desc("n")).withColumn("id", F.monotonically_increasing_id()), "phrase-words")
     known = (each.drop("n").join(words.drop("n"), ["lang", "word"]).groupBy("shard")
              .agg(F.collect_list(F.struct("number", "id")).alias("known")))
     index, _ = scratch_table(shards.select("shard", "sequence").join(known, "shard").select("shard", "sequence", "known")
                              .mapInArrow(_build, "shard bigint, ids array<bigint>, before binary"), "phrase-index")
+    remove_scratch_table(docs.sparkSession, shards_path)  # the index holds all that is still needed
     pairs = index.mapInArrow(_pairs, "shard bigint, first bigint, second bigint, n bigint")
     # A group has one row for each shard.
     pairs, _ = scratch_table(pairs.withColumn("total", F.sum("n").over(Window.partitionBy("first", "second")))
