@@ -41,7 +41,7 @@ def reversed_host_key(url: str | None) -> str:
     """``http://www.a.org/x`` as ``org,a,www)/x``: lower-case host back to front."""
     rest = (url or "").partition("://")[2]
     host = re.match(r"[^/?#]*", rest)[0]
-    return ",".join(reversed(host.lower().split("."))) + ")" + re.sub(r"\s", "+", rest[len(host):])
+    return re.sub(r"\s", "+", ",".join(reversed(host.lower().split("."))) + ")" + rest[len(host):])
 
 
 def _header(lines: dict[str, object]) -> bytes:
@@ -74,8 +74,21 @@ def parse(data: bytes) -> dict:
     return fields | {"payload": payload}
 
 
+def store_address(folder: str) -> str:
+    """A folder as Spark names it, in the form that Arrow's file systems know."""
+    if re.match("s3[an]://", folder):
+        return "s3" + folder[3:]
+    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+
+
 def _store(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    return pafs.FileSystem.from_uri(store_address(folder))
+
+
+def _tasks(df: DataFrame) -> int:
+    """Named outright, so that Spark doesn't merge tasks whose rows are small but
+    make them read much."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def write_records(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -87,6 +100,7 @@ def write_records(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     the response and the others revisit it. A missing payload is empty. Pages
     without an id are responses.
     """
+    _store(folder)  # fails here, before any work, if the store can't be reached
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("bigint").alias("page"), F.col(url_col).cast("string").alias("url"),
                         payload.alias("payload"))
@@ -210,7 +224,7 @@ def locate(wanted: DataFrame, shards: DataFrame, folder: str) -> DataFrame:
     if not known:
         return wanted.sparkSession.createDataFrame([], _RECORD)
     return (wanted.select(place(F.col("url").cast("string"), F.col("page").cast("bigint")).alias("p")).select("p.*")
-            .distinct().repartition("shard").sortWithinPartitions("shard", "line").mapInArrow(run, _RECORD))
+            .distinct().repartition(_tasks(wanted), "shard").sortWithinPartitions("shard", "line").mapInArrow(run, _RECORD))
 
 
 def read_records(located: DataFrame, folder: str) -> DataFrame:
@@ -234,5 +248,5 @@ def read_records(located: DataFrame, folder: str) -> DataFrame:
             yield _batch(out, ("page", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                          ("record_type", pa.string()), ("refers_to", pa.int64()))
 
-    return (located.repartition("file").sortWithinPartitions("file", "offset")
+    return (located.repartition(_tasks(located), "file").sortWithinPartitions("file", "offset")
             .mapInArrow(run, "page bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"))

@@ -134,7 +134,8 @@ def test_packing_round_trip(spark):
     path, rnd = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(6)
     tokenizer = Tokenizer.from_file(path)
     docs = [(i, words(rnd, rnd.choice([3, 60, 300, 900, 5000]))) for i in range(60)]
-    docs += [(100, None), (101, ""), (102, "a   b \n\n c  "), (103, "it's 12 ' ll\t\t x" * 3)]
+    docs += [(100, None), (101, ""), (102, "a   b \n\n c  "), (103, "it's 12 ' ll\t\t x" * 3), (104, " " * 2_000_000 + "a"),
+             (105, "one <|endoftext|> two<|endoftext|>"), (106, "<|endof")]
     pieces = packing.pack(packing.token_pieces(spark.createDataFrame(docs, "doc_id int, text string"), path), pieces_per_task=40)
     rows, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in pieces.collect():
@@ -229,7 +230,8 @@ def test_items_found_within_edit_budget(spark):
 def test_archive_round_trip(spark):
     same = "<p>" + "same " * 40 + "</p>"
     pages = [(4, "http://a.b.org/x?q=1 2", same), (2, "http://WWW.b.org/", same), (3, None, "é"), (5, "http://a.b.org/x", None),
-             (6, "http://c.org/\r\nWARC-Type: x", "é"), (7, "http://a.b.org/x?q=1 2", same + "!"), (8, "http://b.org/" + "y" * 3000, same)]
+             (6, "http://c.org/\r\nWARC-Type: x", "é"), (9, "http://a\tb.org/x", "tab"), (10, "http://a\r\nb.org/x", "break"),
+             (7, "http://a.b.org/x?q=1 2", same + "!"), (8, "http://b.org/" + "y" * 3000, same)]
     pages += [(i, f"http://h{i % 5}.org/{i}", f"page {i}" * (i % 40)) for i in range(100, 400)]
     df, folder = spark.createDataFrame(pages, "page_id bigint, url string, html string"), new_work_folder(spark, "archive")
     shards = warc.write_index(warc.write_records(df, folder), folder, block_lines=7)
@@ -245,6 +247,11 @@ def test_archive_round_trip(spark):
     assert warc.locate(wanted.where("page = 4"), shards, folder).count() == 1
 
 
+def test_addresses_of_shared_stores():
+    assert [warc.store_address(x) for x in ("s3a://b/x", "s3n://b/x", "s3://b/x", "hdfs://n:1/x", "file:/x", "/x")] == [
+        "s3://b/x", "s3://b/x", "s3://b/x", "hdfs://n:1/x", "file:/x", "file:///x"]
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.net/": ("a.net", "/", "net/", "block"), "https://x.example.net/en/1?q#f": ("x.example.net", "/en/1", "example.net/en/", "allow"),
