@@ -171,10 +171,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that of the
     smallest id (of rows that repeat it with an equal fingerprint, any one)."""
-    mark, first_id = unused(docs.columns, "_print"), unused(docs.columns, "_first")
+    mark, own = unused(docs.columns, "_print"), unused(docs.columns, "_own")
     # Only ids and fingerprints are stored; making these again costs less than storing all texts.
     prints, _ = scratch_table(fingerprints(docs, text_col, shingle, [id_col]), "simhash-prints")
     groups = group_fingerprints(prints, id_col, radius)
-    first = groups.where("is_first").select(F.col("fingerprint").alias(mark), F.col("component_id").alias(first_id))
-    return (fingerprints(docs, text_col, shingle, name=mark).join(first, mark).where(F.col(id_col).eqNullSafe(F.col(first_id)))
-            .dropDuplicates([mark]).select(*docs.columns))
+    first = groups.where("is_first").select(F.struct(F.col("component_id").alias("id")).alias(own), F.col("fingerprint").alias(mark))
+    # By id as well, so that the copies of one text don't meet in one task; in a struct, missing ids match.
+    return (fingerprints(docs, text_col, shingle, name=mark).withColumn(own, F.struct(F.col(id_col).alias("id")))
+            .join(first, [own, mark]).dropDuplicates([own, mark]).select(*docs.columns))
