@@ -15,19 +15,23 @@ shares one de-duplication.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.plans import activity as A
 from dimloom.plans import dimensions as D
+from dimloom.plans import episodes as V
 from dimloom.plans import estimates as E
 from dimloom.plans import incremental as I
 from dimloom.plans import linkage as L
 from dimloom.plans import outcomes as O
 from dimloom.plans import patients as P
+from dimloom.plans import people as N
 from dimloom.plans import quality as Q
 from dimloom.plans import refresh as R
+from dimloom.plans import uploads as U
 from dimloom.plans import warehouse as W
 from dimloom.operators.aggregates import distinct_rows
 from dimloom.operators.filters import filter_positive_key
@@ -92,6 +96,12 @@ def load_dim_facility(spark: SparkSession, source_dir: str, load_date=None,
     return _load(df, "dim_facility", target)
 
 
+def facility_activity(spark: SparkSession, sources: SourceSet, load_date=None) -> DataFrame:
+    """The facility dimension's rows from any sources. Databases given as a
+    ``CatalogSource`` work out the latest visit and upload of each site themselves."""
+    return D.dim_facility(*[sources.read(spark, t) for t in ("emr_sites", "patient_visits", "upload_manifests")], _as_date(load_date))
+
+
 def load_dim_patient(spark: SparkSession, source_dir: str,
                      target: ParquetTarget | None = None) -> DataFrame:
     """Patient dimension with baselines matched on patient key alone."""
@@ -345,6 +355,43 @@ def on_treatment_by_age_sex(spark, source_dir, as_of=REPORTING_DAY):
                                      _read(spark, source_dir, "emr_sites"))
 
 
+def retention_survival(spark, source_dir, as_of=REPORTING_DAY, current_from: ParquetTarget | None = None):
+    """Share of each start cohort still in care, by quarters since the start."""
+    return O.retention_survival(_history(spark, source_dir, as_of, current_from))
+
+
+def _latest_outcomes(spark, source_dir, as_of):
+    return O.at_last_quarter(_history(spark, source_dir, as_of), _as_date(as_of))
+
+
+def on_treatment_by_funder(spark, source_dir, as_of=REPORTING_DAY):
+    """People on treatment by county, partner and funding agency, with all subtotals."""
+    return N.on_treatment_by_funder(_latest_outcomes(spark, source_dir, as_of), patient_record_links(spark, source_dir),
+                                    _read(spark, source_dir, "emr_sites"))
+
+
+def deidentified_patients(spark, source_dir, secret: str | None = None, k: int = 10, as_of=REPORTING_DAY):
+    """An extract for research in which at least ``k`` patients look alike.
+
+    Keep the ``secret`` to get the same pseudonyms again. Without one, a new one is made
+    and forgotten, so that nobody can trace them.
+    """
+    return N.deidentified_patients(_latest_outcomes(spark, source_dir, as_of), _read(spark, source_dir, "patient_register"),
+                                   _read(spark, source_dir, "emr_sites"), secret or secrets.token_hex(32), k)
+
+
+def who_stage_at_visit(spark, source_dir, current_from: ParquetTarget | None = None):
+    """Every visit with the patient's WHO stage as known that day."""
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return V.who_stage_at_visit(visits, _read(spark, source_dir, "who_baselines"), deduplicated=dedup)
+
+
+def care_across_sites(spark, source_dir, as_of=REPORTING_DAY, current_from: ParquetTarget | None = None):
+    """When each person was in care, and at how many sites at once."""
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return V.care_across_sites(visits, patient_record_links(spark, source_dir), _as_date(as_of), deduplicated=dedup)
+
+
 def current_visits_table(spark, source_dir, stored: ParquetTarget | None = None):
     """The stored current-visits table, unchanged. Without ``stored`` it is written first."""
     if stored is None:
@@ -433,6 +480,22 @@ def silent_sites(spark, source_dir, as_of=None, days: int = 30):
                           _read(spark, source_dir, "upload_manifests"), _as_date(as_of), days)
 
 
+def nearest_uploading_site(spark, source_dir, as_of=REPORTING_DAY, days: int = 30):
+    """For each silent site the nearest one that still uploads."""
+    return A.nearest_uploading_site(_read(spark, source_dir, "emr_sites"), _read(spark, source_dir, "upload_manifests"),
+                                    _as_date(as_of), days)
+
+
+def site_system_history(spark, source_dir):
+    """The periods in which each site ran each version of its record system."""
+    return U.site_system_history(_read(spark, source_dir, "upload_manifests"))
+
+
+def reported_patient_shifts(spark, source_dir, span: int = 3, factor: int = 2):
+    """Sudden lasting changes in the number of patients a site reports."""
+    return U.reported_patient_shifts(_read(spark, source_dir, "upload_manifests"), span, factor)
+
+
 def site_days_without_visits(spark, source_dir, window_start="2025-01-01", window_end="2025-12-31"):
     """For each listed site, the days of the window with no visit at all."""
     return A.site_days_without_visits(_read(spark, source_dir, "emr_sites"),
@@ -464,6 +527,14 @@ def approx_distinct_nupi(spark, source_dir):
     return E.approx_distinct_nupi(_read(spark, source_dir, "patient_register"))
 
 
+def patients_in_both_quarters(spark, source_dir, as_of=REPORTING_DAY, current_from: ParquetTarget | None = None,
+                              target: ParquetTarget | None = None):
+    """Estimated patients seen in both of any two quarters (5% bound). One sketch a quarter
+    is stored in ``patient_sketches``; every pair is answered from those."""
+    visits, dedup = _visits(spark, source_dir, current_from)
+    return E.patients_in_both_quarters(_load(E.patient_sketches(visits, _as_date(as_of), deduplicated=dedup), "patient_sketches", target))
+
+
 # -- connectors --------------------------------------------------------------
 
 def site_latest_upload(spark: SparkSession, sources: SourceSet) -> DataFrame:

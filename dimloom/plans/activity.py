@@ -23,9 +23,11 @@ from dimloom.functions.dates import (
 )
 from dimloom.functions.text import fold_name, is_missing_name
 from dimloom.operators.calendar import explode_date_range
+from dimloom.operators.nearest import known_position, nearest
 from dimloom.operators.versions import current_rows, current_versions
 from dimloom.plans.dimensions import last_upload_day_per_site, last_visit_per_site
 from dimloom.plans.patients import CURRENT_VISITS_CTE
+from dimloom.sources.workspace import scratch_table
 
 
 def latest_visit_per_site(visits: DataFrame) -> DataFrame:
@@ -342,6 +344,37 @@ def silent_sites(sites: DataFrame, manifests: DataFrame, as_of: dt.date | None =
             .select("mfl_code", "last_upload_day", silent.cast("int").alias("days_silent")))
 
 
+def nearest_uploading_site(sites: DataFrame, manifests: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """For each silent site the nearest listed site that isn't silent, with the distance.
+
+    A site listed at several positions counts at each. Both are NULL for a silent site
+    without a position, or if no uploading site has one.
+    """
+    silent, _ = scratch_table(silent_sites(sites, manifests, as_of, days).select("mfl_code"), "silent-sites")
+    placed = (sites.where(F.col("mfl_code").isNotNull() & known_position("longitude", "latitude"))
+              .select("mfl_code", F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat")).distinct())
+    waiting = placed.join(silent, "mfl_code", "left_semi")
+    found = nearest(waiting, placed.join(silent, "mfl_code", "left_anti").withColumnRenamed("mfl_code", "id"))
+    best = waiting.join(found, ["lon", "lat"]).groupBy("mfl_code").agg(F.min(F.struct("km", "id")).alias("best"))
+    return silent.join(best, "mfl_code", "left").select("mfl_code", F.col("best.id").alias("nearest_mfl_code"), F.col("best.km").alias("distance_km"))
+
+
+# As of 2026-06-30, by measuring every pair. Distances in metres, as engines differ in the last digits.
+NEAREST_UPLOADING_SITE_SQL = """
+WITH l AS (SELECT site_code, max(CAST(date_received AS DATE)) AS d FROM upload_manifests
+           WHERE CAST(date_received AS DATE) <= DATE '2026-06-30' GROUP BY site_code),
+s AS (SELECT DISTINCT mfl_code, coalesce(DATE '2026-06-30' - l.d > 30, true) AS silent
+      FROM emr_sites LEFT JOIN l ON mfl_code = site_code WHERE mfl_code IS NOT NULL),
+p AS (SELECT DISTINCT mfl_code, silent, radians(longitude) AS lon, radians(latitude) AS lat FROM emr_sites JOIN s USING (mfl_code)
+      WHERE longitude <> 0 AND latitude <> 0 AND abs(longitude) <= 180 AND abs(latitude) <= 90),
+pairs AS (SELECT a.mfl_code, b.mfl_code AS other, 12742 * asin(sqrt(least(1, power(sin((a.lat - b.lat) / 2), 2)
+                 + cos(a.lat) * cos(b.lat) * power(sin((a.lon - b.lon) / 2), 2)))) AS km
+          FROM p a JOIN p b ON a.silent AND NOT b.silent),
+best AS (SELECT mfl_code, arg_min(other, (km, other)) AS nearest_mfl_code, min(km) AS km FROM pairs GROUP BY mfl_code)
+SELECT mfl_code, nearest_mfl_code, round(km, 3) AS distance_km FROM s LEFT JOIN best USING (mfl_code) WHERE silent
+"""
+
+
 # With the default reporting date (latest upload day) and 30 days.
 SILENT_SITES_SQL = """
 WITH p AS (SELECT max(CAST(date_received AS DATE)) AS as_of FROM upload_manifests),

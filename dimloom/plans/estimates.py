@@ -10,9 +10,12 @@ defaults keep the stated bound at five or more standard errors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import PLACEHOLDER_DAY, calendar_day
 from dimloom.operators.versions import current_versions
 
 # lg_config_k 14: about 0.8% standard error, for a 5% bound.
@@ -21,6 +24,33 @@ SITE_SKETCH_LG_K = 14
 GLOBAL_SKETCH_LG_K = 16
 
 
+# lg_config_k 14 of a theta sketch: under 0.8% of the patients in either set as standard error, for a 5% bound.
+QUARTER_SKETCH_LG_K = 14
+
+
+def patient_sketches(visits: DataFrame, as_of: dt.date, lg_config_k: int = QUARTER_SKETCH_LG_K, *,
+                     deduplicated: bool = False) -> DataFrame:
+    """A theta sketch of the patients seen in each fiscal quarter; sketches of two
+    quarters intersect, which counts of distinct patients can't."""
+    day = calendar_day("visit_date")
+    quarter = F.year(day) * 4 + F.quarter(day) - 1
+    return (current_versions(visits, ["visit_id", "site_code", "patient_pk", "visit_date"], deduplicated=deduplicated)
+            .where(F.col("site_code").isNotNull() & F.col("patient_pk").isNotNull() & (day != F.lit(PLACEHOLDER_DAY)) & (day <= F.lit(as_of)))
+            .select(quarter.alias("quarter"), F.xxhash64("site_code", "patient_pk").alias("patient"), day.alias("day"))
+            .groupBy("quarter").agg(F.theta_sketch_agg("patient", lg_config_k).alias("patients"), F.max("day").alias("day"))
+            .select("quarter", F.last_day(F.add_months(F.trunc("day", "quarter"), 2)).alias("period_end"), "patients"))
+
+
+def patients_in_both_quarters(sketches: DataFrame) -> DataFrame:
+    """Estimated patients seen in both of any two quarters, from their sketches alone."""
+    latest = sketches.select(F.max("quarter")).scalar()
+    first = sketches.select("quarter", F.col("period_end").alias("first_period_end"), F.col("patients").alias("before")).where(F.col("quarter") < latest)
+    later = first.withColumn("quarter", F.explode(F.sequence(F.col("quarter") + 1, latest)))
+    both = F.theta_sketch_estimate(F.theta_intersection("before", "patients"))
+    return later.join(sketches, "quarter").select("first_period_end", F.col("period_end").alias("second_period_end"),
+                                                  both.cast("double").alias("patients_estimate"))
+
+
 def approx_distinct_patients_per_site(visits: DataFrame, lg_config_k: int = SITE_SKETCH_LG_K) -> DataFrame:
     """Estimated distinct non-NULL patient keys per non-NULL site code."""
     return (visits.where(F.col("site_code").isNotNull())

@@ -16,9 +16,10 @@ A record without any visit by the last quarter end has a single row there, coded
 A visit without a date, or dated 1900-01-01, isn't counted; a return date on or before
 the visit counts as not booked.
 
-Visits, exits and register rows are reduced to one row per record and quarter with an
-event. Running maxima carry them forward and each such row is then repeated for the
-quarters up to the next, so rows multiply only in the last step.
+Visits are reduced to one row per record and quarter by a hash aggregate. Running maxima
+over these, the exits and the register rows carry everything forward, and each quarter's
+last row is then repeated for the quarters up to the next, so rows multiply only in the
+last step.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from dimloom.functions.dates import (
     other_of_pair_key,
 )
 from dimloom.operators.versions import current_versions
+from dimloom.plans.patients import CURRENT_VISITS_CTE
 
 RECORD = ["site_code", "patient_pk"]
 EXIT_CODES = {"dead": "D", "stopped": "S", "transferred out": "T", "loss to follow up": "L"}
@@ -60,6 +62,11 @@ def last_quarter(as_of: dt.date) -> int:
     return tomorrow.year * 4 + (tomorrow.month - 1) // 3 - 1
 
 
+def at_last_quarter(history: DataFrame, as_of: dt.date) -> DataFrame:
+    """The history's rows at the last quarter end by ``as_of``: one for each record."""
+    return history.where(F.col("period_end") == _quarter_end(F.lit(last_quarter(as_of))))
+
+
 def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame, as_of: dt.date,
                         grace_days: int = 30, *, deduplicated: bool = False) -> DataFrame:
     """One row per registered record and fiscal quarter end, with its outcome code."""
@@ -68,18 +75,15 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame
     booked = F.when(F.col("next_appointment_date") > day, F.col("next_appointment_date"))
     seen = (current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"],
                              deduplicated=deduplicated)
-            .where(day.isNotNull() & (day != F.lit(PLACEHOLDER_DAY)))
-            .select(*RECORD, _quarter(day).alias("quarter"), day_pair_key(day, booked).alias("visit"),
-                    day.alias("first_visit_day")))
+            .where(day.isNotNull() & (day != F.lit(PLACEHOLDER_DAY)) & (F.col("site_code") > 0) & F.col("patient_pk").isNotNull())
+            .groupBy(*RECORD, _quarter(day).alias("quarter"))
+            .agg(F.max(day_pair_key(day, booked)).alias("visit"), F.min(day).alias("first_visit_day")))
     reason = F.create_map(*[F.lit(x) for pair in EXIT_CODES.items() for x in pair])[F.lower(F.trim("exit_reason"))]
     left = (exits.where(F.col("exit_date").isNotNull()).withColumn("code", reason).where("code is not null")
             .select(*RECORD, _quarter("exit_date").alias("quarter"), F.struct("exit_date", "exit_id", "code").alias("exit")))
     registered = register.select(*RECORD, F.lit(last).alias("quarter"), F.lit(True).alias("registered"))
     events = (seen.unionByName(left, allowMissingColumns=True).unionByName(registered, allowMissingColumns=True)
-              .where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull() & (F.col("quarter") <= last))
-              .groupBy(*RECORD, "quarter")
-              .agg(F.max("visit").alias("visit"), F.min("first_visit_day").alias("first_visit_day"),
-                   F.max("exit").alias("exit"), F.bool_or("registered").alias("registered")))
+              .where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull() & (F.col("quarter") <= last)))
 
     whole = Window.partitionBy(*RECORD)
     in_order = whole.orderBy("quarter")
@@ -88,8 +92,10 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame
         *RECORD, "quarter", F.max("visit").over(so_far).alias("visit"), F.max("exit").over(so_far).alias("exit"),
         F.min("first_visit_day").over(so_far).alias("first_visit_day"),
         F.lead("quarter").over(in_order).alias("next"), F.bool_or("registered").over(whole).alias("registered"))
-    # The register's own event stands at the last quarter, so every record has a row there.
-    rows = (known.where(F.col("registered") & (F.col("visit").isNotNull() | (F.col("quarter") == last)))
+    # A quarter's last row has seen all of it. The register's own event stands at the last
+    # quarter, so every record has a row there.
+    closing = F.col("next").isNull() | (F.col("next") > F.col("quarter"))
+    rows = (known.where(F.col("registered") & closing & (F.col("visit").isNotNull() | (F.col("quarter") == last)))
             .withColumn("quarter", F.explode(F.sequence("quarter", F.coalesce(F.col("next") - 1, F.lit(last)))))
             .withColumns({"period_end": _quarter_end(F.col("quarter")), "last_visit_day": day_of_pair_key("visit"),
                           "return_date": other_of_pair_key("visit")}))
@@ -102,6 +108,46 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame
                        "return_date")
 
 
+# As of 2026-06-30, by looking at all visits and exits for every quarter end.
+HISTORY_CTE = CURRENT_VISITS_CTE + """,
+rec AS (SELECT DISTINCT site_code, patient_pk FROM patient_register WHERE site_code > 0 AND patient_pk IS NOT NULL),
+v AS (SELECT site_code, patient_pk, CAST(visit_date AS DATE) AS d,
+             CASE WHEN next_appointment_date > CAST(visit_date AS DATE) THEN next_appointment_date ELSE DATE '0001-01-01' END AS back
+      FROM cur WHERE CAST(visit_date AS DATE) <> DATE '1900-01-01'),
+x AS (SELECT site_code, patient_pk, exit_date AS d, exit_id AS i,
+             CASE lower(trim(exit_reason, ' ')) WHEN 'dead' THEN 'D' WHEN 'stopped' THEN 'S' WHEN 'transferred out' THEN 'T'
+                  WHEN 'loss to follow up' THEN 'L' END AS code
+      FROM patient_exits WHERE exit_date IS NOT NULL),
+ends AS (SELECT last_day(CAST(m AS DATE)) AS period_end
+         FROM generate_series(DATE '1900-03-01', DATE '2026-06-01', INTERVAL 3 MONTH) AS t(m)),
+seen AS (SELECT site_code, patient_pk, period_end, min(d) AS first_visit_day, max({'d': d, 'back': back}) AS l
+         FROM rec JOIN v USING (site_code, patient_pk) JOIN ends ON d <= period_end GROUP BY ALL),
+gone AS (SELECT site_code, patient_pk, period_end, max({'d': d, 'i': i, 'code': code}) AS x
+         FROM x JOIN ends ON d <= period_end WHERE code IS NOT NULL GROUP BY ALL),
+history AS (
+  SELECT site_code, patient_pk, period_end,
+         CASE WHEN x.d >= l.d THEN x.code
+              WHEN date_trunc('quarter', first_visit_day) = date_trunc('quarter', period_end) THEN 'NP'
+              WHEN period_end <= greatest(l.d, l.back) + 30 THEN 'V' ELSE 'uL' END AS art_outcome,
+         first_visit_day, l.d AS last_visit_day, nullif(l.back, DATE '0001-01-01') AS return_date
+  FROM seen LEFT JOIN gone USING (site_code, patient_pk, period_end)
+  UNION ALL
+  SELECT site_code, patient_pk, DATE '2026-06-30', 'NV', NULL, NULL, NULL
+  FROM rec WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.site_code = rec.site_code AND s.patient_pk = rec.patient_pk))
+"""
+ART_OUTCOME_HISTORY_SQL = "WITH " + HISTORY_CTE + "SELECT * FROM history"
+RETENTION_SURVIVAL_SQL = "WITH " + HISTORY_CTE + """,
+h AS (SELECT *, min(period_end) OVER (PARTITION BY site_code, patient_pk) AS cohort,
+             coalesce(sum(CAST(art_outcome NOT IN ('NP', 'V') AS INTEGER)) OVER (
+               PARTITION BY site_code, patient_pk ORDER BY period_end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ended
+      FROM history WHERE art_outcome <> 'NV'),
+q AS (SELECT cohort, CAST(date_diff('quarter', cohort, period_end) AS INTEGER) AS quarters_since_start, count(*) AS at_risk,
+             count(*) FILTER (art_outcome IN ('S', 'D', 'L', 'uL')) AS lost, count(*) FILTER (art_outcome = 'T') AS transferred
+      FROM h WHERE ended = 0 GROUP BY ALL)
+SELECT *, product(1 - lost / at_risk) OVER (PARTITION BY cohort ORDER BY quarters_since_start) AS retention FROM q
+"""
+
+
 def art_outcome_summary(history: DataFrame) -> DataFrame:
     """Records per site, quarter end and outcome, from the outcome history.
 
@@ -131,6 +177,32 @@ def art_retention_by_cohort(history: DataFrame, start_month: int = 10) -> DataFr
     return counts.withColumn("retention", F.when(staying > 0, F.col("active") / staying))
 
 
+def retention_survival(history: DataFrame) -> DataFrame:
+    """The share of each start cohort still in care, by quarters since the start.
+
+    A record is at risk until its first outcome other than ``NP`` or ``V``. Transfers,
+    and records still in care at the end, leave the count without lowering retention;
+    who comes back after a loss doesn't count again.
+    """
+    quarter, code = _quarter("period_end"), F.col("art_outcome")
+    ended = ~code.isin(ON_TREATMENT)
+    # Twice the quarter, plus one for a transfer, so that one number tells both.
+    end = F.min(F.when(ended, quarter * 2 + F.when(code == "T", 1).otherwise(0)))
+    spans = (history.where(F.col("first_visit_day").isNotNull())
+             .groupBy(*RECORD, "first_visit_day").agg(end.alias("end"), F.max(quarter).alias("last")))
+    cohort = _quarter("first_visit_day")
+    counts = spans.groupBy(cohort.alias("start"), (F.coalesce(F.floor(F.col("end") / 2), "last") - cohort).cast("int").alias("until"),
+                           (F.col("end") % 2).alias("how")).agg(F.count(F.lit(1)).alias("records"))
+    # From here on there is a row per cohort and quarter, not per record.
+    quarters = counts.withColumn("quarters_since_start", F.explode(F.sequence(F.lit(0), "until")))
+    left = lambda how: F.sum(F.when((F.col("until") == F.col("quarters_since_start")) & (F.col("how") == how), F.col("records")).otherwise(0))
+    risks = quarters.groupBy("start", "quarters_since_start").agg(
+        F.sum("records").alias("at_risk"), left(0).alias("lost"), left(1).alias("transferred"))
+    so_far = Window.partitionBy("start").orderBy("quarters_since_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return risks.select(_quarter_end(F.col("start")).alias("cohort"), "quarters_since_start", "at_risk", "lost", "transferred",
+                        F.product(1 - F.col("lost") / F.col("at_risk")).over(so_far).alias("retention"))
+
+
 def art_history_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Records per quarter end and pair of outcomes in two histories.
 
@@ -143,6 +215,18 @@ def art_history_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
             .groupBy("period_end", "old_outcome", "new_outcome").agg(F.count(F.lit(1)).alias("records")))
 
 
+def sex_and_birth(register: DataFrame) -> DataFrame:
+    """``sex`` and ``born`` of every record, from all its register rows; NULL where
+    those contradict each other or say nothing."""
+    gender = F.lower(F.trim("gender"))
+    born = F.when(F.col("dob") != F.lit(PLACEHOLDER_DAY), F.col("dob"))
+    people = register.groupBy(*RECORD).agg(
+        F.bool_or(gender.isin("f", "female")).alias("f"), F.bool_or(gender.isin("m", "male")).alias("m"),
+        F.min(born).alias("born"), F.max(born).alias("other"))
+    sex = F.when(F.col("f") & ~F.coalesce("m", F.lit(False)), "F").when(F.col("m") & ~F.coalesce("f", F.lit(False)), "M")
+    return people.select(*RECORD, sex.alias("sex"), F.when(F.col("born") == F.col("other"), F.col("born")).alias("born"))
+
+
 def on_treatment_by_age_sex(history: DataFrame, register: DataFrame, sites: DataFrame) -> DataFrame:
     """Records on treatment per quarter end, county, sex and five-year age band.
 
@@ -150,13 +234,7 @@ def on_treatment_by_age_sex(history: DataFrame, register: DataFrame, sites: Data
     those contradict each other or say nothing. A site listed in several counties
     counts in each; an unlisted one under NULL.
     """
-    gender = F.lower(F.trim("gender"))
-    born = F.when(F.col("dob") != F.lit(PLACEHOLDER_DAY), F.col("dob"))
-    people = register.groupBy(*RECORD).agg(
-        F.bool_or(gender.isin("f", "female")).alias("f"), F.bool_or(gender.isin("m", "male")).alias("m"),
-        F.min(born).alias("born"), F.max(born).alias("other"))
-    sex = F.when(F.col("f") & ~F.coalesce("m", F.lit(False)), "F").when(F.col("m") & ~F.coalesce("f", F.lit(False)), "M")
-    people = people.select(*RECORD, sex.alias("sex"), F.when(F.col("born") == F.col("other"), F.col("born")).alias("born"))
+    people = sex_and_birth(register)
     had_birthday = date_key("period_end") % 10000 >= date_key("born") % 10000
     age = F.year("period_end") - F.year("born") - F.when(had_birthday, 0).otherwise(1)
     counted = (history.where(F.col("art_outcome").isin(ON_TREATMENT)).join(people, RECORD)

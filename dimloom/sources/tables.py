@@ -74,6 +74,26 @@ class JdbcSource:
                                        **partitioning), table)
 
 
+@dataclass(frozen=True)
+class CatalogSource:
+    """Source tables in a database that takes over filters and grouped aggregates, so
+    that a maximum per site doesn't bring every row across the connection.
+
+    ``schema`` is the database's schema. Table names are as the database spells them: the
+    logical name, in upper case if ``upper``.
+    """
+
+    connection: object
+    schema: str
+    upper: bool = False
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        from dimloom.sources.jdbc import database_catalog
+
+        name = table.upper() if self.upper else table
+        return conform(spark.table(f"{database_catalog(spark, self.connection)}.{self.schema}.{name}"), table)
+
+
 @dataclass(frozen=True)
 class SourceSet:
     """Where each source lives: the operational store and the central upload

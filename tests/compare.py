@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = ("emr_sites", "patient_register", "who_baselines", "patient_visits",
-                 "upload_manifests")
+                 "upload_manifests", "patient_exits")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

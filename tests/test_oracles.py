@@ -4,7 +4,8 @@ import pytest
 
 from compare import assert_same_rows
 from dimloom import jobs
-from dimloom.plans import activity, dimensions, estimates, linkage, patients, quality, refresh
+from dimloom.plans import (activity, dimensions, episodes, estimates, linkage, outcomes, patients, people, quality, refresh,
+                           uploads)
 
 CASES = [
     (jobs.sites_without_visits, quality.SITES_WITHOUT_VISITS_SQL),
@@ -54,6 +55,13 @@ CASES = [
     (jobs.upload_gaps_per_site, activity.UPLOAD_GAPS_PER_SITE_SQL),
     (jobs.silent_sites, activity.SILENT_SITES_SQL),
     (jobs.site_days_without_visits, activity.SITE_DAYS_WITHOUT_VISITS_SQL),
+    (jobs.site_system_history, uploads.SITE_SYSTEM_HISTORY_SQL),
+    (jobs.reported_patient_shifts, uploads.REPORTED_PATIENT_SHIFTS_SQL),
+    (jobs.who_stage_at_visit, episodes.WHO_STAGE_AT_VISIT_SQL),
+    (jobs.care_across_sites, episodes.CARE_ACROSS_SITES_SQL),
+    (jobs.art_outcome_history, outcomes.ART_OUTCOME_HISTORY_SQL),
+    (jobs.retention_survival, outcomes.RETENTION_SURVIVAL_SQL),
+    (jobs.on_treatment_by_funder, people.ON_TREATMENT_BY_FUNDER_SQL),
 ]
 
 

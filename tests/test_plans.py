@@ -92,3 +92,8 @@ def test_propagation_rounds_use_hash_aggregates(spark):
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "rid BIGINT, label BIGINT")
     plan = _plan(_propagate(links, "k", labels))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_outcome_history_aggregates_visits_with_hash_tables(spark, sf_small):
+    plan = _plan(jobs.art_outcome_summary(spark, sf_small))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -169,3 +169,23 @@ def test_compact_command_folds_both_logs(spark, tmp_path, odd):
     assert len(target.log_paths(spark, "current_visits")) == 1
     assert _same(S.read_current_visits(spark, target), current_versions(visits))
     assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
+
+
+def test_silence_alerts_across_restarts(spark, tmp_path):
+    """Uploads made up for three sites, some arriving late; a restart after every batch."""
+    from dimloom.streaming.alerts import read_alert_log, stream_silence_alerts
+
+    D = dt.date
+    batches = [[(1, D(2024, 1, 1)), (2, D(2024, 1, 1)), (2, D(2024, 5, 20)), (3, D(2024, 5, 30))],
+               [(1, D(2024, 5, 25)), (1, D(2024, 1, 1))],                                  # site 1 is back
+               [(2, D(2024, 3, 1)), (1, D(2025, 1, 1)), (None, D(2024, 1, 1))],            # splits the silence of site 2
+               [(1, D(2024, 1, 1 + 29)), (1, D(2024, 2, 28)), (1, D(2024, 3, 28)), (1, D(2024, 4, 26))]]  # there was none at site 1
+    frames = [spark.createDataFrame([(i, site, dt.datetime(d.year, d.month, d.day, 12), "A", "1", "Full", 1) for i, (site, d) in enumerate(b)],
+                                    UPLOAD_MANIFESTS) for b in batches]
+    target = _run_batches(spark, tmp_path, frames, lambda s, t, c: stream_silence_alerts(s, t, c, D(2024, 6, 15)), UPLOAD_MANIFESTS)
+    assert {tuple(r) for r in target.read(spark, "site_silences").collect()} == {
+        (2, D(2024, 1, 1), D(2024, 2, 1), D(2024, 3, 1)), (2, D(2024, 3, 1), D(2024, 4, 1), D(2024, 5, 20))}
+    log = sorted((r.site_code, r.silent_since, r.change, r.resumed_day) for r in read_alert_log(spark, target).collect() if r.site_code == 1)
+    assert log == [(1, D(2024, 1, 1), "raised", None), (1, D(2024, 1, 1), "resumed", D(2024, 5, 25)), (1, D(2024, 1, 1), "withdrawn", None)]
+    changes = [r.change for r in read_alert_log(spark, target).where("site_code = 2").collect()]
+    assert sorted(changes) == ["raised", "raised", "resumed"]
