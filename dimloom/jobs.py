@@ -25,7 +25,9 @@ from dimloom.plans import dimensions as D
 from dimloom.plans import episodes as V
 from dimloom.plans import estimates as E
 from dimloom.plans import incremental as I
+from dimloom.plans import interruptions as K
 from dimloom.plans import linkage as L
+from dimloom.plans import matching as M
 from dimloom.plans import outcomes as O
 from dimloom.plans import patients as P
 from dimloom.plans import people as N
@@ -312,6 +314,16 @@ def treatment_returns(spark, source_dir, as_of=REPORTING_DAY, days: int = 30,
     return P.treatment_returns(visits, _as_date(as_of), days, deduplicated=dedup)
 
 
+def interruption_risk(spark, source_dir, cut_off="2025-12-31", days: int = 30):
+    """Who is likely to stay away after the next appointment, learned from earlier ones."""
+    return K.interruption_risk(_read(spark, source_dir, "patient_visits"), _as_date(cut_off), days)
+
+
+def likely_same_person(spark, source_dir, least: float = 0.5):
+    """Pairs of records that likely belong to one person though no shared identifier links them."""
+    return M.likely_same_person(_read(spark, source_dir, "patient_register"), patient_record_links(spark, source_dir), least)
+
+
 def patient_record_links(spark, source_dir):
     """Site-level patient records grouped into people through shared identifiers."""
     return L.patient_record_links(_read(spark, source_dir, "patient_register"))
