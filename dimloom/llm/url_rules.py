@@ -32,6 +32,12 @@ BLOCK_PATTERNS = [*(f"^{w}^" for w in BLOCK_WORDS), *(f"||^{w}^" for w in BLOCK_
 _PARTS = {"*": ".*", "^": "(?:(?<![a-z0-9])|(?![a-z0-9]))"}
 
 
+def read_patterns(path: str) -> list[str]:
+    """Patterns from a text file, one a line; blank lines and those after "#" are left out."""
+    with open(path, encoding="utf-8") as f:
+        return [line for raw in f if (line := raw.strip()) and not line.startswith("#")]
+
+
 def literal_words(pattern: str) -> list[str]:
     """Words that stand whole in every address the pattern fits."""
     return re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", pattern.lower())
@@ -77,7 +83,8 @@ def judge_urls(pages: DataFrame, url_col: str = "url", host_rules: Sequence[tupl
                patterns: Sequence[str] = BLOCK_PATTERNS, keep=None) -> DataFrame:
     """``pages`` with ``host``, ``path``, the host ``rule`` that decided (if any) and
     ``verdict``, allow or block. A missing or relative address has an empty host
-    and path, and is allowed unless a pattern fits it."""
+    and path, and is allowed unless a pattern fits it. Of host rules that fit, the longest
+    decides, and of equally long ones the last by alphabet."""
     words = sorted({w for p in patterns for w in literal_words(p)})
     seen = (pages.select(F.explode(F.array_distinct(F.split(F.lower(F.col(url_col)), "[^a-z0-9]+"))).alias("word"))
             .where(F.col("word").isin(words)).groupBy("word").count())
