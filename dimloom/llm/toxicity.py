@@ -24,20 +24,39 @@ from dimloom.llm.texts import RunHasher, map_texts, slices, utf8_parts, words_of
 from dimloom.sources.workspace import scratch_table
 
 
+# First two UTF-8 bytes of letters that are written without spaces between words:
+# Thai and Lao, Burmese, Khmer, Japanese and Chinese, rare Chinese characters.
+UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xF0A0, 0xF0B3)]
+
+
 def word_hashes(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
     """``(text, hash)`` of every word, and of its first four, five and six letters,
-    which stand for its inflections and compounds."""
+    which stand for its inflections and compounds. In scripts without spaces, also
+    of every two and three letters in a row."""
     text, start, stop, low = words_of(*utf8_parts(texts))
-    stops = [np.minimum(stop, start + n) for n in (4, 5, 6)]
-    return np.tile(text, 4), hasher(low, np.tile(start, 4), np.concatenate([stop, *stops]))
+    begins = (low & 0xC0) != 0x80
+    letters = np.r_[np.flatnonzero(begins), np.full(7, len(low))]
+    nth = np.cumsum(begins)[start] - 1
+    found = [(text, start, stop), *((text, start, np.minimum(stop, letters[nth + n])) for n in (4, 5, 6))]
+    wide = np.flatnonzero(low[letters[:-7]] >= 0xE0)
+    lead = low[letters[wide]].astype(np.int64) << 8 | low[letters[wide] + 1]
+    wide = wide[np.any([(lead >= a) & (lead <= b) for a, b in UNSPACED], axis=0)]
+    word = np.searchsorted(start, letters[wide], "right") - 1
+    for n in (2, 3):
+        inside = letters[wide + n] <= stop[word]
+        found.append((text[word][inside], letters[wide][inside], letters[wide + n][inside]))
+    text, start, stop = map(np.concatenate, zip(*found))
+    return text, hasher(low, start, stop)
 
 
 class Presence:
-    """Which texts contain which words, as index pairs."""
+    """Which texts contain which words, as index pairs. Texts with the same words can
+    stand as one, with their number in ``counts``."""
 
-    def __init__(self, found: pa.ChunkedArray, words: int):
+    def __init__(self, found: pa.ChunkedArray, words: int, counts: np.ndarray | None = None):
         lists = found.combine_chunks()
         self.texts, self.words = len(lists), words
+        self.share = np.full(self.texts, 1 / self.texts) if counts is None else counts / counts.sum()
         self.text, self.word = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
 
     def per_text(self, weights: np.ndarray) -> np.ndarray:
@@ -65,16 +84,16 @@ class WordModel:
         it, as does what they can add to the slope; else rare words would count nothing.
         """
         moment, spread = np.zeros(len(self.words) + 1), np.zeros(len(self.words) + 1)
-        common = toxic.per_word(np.full(toxic.texts, 1 / toxic.texts))
+        common = toxic.per_word(toxic.share)
         theta = np.r_[np.clip(np.log((common + 1e-9) / (share + 1e-9)), 0, 4), -2.0]
         for step in range(1, steps + 1):
             # Sigmoid loss: s(-z) for a toxic text, s(z) for a clean one.
             p, u = (1 / (1 + np.exp(-np.clip(x.per_text(theta[:-1]) + theta[-1], -30, 30))) for x in (toxic, unlabelled))
-            on_toxic, on_all = p * (1 - p) / len(p), u * (1 - u) / len(u)
+            on_toxic, on_all = toxic.share * p * (1 - p), unlabelled.share * u * (1 - u)
             pull = np.r_[toxic.per_word(on_toxic), on_toxic.sum()]
             clean = np.r_[unlabelled.per_word(on_all), on_all.sum()] - prior * pull
             # Below zero the clean part overfits, so the step goes back up.
-            slope = clean - prior * pull if u.mean() >= prior * p.mean() else -clean
+            slope = clean - prior * pull if unlabelled.share @ u >= prior * (toxic.share @ p) else -clean
             slope += ridge * np.r_[theta[:-1] * np.minimum(1, 100 * common), 0]
             moment, spread = 0.9 * moment + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
             theta -= rate * moment / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
@@ -127,28 +146,44 @@ def count_texts(docs: DataFrame, text_col: str, words: np.ndarray) -> np.ndarray
     return n
 
 
+def _words_present(docs: DataFrame, text_col: str, model: WordModel, keep: list[str]) -> DataFrame:
+    """``words``, the sorted places in the model of the words each text contains."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def make():
+        listed, hasher = shared.value, RunHasher()
+
+        def run(texts):
+            text, at = listed.present(texts, hasher)
+            ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+            return [pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(at))]
+        return run
+    return map_texts(docs, text_col, [T.StructField("words", T.ArrayType(T.LongType()))], make, keep)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_rows: int = 10_000) -> WordModel:
-    """A model from at most ``max_rows`` confirmed toxic documents and as many
-    unlabelled ones, both chosen by a hash of the id. Its words are all those in
-    excess among the toxic ones over all documents.
+          label_col: str = "toxic", max_rows: int = 10_000, shard_rows: int = 250_000) -> WordModel:
+    """A model from confirmed toxic documents and all documents as unlabelled text.
+
+    At most ``max_rows`` of the toxic ones serve, chosen by a hash of the id. The model's
+    words are all those in excess among them. The class prior is the toxic share among
+    labelled documents; labels serve for nothing else.
 
-    The class prior is the toxic share among labelled documents. Labels serve for
-    nothing else: unlabelled documents are drawn from all.
+    All documents are dealt over shards of about ``shard_rows`` by a hash, and in each
+    those with the same telling words are counted together. Every shard fits the
+    weights to the toxic documents and its own texts, and the model takes their mean.
     """
     known = labels.where(F.col(label_col).isNotNull())
     prior = known.agg(F.avg((F.col(label_col) == 1).cast("double"))).first()[0] or 0.0
-    toxic = sample_labels(known.where(F.col(label_col) == 1), id_col, label_col, max_rows).select(id_col, F.lit(1).alias("_toxic"))
-    others = (docs.where(F.col(id_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col)
-              .limit(max_rows).select(id_col, F.lit(0).alias("_toxic")))
-    sample, _ = scratch_table(docs.select(id_col, text_col).join(F.broadcast(toxic.unionByName(others)), id_col)
-                              .select(F.col(text_col).alias("text"), "_toxic"), "toxicity-sample")  # bounded by max_rows
-    sizes = {r["_toxic"]: r["count"] for r in sample.groupBy("_toxic").count().collect()}
-    if len(sizes) < 2:
+    chosen = sample_labels(known.where(F.col(label_col) == 1), id_col, label_col, max_rows).select(id_col)
+    toxic, _ = scratch_table(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)  # bounded by max_rows
+                             .select(F.col(text_col).alias("text")), "toxicity-sample")
+    size = toxic.count()
+    if not size:
         return WordModel(np.zeros(0, np.uint64))
-    words = map_texts(sample.where("_toxic = 1"), "text", [T.StructField("words", T.ArrayType(T.LongType()))], _distinct_words, [])
+    words = map_texts(toxic, "text", [T.StructField("words", T.ArrayType(T.LongType()))], _distinct_words, [])
     often = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("t")).where("t >= 3").toArrow()
-    word, t = often["word"].to_numpy().view(np.uint64), often["t"].to_numpy() / sizes[1]
+    word, t = often["word"].to_numpy().view(np.uint64), often["t"].to_numpy() / size
     order = np.argsort(word)
     word, t = word[order], t[order]
     if not len(word):
@@ -156,22 +191,24 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # Words in excess among toxic texts, by standard errors.
     total = docs.count()
     u = (count_texts(docs, text_col, word) + 1) / (total + 1)
-    telling = (t - u) / np.sqrt(u * (1 - u) / sizes[1] + 1e-9) > 4
-    model = WordModel(word[telling])
+    telling = (t - u) / np.sqrt(u * (1 - u) / size + 1e-9) > 4
+    model, share, prior = WordModel(word[telling]), u[telling], float(np.clip(prior, 1e-3, 0.9))
     if not len(model.words):
         return model
-
-    def make():
-        hasher = RunHasher()
-
-        def run(texts):
-            text, at = model.present(texts, hasher)
-            ends = np.cumsum(np.bincount(text, minlength=len(texts)))
-            return [pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(at))]
-        return run
-    rows = map_texts(sample, "text", [T.StructField("words", T.ArrayType(T.LongType()))], make, ["_toxic"]).toArrow()
-    with_words = [Presence(rows.filter(pc.equal(rows["_toxic"], x))["words"], len(model.words)) for x in (1, 0)]
-    return model.fit(*with_words, u[telling], float(np.clip(prior, 1e-3, 0.9)))
+    known_toxic = _words_present(toxic, "text", model, []).toArrow()["words"]
+
+    def fit(shard: pa.Table) -> pa.Table:
+        n = len(model.words)
+        fitted = WordModel(model.words).fit(Presence(known_toxic, n), Presence(shard["words"], n, shard["n"].to_numpy()), share, prior)
+        return pa.table({"word": np.arange(n + 1), "weight": np.r_[fitted.weights, fitted.bias]})
+
+    shard = F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(-(-total // shard_rows)))
+    alike = (_words_present(docs.select(F.col(text_col).alias("text"), shard.alias("shard")), "text", model, ["shard"])
+             .groupBy("shard", "words").agg(F.count(F.lit(1)).alias("n")))
+    weights = (alike.groupBy("shard").applyInArrow(fit, "word bigint, weight double")
+               .groupBy("word").agg(F.avg("weight").alias("weight")).toArrow().sort_by("word")["weight"].to_numpy())
+    model.weights, model.bias = weights[:-1], weights[-1]
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: WordModel, text_col: str = "text", keep=None) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -300,3 +301,29 @@ def test_toxic_words_of_a_rare_language_count(spark):
     unseen = [text(rare_plain, rare), text(plain, insults), text(rare_plain, []), text(plain, [])]
     found = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in unseen], "text string").coalesce(1), model).collect()
     assert [r.score >= 0.5 for r in found] == [True, True, False, False]
+
+
+def test_toxic_words_inside_text_without_spaces(spark):
+    """Chinese characters in random order, made up for the test; three pairs stand for insults."""
+    rnd = random.Random(13)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 400)]
+    insults = ["".join(rnd.sample(letters, 2)) for _ in range(3)]
+
+    def text(telling):
+        parts = ["".join(rnd.choices(letters, k=rnd.randint(5, 30))) for _ in range(4)]
+        return rnd.choice(telling).join(parts) if telling else "".join(parts)
+    docs = spark.createDataFrame([(i, text(insults if i < 300 else None)) for i in range(3000)], "doc_id int, text string")
+    labels = docs.where("doc_id < 900").selectExpr("doc_id", "int(doc_id < 300) as toxic")
+    unseen = spark.createDataFrame([(i, text(insults if i < 100 else None)) for i in range(300)], "doc_id int, text string")
+    for shard_rows in (250_000, 1000):  # one shard, and the mean of three
+        model = toxicity.train(docs, labels, shard_rows=shard_rows)
+        found = {r.doc_id for r in toxicity.score_toxicity(unseen, model).where("score >= 0.5").collect()}
+        assert len(found & set(range(100))) >= 95 and len(found - set(range(100))) <= 5
+
+
+def test_word_beginnings_count_letters():
+    """The first four letters of a Greek word hash like those four letters alone."""
+    texts = pa.array(["αβγδεζηθ", "αβγδ", None, "", "αβγ"])
+    text, h = toxicity.word_hashes(texts, toxicity.RunHasher())
+    of = [set(h[text == i].tolist()) for i in range(5)]
+    assert of[1] < of[0] and len(of[0]) == 4 and len(of[1]) == 1 and not of[2] and not of[3] and not of[4] & of[0]
