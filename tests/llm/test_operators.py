@@ -224,8 +224,20 @@ def test_items_found_within_edit_budget(spark):
     for block in (5000, 4):
         found = decontamination.find_items(*tables, block=block).collect()
         assert {(r.doc_id, r.item_id) for r in found} == expected
-    clean = decontamination.drop_contaminated(*tables)
-    assert {r.doc_id for r in clean.collect()} == {i for i, _ in docs} - {i for i, _ in expected}
+        clean = decontamination.drop_contaminated(*tables, block=block)
+        assert {r.doc_id for r in clean.collect()} == {i for i, _ in docs} - {i for i, _ in expected}
+
+
+def test_documents_are_read_once_for_many_blocks_of_items(spark, tmp_path):
+    items = spark.range(200).selectExpr("id as item_id", "concat('item number ', id, ' of a long list of questions') as text")
+    docs = spark.range(300).selectExpr("id as doc_id", "concat('before it. Item  Number ', id, ' of a long list of questions, after') as text", "id as t")
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    found = decontamination.find_items(stored, items, block=7, edit_rate=0)
+    assert sorted(tuple(r) for r in found.collect()) == [(i, i, 0) for i in range(200)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    left = decontamination.drop_contaminated(stored, items, block=7, edit_rate=0)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == list(range(200, 300))
 
 
 def test_archive_round_trip(spark):
