@@ -6,7 +6,6 @@
     python -m dimloom run visits_per_month --source /data/ods --current-from /warehouse/current \
         --output /reports/visits_per_month
 
-    python -m dimloom compact --target /warehouse/stream
     python -m dimloom load
 
 ``refresh`` replaces the six dimension tables of a Parquet warehouse and
@@ -14,10 +13,8 @@ prints their row counts. ``load`` also replaces the outcome history and takes it
 databases or folders from the session's settings (see ``dimloom.plans.warehouse``). ``run`` computes one report and writes it as
 Parquet; ``ingest_visits_dedup`` run with ``--output`` as a warehouse writes
 the current-visits table there, and visit reports given ``--current-from``
-read it instead of de-duplicating the visits again. ``compact`` folds the
-batch deltas of the streamed current-visits and daily-count tables into new
-bases; run it on a schedule when the stream jobs do not compact themselves. Run it with ``spark-submit`` to use a cluster; the session's
-``spark.checkpoint.dir`` should name shared storage.
+read it instead of de-duplicating the visits again. Run it with ``spark-submit``
+to use a cluster; the session's ``spark.checkpoint.dir`` should name shared storage.
 """
 
 from __future__ import annotations
@@ -29,7 +26,6 @@ import sys
 from pyspark.sql import SparkSession
 
 from dimloom import jobs
-from dimloom.streaming import jobs as streaming
 from dimloom.sources.targets import ParquetTarget
 
 
@@ -47,7 +43,7 @@ def report_jobs() -> dict:
 
 
 def main(argv=None) -> int:
-    """Parse the command line and run ``refresh``, ``run`` or ``compact``."""
+    """Parse the command line and run ``refresh``, ``run`` or ``load``."""
     parser = argparse.ArgumentParser(prog="dimloom")
     sub = parser.add_subparsers(dest="command", required=True)
     ref = sub.add_parser("refresh", help="rebuild and replace the six dimensions")
@@ -61,8 +57,6 @@ def main(argv=None) -> int:
                      help="new folder for the result (for ingest_visits_dedup: the warehouse)")
     run.add_argument("--current-from",
                      help="warehouse holding the current-visits table, for visit reports")
-    com = sub.add_parser("compact", help="fold streamed batch deltas into new bases")
-    com.add_argument("--target", required=True, help="warehouse the stream jobs write")
     sub.add_parser("load", help="load the warehouse that the session's settings describe")
     args = parser.parse_args(argv)
 
@@ -74,10 +68,6 @@ def main(argv=None) -> int:
     elif args.command == "load":
         for row in jobs.load_warehouse(spark).collect():
             print(f"{row.target}\t{row.table_name}\t{row.row_count}")
-    elif args.command == "compact":
-        target = ParquetTarget(args.target)
-        streaming.compact_daily_visit_counts(spark, target)
-        streaming.compact_current_visits(spark, target)
     elif args.job == "ingest_visits_dedup":
         jobs.ingest_visits_dedup(spark, args.source, ParquetTarget(args.output))
     else:

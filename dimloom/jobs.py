@@ -67,10 +67,8 @@ def _visits(spark: SparkSession, source_dir: str,
     the whole visit table each).
     """
     if current_from is not None:
-        # A table the stream jobs keep has batch deltas after its base; those
-        # are reconciled (one shuffle). A table written whole is read as is.
-        if current_from.exists(spark, "current_visits") and \
-                len(current_from.log_paths(spark, "current_visits")) == 1:
+        # A streamed table's batches are reconciled (one shuffle). One written whole is read as is.
+        if not current_from.has_batches(spark, "current_visits"):
             return current_from.read(spark, "current_visits"), True
         return read_current_visits(spark, current_from), True
     return _read(spark, source_dir, "patient_visits"), False
@@ -329,14 +327,10 @@ def patient_record_links(spark, source_dir):
     return L.patient_record_links(_read(spark, source_dir, "patient_register"))
 
 
-def _history(spark, source_dir, as_of, current_from=None, imported_by: dt.date | None = None):
+def _history(spark, source_dir, as_of, current_from=None):
     visits, dedup = _visits(spark, source_dir, current_from)
-    exits = _read(spark, source_dir, "patient_exits")
-    if imported_by:
-        arrived = F.col("date_imported").cast("date") <= F.lit(imported_by)
-        visits, exits = visits.where(arrived), exits.where(arrived)
-    return O.art_outcome_history(_read(spark, source_dir, "patient_register"), visits, exits, _as_date(as_of),
-                                 deduplicated=dedup)
+    return O.art_outcome_history(_read(spark, source_dir, "patient_register"), visits, _read(spark, source_dir, "patient_exits"),
+                                 _as_date(as_of), deduplicated=dedup)
 
 
 def art_outcome_history(spark, source_dir, as_of=REPORTING_DAY, current_from: ParquetTarget | None = None,
@@ -357,8 +351,8 @@ def art_retention_by_cohort(spark, source_dir, as_of=REPORTING_DAY, current_from
 
 def art_history_restatement(spark, source_dir, cut_off="2025-12-31"):
     """How outcomes reported at ``cut_off`` have changed through rows that arrived later."""
-    return O.art_history_restatement(_history(spark, source_dir, cut_off, imported_by=_as_date(cut_off)),
-                                     _history(spark, source_dir, cut_off))
+    return O.art_history_restatement(*(_read(spark, source_dir, t) for t in ("patient_register", "patient_visits", "patient_exits")),
+                                     _as_date(cut_off))
 
 
 def on_treatment_by_age_sex(spark, source_dir, as_of=REPORTING_DAY):

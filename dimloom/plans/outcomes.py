@@ -70,26 +70,32 @@ def at_last_quarter(history: DataFrame, as_of: dt.date) -> DataFrame:
 def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame, as_of: dt.date,
                         grace_days: int = 30, *, deduplicated: bool = False) -> DataFrame:
     """One row per registered record and fiscal quarter end, with its outcome code."""
+    current = current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"], deduplicated=deduplicated)
+    return _outcomes(register, current, exits, as_of, grace_days, RECORD)
+
+
+def _outcomes(register: DataFrame, current: DataFrame, exits: DataFrame, as_of: dt.date, grace_days: int,
+              record: list[str]) -> DataFrame:
+    """The history of each ``record``, whose columns all three tables have, from current visits."""
     last = last_quarter(as_of)
     day = F.col("visit_date").cast("date")
     booked = F.when(F.col("next_appointment_date") > day, F.col("next_appointment_date"))
-    seen = (current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"],
-                             deduplicated=deduplicated)
+    seen = (current
             .where(day.isNotNull() & (day != F.lit(PLACEHOLDER_DAY)) & (F.col("site_code") > 0) & F.col("patient_pk").isNotNull())
-            .groupBy(*RECORD, _quarter(day).alias("quarter"))
+            .groupBy(*record, _quarter(day).alias("quarter"))
             .agg(F.max(day_pair_key(day, booked)).alias("visit"), F.min(day).alias("first_visit_day")))
     reason = F.create_map(*[F.lit(x) for pair in EXIT_CODES.items() for x in pair])[F.lower(F.trim("exit_reason"))]
     left = (exits.where(F.col("exit_date").isNotNull()).withColumn("code", reason).where("code is not null")
-            .select(*RECORD, _quarter("exit_date").alias("quarter"), F.struct("exit_date", "exit_id", "code").alias("exit")))
-    registered = register.select(*RECORD, F.lit(last).alias("quarter"), F.lit(True).alias("registered"))
+            .select(*record, _quarter("exit_date").alias("quarter"), F.struct("exit_date", "exit_id", "code").alias("exit")))
+    registered = register.select(*record, F.lit(last).alias("quarter"), F.lit(True).alias("registered"))
     events = (seen.unionByName(left, allowMissingColumns=True).unionByName(registered, allowMissingColumns=True)
               .where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull() & (F.col("quarter") <= last)))
 
-    whole = Window.partitionBy(*RECORD)
+    whole = Window.partitionBy(*record)
     in_order = whole.orderBy("quarter")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = events.select(
-        *RECORD, "quarter", F.max("visit").over(so_far).alias("visit"), F.max("exit").over(so_far).alias("exit"),
+        *record, "quarter", F.max("visit").over(so_far).alias("visit"), F.max("exit").over(so_far).alias("exit"),
         F.min("first_visit_day").over(so_far).alias("first_visit_day"),
         F.lead("quarter").over(in_order).alias("next"), F.bool_or("registered").over(whole).alias("registered"))
     # A quarter's last row has seen all of it. The register's own event stands at the last
@@ -104,7 +110,7 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame
                .when(F.col("exit.exit_date") >= F.col("last_visit_day"), F.col("exit.code"))
                .when(_quarter("first_visit_day") == F.col("quarter"), "NP")
                .when(F.col("period_end") <= due, "V").otherwise("uL"))
-    return rows.select(*RECORD, "period_end", outcome.alias("art_outcome"), "first_visit_day", "last_visit_day",
+    return rows.select(*record, "period_end", outcome.alias("art_outcome"), "first_visit_day", "last_visit_day",
                        "return_date")
 
 
@@ -203,15 +209,24 @@ def retention_survival(history: DataFrame) -> DataFrame:
                         F.product(1 - F.col("lost") / F.col("at_risk")).over(so_far).alias("retention"))
 
 
-def art_history_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Records per quarter end and pair of outcomes in two histories.
+def art_history_restatement(register: DataFrame, visits: DataFrame, exits: DataFrame, as_of: dt.date,
+                            grace_days: int = 30) -> DataFrame:
+    """Records per quarter end and pair of outcomes: as known on ``as_of``, and as known now.
 
-    An outcome is NULL where that history has no row for the record and quarter.
+    An outcome is NULL where that history has no row for the record and quarter. Visits are
+    read and de-duplicated once: each keeps its latest version and that of ``as_of``.
     """
-    both = before.select(*RECORD, "period_end", F.col("art_outcome").alias("old_outcome")).unionByName(
-        after.select(*RECORD, "period_end", F.col("art_outcome").alias("new_outcome")), allowMissingColumns=True)
-    return (both.groupBy(*RECORD, "period_end")
-            .agg(F.max("old_outcome").alias("old_outcome"), F.max("new_outcome").alias("new_outcome"))
+    known = F.col("date_imported").cast("date") <= F.lit(as_of)
+    columns = [*RECORD, "visit_date", "next_appointment_date"]
+    version = {"old": F.when(known, F.col("date_imported")), "new": F.col("date_imported")}
+    both = visits.groupBy("visit_id").agg(*[F.max_by(c, v).alias(f"{e}_{c}") for e, v in version.items() for c in columns])
+    current = both.select(F.explode(F.array(*[
+        F.struct(F.lit(e).alias("edition"), *[F.col(f"{e}_{c}").alias(c) for c in columns]) for e in version])).alias("v")).select("v.*")
+    editions = F.array(*map(F.lit, version))
+    exits = exits.withColumn("edition", F.explode(F.when(known, editions).otherwise(F.array(F.lit("new")))))
+    history = _outcomes(register.withColumn("edition", F.explode(editions)), current, exits, as_of, grace_days, ["edition", *RECORD])
+    outcome = lambda e: F.max(F.when(F.col("edition") == e, F.col("art_outcome"))).alias(f"{e}_outcome")
+    return (history.groupBy(*RECORD, "period_end").agg(outcome("old"), outcome("new"))
             .groupBy("period_end", "old_outcome", "new_outcome").agg(F.count(F.lit(1)).alias("records")))
 
 

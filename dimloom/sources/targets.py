@@ -88,25 +88,20 @@ class ParquetTarget:
             out.append((seq, st.getPath().toString(), batch))
         return sorted(out, key=lambda s: s[:2])
 
-    def _newest_committed(self, spark: SparkSession, name: str,
-                          before_batch: int | None = None) -> tuple[str | None, int | None]:
-        """``(path, batch)`` of the newest committed snapshot, looking from the
-        newest folder back, so older ones are never opened."""
-        for _, path, batch in reversed(self._snapshots(spark, name)):
-            if before_batch is None or batch is None or batch < before_batch:
-                p, fs = self._fs(spark, f"{path}/{COMMIT_MARKER}")
-                if fs.exists(p):
-                    return path, batch
-        return None, None
-
     def latest_snapshot(self, spark: SparkSession, name: str, before_batch: int | None = None) -> str | None:
         """Path of the newest committed snapshot.
 
         With ``before_batch``, only snapshots written for an earlier stream
         batch (or outside any batch) count, which gives the table as it was
-        before that batch, however often the batch was started.
+        before that batch, however often the batch was started. Older
+        snapshots than the one found are never opened.
         """
-        return self._newest_committed(spark, name, before_batch)[0]
+        for _, path, batch in reversed(self._snapshots(spark, name)):
+            if before_batch is None or batch is None or batch < before_batch:
+                p, fs = self._fs(spark, f"{path}/{COMMIT_MARKER}")
+                if fs.exists(p):
+                    return path
+        return None
 
     def exists(self, spark: SparkSession, name: str) -> bool:
         return self.latest_snapshot(spark, name) is not None
@@ -131,13 +126,13 @@ class ParquetTarget:
         return self.read(spark, name).agg(F.count(F.lit(1)).alias("row_count"))
 
     def _write_snapshot(self, df: DataFrame, name: str, batch: int | None = None,
-                        publish: bool = True, partition_by: str | None = None) -> str:
+                        publish: bool = True) -> str:
         spark = df.sparkSession
         snapshots = self._snapshots(spark, name)
         nxt = snapshots[-1][0] + 1 if snapshots else 1
         tag = "" if batch is None else f"-b{batch:012d}"
         path = f"{self.table_path(name)}/v{nxt:012d}{tag}-{uuid.uuid4().hex[:8]}"
-        writer = _writer(df, partition_by).mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if not publish:
             # The job still commits its files, but leaves no marker: the
             # snapshot stays invisible until ``publish`` places it.
@@ -145,64 +140,28 @@ class ParquetTarget:
         writer.parquet(path)
         return path
 
-    # -- merge-on-read tables: a base snapshot plus one delta per stream batch
+    # -- tables that a stream adds to: plain Parquet, partitioned by batch
 
-    def log_root(self, name: str) -> str:
-        return f"{self.table_path(name)}/log"
+    def batches_path(self, name: str) -> str:
+        return f"{self.table_path(name)}/batches"
 
-    def append(self, df: DataFrame, name: str, batch: int, partition_by: str | None = None) -> str:
-        """Write ``df`` as the delta of stream batch ``batch``.
+    def append(self, df: DataFrame, name: str, batch: int, partition_by: str | None = None) -> None:
+        """Write ``df`` as the rows of stream batch ``batch``; a batch that runs again replaces them."""
+        # Rows of a partition are brought together first, so each gets one file.
+        writer = df.repartition(partition_by).write.partitionBy(partition_by) if partition_by else df.write
+        writer.mode("overwrite").parquet(f"{self.batches_path(name)}/batch={batch}")
 
-        A batch that runs again replaces its own delta folder; a folder
-        without its commit marker is never read.
-        """
-        path = f"{self.log_root(name)}/batch={batch}"
-        _writer(df, partition_by).mode("overwrite").parquet(path)
-        return path
+    def has_batches(self, spark: SparkSession, name: str) -> bool:
+        p, fs = self._fs(spark, self.batches_path(name))
+        return fs.exists(p)
 
-    def _log_parts(self, spark: SparkSession, name: str,
-                   before_batch: int | None = None) -> tuple[str | None, list[tuple[int, str]]]:
-        base_path, base_batch = self._newest_committed(spark, name, before_batch)
-        p, fs = self._fs(spark, self.log_root(name))
-        deltas = []
-        if fs.exists(p):
-            jvm = spark.sparkContext._jvm
-            for st in fs.listStatus(p):
-                b = _parse_delta_name(st.getPath().getName())
-                if b is None or (base_batch is not None and b <= base_batch):
-                    continue
-                if before_batch is not None and b >= before_batch:
-                    continue
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
-                    deltas.append((b, st.getPath().toString()))
-        return base_path, sorted(deltas)
-
-    def log_paths(self, spark: SparkSession, name: str, before_batch: int | None = None) -> list[str]:
-        """The base snapshot and the deltas written after it, oldest first.
-
-        With ``before_batch``, only what existed before that batch counts.
-        """
-        base, deltas = self._log_parts(spark, name, before_batch)
-        return ([base] if base else []) + [path for _, path in deltas]
-
-    def read_log(self, spark: SparkSession, name: str, schema: T.StructType,
-                 before_batch: int | None = None) -> DataFrame:
-        """Every row of the base snapshot and its later deltas (empty if none),
-        with the partition columns they were written with."""
-        base, deltas = self._log_parts(spark, name, before_batch)
-        parts = []
-        if base:
-            parts.append(spark.read.schema(schema).option("basePath", base).parquet(base))
-        if deltas:
-            parts.append(spark.read.schema(schema).option("basePath", self.log_root(name))
-                         .parquet(*[path for _, path in deltas]).drop("batch"))
-        if not parts:
+    def read_batches(self, spark: SparkSession, name: str, schema: T.StructType,
+                     before_batch: int | None = None) -> DataFrame:
+        """Every row that the batches (or those before ``before_batch``) wrote; empty if none."""
+        if not self.has_batches(spark, name):
             return spark.createDataFrame([], schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-
-    def latest_delta_batch(self, spark: SparkSession, name: str) -> int | None:
-        _, deltas = self._log_parts(spark, name)
-        return deltas[-1][0] if deltas else None
+        rows = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.LongType())])).parquet(self.batches_path(name))
+        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(*schema.names)
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Make a staged snapshot visible by placing its commit marker."""
@@ -219,8 +178,7 @@ class ParquetTarget:
         cols = self.columns(df.sparkSession, name)
         return [] if cols is None else missing_target_columns(df.columns, cols)
 
-    def overwrite(self, df: DataFrame, name: str, batch: int | None = None, publish: bool = True,
-                  partition_by: str | None = None) -> str:
+    def overwrite(self, df: DataFrame, name: str, batch: int | None = None, publish: bool = True) -> str:
         """Replace every row, keeping the definition; create the table when absent.
 
         The column check runs before anything is written, and the new rows
@@ -231,24 +189,11 @@ class ParquetTarget:
         spark = df.sparkSession
         definition = self.definition(spark, name)
         if definition is None:
-            return self._write_snapshot(df, name, batch, publish, partition_by)
+            return self._write_snapshot(df, name, batch, publish)
         missing = missing_target_columns(df.columns, definition.fieldNames())
         if missing:
             raise ColumnMismatch(name, missing)
-        return self._write_snapshot(align_to_definition(df, definition), name, batch, publish, partition_by)
-
-
-def _writer(df: DataFrame, partition_by: str | None):
-    """Rows of a partition are brought together first, so each gets one file and
-    not one from every task."""
-    return df.repartition(partition_by).write.partitionBy(partition_by) if partition_by else df.write
-
-
-def _parse_delta_name(base: str) -> int | None:
-    """The batch id of a delta folder ``batch=<id>``, or None."""
-    if base.startswith("batch=") and base[6:].isdigit():
-        return int(base[6:])
-    return None
+        return self._write_snapshot(align_to_definition(df, definition), name, batch, publish)
 
 
 def _parse_snapshot_name(base: str) -> tuple[int, int | None] | None:

@@ -72,7 +72,7 @@ def read_alert_log(spark: SparkSession, target: ParquetTarget, name: str = "site
     """Every change of an alert, once."""
     schema = T.StructType([T.StructField("site_code", T.LongType()), T.StructField("silent_since", T.DateType()),
                            T.StructField("resumed_day", T.DateType()), T.StructField("change", T.StringType())])
-    return target.read_log(spark, name + CHANGES, schema)
+    return target.read_batches(spark, name + CHANGES, schema)
 
 
 # With 30 days, as of 2026-06-30.

@@ -8,16 +8,12 @@ Two patterns cover all jobs:
   of order are always applied. Their state holds one row per site code. Each
   micro-batch emits the complete result, which is as small as the site list,
   and replaces the target snapshot.
-* Current visits are kept merge-on-read: each micro-batch appends only its
-  own current versions as a delta tagged with the batch id, and readers take
-  the latest version per visit over the base snapshot and its deltas;
-  ``compact_current_visits`` folds deltas into a new base. Daily counts are
-  kept the same way: each batch appends the signed change it makes to each
-  (site, day), moving each visit's count from its replaced version to its
-  new one and looking up only the batch's visit ids. Every batch is computed from the state
-  before it, so a batch that is run again after a failure writes the same
-  result, and a stop in the middle of a write leaves only an uncommitted
-  folder that no reader sees.
+* Current visits are a plain table partitioned by batch: each micro-batch adds its
+  own current versions, and readers take the latest version per visit. Daily
+  counts are kept the same way: each batch adds the signed change it makes to each
+  (site, day), moving each visit's count from its replaced version to its new one
+  and looking up only the batch's visit ids. Every batch is computed from the
+  batches before it, so one that is run again after a failure writes the same rows.
 """
 
 from __future__ import annotations
@@ -36,10 +32,11 @@ from dimloom.sources.targets import ParquetTarget
 
 VISIT_COLUMNS = PATIENT_VISITS.fieldNames()
 
-# The current-visits log is partitioned by ranges of 2**20 visit ids. Ids
+# Each batch of current visits is also partitioned by ranges of 2**20 visit ids. Ids
 # are handed out roughly in arrival order, so a batch's visits fall in few
 # ranges and reading their stored versions skips the rest of the table.
 ID_RANGE_BITS = 20
+_STORED_VISITS = T.StructType([*PATIENT_VISITS, T.StructField("id_range", T.LongType())])
 
 # Snapshots of a per-site table that a running stream leaves for readers that
 # have just opened one.
@@ -113,39 +110,15 @@ def stream_dim_facility(sites: DataFrame, visits: DataFrame, manifests: DataFram
                 .foreachBatch(_replace_each_batch(target, name, shape)), available_now, checkpoint)
 
 
-def merge_current_visits(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current versions over stored rows and a batch of arriving rows.
-
-    An arriving row older than the stored version leaves it unchanged;
-    re-sent copies collapse.
-    """
-    rows = batch.select(*VISIT_COLUMNS)
-    if existing is not None:
-        rows = existing.select(*VISIT_COLUMNS).unionByName(rows)
+def read_current_visits(spark: SparkSession, target: ParquetTarget, name: str = "current_visits") -> DataFrame:
+    """The latest version of each visit over all batches, and over the table as a
+    load wrote it if there was one."""
+    rows = target.read_batches(spark, name, PATIENT_VISITS)
+    if target.exists(spark, name):
+        rows = rows.unionByName(target.read(spark, name).select(*VISIT_COLUMNS))
     return current_versions(rows, VISIT_COLUMNS)
 
 
-def read_current_visits(spark: SparkSession, target: ParquetTarget, name: str = "current_visits",
-                        before_batch: int | None = None) -> DataFrame:
-    """The current-visits table: the latest version per visit over the base
-    snapshot and every batch delta written after it."""
-    return current_versions(target.read_log(spark, name, PATIENT_VISITS, before_batch), VISIT_COLUMNS)
-
-
-def compact_current_visits(spark: SparkSession, target: ParquetTarget,
-                           name: str = "current_visits") -> None:
-    """Fold the deltas into a new base snapshot, so reads stop reconciling them.
-
-    The base is tagged with the last batch it covers; deltas up to that batch
-    are then ignored by readers, and later ones still apply.
-    """
-    last = target.latest_delta_batch(spark, name)
-    if last is None:
-        return
-    target.overwrite(_with_id_range(read_current_visits(spark, target, name, before_batch=last + 1)),
-                     name, batch=last, partition_by="id_range")
-
-
 def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch: DataFrame,
                     batch_id: int) -> tuple[DataFrame, DataFrame]:
     """For the visits in ``batch``: their stored current versions before the
@@ -155,52 +128,25 @@ def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch
     the stored rows of the batch's visit ids are reconciled.
     """
     ids = _with_id_range(batch.select("visit_id").distinct())
-    stored = target.read_log(spark, name, PATIENT_VISITS, before_batch=batch_id)
-    if "id_range" in stored.columns:
-        least, greatest = ids.agg(F.min("id_range"), F.max("id_range")).first()
-        stored = stored.where(F.col("id_range").between(F.lit(least), F.lit(greatest)))
+    least, greatest = ids.agg(F.min("id_range"), F.max("id_range")).first()
+    stored = (target.read_batches(spark, name, _STORED_VISITS, before_batch=batch_id)
+              .where(F.col("id_range").between(F.lit(least), F.lit(greatest))))
     old = current_versions(stored.join(ids.select("visit_id"), "visit_id", "left_semi"), VISIT_COLUMNS)
-    return old, merge_current_visits(old, batch)
+    return old, current_versions(old.unionByName(batch.select(*VISIT_COLUMNS)), VISIT_COLUMNS)
 
 
 def apply_current_visits_batch(target: ParquetTarget, name: str, batch: DataFrame, batch_id: int) -> None:
-    """Append one batch's current versions as the batch's delta.
-
-    The write is in proportion to the batch, not the table. Readers take the
-    latest version per visit over base and deltas, so an arriving row older
-    than the stored version changes nothing, and a batch that runs again
-    writes an equal delta that readers do not double.
-    """
+    """Add one batch's current versions, at a cost in proportion to the batch. An
+    arriving row older than a stored version changes nothing for readers."""
     target.append(_with_id_range(current_versions(batch.select(*VISIT_COLUMNS), VISIT_COLUMNS)),
                   name, batch_id, partition_by="id_range")
 
 
-def _due(batch_id: int, compact_every: int | None) -> bool:
-    """Whether the batch that just finished should fold the deltas into a base."""
-    if compact_every is not None and compact_every < 1:
-        raise ValueError("compact_every must be at least 1")
-    return compact_every is not None and (batch_id + 1) % compact_every == 0
-
-
 def stream_current_visits(visits: DataFrame, target: ParquetTarget, checkpoint: str,
-                          name: str = "current_visits", available_now: bool = True,
-                          compact_every: int | None = None):
-    """Upsert each arriving batch of visit rows into the current-visits table.
-
-    With ``compact_every``, every that many batches the batch's job also
-    folds the deltas into a new base, so reads never reconcile more than
-    that many deltas. A batch only ever reads the state before it, which a
-    base written by that same batch is not part of, so a replayed batch is
-    unaffected.
-    """
-    _due(0, compact_every)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        apply_current_visits_batch(target, name, batch, batch_id)
-        if _due(batch_id, compact_every):
-            compact_current_visits(batch.sparkSession, target, name)
-
-    return _run(visits.writeStream.outputMode("append").foreachBatch(write), available_now, checkpoint)
+                          name: str = "current_visits", available_now: bool = True):
+    """Merge each arriving batch of visit rows into the current-visits table."""
+    return _run(visits.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: apply_current_visits_batch(target, name, batch, batch_id)), available_now, checkpoint)
 
 
 def _day_counts(current: DataFrame) -> DataFrame:
@@ -222,11 +168,9 @@ def apply_daily_counts_batch(target: ParquetTarget, name: str, versions: str,
     stored current version to that of its new current version: the batch
     adds one for every new version and takes one away for every version it
     replaces (an older re-send adds and removes the same one). Only these
-    signed changes, summed per (site, day), are appended as the batch's
-    delta, so a batch costs in proportion to its own rows, not to the
-    counts table. ``read_daily_visit_counts`` adds them up. Both deltas are
-    computed from the state before the batch, so a batch that runs again
-    writes the same ones.
+    signed changes, summed per (site, day), are added to the table, so a
+    batch costs in proportion to its own rows, not to the counts.
+    ``read_daily_visit_counts`` adds them up.
     """
     spark = batch.sparkSession
     old, new = _batch_versions(spark, target, versions, batch, batch_id)
@@ -238,41 +182,19 @@ def apply_daily_counts_batch(target: ParquetTarget, name: str, versions: str,
     target.append(_with_id_range(new), versions, batch_id, partition_by="id_range")
 
 
-def read_daily_visit_counts(spark: SparkSession, target: ParquetTarget,
-                            name: str = "site_visit_days", before_batch: int | None = None) -> DataFrame:
-    """Visits per site and day: the base counts plus every batch's changes,
-    summed per (site, day); days that fall to zero have no row."""
-    rows = target.read_log(spark, name, DAY_COUNTS, before_batch)
-    return (rows.groupBy("site_code", "visit_day").agg(F.sum("visits").alias("visits"))
-            .where(F.col("visits") > 0))
-
-
-def compact_daily_visit_counts(spark: SparkSession, target: ParquetTarget,
-                               name: str = "site_visit_days") -> None:
-    """Fold the count changes into a new base, as ``compact_current_visits``
-    does for the versions."""
-    last = target.latest_delta_batch(spark, name)
-    if last is None:
-        return
-    target.overwrite(read_daily_visit_counts(spark, target, name, before_batch=last + 1),
-                     name, batch=last)
+def read_daily_visit_counts(spark: SparkSession, target: ParquetTarget, name: str = "site_visit_days") -> DataFrame:
+    """Visits per site and day: every batch's changes, summed; days that fall to zero have no row."""
+    return (target.read_batches(spark, name, DAY_COUNTS).groupBy("site_code", "visit_day")
+            .agg(F.sum("visits").alias("visits")).where(F.col("visits") > 0))
 
 
 def stream_daily_visit_counts(visits: DataFrame, target: ParquetTarget, checkpoint: str,
                               name: str = "site_visit_days", versions: str = "current_visits",
-                              available_now: bool = True, compact_every: int | None = None):
-    """Keep visits per site and day current, counting each visit's current
-    version once; see ``apply_daily_counts_batch``. ``compact_every`` folds
-    both logs as in ``stream_current_visits``."""
-    _due(0, compact_every)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        apply_daily_counts_batch(target, name, versions, batch, batch_id)
-        if _due(batch_id, compact_every):
-            compact_daily_visit_counts(batch.sparkSession, target, name)
-            compact_current_visits(batch.sparkSession, target, versions)
-
-    return _run(visits.writeStream.outputMode("append").foreachBatch(write), available_now, checkpoint)
+                              available_now: bool = True):
+    """Keep visits per site and day current, counting each streamed visit's current
+    version once; see ``apply_daily_counts_batch``."""
+    return _run(visits.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: apply_daily_counts_batch(target, name, versions, batch, batch_id)), available_now, checkpoint)
 
 
 def read_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

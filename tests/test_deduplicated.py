@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from dimloom.operators.versions import current_versions
 from dimloom.plans import activity as A
 from dimloom.plans import estimates as E
 from dimloom.plans import outcomes as O
@@ -63,7 +64,7 @@ def test_command_line_reports_from_the_current_table(spark, odd, tmp_path):
         main(["run", "duplicate_site_codes", "--source", odd, "--current-from", wh, "--output", out + "2"])
 
 
-def test_reports_over_a_streamed_current_table_include_its_deltas(spark, odd, tmp_path):
+def test_reports_over_a_streamed_current_table_include_late_batches(spark, odd, tmp_path):
     from dimloom import jobs
     from dimloom.sources.targets import ParquetTarget
     from dimloom.streaming import jobs as S
@@ -71,19 +72,15 @@ def test_reports_over_a_streamed_current_table_include_its_deltas(spark, odd, tm
     visits = read_table(spark, odd, "patient_visits")
     target = ParquetTarget(str(tmp_path / "wh"))
     halves = visits.randomSplit([0.5, 0.5], seed=3)
-    for i, part in enumerate(halves):
-        S.apply_current_visits_batch(target, "current_visits", part, i)
-    S.compact_current_visits(spark, target)
-    # One more delta after the base, made-up corrections that move 50 visits
-    # by 400 days: reports must see it too.
+    # The first half was loaded, the second streamed.
+    target.overwrite(current_versions(halves[0]), "current_visits")
+    S.apply_current_visits_batch(target, "current_visits", halves[1], 0)
+    # One more batch, made-up corrections that move 50 visits by 400 days:
+    # reports must see it too.
     late = (visits.orderBy("visit_id", "date_imported").limit(50)
             .withColumn("visit_date", visits.visit_date + dt.timedelta(days=400))
             .withColumn("date_imported", visits.date_imported + dt.timedelta(days=3650)))
-    S.apply_current_visits_batch(target, "current_visits", late, 2)
+    S.apply_current_visits_batch(target, "current_visits", late, 1)
     got = jobs.visits_per_month(spark, odd, current_from=target)
     expected = A.visits_per_month(visits.unionByName(late))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    # After a compaction the base alone is read.
-    S.compact_current_visits(spark, target)
-    got = jobs.visits_per_month(spark, odd, current_from=target)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -5,11 +5,13 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from dimloom import jobs
 from dimloom.plans import outcomes as O
 from dimloom.plans import patients as P
 from dimloom.sources.schemas import EMR_SITES, PATIENT_EXITS, PATIENT_REGISTER, PATIENT_VISITS
+from dimloom.sources.tables import read_table
 
 D, T = dt.date, dt.datetime
 IMPORTED = T(2024, 4, 1)
@@ -57,13 +59,26 @@ def test_retention_counts_new_patients(spark):
 
 
 def test_restatement_pairs_outcomes(spark):
+    """Of two patients seen in time, one's visit was imported late."""
     register, visits, exits = tables(spark, [person(1), person(2)], [(1, T(2024, 1, 5), None), (2, T(2023, 12, 5), None)])
-    old = O.art_outcome_history(register, visits.where("patient_pk = 1"), exits, D(2024, 3, 31))
-    new = O.art_outcome_history(register, visits, exits, D(2024, 3, 31))
-    assert {tuple(r) for r in O.art_history_restatement(old, new).collect()} == {
+    visits = visits.withColumn("date_imported", F.when(F.col("patient_pk") == 1, F.lit(T(2024, 1, 6))).otherwise(F.lit(IMPORTED)).cast("timestamp_ntz"))
+    assert {tuple(r) for r in O.art_history_restatement(register, visits, exits, D(2024, 3, 31)).collect()} == {
         (D(2023, 12, 31), None, "NP", 1), (D(2024, 3, 31), "NP", "NP", 1), (D(2024, 3, 31), "NV", "uL", 1)}
 
 
+def test_restatement_matches_two_separate_histories(spark, odd):
+    register, visits, exits = (read_table(spark, odd, t) for t in ("patient_register", "patient_visits", "patient_exits"))
+    day, key = D(2025, 12, 31), ["site_code", "patient_pk", "period_end"]
+    in_time = F.col("date_imported").cast("date") <= F.lit(day)
+    old = O.art_outcome_history(register, visits.where(in_time), exits.where(in_time), day).select(*key, F.col("art_outcome").alias("o"))
+    new = O.art_outcome_history(register, visits, exits, day).select(*key, F.col("art_outcome").alias("n"))
+    expected = old.join(new, key, "full").groupBy("period_end", "o", "n").count()
+    found = O.art_history_restatement(register, visits, exits, day)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert not found.where("old_outcome is distinct from new_outcome").isEmpty()
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [visit_id#") == 1
+
+
 def test_on_treatment_by_age_and_sex(spark):
     register, visits, exits = tables(
         spark, [person(1, dob=D(1984, 3, 31)), person(1, gender=" female"), person(2, dob=D(1984, 4, 1)), person(2, gender="M"),

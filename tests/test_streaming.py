@@ -61,12 +61,6 @@ def test_current_visits_and_day_counts_with_late_corrections(spark, tmp_path):
     target = _run_batches(spark, tmp_path, batches, S.stream_daily_visit_counts, PATIENT_VISITS)
     assert _same(S.read_current_visits(spark, target), current_versions(visits))
     assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
-    S.compact_current_visits(spark, target)
-    S.compact_daily_visit_counts(spark, target)
-    assert len(target.log_paths(spark, "current_visits")) == 1
-    assert len(target.log_paths(spark, "site_visit_days")) == 1
-    assert _same(S.read_current_visits(spark, target), current_versions(visits))
-    assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
 
 
 def test_latest_visit_stream_matches_batch(spark, tmp_path, odd):
@@ -131,7 +125,7 @@ def test_each_id_range_gets_one_file(spark, tmp_path):
         F.shuffle(F.array("id"))[0].alias("visit_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in PATIENT_VISITS[1:6]],
         F.lit(T(2024, 1, 1)).cast("timestamp_ntz").alias("date_imported"))
     S.apply_current_visits_batch(ParquetTarget(str(tmp_path)), "cur", visits, 0)
-    assert len(list(tmp_path.glob("cur/log/batch=0/id_range=*/*.parquet"))) == 20
+    assert len(list(tmp_path.glob("cur/batches/batch=0/id_range=*/*.parquet"))) == 20
 
 
 def test_a_running_stream_keeps_few_snapshots(spark, tmp_path):
@@ -146,29 +140,14 @@ def test_a_running_stream_keeps_few_snapshots(spark, tmp_path):
     assert [tuple(r) for r in target.read(spark, "latest_visit_per_site").collect()] == [(5, T(2024, 1, 7))]
 
 
-def test_streams_that_compact_as_they_go_match_batch(spark, tmp_path, odd):
-    """Folding the logs every two batches, across restarts, changes no result."""
+def test_day_counts_over_many_restarts_match_batch(spark, tmp_path, odd):
     visits = read_table(spark, odd, "patient_visits")
-    target = _run_batches(spark, tmp_path, _batches(visits, 5),
-                          lambda s, t, c: S.stream_daily_visit_counts(s, t, c, compact_every=2),
-                          PATIENT_VISITS)
-    assert len(target.log_paths(spark, "site_visit_days")) == 2
-    assert _same(S.read_current_visits(spark, target), current_versions(visits))
-    assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
-
-
-def test_compact_command_folds_both_logs(spark, tmp_path, odd):
-    from dimloom.__main__ import main
-
-    visits = read_table(spark, odd, "patient_visits")
-    target = ParquetTarget(str(tmp_path / "wh"))
-    for i, part in enumerate(_batches(visits, 3)):
-        S.apply_daily_counts_batch(target, "site_visit_days", "current_visits", part, i)
-    assert main(["compact", "--target", str(tmp_path / "wh")]) == 0
-    assert len(target.log_paths(spark, "site_visit_days")) == 1
-    assert len(target.log_paths(spark, "current_visits")) == 1
+    target = _run_batches(spark, tmp_path, _batches(visits, 5), S.stream_daily_visit_counts, PATIENT_VISITS)
     assert _same(S.read_current_visits(spark, target), current_versions(visits))
     assert _same(S.read_daily_visit_counts(spark, target), site_visit_days(visits))
+    # Anyone can read the stored rows: plain Parquet with the batch as a column.
+    stored = spark.read.parquet(target.batches_path("current_visits"))
+    assert [r.batch for r in stored.select("batch").distinct().orderBy("batch").collect()] == [0, 1, 2, 3, 4]
 
 
 def test_silence_alerts_across_restarts(spark, tmp_path):
