@@ -27,6 +27,7 @@ from dimloom.sources.workspace import scratch_table
 # First two UTF-8 bytes of letters that are written without spaces between words:
 # Thai and Lao, Burmese, Khmer, Japanese and Chinese, rare Chinese characters.
 UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xF0A0, 0xF0B3)]
+_WIDTH = np.array([1 + (b >= 0xC0) + (b >= 0xE0) + (b >= 0xF0) for b in range(256)])  # bytes of a letter, by its first
 
 
 def word_hashes(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -34,17 +35,22 @@ def word_hashes(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndar
     which stand for its inflections and compounds. In scripts without spaces, also
     of every two and three letters in a row."""
     text, start, stop, low = words_of(*utf8_parts(texts))
-    begins = (low & 0xC0) != 0x80
-    letters = np.r_[np.flatnonzero(begins), np.full(7, len(low))]
-    nth = np.cumsum(begins)[start] - 1
-    found = [(text, start, stop), *((text, start, np.minimum(stop, letters[nth + n])) for n in (4, 5, 6))]
-    wide = np.flatnonzero(low[letters[:-7]] >= 0xE0)
-    lead = low[letters[wide]].astype(np.int64) << 8 | low[letters[wide] + 1]
-    wide = wide[np.any([(lead >= a) & (lead <= b) for a, b in UNSPACED], axis=0)]
-    word = np.searchsorted(start, letters[wide], "right") - 1
-    for n in (2, 3):
-        inside = letters[wide + n] <= stop[word]
-        found.append((text[word][inside], letters[wide][inside], letters[wide + n][inside]))
+    if not len(start):
+        return text, np.zeros(0, np.uint64)
+    found, at = [(text, start, stop)], start
+    for n in range(1, 7):
+        at = np.minimum(at + _WIDTH[low.take(at, mode="clip")], stop)
+        if n > 3:
+            found.append((text, start, at))
+    wide = np.flatnonzero(low >= 0xE0)
+    lead = low[wide].astype(np.int64) << 8 | low[wide + 1]
+    at = wide = wide[np.any([(lead >= a) & (lead <= b) for a, b in UNSPACED], axis=0)]
+    word = np.searchsorted(start, wide, "right") - 1
+    for n in range(1, 4):
+        at = at + _WIDTH[low.take(at, mode="clip")] if len(at) else at
+        if n > 1:
+            inside = at <= stop[word]
+            found.append((text[word][inside], wide[inside], at[inside]))
     text, start, stop = map(np.concatenate, zip(*found))
     return text, hasher(low, start, stop)
 
@@ -75,9 +81,10 @@ class WordModel:
         self.words = np.sort(words)
         self.weights, self.bias = np.zeros(len(words)), -4.0
 
-    def fit(self, toxic: "Presence", unlabelled: "Presence", share: np.ndarray, prior: float, steps: int = 500,
+    def fit(self, toxic: "Presence", unlabelled: list["Presence"], share: np.ndarray, prior: float, steps: int = 500,
             rate: float = 0.1, ridge: float = 1e-4) -> "WordModel":
-        """Minimise the non-negative risk with sigmoid loss by Adam.
+        """Minimise the non-negative risk with sigmoid loss by Adam. Each step takes the next
+        part of the unlabelled texts, and the weights are the mean of the last fifth of the steps.
 
         ``share`` is the part of all texts that contains each word. The penalty on
         a weight falls with the word's share once under a hundredth of toxic texts have
@@ -86,18 +93,21 @@ class WordModel:
         moment, spread = np.zeros(len(self.words) + 1), np.zeros(len(self.words) + 1)
         common = toxic.per_word(toxic.share)
         theta = np.r_[np.clip(np.log((common + 1e-9) / (share + 1e-9)), 0, 4), -2.0]
+        mean = np.zeros_like(theta)
         for step in range(1, steps + 1):
+            part = unlabelled[step % len(unlabelled)]
             # Sigmoid loss: s(-z) for a toxic text, s(z) for a clean one.
-            p, u = (1 / (1 + np.exp(-np.clip(x.per_text(theta[:-1]) + theta[-1], -30, 30))) for x in (toxic, unlabelled))
-            on_toxic, on_all = toxic.share * p * (1 - p), unlabelled.share * u * (1 - u)
+            p, u = (1 / (1 + np.exp(-np.clip(x.per_text(theta[:-1]) + theta[-1], -30, 30))) for x in (toxic, part))
+            on_toxic, on_all = toxic.share * p * (1 - p), part.share * u * (1 - u)
             pull = np.r_[toxic.per_word(on_toxic), on_toxic.sum()]
-            clean = np.r_[unlabelled.per_word(on_all), on_all.sum()] - prior * pull
+            clean = np.r_[part.per_word(on_all), on_all.sum()] - prior * pull
             # Below zero the clean part overfits, so the step goes back up.
-            slope = clean - prior * pull if unlabelled.share @ u >= prior * (toxic.share @ p) else -clean
+            slope = clean - prior * pull if part.share @ u >= prior * (toxic.share @ p) else -clean
             slope += ridge * np.r_[theta[:-1] * np.minimum(1, 100 * common), 0]
             moment, spread = 0.9 * moment + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
             theta -= rate * moment / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-        self.weights, self.bias = theta[:-1], theta[-1]
+            mean += theta * (step > steps - steps // 5) / (steps // 5)
+        self.weights, self.bias = mean[:-1], mean[-1]
         return self
 
     def present(self, texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -162,16 +172,17 @@ def _words_present(docs: DataFrame, text_col: str, model: WordModel, keep: list[
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_rows: int = 10_000, shard_rows: int = 250_000) -> WordModel:
+          label_col: str = "toxic", max_rows: int = 10_000, part_rows: int = 10_000, parts: int = 25) -> WordModel:
     """A model from confirmed toxic documents and all documents as unlabelled text.
 
     At most ``max_rows`` of the toxic ones serve, chosen by a hash of the id. The model's
     words are all those in excess among them. The class prior is the toxic share among
     labelled documents; labels serve for nothing else.
 
-    All documents are dealt over shards of about ``shard_rows`` by a hash, and in each
-    those with the same telling words are counted together. Every shard fits the
-    weights to the toxic documents and its own texts, and the model takes their mean.
+    All documents are dealt by a hash into parts of about ``part_rows``, in which those with
+    the same telling words are counted together. ``parts`` of them make a shard. Every shard
+    fits the weights to the toxic documents and its own texts, part after part, and the
+    model takes their mean.
     """
     known = labels.where(F.col(label_col).isNotNull())
     prior = known.agg(F.avg((F.col(label_col) == 1).cast("double"))).first()[0] or 0.0
@@ -198,13 +209,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known_toxic = _words_present(toxic, "text", model, []).toArrow()["words"]
 
     def fit(shard: pa.Table) -> pa.Table:
-        n = len(model.words)
-        fitted = WordModel(model.words).fit(Presence(known_toxic, n), Presence(shard["words"], n, shard["n"].to_numpy()), share, prior)
+        n, part = len(model.words), shard["part"].to_numpy()
+        own = [shard.filter(pa.array(part == p)) for p in np.unique(part)]
+        fitted = WordModel(model.words).fit(Presence(known_toxic, n), [Presence(t["words"], n, t["n"].to_numpy()) for t in own], share, prior)
         return pa.table({"word": np.arange(n + 1), "weight": np.r_[fitted.weights, fitted.bias]})
 
-    shard = F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(-(-total // shard_rows)))
-    alike = (_words_present(docs.select(F.col(text_col).alias("text"), shard.alias("shard")), "text", model, ["shard"])
-             .groupBy("shard", "words").agg(F.count(F.lit(1)).alias("n")))
+    part = F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(-(-total // part_rows)))
+    shard = F.pmod("part", F.lit(-(-total // (part_rows * parts)))).alias("shard")
+    alike = (_words_present(docs.select(F.col(text_col).alias("text"), part.alias("part")), "text", model, ["part"])
+             .groupBy("part", "words").agg(F.count(F.lit(1)).alias("n")).select("*", shard))
     weights = (alike.groupBy("shard").applyInArrow(fit, "word bigint, weight double")
                .groupBy("word").agg(F.avg("weight").alias("weight")).toArrow().sort_by("word")["weight"].to_numpy())
     model.weights, model.bias = weights[:-1], weights[-1]

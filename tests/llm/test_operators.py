@@ -327,8 +327,8 @@ def test_toxic_words_inside_text_without_spaces(spark):
     docs = spark.createDataFrame([(i, text(insults if i < 300 else None)) for i in range(3000)], "doc_id int, text string")
     labels = docs.where("doc_id < 900").selectExpr("doc_id", "int(doc_id < 300) as toxic")
     unseen = spark.createDataFrame([(i, text(insults if i < 100 else None)) for i in range(300)], "doc_id int, text string")
-    for shard_rows in (250_000, 1000):  # one shard, and the mean of three
-        model = toxicity.train(docs, labels, shard_rows=shard_rows)
+    for sizes in ({}, {"part_rows": 500, "parts": 2}):  # one shard, and the mean of three
+        model = toxicity.train(docs, labels, **sizes)
         found = {r.doc_id for r in toxicity.score_toxicity(unseen, model).where("score >= 0.5").collect()}
         assert len(found & set(range(100))) >= 95 and len(found - set(range(100))) <= 5
 
