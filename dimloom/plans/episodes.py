@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import PLACEHOLDER_DAY, calendar_day
+from dimloom.operators.spread import spread
 from dimloom.operators.versions import current_versions
 from dimloom.plans.linkage import PATIENT_RECORD_LINKS_SQL
 from dimloom.plans.patients import CURRENT_VISITS_CTE
@@ -60,13 +61,15 @@ def care_across_sites(visits: DataFrame, links: DataFrame, as_of: dt.date, *, de
     ``links`` names the person of each record, as ``patient_record_links`` does. A visit
     puts its patient in care at the site until the booked return. Stays at one site are
     merged first, so a site counts once; then one pass over the days on which a
-    stay starts or has ended gives the number of sites.
+    stay starts or has ended gives the number of sites. All of this happens where a
+    person's stays have been brought together.
     """
     day = calendar_day("visit_date")
     stays = (current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"], deduplicated=deduplicated)
              .where((day != F.lit(PLACEHOLDER_DAY)) & (day <= F.lit(as_of)))
              .select(*RECORD, day.alias("start"), F.greatest(day, "next_appointment_date").alias("end"))
              .join(links.select(*RECORD, *PERSON), RECORD))
+    stays = spread(stays, visits.count(), *PERSON)
     in_order = Window.partitionBy(*PERSON, "site_code").orderBy("start")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (stays.withColumn("fresh", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
