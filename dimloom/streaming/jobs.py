@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.functions.dates import calendar_day, date_key, load_date_column
+from dimloom.operators.spread import spread
 from dimloom.operators.versions import current_versions
 from dimloom.plans.dimensions import SITE_COLUMNS
 from dimloom.sources.schemas import PATIENT_VISITS
@@ -124,15 +125,20 @@ def _batch_versions(spark: SparkSession, target: ParquetTarget, name: str, batch
     """For the visits in ``batch``: their stored current versions before the
     batch, and their current versions after it.
 
-    Only id ranges between the batch's least and greatest are read, and only
-    the stored rows of the batch's visit ids are reconciled.
+    Only id ranges between the batch's least and greatest are read. Stored and new rows
+    are brought together by visit once, and one aggregate finds both versions.
     """
-    ids = _with_id_range(batch.select("visit_id").distinct())
-    least, greatest = ids.agg(F.min("id_range"), F.max("id_range")).first()
+    size, least, greatest = _with_id_range(batch.select("visit_id")).agg(
+        F.count(F.lit(1)), F.min("id_range"), F.max("id_range")).first()
     stored = (target.read_batches(spark, name, _STORED_VISITS, before_batch=batch_id)
               .where(F.col("id_range").between(F.lit(least), F.lit(greatest))))
-    old = current_versions(stored.join(ids.select("visit_id"), "visit_id", "left_semi"), VISIT_COLUMNS)
-    return old, current_versions(old.unionByName(batch.select(*VISIT_COLUMNS)), VISIT_COLUMNS)
+    rows = (stored.select(*VISIT_COLUMNS, F.lit(True).alias("stored"))
+            .unionByName(batch.select(*VISIT_COLUMNS, F.lit(False).alias("stored"))))
+    version = lambda of: F.max_by(F.when(of, F.struct(*VISIT_COLUMNS)), F.when(of, F.col("date_imported")))
+    both = (spread(rows, size + stored.count(), "visit_id").groupBy("visit_id")
+            .agg(version(F.col("stored")).alias("old"), version(F.lit(True)).alias("new"), F.bool_and("stored").alias("untouched"))
+            .where(~F.col("untouched")))
+    return both.where(F.col("old").isNotNull()).select("old.*"), both.select("new.*")
 
 
 def apply_current_visits_batch(target: ParquetTarget, name: str, batch: DataFrame, batch_id: int) -> None:

@@ -33,3 +33,14 @@ def test_days_in_care_are_swept_in_small_tasks(visits):
     from dimloom.plans.episodes import care_across_sites
     links = visits.selectExpr("site_code", "patient_pk", "site_code as group_site_code", "patient_pk as group_patient_pk").distinct()
     assert _spread_by(care_across_sites(visits, links, AS_OF), "group_site_code", "group_patient_pk")
+
+
+def test_a_batch_meets_stored_visits_in_small_tasks(spark, visits, tmp_path):
+    from dimloom.sources.targets import ParquetTarget
+    from dimloom.streaming import jobs
+    target = ParquetTarget(str(tmp_path))
+    jobs.apply_current_visits_batch(target, "cur", visits.where("visit_id < 600"), 0)
+    old, new = jobs._batch_versions(spark, target, "cur", visits.where("visit_id >= 500"), 1)
+    # 600 stored rows and 700 new ones
+    assert _spread_by(new, "visit_id", tasks=26)
+    assert sorted(r.visit_id for r in old.collect()) == [*range(500, 600)] and new.count() == 700
