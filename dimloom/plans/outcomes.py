@@ -39,6 +39,7 @@ from dimloom.functions.dates import (
     fiscal_year,
     other_of_pair_key,
 )
+from dimloom.operators.spread import spread
 from dimloom.operators.versions import current_versions
 from dimloom.plans.patients import CURRENT_VISITS_CTE
 
@@ -71,12 +72,13 @@ def art_outcome_history(register: DataFrame, visits: DataFrame, exits: DataFrame
                         grace_days: int = 30, *, deduplicated: bool = False) -> DataFrame:
     """One row per registered record and fiscal quarter end, with its outcome code."""
     current = current_versions(visits, ["visit_id", *RECORD, "visit_date", "next_appointment_date"], deduplicated=deduplicated)
-    return _outcomes(register, current, exits, as_of, grace_days, RECORD)
+    return _outcomes(register, current, exits, as_of, grace_days, RECORD, visits.count() + register.count())
 
 
 def _outcomes(register: DataFrame, current: DataFrame, exits: DataFrame, as_of: dt.date, grace_days: int,
-              record: list[str]) -> DataFrame:
-    """The history of each ``record``, whose columns all three tables have, from current visits."""
+              record: list[str], rows: int) -> DataFrame:
+    """The history of each ``record``, whose columns all three tables have, from current visits.
+    ``rows`` is about how many visits and register rows there are."""
     last = last_quarter(as_of)
     day = F.col("visit_date").cast("date")
     booked = F.when(F.col("next_appointment_date") > day, F.col("next_appointment_date"))
@@ -90,6 +92,7 @@ def _outcomes(register: DataFrame, current: DataFrame, exits: DataFrame, as_of:
     registered = register.select(*record, F.lit(last).alias("quarter"), F.lit(True).alias("registered"))
     events = (seen.unionByName(left, allowMissingColumns=True).unionByName(registered, allowMissingColumns=True)
               .where((F.col("site_code") > 0) & F.col("patient_pk").isNotNull() & (F.col("quarter") <= last)))
+    events = spread(events, rows, *record)
 
     whole = Window.partitionBy(*record)
     in_order = whole.orderBy("quarter")
@@ -224,7 +227,8 @@ def art_history_restatement(register: DataFrame, visits: DataFrame, exits: DataF
         F.struct(F.lit(e).alias("edition"), *[F.col(f"{e}_{c}").alias(c) for c in columns]) for e in version])).alias("v")).select("v.*")
     editions = F.array(*map(F.lit, version))
     exits = exits.withColumn("edition", F.explode(F.when(known, editions).otherwise(F.array(F.lit("new")))))
-    history = _outcomes(register.withColumn("edition", F.explode(editions)), current, exits, as_of, grace_days, ["edition", *RECORD])
+    history = _outcomes(register.withColumn("edition", F.explode(editions)), current, exits, as_of, grace_days, ["edition", *RECORD],
+                        len(version) * (visits.count() + register.count()))
     outcome = lambda e: F.max(F.when(F.col("edition") == e, F.col("art_outcome"))).alias(f"{e}_outcome")
     return (history.groupBy(*RECORD, "period_end").agg(outcome("old"), outcome("new"))
             .groupBy("period_end", "old_outcome", "new_outcome").agg(F.count(F.lit(1)).alias("records")))

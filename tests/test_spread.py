@@ -44,3 +44,10 @@ def test_a_batch_meets_stored_visits_in_small_tasks(spark, visits, tmp_path):
     # 600 stored rows and 700 new ones
     assert _spread_by(new, "visit_id", tasks=26)
     assert sorted(r.visit_id for r in old.collect()) == [*range(500, 600)] and new.count() == 700
+
+
+def test_outcomes_are_worked_out_in_small_tasks(spark, visits):
+    from dimloom.plans.outcomes import art_outcome_history, art_retention_by_cohort
+    from dimloom.sources.schemas import PATIENT_EXITS, PATIENT_REGISTER
+    none = [spark.createDataFrame([], s) for s in (PATIENT_REGISTER, PATIENT_EXITS)]
+    assert _spread_by(art_retention_by_cohort(art_outcome_history(none[0], visits, none[1], AS_OF)), "site_code", "patient_pk")
