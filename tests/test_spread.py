@@ -51,3 +51,11 @@ def test_outcomes_are_worked_out_in_small_tasks(spark, visits):
     from dimloom.sources.schemas import PATIENT_EXITS, PATIENT_REGISTER
     none = [spark.createDataFrame([], s) for s in (PATIENT_REGISTER, PATIENT_EXITS)]
     assert _spread_by(art_retention_by_cohort(art_outcome_history(none[0], visits, none[1], AS_OF)), "site_code", "patient_pk")
+
+
+def test_waiting_patients_are_found_in_small_tasks(visits, monkeypatch):
+    from dimloom.plans import interruptions
+    stored, store = {}, interruptions.scratch_table
+    monkeypatch.setattr(interruptions, "scratch_table", lambda df, label: stored.update({label: df}) or store(df, label))
+    interruptions.interruption_risk(visits, AS_OF)
+    assert _spread_by(stored["waiting-patients"], "site_code", "patient_pk")
