@@ -27,6 +27,7 @@ from dimloom.sources.workspace import new_work_folder, scratch_table
 
 ORDER = 4
 UNKNOWN = "und"
+PIECE = 1 << 18  # characters that are taken apart at once
 # A string's count in one language and, for the strings one longer that begin with it,
 # their counts' sum and how many differ.
 _ENTRY = np.dtype([("key", "<i8"), ("lang", "<i4"), ("n", "<f4"), ("total", "<f4"), ("types", "<f4")])
@@ -65,6 +66,22 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return code[inside], ends - (ORDER - 1) * np.arange(len(ends)), letters
 
 
+def distinct_grams(texts: list[str | None]) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray]:
+    """The different ``grams`` of all texts, and for consecutive runs of texts the place
+    of each character's among them, where each text starts, and whether it has a letter.
+    Only one run's grams are in memory at a time."""
+    run = np.cumsum([len(t or "") for t in texts]) // PIECE
+    parts, seen = [], []
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(run)) + 1):
+        code, offsets, letters = grams([texts[i] for i in part])
+        at, distinct = pd.factorize(code)
+        parts.append((at.astype(np.int32), offsets, letters))
+        seen.append(distinct)
+    places, distinct = pd.factorize(np.concatenate(seen))
+    places = np.split(places.astype(np.int32), np.cumsum([len(s) for s in seen])[:-1])
+    return [(place[at], offsets, letters) for place, (at, offsets, letters) in zip(places, parts)], distinct
+
+
 def _lowest(code: np.ndarray, n: int) -> np.ndarray:
     return code & np.uint64((1 << 16 * n) - 1)
 
@@ -127,13 +144,15 @@ class Models:
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Best language, its confidence and its cross-entropy per character."""
-        code, offsets, letters = grams(texts)
-        at, distinct = pd.factorize(code)
-        costs, some = self.surprise(distinct), np.flatnonzero(np.diff(offsets))
-        mean = np.full((len(texts), len(self.languages)), np.inf)
-        for column in range(len(self.languages) if len(some) else 0):
-            each = costs[:, column][at]
-            mean[some, column] = np.add.reduceat(each, offsets[some], dtype=np.float64) / np.diff(offsets)[some]
+        parts, distinct = distinct_grams(texts)
+        costs, means = self.surprise(distinct), []
+        for at, offsets, _ in parts:
+            mean, some = np.full((len(offsets) - 1, len(self.languages)), np.inf), np.flatnonzero(np.diff(offsets))
+            for column in range(len(self.languages) if len(some) else 0):
+                each = costs[:, column][at]
+                mean[some, column] = np.add.reduceat(each, offsets[some], dtype=np.float64) / np.diff(offsets)[some]
+            means.append(mean)
+        mean, letters = np.concatenate(means), np.concatenate([letters for _, _, letters in parts])
         best = mean.argmin(axis=1)
         least = np.where(letters, mean.min(axis=1), 0)
         with np.errstate(invalid="ignore"):
@@ -149,8 +168,8 @@ def count_strings(labelled: DataFrame, text_col: str, lang_col: str) -> DataFram
             for part in slices(batch, 1):
                 texts, langs = part.column(1).to_pylist(), part.column(0).to_pylist()
                 for lang in set(langs):
-                    at, distinct = pd.factorize(grams([t for t, l in zip(texts, langs) if l == lang])[0])
-                    found = pd.Series(np.bincount(at, minlength=len(distinct)), distinct)
+                    parts, distinct = distinct_grams([t for t, l in zip(texts, langs) if l == lang])
+                    found = pd.Series(sum(np.bincount(at, minlength=len(distinct)) for at, _, _ in parts), distinct)
                     totals[lang] = totals[lang].add(found, fill_value=0) if lang in totals else found
         for lang, n in totals.items():
             yield pa.RecordBatch.from_arrays(

@@ -105,19 +105,22 @@ def map_texts(docs: DataFrame, text_col: str, fields: Sequence[T.StructField],
     """
     new = {f.name for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
+    # A text that is returned as well is sent once.
+    once = text_col in kept and docs.schema[text_col].dataType == T.StringType()
     # Positional names inside, so no input name can clash with the text's.
     source = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)],
-                         F.col(f"`{text_col}`").cast("string").alias("t"))
+                         *([] if once else [F.col(f"`{text_col}`").cast("string").alias("t")]))
     schema = T.StructType([T.StructField(f"c{i}", docs.schema[c].dataType) for i, c in enumerate(kept)]
                           + [T.StructField(f"n{i}", f.dataType) for i, f in enumerate(fields)])
-    n, names, kinds = len(kept), schema.names, [to_arrow_type(f.dataType) for f in fields]
+    n, text = len(kept), kept.index(text_col) if once else len(kept)
+    names, kinds = schema.names, [to_arrow_type(f.dataType) for f in fields]
 
     def run(batches):
         compute = make()
         for batch in batches:
-            for part in slices(batch, n):
+            for part in slices(batch, text):
                 added = [x if isinstance(x, pa.Array) else pa.array(x, kind)
-                         for x, kind in zip(compute(part.column(n)), kinds)]
+                         for x, kind in zip(compute(part.column(text)), kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:n], *added], names=names)
 
     out = source.mapInArrow(run, schema)

@@ -57,7 +57,7 @@ def test_walk_ends_early(monkeypatch):
     search.walk(np.arange(40_000), np.zeros(40_000, int), vectors)
     assert sum(done) < 0.4 * 800 * 40_000
     scores = vectors[:800] @ vectors.T
-    scores[np.arange(800), np.arange(800)] = negatives.NONE.min
+    scores[np.arange(800), np.arange(800)] = negatives.NONE.min + 1  # the least number whose negative fits
     assert (search.score == -np.sort(-scores, axis=1)[:, :5]).all()
 
 

@@ -339,3 +339,17 @@ def test_word_beginnings_count_letters():
     text, h = toxicity.word_hashes(texts, toxicity.RunHasher())
     of = [set(h[text == i].tolist()) for i in range(5)]
     assert of[1] < of[0] and len(of[0]) == 4 and len(of[1]) == 1 and not of[2] and not of[3] and not of[4] & of[0]
+
+
+def test_characters_are_taken_apart_in_small_pieces(monkeypatch):
+    """However many texts come at once; the strings are the same. The texts are made up."""
+    texts = ["Ein Satz.", None, "", "a third text, quite a bit longer than the others " * 4, "123", "último"] * 20
+    code, offsets, letters = language_id.grams(texts)
+    sizes, grams = [], language_id.grams
+    monkeypatch.setattr(language_id, "PIECE", 300)
+    monkeypatch.setattr(language_id, "grams", lambda some: sizes.append(sum(len(t or "") for t in some)) or grams(some))
+    parts, distinct = language_id.distinct_grams(texts)
+    assert max(sizes) <= 300 + max(len(t or "") for t in texts) and len(distinct) == len(set(code.tolist()))
+    assert (np.concatenate([distinct[at] for at, _, _ in parts]) == code).all()
+    assert (np.concatenate([np.diff(o) for _, o, _ in parts]) == np.diff(offsets)).all()
+    assert (np.concatenate([x for _, _, x in parts]) == letters).all()
