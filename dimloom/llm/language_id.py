@@ -99,13 +99,6 @@ def _key_column(code: Column, n: int) -> Column:
     return F.when(key == 0, F.lit(n + 2).cast("bigint")).otherwise(key)
 
 
-@functools.lru_cache(maxsize=500)  # of 10,000 entries each by default: 120 MB
-def _block(folder: str, file: str, offset: int, size: int) -> np.ndarray:
-    fs, root = _store(folder)
-    with fs.open_input_file(f"{root}/{file}") as f:
-        return np.frombuffer(f.read_at(size, offset), _ENTRY)
-
-
 class Models:
     """Kneser-Ney models of several languages over sorted blocks of counts."""
 
@@ -117,6 +110,21 @@ class Models:
         self.folder, self.blocks = folder, sorted(blocks)
         self.firsts = np.array([b[0] for b in self.blocks], np.int64)
 
+    @functools.cached_property
+    def _block(self):
+        """Reads a block. The last ones are kept, 120 MB at most by default (10,000 entries
+        each), and go with the models, so they take no memory from later work."""
+        fs, root = _store(self.folder)
+
+        @functools.lru_cache(maxsize=500)
+        def read(file: str, offset: int, size: int) -> np.ndarray:
+            with fs.open_input_file(f"{root}/{file}") as f:
+                return np.frombuffer(f.read_at(size, offset), _ENTRY)
+        return read
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "_block"}
+
     def _find(self, keys: np.ndarray, *fields: str) -> list[np.ndarray]:
         """Per field a row for each key, a column per language; 0 if absent."""
         wanted, at = np.unique(keys, return_inverse=True)
@@ -125,7 +133,7 @@ class Models:
         low = np.searchsorted(wanted, self.firsts)
         high = np.r_[np.searchsorted(wanted, self.firsts[1:], "right"), len(wanted)]
         for i in np.flatnonzero(high > low):
-            entries, part = _block(self.folder, *self.blocks[i][1:]), wanted[low[i]:high[i]]
+            entries, part = self._block(*self.blocks[i][1:]), wanted[low[i]:high[i]]
             row = np.minimum(np.searchsorted(part, entries["key"]), len(part) - 1)
             hit = part[row] == entries["key"]
             for values, field in zip(found, fields):

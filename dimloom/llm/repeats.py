@@ -396,6 +396,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.StructArray.from_arrays([pa.array([k for k, _ in left], pa.binary()),
                                            pa.array([n for _, n in left], pa.int32())], ["kept", "runs"])
 
+    # Spark repeats a deterministic function for every filter on its result, each time in
+    # another Python process of the same task; texts are cut once.
+    cut = cut.asNondeterministic()
     touched = F.col(found).isNotNull()
     whole = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     return (rows.join(spans, key, "left")

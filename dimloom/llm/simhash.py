@@ -19,6 +19,7 @@ all pairs.
 
 from __future__ import annotations
 
+import functools
 from itertools import repeat
 
 import numpy as np
@@ -80,7 +81,8 @@ def _buckets(spread: DataFrame, radius: int, masks: list[int]) -> DataFrame:
     over the bits it leaves free. Buckets of one fingerprint are dropped."""
     finer = [(m, _signed(m % (1 << 64) | c)) for m in masks
              for c in covering_masks(radius, [p for p in range(64) if not m >> p & 1])]
-    tables = spread.sparkSession.createDataFrame(finer, "mask bigint, finer bigint")
+    # From an Arrow table, which Spark reads without starting Python on the executors.
+    tables = spread.sparkSession.createDataFrame(pa.table(list(zip(*finer)), ["mask", "finer"]))
     each = (spread.join(F.broadcast(tables), "mask")
             .select("fingerprint", F.col("finer").alias("mask"),
                     F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key")))
@@ -122,17 +124,14 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, bucket_limit: int = 20
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                                              names=["fingerprint", "hub"])
 
-    spark = prints.sparkSession
-    links = spark.createDataFrame([], schema)
-    spread, masks = prints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0]
+    links, spread, masks = [], prints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0]
     while masks:
         buckets, _ = scratch_table(_buckets(spread, radius, masks), "simhash-buckets")
-        links = links.unionByName(
-            buckets.where(F.col("n") <= bucket_limit).groupBy("mask", "key")
-            .agg(F.collect_list("fingerprint").alias("members")).select("members").mapInArrow(run, schema))
+        links.append(buckets.where(F.col("n") <= bucket_limit).groupBy("mask", "key")
+                     .agg(F.collect_list("fingerprint").alias("members")).select("members").mapInArrow(run, schema))
         spread = buckets.where(F.col("n") > bucket_limit).select("fingerprint", "mask")
         masks = [r["mask"] for r in spread.select("mask").distinct().collect()]  # a handful per level
-    return links.distinct()
+    return functools.reduce(DataFrame.unionByName, links).distinct()
 
 
 def group_fingerprints(prints: DataFrame, id_col: str = "doc_id", radius: int = 3) -> DataFrame:

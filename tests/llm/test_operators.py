@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import pickle
 import random
 import re
 import zlib
@@ -353,3 +354,29 @@ def test_characters_are_taken_apart_in_small_pieces(monkeypatch):
     assert (np.concatenate([distinct[at] for at, _, _ in parts]) == code).all()
     assert (np.concatenate([np.diff(o) for _, o, _ in parts]) == np.diff(offsets)).all()
     assert (np.concatenate([x for _, _, x in parts]) == letters).all()
+
+
+def test_passages_are_cut_once(spark):
+    """A filter on what is left doesn't cut the texts again in a second Python process."""
+    docs = spark.createDataFrame([(1, "a" * 150), (2, "a" * 150)], "doc_id bigint, text string")
+    cut = repeats.remove_repeats(docs).where((F.octet_length("kept") > 0) | (F.col("n_spans") == 0))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bArrowEvalPython\b", plan)) == 1
+    assert [r.doc_id for r in cut.collect()] == [1]
+
+
+def test_bucket_masks_need_no_python_processes(spark):
+    prints = spark.range(4).selectExpr("id AS fingerprint", "0L AS mask")
+    buckets = simhash._buckets(prints, 3, [0])
+    assert "ExistingRDD" not in buckets._jdf.queryExecution().executedPlan().toString()
+    shared = {simhash._signed(m) for m in simhash.covering_masks(3) if len({i & m for i in range(4)}) < 4}
+    assert {r["mask"] for r in buckets.collect()} == shared
+
+
+def test_language_models_keep_blocks_to_themselves(spark):
+    """Blocks that were read go with the models and aren't sent with them."""
+    docs = spark.createDataFrame([("abc def", "x"), ("uvw xyz", "y")], "text string, lang string")
+    models = language_id.train(docs)
+    sent = len(pickle.dumps(models))
+    assert models(["abc", "xyz"])[0] == ["x", "y"] and models._block.cache_info().currsize
+    assert len(pickle.dumps(models)) == sent and "_block" not in vars(pickle.loads(pickle.dumps(models)))
